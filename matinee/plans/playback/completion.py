@@ -1,0 +1,85 @@
+"""How long sessions last, and what becomes of the films that viewers abandon."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.functions.times import hour_start, minutes
+from matinee.operators.quantiles import grouped_quantiles
+from matinee.operators.running import with_preceding
+from matinee.operators.skew import HotKeys
+from matinee.plans.viewing import having, sums, with_genre, without_copies
+from matinee.schemas import MOVIES, WATCH_SESSIONS
+from matinee.sources.tables import read_tables
+
+DURATION_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
+
+def _completed() -> Column:
+    return F.coalesce("completed", F.lit(False))
+
+
+def duration_percentiles(sessions: DataFrame, movies: DataFrame) -> DataFrame:
+    """Exact percentiles of the minutes of finished and of abandoned sessions in each genre."""
+    timed = having(sessions, "watch_duration_mins").select(
+        "movie_id", "watch_duration_mins", _completed().alias("completed")
+    )
+    return grouped_quantiles(
+        with_genre(timed, movies),
+        ["genre", "completed"],
+        "watch_duration_mins",
+        DURATION_LEVELS,
+        count="sessions",
+    )
+
+
+def resumed_after_abandoning(
+    sessions: DataFrame, movies: DataFrame, within_hours: int = 168
+) -> DataFrame:
+    """Per genre: abandoned sessions, those returned to in time, and those then finished.
+
+    Only the next start and the next finished start of the same viewer and film matter, so one
+    backward scan replaces a join of each session with all later ones.
+    """
+    start, pair = F.col("watched_at"), ["user_id", "movie_id"]
+    starts = (
+        without_copies(sessions, [*pair, "watched_at"], ["completed"])
+        .groupBy(*pair, start)
+        .agg(F.count_if(~_completed()).alias("abandoned"), F.bool_or("completed").alias("finishes"))
+    )
+    hot = HotKeys.find(having(sessions, "user_id"), "user_id")
+    scanned = with_preceding(
+        starts,
+        pair,
+        start,
+        F.when(hot.is_hot(), hour_start(start)),
+        descending=True,
+        next_start=(F.min, start),
+        next_finish=(F.min, F.when(F.col("finishes"), start)),
+    )
+
+    def followed_by(moment: str) -> Column:
+        in_time = F.col(moment) <= start + minutes(within_hours * 60)
+        return F.sum(F.when(in_time, F.col("abandoned")).otherwise(0))
+
+    return (
+        scanned.where(F.col("abandoned") > 0)
+        .groupBy("movie_id")
+        .agg(
+            *sums("abandoned"),
+            followed_by("next_start").alias("resumed"),
+            followed_by("next_finish").alias("finished"),
+        )
+        .join(movies, "movie_id")
+        .groupBy("genre")
+        .agg(*sums("abandoned", "resumed", "finished"))
+    )
+
+
+def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duration_percentiles(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
+
+
+def run_resumed_after_abandoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resumed_after_abandoning(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
