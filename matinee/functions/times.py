@@ -6,6 +6,8 @@ falls into a daylight-saving gap. These expressions give the same answer in ever
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def minutes(amount: Column | int) -> Column:
     return F.expr("INTERVAL 1 MINUTE") * amount
 
 
+def midnight(day: date) -> Column:
+    """The start of a day, as a constant that a file scan can compare timestamps with."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
 def hour_start(moment: Column) -> Column:
     return moment.cast("date").cast("timestamp_ntz") + minutes(F.hour(moment) * 60)
 

@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import sum_or_zero
 from matinee.functions.times import month_start
 from matinee.operators.skew import lookup_join
-from matinee.plans.viewing import having, sums, watch_date, without_copies
+from matinee.plans.viewing import having, sums, viewing_days, without_copies
 from matinee.schemas import WATCH_SESSIONS, Star
 from matinee.sources.tables import read_star, read_table
 
 
-def _viewing_days(sessions: DataFrame) -> DataFrame:
-    return having(sessions, "user_id", "watched_at").select("user_id", watch_date()).distinct()
-
-
 def active_viewers(sessions: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day with a session, the exact viewers in the periods that end on it, and new ones.
 
@@ -34,7 +30,7 @@ def active_viewers(sessions: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
     gap = F.datediff(F.lead("watch_date").over(visits), "watch_date")
     age = F.col("age")
     return (
-        _viewing_days(sessions)
+        viewing_days(sessions)
         .withColumn("latest_for", F.least(gap, F.lit(longest)))
         .withColumn("is_first", F.row_number().over(visits) == 1)
         .groupBy("watch_date", "latest_for")
@@ -72,7 +68,7 @@ def _longest_streaks(sessions: DataFrame) -> DataFrame:
     """Within a run of consecutive days, the date minus its number among the days is constant."""
     number = F.row_number().over(Window.partitionBy("user_id").orderBy("watch_date"))
     return (
-        _viewing_days(sessions)
+        viewing_days(sessions)
         .withColumn("run", F.unix_date("watch_date") - number)
         .groupBy("user_id", "run")
         .count()

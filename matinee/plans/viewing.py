@@ -34,6 +34,11 @@ def watch_date() -> Column:
     return F.col("watched_at").cast("date").alias("watch_date")
 
 
+def viewing_days(sessions: DataFrame) -> DataFrame:
+    """Who started a session on which date, once each."""
+    return having(sessions, "user_id", "watched_at").select("user_id", watch_date()).distinct()
+
+
 def viewer_film_pairs(sessions: DataFrame) -> DataFrame:
     """Who watched what, once each."""
     return having(sessions, "user_id", "movie_id").select("user_id", "movie_id").distinct()

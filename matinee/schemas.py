@@ -44,6 +44,9 @@ class Star(NamedTuple):
 # The film feeds, in the order in which they are fetched. An earlier feed wins a duplicate.
 FEEDS = ("popular", "top_rated", "now_playing", "upcoming")
 
+# The age groups that viewers are asked to choose from.
+AGE_GROUPS = ("18-24", "25-34", "35-44", "45-54", "55+")
+
 # The fields taken from each film record of a feed page.
 FILM_FIELDS = {
     "id": "bigint",
@@ -128,6 +131,17 @@ SESSION_UPDATES = Table(
 
 SESSION_LINES = Table("session_lines", {"line_no": "bigint", "line": "string"}, key="line_no")
 
+INPUT_TABLES = (
+    FEED_PAGES,
+    GENRE_RESPONSES,
+    RAW_MOVIES,
+    MOVIES,
+    USERS,
+    WATCH_SESSIONS,
+    SESSION_UPDATES,
+    SESSION_LINES,
+)
+
 # The warehouse also keeps the labels that the transform job derives.
 STORED_MOVIES = replace(
     MOVIES,

@@ -9,18 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matinee import schemas
-
-INPUT_TABLES = (
-    schemas.FEED_PAGES,
-    schemas.GENRE_RESPONSES,
-    schemas.RAW_MOVIES,
-    schemas.MOVIES,
-    schemas.USERS,
-    schemas.WATCH_SESSIONS,
-    schemas.SESSION_UPDATES,
-    schemas.SESSION_LINES,
-)
+from matinee.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {
     "integer": "int",
