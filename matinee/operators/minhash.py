@@ -8,6 +8,8 @@ similarity is never an estimate.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ SIGNATURE_ITEMS = 3
 # Sets of similarity 0.5 meet under one order with a chance above 7%, and under one of these above 97%.
 HASH_ORDERS = 48
 
+# A set this small has so few choices of three items that it is filed under all of them.
+SMALL_SET = 8
+
 # Sets that are larger than this, or meet in larger numbers, go to the exact search instead.
 _PLACE_BITS = 12
 LARGEST_SET = 2**_PLACE_BITS
@@ -58,22 +63,33 @@ def likely_closest_sets(
     return best_per_owner(stack(found), count)
 
 
-def _file_under_signatures(sets: DataFrame) -> DataFrame:
-    """Each owner under each ``bucket`` that it shares with others, and the ``crowd`` in that bucket."""
+def _signatures() -> Column:
+    """The different buckets of a set: a hash of each choice of three of its sorted ``items``."""
 
-    def signature(order: Column) -> Column:
+    def first_places(order: Column) -> Column:
         # An item's place in the set rides in the low bits of its hash, so that plain numbers sort.
         tagged = F.transform(
             "items", lambda item, place: F.shiftleft(F.xxhash64(item, order), _PLACE_BITS) + place
         )
         first = F.slice(F.sort_array(tagged), 1, SIGNATURE_ITEMS)
-        chosen = F.transform(first, lambda tag: F.get("items", F.pmod(tag, LARGEST_SET).cast("int")))
-        return F.xxhash64(F.sort_array(chosen))
+        return F.sort_array(F.transform(first, lambda tag: F.pmod(tag, LARGEST_SET).cast("int")))
+
+    def bucket(places: Column) -> Column:
+        return F.xxhash64(*(F.get("items", places[index]) for index in range(SIGNATURE_ITEMS)))
 
-    buckets = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), signature))
+    every_choice = F.lit([list(places) for places in combinations(range(SMALL_SET), SIGNATURE_ITEMS)])
+    choices = F.when(
+        F.size("items") <= SMALL_SET,
+        F.filter(every_choice, lambda places: F.array_max(places) < F.size("items")),
+    ).otherwise(F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), first_places))
+    return F.array_distinct(F.transform(choices, bucket))
+
+
+def _file_under_signatures(sets: DataFrame) -> DataFrame:
+    """Each owner under each ``bucket`` that it shares with others, and the ``crowd`` in that bucket."""
     # Hashing is far more work than the sets' bytes suggest, so the partitions must not be coalesced.
     spread = sets.repartition(shuffle_partitions(sets.sparkSession), "owner")
-    filed = spread.select("owner", F.size("items").alias("size"), F.explode(buckets).alias("bucket"))
+    filed = spread.select("owner", F.size("items").alias("size"), F.explode(_signatures()).alias("bucket"))
     filed = materialise(filed, "signatures")
     crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return materialise(lookup_join(filed, crowds, "bucket"), "buckets")

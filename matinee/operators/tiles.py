@@ -36,8 +36,9 @@ def _count_shared(items: pa.Table) -> pa.Table:
 
     cells, shared = np.unique(hits, return_counts=True)
     row, column = np.divmod(cells, len(column_owners))
-    fields = [*row_owners.take(row).flatten(), *column_owners.take(column).flatten(), shared]
-    return pa.table(fields, names=[*_OWN, *_OTHER, "shared"])
+    own = [row_owners.field(name).take(row) for name in _OWN]
+    other = [column_owners.field(name).take(column) for name in _OWN]
+    return pa.table([*own, *other, shared], names=[*_OWN, *_OTHER, "shared"])
 
 
 def _count_in_steps(batches: Iterator[pa.RecordBatch]) -> pa.Table:

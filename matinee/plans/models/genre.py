@@ -18,8 +18,8 @@ from matinee.sources.tables import read_table
 
 
 def _words() -> Column:
-    # Going through upper case first also folds letters such as ß, which have no single capital.
-    folded = F.lower(F.upper("overview"))
+    # Upper case also folds letters such as ß, which lower case would keep apart from ss.
+    folded = F.upper("overview")
     return F.explode(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("word")
 
 

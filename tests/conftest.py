@@ -10,10 +10,15 @@ from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# An access token that is made up for the tests.
+TOKEN = "made-up-token"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not show in any result."""
+    # Python workers inherit the environment in which the session starts.
+    os.environ["FILM_SERVICE_TOKEN"] = TOKEN
     session = build_session(
         "matinee-tests",
         {
