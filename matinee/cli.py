@@ -18,6 +18,7 @@ from matinee.queries import all_queries
 from matinee.session import build_session
 from matinee.sources.database import Database
 from matinee.sources.feeds import genre_lookup
+from matinee.sources.scratch import discarding_scratch
 from matinee.sources.service import HttpService
 from matinee.sources.tables import read_star, read_table, read_tables, register_views, stream_table
 from matinee.sources.warehouse import Warehouse
@@ -241,8 +242,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+        with discarding_scratch(spark):
+            return args.run(spark, args) or 0
     except (landing.MissingPagesError, refreshing.BrokenKeyError) as refusal:
         log.error("%s", refusal)
         return REFUSED

@@ -7,10 +7,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys, lookup_join
+from matinee.operators.skew import HotKeys, broadcast_threshold, lookup_join
 from matinee.sources.scratch import materialise
 
 STEPS_PER_PASS = 6
+_SCORE_BYTES = 24
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -60,30 +61,33 @@ def page_rank(
     during a pass, which lets several steps run as one job.
     """
     links = _transitions(nodes, edges)
-    stays = F.col("source") == F.col("target")
-    scores = links.where(stays).select("source", F.lit(1.0).alias("score"), "dead_end")
-    hot = HotKeys.find(links, "source")
-    change = F.lit(float("inf"))
+    score, stays = F.col("score"), F.col("source") == F.col("target")
+    scores = links.where(stays).withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    size = scores.count()
+    scores_are_small = size * _SCORE_BYTES <= broadcast_threshold(links.sparkSession)
+    hot = None if scores_are_small else HotKeys.find(links, "source")
+
+    def step(scores: DataFrame, even_share: float) -> DataFrame:
+        scores = scores.select("source", score)
+        if scores_are_small:
+            flows = links.join(F.broadcast(scores), "source")
+        else:
+            flows = lookup_join(links, scores.hint("shuffle_hash"), "source", skew=hot)
+        return flows.groupBy(F.col("target").alias("source")).agg(
+            (even_share + damping * F.sum(score * F.col("share"))).alias("score"),
+            F.max(F.when(stays, score)).alias("previous"),
+            F.max("dead_end").alias("dead_end"),
+        )
+
     while True:
-        size, total, stranded, moved = scores.agg(
-            F.count("*"), F.sum("score"), F.sum(F.col("score") * F.col("dead_end")), F.sum(change)
+        total, stranded, moved = scores.agg(
+            F.sum(score), F.sum(score * F.col("dead_end")), F.sum(F.abs(score - F.col("previous")))
         ).first()
         if size == 0 or moved * 2 * damping / (1 - damping) <= tolerance * total:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
-        even_share = ((1 - damping) * total + damping * stranded) / size
+            return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
         for _ in range(STEPS_PER_PASS):
-            scores = (
-                lookup_join(links, scores.select("source", "score"), "source", skew=hot)
-                .groupBy("target")
-                .agg(
-                    (even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-                    F.max(F.when(stays, F.col("score"))).alias("previous"),
-                    F.max("dead_end").alias("dead_end"),
-                )
-                .withColumnRenamed("target", "source")
-            )
+            scores = step(scores, ((1 - damping) * total + damping * stranded) / size)
         scores = materialise(scores, "scores")
-        change = F.abs(F.col("score") - F.col("previous"))
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -95,4 +99,6 @@ def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "source", "target", F.col("weight") / F.col("outflow"), F.lit(0)
     )
     loops = outflow.select("source", "source", F.lit(0.0), F.col("outflow").isNull().cast("int"))
-    return materialise(shares.union(loops).toDF("source", "target", "share", "dead_end"), "links")
+    links = shares.union(loops).toDF("source", "target", "share", "dead_end")
+    # Links into one node lie together, so that their flows are added up before the shuffle.
+    return materialise(links.orderBy("target", "source"), "links")

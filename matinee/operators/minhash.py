@@ -1,9 +1,9 @@
 """Finding highly similar sets when a few items are in a large share of all sets.
 
-Sets are given as in ``overlap``. Under each of many hash orders, a set is filed under its first three
-items. Similar sets are likely to meet under some order, while sets that have only a hit or two in
-common never do. Sets that meet are compared exactly, so a neighbour may be missed but a reported
-similarity is never an estimate.
+Sets are given as in ``overlap``. Under each of a few hash orders, a set is filed under every three of
+its first six items. Similar sets are likely to meet in some bucket, while sets that have only a hit
+or two in common never do. Sets that meet are compared exactly, so a neighbour may be missed but a
+reported similarity is never an estimate.
 """
 
 from __future__ import annotations
@@ -20,17 +20,13 @@ from matinee.operators.skew import lookup_join
 from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialise
 
+# With these, sets of similarity 0.5 meet with a chance of at least 95%, and of 99% if alike in size.
 SIGNATURE_ITEMS = 3
-
-# Sets of similarity 0.5 meet under one order with a chance above 7%, and under one of these above 97%.
-HASH_ORDERS = 48
-
-# A set this small has so few choices of three items that it is filed under all of them.
-SMALL_SET = 8
+LEADING_ITEMS = 6
+HASH_ORDERS = 3
 
 # Sets that are larger than this, or meet in larger numbers, go to the exact search instead.
-_PLACE_BITS = 12
-LARGEST_SET = 2**_PLACE_BITS
+LARGEST_SET = 4096
 LARGEST_BUCKET = 64
 
 
@@ -46,15 +42,14 @@ def likely_closest_sets(
         return lookup_join(members, owners, "owner", "left_semi")
 
     listed = members_of(sizes.where(F.col("size") <= LARGEST_SET)).groupBy("owner")
-    sets = materialise(listed.agg(F.sort_array(F.collect_list("item")).alias("items")), "sets")
+    sets = listed.agg(F.sort_array(F.collect_list("item")).alias("items"))
     # Of many equal sets, only the first few can be anyone's closest.
-    searched = top_per_group(sets, ["items"], ["owner"], count + 1)
+    searched = materialise(top_per_group(sets, ["items"], ["owner"], count + 1), "sets")
     filed = _file_under_signatures(searched)
     crowded = F.col("crowd") > LARGEST_BUCKET
-    found = [
-        _equal_sets(sets, searched, count),
-        _compare(_meetings(filed.where(~crowded), min_similarity), sets, min_similarity),
-    ]
+    found = [_compare(_meetings(filed.where(~crowded), min_similarity), searched, min_similarity)]
+    if not searched.where(F.col("position") > count).isEmpty():
+        found.append(_equal_sets(sets, searched, count))
 
     near_limit = sizes.where(F.col("size") > LARGEST_SET * min_similarity)
     awkward = stack([filed.where(crowded), near_limit]).select("owner").distinct()
@@ -64,25 +59,22 @@ def likely_closest_sets(
 
 
 def _signatures() -> Column:
-    """The different buckets of a set: a hash of each choice of three of its sorted ``items``."""
+    """The different buckets of a set of ``items``."""
+    choices = F.lit([list(places) for places in combinations(range(LEADING_ITEMS), SIGNATURE_ITEMS)])
+
+    def leading(order: Column) -> Column:
+        hashed = F.transform("items", lambda item: F.struct(F.xxhash64(item, order), item.alias("item")))
+        return F.sort_array(F.slice(F.sort_array(hashed), 1, LEADING_ITEMS)["item"])
 
-    def first_places(order: Column) -> Column:
-        # An item's place in the set rides in the low bits of its hash, so that plain numbers sort.
-        tagged = F.transform(
-            "items", lambda item, place: F.shiftleft(F.xxhash64(item, order), _PLACE_BITS) + place
-        )
-        first = F.slice(F.sort_array(tagged), 1, SIGNATURE_ITEMS)
-        return F.sort_array(F.transform(first, lambda tag: F.pmod(tag, LARGEST_SET).cast("int")))
+    def buckets(items: Column) -> Column:
+        def bucket(places: Column) -> Column:
+            chosen = [F.get(items, places[index]) for index in range(SIGNATURE_ITEMS)]
+            return F.when(chosen[-1].isNotNull(), F.xxhash64(*chosen))
 
-    def bucket(places: Column) -> Column:
-        return F.xxhash64(*(F.get("items", places[index]) for index in range(SIGNATURE_ITEMS)))
+        return F.transform(choices, bucket)
 
-    every_choice = F.lit([list(places) for places in combinations(range(SMALL_SET), SIGNATURE_ITEMS)])
-    choices = F.when(
-        F.size("items") <= SMALL_SET,
-        F.filter(every_choice, lambda places: F.array_max(places) < F.size("items")),
-    ).otherwise(F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), first_places))
-    return F.array_distinct(F.transform(choices, bucket))
+    samples = F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), leading)
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(samples, buckets))))
 
 
 def _file_under_signatures(sets: DataFrame) -> DataFrame:
@@ -92,7 +84,7 @@ def _file_under_signatures(sets: DataFrame) -> DataFrame:
     filed = spread.select("owner", F.size("items").alias("size"), F.explode(_signatures()).alias("bucket"))
     filed = materialise(filed, "signatures")
     crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialise(lookup_join(filed, crowds, "bucket"), "buckets")
+    return materialise(lookup_join(filed, materialise(crowds, "crowds"), "bucket"), "buckets")
 
 
 def _meetings(filed: DataFrame, min_similarity: float) -> DataFrame:
@@ -112,8 +104,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFr
     combined = F.size("items") + F.size("other_items") - F.col("shared")
     mirrored = F.struct(F.col("other").alias("owner"), F.col("owner").alias("other"))
     return (
-        pairs.join(sets, "owner")
-        .join(sets.toDF("other", "other_items"), "other")
+        pairs.join(sets.select("owner", "items"), "owner")
+        .join(sets.select("owner", "items").toDF("other", "other_items"), "other")
         .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
         .withColumn("similarity", F.col("shared") / combined)
         .where(F.col("similarity") >= min_similarity)

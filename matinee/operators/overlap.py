@@ -97,9 +97,10 @@ class _Search:
     def prepare(cls, members: DataFrame, min_shared: int, min_similarity: float) -> "_Search":
         members = materialise(members, "members")
         degrees = members.groupBy("item").count().withColumn("pairs", F.pow("count", 2) / 2)
-        rows, pairs = degrees.agg(F.sum("count"), F.sum("pairs")).fillna(0).first()
-        heaviest = degrees.where(F.col("pairs") > HEAVY_PAIRS_PER_MEMBER * rows)
-        heavy = heaviest.orderBy(F.desc("count"), "item").take(MASK_BITS)
+        rows, pairs, most = degrees.agg(F.sum("count"), F.sum("pairs"), F.max("pairs")).fillna(0).first()
+        bearable = HEAVY_PAIRS_PER_MEMBER * rows
+        heaviest = degrees.where(F.col("pairs") > bearable).orderBy(F.desc("count"), "item")
+        heavy = heaviest.take(MASK_BITS) if most > bearable else []
 
         bits = [(F.col("item") == row.item, 1 << place) for place, row in enumerate(heavy)]
         bit = first_match(bits, 0) if heavy else F.lit(0)
@@ -117,7 +118,7 @@ class _Search:
 
     def tile_pairs(self, best: int | None) -> DataFrame:
         """The qualifying pairs that share an ordinary item; per tile, only each owner's ``best``."""
-        limits = (self.min_shared, self.min_similarity, best)
+        limits = (self.heavy_items, self.min_shared, self.min_similarity, best)
         reduce_tile = tiles.similar_in_tile
 
         def multiply(

@@ -19,20 +19,20 @@ def with_preceding(
     keys: Sequence[str],
     order: Column,
     span: Column,
+    aggregates: dict[str, Running],
+    hot: HotKeys | None = None,
     descending: bool = False,
-    **aggregates: Running,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group; null for the first row.
 
     ``span`` cuts a group into stretches of bounded size, and must never fall as ``order`` rises.
     Every stretch is scanned on its own, headed by one extra row that carries the aggregates of all
-    earlier stretches. Groups known to be small may have a null span and then skip that work.
+    earlier stretches. If the ``hot`` groups are known, all others are scanned in one piece.
     """
-    spanned = rows.withColumns(
-        {"_order": order, "_span": span, **{name: value for name, (_, value) in aggregates.items()}}
-    )
-
     direction = F.desc if descending else F.asc
+    is_cut = F.lit(True) if hot is None else hot.is_hot()
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    spanned = rows.withColumns({"_order": order, "_span": F.when(is_cut, span), **inputs})
 
     def over_preceding(partition: Sequence[str], *sequence: Column) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*sequence)
@@ -40,7 +40,7 @@ def with_preceding(
         return {name: combine(name).over(before) for name, (combine, _) in aggregates.items()}
 
     carried = (
-        spanned.where(F.col("_span").isNotNull())
+        spanned.where(is_cut)
         .groupBy(*keys, "_span")
         .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
         .withColumns({**over_preceding(keys, direction("_span")), "_carry": F.lit(True)})

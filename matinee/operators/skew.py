@@ -63,10 +63,15 @@ class HotKeys:
         return F.when(self.is_hot(), table[self._hash()]).otherwise(1)
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimiser's size of the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_threshold(rows.sparkSession)
 
 
 def lookup_join(

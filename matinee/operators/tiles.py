@@ -18,11 +18,14 @@ _OTHER = ("other", "other_size", "other_mask")
 def _distinct_owners(lists: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
     """Each list entry's number among the different owners in the lists, and those owners."""
     entries = lists.flatten()
-    _, first, numbers = np.unique(entries.field("owner"), return_index=True, return_inverse=True)
-    return numbers, entries.take(first)
+    encoded = entries.field("owner").dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    example = np.empty(len(encoded.dictionary), np.int64)
+    example[numbers] = np.arange(len(numbers))
+    return numbers, entries.take(example)
 
 
-def _count_shared(items: pa.Table) -> pa.Table:
+def _count_shared(items: pa.Table, at_least: int) -> pa.Table:
     """How many of the items list each ``left`` owner together with each ``right`` owner."""
     left, right = items["left"].combine_chunks(), items["right"].combine_chunks()
     (rows, row_owners), (columns, column_owners) = _distinct_owners(left), _distinct_owners(right)
@@ -35,35 +38,37 @@ def _count_shared(items: pa.Table) -> pa.Table:
     hits = np.repeat(rows * len(column_owners), run_length) + columns[partner]
 
     cells, shared = np.unique(hits, return_counts=True)
-    row, column = np.divmod(cells, len(column_owners))
+    enough = shared >= at_least
+    row, column = np.divmod(cells[enough], len(column_owners))
     own = [row_owners.field(name).take(row) for name in _OWN]
     other = [column_owners.field(name).take(column) for name in _OWN]
-    return pa.table([*own, *other, shared], names=[*_OWN, *_OTHER, "shared"])
+    return pa.table([*own, *other, shared[enough]], names=[*_OWN, *_OTHER, "shared"])
 
 
-def _count_in_steps(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+def _count_in_steps(batches: Iterator[pa.RecordBatch], at_least: int) -> pa.Table:
     """``_count_shared`` with memory for the different pairs only, however many items there are."""
-    total = None
+    step = list(islice(batches, BATCHES_PER_STEP))
+    is_whole = len(step) < BATCHES_PER_STEP
+    total = _count_shared(pa.Table.from_batches(step), at_least if is_whole else 1)
     while step := list(islice(batches, BATCHES_PER_STEP)):
-        counts = _count_shared(pa.Table.from_batches(step))
-        if total is not None:
-            groups = pa.concat_tables([total, counts]).group_by([*_OWN, *_OTHER], use_threads=False)
-            counts = groups.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})
-        total = counts
+        counts = pa.concat_tables([total, _count_shared(pa.Table.from_batches(step), 1)])
+        sums = counts.group_by([*_OWN, *_OTHER], use_threads=False).aggregate([("shared", "sum")])
+        total = sums.rename_columns({"shared_sum": "shared"})
     return total
 
 
 def similar_in_tile(
     batches: Iterator[pa.RecordBatch],
     on_diagonal: bool,
+    heavy_items: int,
     min_shared: int,
     min_similarity: float,
     best: int | None,
 ) -> pa.RecordBatch:
     """The tile's qualifying pairs in both directions, or only the ``best`` of them for each owner."""
-    counts = _count_in_steps(batches)
-    owner, size, mask, other, other_size, other_mask, shared = (c.to_numpy() for c in counts.columns)
-    shared = shared + np.bitwise_count(mask & other_mask)
+    counts = _count_in_steps(batches, min_shared - heavy_items)
+    owner, size, mask, other, other_size, other_mask = (counts[name].to_numpy() for name in _OWN + _OTHER)
+    shared = counts["shared"].to_numpy() + np.bitwise_count(mask & other_mask)
     similarity = shared / (size + other_size - shared)
 
     wanted = (shared >= min_shared) & (similarity >= min_similarity)

@@ -21,9 +21,9 @@ def film_moves(sessions: DataFrame) -> DataFrame:
     order = ["watched_at", "session_id"]
     hot = HotKeys.find(having(sessions, "user_id"), "user_id")
     steps = slice_hot_groups(without_copies(sessions, STEP), hot, order, "slice")
-    last_step = (F.max, F.struct(*order, "movie_id"))
+    last_step = {"last": (F.max, F.struct(*order, "movie_id"))}
     return (
-        with_preceding(steps, ["user_id"], F.struct(*order), F.col("slice"), last=last_step)
+        with_preceding(steps, ["user_id"], F.struct(*order), F.col("slice"), last_step, hot)
         .select("last.movie_id", F.col("movie_id").alias("next_movie_id"))
         .where(F.col("movie_id") != F.col("next_movie_id"))
         .groupBy("movie_id", "next_movie_id")

@@ -19,7 +19,7 @@ from matinee.sources.feeds import (
     genre_lookup,
     order_in_crawl,
 )
-from matinee.sources.scratch import cached, new_folder
+from matinee.sources.scratch import new_folder
 from matinee.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,7 @@ def extract_catalogue(
     Files have no row order to rely on, so the order of arrival is saved as ``source_order``. Pages
     without a usable response are reported; with ``strict`` they stop the job before it writes.
     """
-    with cached(page_health(pages).where(~F.col("good"))) as failed:
-        report_missing(failed, strict)
+    report_missing(page_health(pages).where(~F.col("good")), strict)
     ordered = distinct_records(pages, keep_genre_ids).orderBy("crawl_date", *order_in_crawl())
     raw = number_sorted(ordered.drop(*ORDER_IN_FEED), "source_order", ["crawl_date"])
     saved = [name for name in RAW_MOVIES.columns if name in raw.columns]

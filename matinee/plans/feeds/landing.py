@@ -28,10 +28,10 @@ class MissingPagesError(RuntimeError):
 
 def report_missing(pages: DataFrame, strict: bool) -> None:
     """Warn about pages without a usable response, or raise if ``strict``."""
-    if missing := pages.count():
-        examples = pages.select(*PAGE_KEY).orderBy(*PAGE_KEY).take(5)
-        listed = ", ".join(f"{day} {feed} page {page}" for day, feed, page in examples)
-        message = f"{missing} pages have no usable response, beginning with {listed}."
+    missing, first = pages.agg(F.count("*"), F.min(F.struct(*PAGE_KEY))).first()
+    if missing:
+        day, feed, page = first
+        message = f"{missing} pages have no usable response, beginning with {day} {feed} page {page}."
         if strict:
             raise MissingPagesError(message)
         log.warning(message)
@@ -91,7 +91,7 @@ def feed_page_gaps(responses: DataFrame) -> DataFrame:
     page, good, feed = F.col("page"), F.col("good"), ["crawl_date", "category"]
     pages = materialise(page_health(responses.where(page >= 1)), "page-health")
     return (
-        with_preceding(pages, feed, page, F.shiftright(page, 16), after=(F.max, F.when(good, page)))
+        with_preceding(pages, feed, page, F.shiftright(page, 16), {"after": (F.max, F.when(good, page))})
         .groupBy(*feed, (F.coalesce("after", F.lit(0)) + 1).alias("first_page"))
         .agg(
             F.max(F.when(good, page - 1).otherwise(page)).alias("last_page"),

@@ -22,9 +22,8 @@ def catalogue_long_tail(movies: DataFrame, sessions: DataFrame) -> DataFrame:
     ranked = number_sorted(films.orderBy(watches.desc(), "movie_id"), "position")
     reached = F.coalesce("ahead", F.lit(0)) + watches
     share = F.try_divide(reached, ranked.agg(F.sum(watches)).scalar())
-    return with_preceding(
-        ranked, [], position, F.shiftright(position, 14), ahead=(F.sum, watches)
-    ).select(*ranked.columns, share.alias("cumulative_share"))
+    summed = with_preceding(ranked, [], position, F.shiftright(position, 14), {"ahead": (F.sum, watches)})
+    return summed.select(*ranked.columns, share.alias("cumulative_share"))
 
 
 def completion_by_tier(movies: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -49,15 +49,8 @@ def resumed_after_abandoning(
         .agg(F.count_if(~_completed()).alias("abandoned"), F.bool_or("completed").alias("finishes"))
     )
     hot = HotKeys.find(having(sessions, "user_id"), "user_id")
-    scanned = with_preceding(
-        starts,
-        pair,
-        start,
-        F.when(hot.is_hot(), hour_start(start)),
-        descending=True,
-        next_start=(F.min, start),
-        next_finish=(F.min, F.when(F.col("finishes"), start)),
-    )
+    upcoming = {"next_start": (F.min, start), "next_finish": (F.min, F.when(F.col("finishes"), start))}
+    scanned = with_preceding(starts, pair, start, hour_start(start), upcoming, hot, descending=True)
 
     def followed_by(moment: str) -> Column:
         in_time = F.col(moment) <= start + minutes(within_hours * 60)

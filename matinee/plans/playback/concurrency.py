@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import hour_start, minutes
@@ -19,7 +19,7 @@ from matinee.schemas import WATCH_SESSIONS
 from matinee.sources.tables import read_table
 
 
-def _sweep(sessions: DataFrame, keys: Sequence[str], span: Column) -> DataFrame:
+def _sweep(sessions: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """One row per group and ``instant`` at which a session starts or ends.
 
     ``before`` and ``playing`` count the sessions playing up to and from that instant, ``previous`` is
@@ -38,8 +38,9 @@ def _sweep(sessions: DataFrame, keys: Sequence[str], span: Column) -> DataFrame:
         )
     )
     instant, change = F.col("instant"), F.col("starts") - F.col("ends")
+    so_far = {"before": (F.sum, change), "previous": (F.max, instant)}
     return (
-        with_preceding(instants, keys, instant, span, before=(F.sum, change), previous=(F.max, instant))
+        with_preceding(instants, keys, instant, hour_start(instant), so_far, hot)
         .fillna(0, "before")
         .withColumn("playing", F.col("before") + change)
     )
@@ -50,7 +51,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     instant = F.col("instant")
     peak = F.min(F.struct(-F.col("playing"), instant, "playing"))
     return (
-        _sweep(sessions, [], hour_start(instant))
+        _sweep(sessions, [])
         .where(F.col("starts") > 0)
         .groupBy(instant.cast("date").alias("watch_date"))
         .agg(
@@ -68,7 +69,7 @@ def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
     # A session played alone if it was the only one and nothing happened between its start and end.
     alone = (F.col("before") == 1) & (F.col("began") == F.col("previous"))
     return (
-        _sweep(sessions, ["user_id"], F.when(hot.is_hot(), hour_start(instant)))
+        _sweep(sessions, ["user_id"], hot)
         .groupBy("user_id")
         .agg(
             F.max("playing").alias("peak_sessions"),

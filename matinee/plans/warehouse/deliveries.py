@@ -31,6 +31,7 @@ REFRESHED = ("title", "vote_average", "vote_count", "popularity")
 FILM_COLUMNS = {
     name: kind for name, kind in MOVIES.columns.items() if name in ("movie_id", "genre", *REFRESHED)
 }
+TOTALS_KEY = ("watch_date", "movie_id")
 TOTALS_COLUMNS = {
     "watch_date": "date",
     "movie_id": "bigint",
@@ -71,8 +72,8 @@ def _latest_versions(updates: DataFrame) -> DataFrame:
 
 def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
     """Append the first delivered version of each session that is not stored; skip all other rows."""
-    unseen = unseen_rows(table.read(), updates, "session_id")
-    new = materialise(first_per_key(unseen, ["session_id"], ["update_no"]), "new-sessions")
+    first_versions = first_per_key(updates, ["session_id"], ["update_no"])
+    new = materialise(unseen_rows(table.read(), first_versions, "session_id"), "new-sessions")
     appended = new.count()
     if appended:
         table.append(new.withColumn("action", F.lit(INSERTED)))
@@ -109,10 +110,15 @@ def upsert_catalogue(table: StoredTable, raw: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _countable(sessions: DataFrame) -> DataFrame:
+    """What the totals need of each session, once, and partitioned for a join on its id."""
+    needed = sessions.select("session_id", watch_date(), "movie_id", "completed", "watch_duration_mins")
+    return needed.dropDuplicates(["session_id"])
+
+
 def daily_totals(sessions: DataFrame) -> DataFrame:
     """Sessions, completions and minutes per day and film. Copies count once."""
-    counted = sessions.select("session_id", watch_date(), "movie_id", "completed", "watch_duration_mins")
-    return counted.distinct().groupBy("watch_date", "movie_id").agg(*session_totals())
+    return _countable(sessions).groupBy(*TOTALS_KEY).agg(*session_totals())
 
 
 def refresh_daily_totals(totals: StoredTable, sessions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -121,15 +127,12 @@ def refresh_daily_totals(totals: StoredTable, sessions: DataFrame, updates: Data
     The months that a delivered session enters or leaves are counted afresh. Adding differences would
     read less, but would count a repeated delivery twice.
     """
-    latest = _latest_versions(updates)
-    superseded = sessions.join(updates, "session_id", "left_semi")
-    touched = totals.partitions_of(stack([latest, superseded]).select(watch_date()))
-    unaffected = (
-        sessions.select("*", watch_date())
-        .where(totals.partition_name().isin(touched))
-        .join(updates, "session_id", "left_anti")
-    )
-    totals.replace(daily_totals(stack([unaffected, latest])), touched)
+    logged = _countable(sessions)
+    latest = materialise(_countable(_latest_versions(updates)), "latest-versions")
+    touched = totals.partitions_of(stack([latest, logged.join(latest, "session_id", "left_semi")]))
+    in_touched = sessions.select("*", watch_date()).where(totals.partition_name().isin(touched))
+    current = stack([latest, _countable(in_touched).join(latest, "session_id", "left_anti")])
+    totals.replace(current.groupBy(*TOTALS_KEY).agg(*session_totals()), touched)
     return totals.read()
 
 

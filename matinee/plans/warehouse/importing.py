@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import first_match
-from matinee.functions.parsing import parse_value, split_csv_line, stored_length
+from matinee.functions.parsing import csv_field_text, parse_value, split_csv_line, stored_length
 from matinee.operators.reshape import stack
 from matinee.schemas import SESSION_LINES, STORED_SESSIONS, Table
 from matinee.session import side_by_side
@@ -22,7 +22,7 @@ def parse_lines(lines: DataFrame, table: Table = STORED_SESSIONS) -> DataFrame:
     The problem is ``layout``, the name of the first column that breaks a rule, or null.
     """
     line, names = F.col("line"), list(table.columns)
-    texts = {name: F.nullif(F.col("fields")[place], F.lit("")) for place, name in enumerate(names)}
+    texts = {name: csv_field_text(F.get("fields", place)) for place, name in enumerate(names)}
 
     def breaks_rule(name: str) -> Column:
         if name in table.lengths:

@@ -14,8 +14,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.session import runs_on_one_machine
+from matinee.sources.files import locate
 from matinee.sources.tables import save_parquet
 
+_own_folders: list[str] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,9 +32,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location under this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/matinee-{application}/{label}-{uuid4().hex[:12]}"
+    """An unused location in the shared folder, which belongs to this run."""
+    folder = f"{_shared_folder(spark)}/matinee-{label}-{uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that a block made with ``new_folder``. Use its results before it ends."""
+    made_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > made_before:
+            system, location = locate(spark, _own_folders.pop())
+            system.delete(location, True)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matinee.schemas import ddl
 from matinee.sources import files
 
+_CHANGE = "change-"
 _PART = "part"
 _NO_VALUE = "none"
 
@@ -91,13 +92,22 @@ class StoredTable:
         listing = f"{self.path}/_versions/{after.number:010d}.json"
         files.create_text(self.spark, listing, json.dumps(asdict(after)))
 
+    def compact(self) -> None:
+        """Rewrite the table in files of even size, after many small changes have scattered it."""
+        # Unlike repartition, a rebalance lets several tasks share a partition that is very large.
+        self.replace(self.read().withColumn(_PART, self.partition_name()).hint("rebalance", _PART))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that can be removed once no writer or older reader is running."""
+        folders = self._current().folders.values()
+        used = {folder.partition("/")[0] for listed in folders for folder in listed}
+        changes = (name for name in files.child_names(self.spark, self.path) if name.startswith(_CHANGE))
+        return [f"{self.path}/{name}" for name in changes if name not in used]
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; gives the subfolder of each partition that got any."""
-        change = f"change-{uuid4().hex}"
+        change = f"{_CHANGE}{uuid4().hex}"
         placed = rows.select(*self.columns, self.partition_name().alias(_PART))
-        if self.partition is not None:
-            # Unlike repartition, this lets several tasks share a partition that is very large.
-            placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{change}")
         return {
             child.removeprefix(f"{_PART}="): f"{change}/{child}"

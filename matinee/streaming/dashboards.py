@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from matinee.functions.times import hour_start, month_start
 from matinee.operators.ranking import top_per_group
 from matinee.operators.reshape import stack
-from matinee.operators.skew import lookup_join
 from matinee.plans.reports.standard import FILM_LABEL, genre_panel, trending_panel
 from matinee.plans.viewing import having, session_totals, sums, watch_date, with_genre
 from matinee.schemas import MOVIES, WATCH_SESSIONS
-from matinee.session import side_by_side
+from matinee.session import shuffle_partitions, side_by_side
 from matinee.sources.scratch import cached, new_folder
 from matinee.sources.tables import read_table, stream_table
 from matinee.streaming.job import DistinctSessionJob, StreamJob, add_into
@@ -111,8 +110,7 @@ class TrendingFilms(StreamJob):
         return dated.select(watch_date(), "movie_id", F.lit(1).alias("watches"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        known = lookup_join(batch, self.movies.select("movie_id"), "movie_id", "left_semi")
-        add_into(self.daily, known, ["watch_date", "movie_id"], number)
+        add_into(self.daily, batch, ["watch_date", "movie_id"], number)
         periods = batch.select("watch_date").distinct().select(self._last_dates()).distinct()
         with cached(periods) as changed:
             unchanged = self.charts.read().join(changed, "last_date", "left_anti")
@@ -128,6 +126,9 @@ class TrendingFilms(StreamJob):
         months = self.daily.partitions_of(periods.select(covered.alias("watch_date")))
         watches = (
             self.daily.read(months)
+            # A film has one row per day, and its periods are then added up without another shuffle.
+            .repartition(shuffle_partitions(self.spark), "movie_id")
+            .join(self.movies, "movie_id", "left_semi")
             .select(self._last_dates(), "movie_id", "watches")
             # One date per period, so the calendar bounds the broadcast.
             .join(F.broadcast(periods), "last_date", "left_semi")

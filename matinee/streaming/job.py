@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.merge import unseen_rows
+from matinee.operators.reshape import stack
 from matinee.sources.scratch import cached
 from matinee.sources.stored import StoredTable
 
@@ -74,10 +75,9 @@ class DistinctSessionJob(StreamJob):
 
 def new_sessions(batch: DataFrame, *tables: StoredTable) -> DataFrame:
     """One row for each session of a batch that none of the tables holds."""
-    for table in tables:
-        if table.exists():
-            batch = unseen_rows(table.read(), batch, "session_id")
-    return batch.distinct()
+    sessions = batch.dropDuplicates(["session_id"])
+    stored = [table.read().select("session_id") for table in tables if table.exists()]
+    return unseen_rows(stack(stored), sessions, "session_id") if stored else sessions
 
 
 def fold_into(

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from matinee.session import build_session
+from matinee.sources.scratch import discarding_scratch
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
 
@@ -15,7 +16,7 @@ TOKEN = "made-up-token"
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     """A session in a zone with daylight saving, which must not show in any result."""
     # Python workers inherit the environment in which the session starts.
     os.environ["FILM_SERVICE_TOKEN"] = TOKEN
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.executorEnv.PYTHONPATH": str(pytestconfig.rootpath),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -31,7 +33,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with discarding_scratch(session):
+        yield session
     session.stop()
 
 

@@ -87,7 +87,7 @@ def test_a_tile_is_the_same_in_any_number_of_steps():
         return pa.record_batch({"left": listed, "right": listed})
 
     batches = [item(1, 2), item(3, 2, 1)] * tiles.BATCHES_PER_STEP
-    pairs = tiles.similar_in_tile(iter(batches), True, 1, 0.0, 1).to_pylist()
+    pairs = tiles.similar_in_tile(iter(batches), True, 1, 3, 0.0, 1).to_pylist()
     steps = tiles.BATCHES_PER_STEP
     assert [(pair["owner"], pair["other"], pair["shared"]) for pair in pairs] == [
         (1, 2, 2 * steps + 1),

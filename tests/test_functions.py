@@ -81,9 +81,13 @@ def test_integer_lists_are_parsed_and_never_run(maps):
 
 
 def test_split_csv_line(maps):
-    lines = {",": ["", ""], '"a,""b""", c': ['a,"b"', " c"], f'"{"x" * 99_999}",': ["x" * 99_999, ""]}
+    lines = {'"",': [None, None], '"a,""b""", c': ['a,"b"', " c"], f'"{"x" * 99_999}",': ["x" * 99_999, None]}
     bad = ["a", "a,b,c", '"a,b', '"a"b,c', 'a"b,c']
-    maps(lambda line: parsing.split_csv_line(line, 2), "string", lines | dict.fromkeys(bad))
+    maps(
+        lambda line: F.transform(parsing.split_csv_line(line, 2), parsing.csv_field_text),
+        "string",
+        lines | dict.fromkeys(bad),
+    )
 
 
 def test_only_one_whole_json_object_is_valid(maps):

@@ -71,15 +71,16 @@ def test_with_preceding_equals_one_window(skewed, keys, descending):
     window = Window.partitionBy(*keys).orderBy(order.desc() if descending else order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.sum(value).over(before), F.max(value).over(before))
-    span = F.shiftright(order, 7)
-    actual = with_preceding(skewed, keys, order, span, descending, total=(F.sum, value), top=(F.max, value))
+    running = {"total": (F.sum, value), "top": (F.max, value)}
+    actual = with_preceding(skewed, keys, order, F.shiftright(order, 7), running, descending=descending)
     assert in_any_order(actual) == in_any_order(expected)
 
 
 def test_hot_groups_are_cut_into_even_slices(skewed):
-    sliced = slice_hot_groups(skewed, HotKeys.find(skewed, "key"), ["id"], "slice")
+    hot = HotKeys.find(skewed, "key")
+    sliced = slice_hot_groups(skewed, hot, ["id"], "slice")
     assert max(size for *_, size in rows_of(sliced.groupBy("key", "slice").count())) < 2500
-    actual = with_preceding(sliced, ["key"], F.col("id"), F.col("slice"), last=(F.max, F.col("id")))
+    actual = with_preceding(sliced, ["key"], F.col("id"), F.col("slice"), {"last": (F.max, F.col("id"))}, hot)
     expected = skewed.select("*", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     assert in_any_order(actual.drop("slice")) == in_any_order(expected)
 

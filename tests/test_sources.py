@@ -81,6 +81,14 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     assert (ids(table.read()), table.progress()) == ({None, *range(30)}, 4)
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, table):
+    table.append(spark.range(30, 33))
+    assert table.unused_folders() == []
+    table.compact()
+    assert ids(table.read()) == {None, *range(33)}
+    assert (len(table.read().inputFiles()), len(table.unused_folders())) == (5, 2)
+
+
 def test_a_file_is_never_created_twice(spark, tmp_path):
     path = str(tmp_path / "note")
     files.create_text(spark, path, "première")
@@ -93,3 +101,10 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (written,) = scratch.materialise(spark.range(3, numPartitions=1), "numbers").inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder.removeprefix("file:")) in Path(written.removeprefix("file:")).parents
+
+
+def test_only_the_scratch_of_a_block_is_discarded(spark):
+    earlier = scratch.materialise(spark.range(1), "kept").inputFiles()[0]
+    with scratch.discarding_scratch(spark):
+        inside = scratch.materialise(spark.range(1), "discarded").inputFiles()[0]
+    assert files.exists(spark, earlier) and not files.exists(spark, inside)
