@@ -1,7 +1,7 @@
 """Finding highly similar sets when a few items are in a large share of all sets.
 
 Sets are given as in ``overlap``. Under each of a few hash orders, a set is filed under every three of
-its first six items. Similar sets are likely to meet in some bucket, while sets that have only a hit
+its first five items. Similar sets are likely to meet in some bucket, while sets that have only a hit
 or two in common never do. Sets that meet are compared exactly, so a neighbour may be missed but a
 reported similarity is never an estimate.
 """
@@ -20,10 +20,10 @@ from matinee.operators.skew import lookup_join
 from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialise
 
-# With these, sets of similarity 0.5 meet with a chance of at least 95%, and of 99% if alike in size.
+# With these, sets of similarity 0.5 meet with a chance above 99%.
 SIGNATURE_ITEMS = 3
-LEADING_ITEMS = 6
-HASH_ORDERS = 3
+LEADING_ITEMS = 5
+HASH_ORDERS = 8
 
 # Sets that are larger than this, or meet in larger numbers, go to the exact search instead.
 LARGEST_SET = 4096
