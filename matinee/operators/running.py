@@ -53,14 +53,17 @@ def with_preceding(
     )
 
 
-def slice_hot_groups(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
+def slice_evenly(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a span for ``with_preceding`` where no expression bounds the size of a stretch.
 
-    Rows of hot groups are cut into even ranges, which are written so that their bounds stay fixed.
-    All other rows get null.
+    The rows are cut into even ranges, which are written so that their bounds stay fixed.
     """
+    return materialise(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "slices")
+
+
+def slice_hot_groups(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
+    """``slice_evenly`` for the rows of hot groups only. All other rows get null."""
     ordinary = rows.where(~hot.is_hot()).withColumn(name, F.lit(None).cast("int"))
     if not hot:
         return ordinary
-    ranges = rows.where(hot.is_hot()).repartitionByRange(*hot.kinds, *order)
-    return ordinary.unionByName(materialise(ranges.withColumn(name, F.spark_partition_id()), "hot"))
+    return ordinary.unionByName(slice_evenly(rows.where(hot.is_hot()), [*hot.kinds, *order], name))

@@ -1 +1 @@
-"""Which films and viewers belong together, judged by who watched what and in which order."""
+"""Which films and viewers belong together, going by who watched what and in which order."""

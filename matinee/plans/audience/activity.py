@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import sum_or_zero
-from matinee.functions.times import month_start
 from matinee.operators.skew import lookup_join
-from matinee.plans.viewing import having, sums, viewing_days, without_copies
+from matinee.plans.viewing import sums, viewing_days, viewing_months, without_copies
 from matinee.schemas import WATCH_SESSIONS, Star
 from matinee.sources.tables import read_star, read_table
 
@@ -50,13 +49,10 @@ def active_viewers(sessions: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
 
 def cohort_retention(sessions: DataFrame) -> DataFrame:
     """For the viewers who started in each month, how many were active in each later month."""
-    month = month_start(F.col("watched_at")).alias("month")
-    months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    months_later = F.months_between("month_start", "cohort_month").cast("int").alias("months_later")
     return (
-        having(sessions, "user_id", "watched_at")
-        .select("user_id", month)
-        .distinct()
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        viewing_months(sessions)
+        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("user_id")))
         .groupBy("cohort_month", months_later)
         .agg(F.count("*").alias("active_viewers"))
         .withColumn("cohort_size", F.max("active_viewers").over(Window.partitionBy("cohort_month")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ def predict_completion(star: Star, cutoff: date = date(2024, 12, 1)) -> DataFram
     cells = history.groupBy("vote_average", "age_group", "watch_hour", "completed").count()
     log_odds = fit_log_odds(cells, _features(), F.col("completed"), F.col("count"))
 
-    judged = history.withColumn("expected", sigmoid(log_odds))
-    offsets = side_by_side(log.sparkSession, [lambda key=key: _offsets(judged, key) for key in SHRINKAGE])
+    fitted = history.withColumn("expected", sigmoid(log_odds))
+    offsets = side_by_side(log.sparkSession, [partial(_offsets, fitted, key) for key in SHRINKAGE])
     later = log.where(start >= midnight(cutoff))
     scored = _described(star, later)
     for key, table in zip(SHRINKAGE, offsets):

@@ -52,7 +52,7 @@ def _likeliest_genres(labelled: DataFrame, asked: DataFrame, smoothing: float) -
 
 
 def predict_genre(raw: DataFrame, hold_out_every: int = 5, smoothing: float = 1.0) -> DataFrame:
-    """Predict the genre of films that list none, and of held-out ones by which to judge the model.
+    """Predict the genre of films that list none, and of held-out ones that show the model's accuracy.
 
     A film is held out if its id is divisible by ``hold_out_every``. One whose overview has no known
     word gets the most frequent genre.

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import sum_or_zero
+from matinee.functions.times import month_start
+from matinee.operators.ranking import first_per_key
 from matinee.operators.skew import lookup_join
 
 
@@ -23,6 +25,11 @@ def without_copies(
     return having(chosen, *filled).distinct()
 
 
+def latest_versions(updates: DataFrame) -> DataFrame:
+    """The newest version of each session in a delivery."""
+    return first_per_key(updates, ["session_id"], [F.desc("update_no")]).drop("update_no")
+
+
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which no given column is null. Unlike ``dropna``, this reaches the file scan."""
     for name in columns:
@@ -39,6 +46,12 @@ def viewing_days(sessions: DataFrame) -> DataFrame:
     return having(sessions, "user_id", "watched_at").select("user_id", watch_date()).distinct()
 
 
+def viewing_months(sessions: DataFrame) -> DataFrame:
+    """Who started a session in which month, once each."""
+    month = month_start(F.col("watched_at")).alias("month_start")
+    return having(sessions, "user_id", "watched_at").select("user_id", month).distinct()
+
+
 def viewer_film_pairs(sessions: DataFrame) -> DataFrame:
     """Who watched what, once each."""
     return having(sessions, "user_id", "movie_id").select("user_id", "movie_id").distinct()

@@ -19,7 +19,7 @@ from matinee.operators.merge import INSERTED, UNCHANGED, changed_rows, unseen_ro
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
 from matinee.plans.catalogue.cleaning import distinct_films
-from matinee.plans.viewing import having, session_totals, watch_date
+from matinee.plans.viewing import having, latest_versions, session_totals, watch_date
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, WATCH_SESSIONS
 from matinee.sources.scratch import materialise, new_folder
 from matinee.sources.stored import StoredTable
@@ -66,10 +66,6 @@ def load_once(table: StoredTable, rows: DataFrame) -> StoredTable:
     return table
 
 
-def _latest_versions(updates: DataFrame) -> DataFrame:
-    return first_per_key(updates, ["session_id"], [F.desc("update_no")]).drop("update_no")
-
-
 def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
     """Append the first delivered version of each session that is not stored; skip all other rows."""
     first_versions = first_per_key(updates, ["session_id"], ["update_no"])
@@ -88,7 +84,7 @@ def upsert_sessions(table: StoredTable, updates: DataFrame) -> DataFrame:
     Only the months that lose a row are rewritten. New rows are added to any other month.
     """
     compared = list(WATCH_SESSIONS.columns)
-    changes = changed_rows(table.read(), _latest_versions(updates), "session_id", compared)
+    changes = changed_rows(table.read(), latest_versions(updates), "session_id", compared)
     changes = materialise(changes, "changes")
     touched = table.partitions_of(having(changes, "previous").select("previous.*"))
     kept = table.read(touched).join(changes, "session_id", "left_anti")
@@ -128,7 +124,7 @@ def refresh_daily_totals(totals: StoredTable, sessions: DataFrame, updates: Data
     read less, but would count a repeated delivery twice.
     """
     logged = _countable(sessions)
-    latest = materialise(_countable(_latest_versions(updates)), "latest-versions")
+    latest = materialise(_countable(latest_versions(updates)), "latest-versions")
     touched = totals.partitions_of(stack([latest, logged.join(latest, "session_id", "left_semi")]))
     in_touched = sessions.select("*", watch_date()).where(totals.partition_name().isin(touched))
     current = stack([latest, _countable(in_touched).join(latest, "session_id", "left_anti")])

@@ -42,10 +42,10 @@ class SessionIngest(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         # Whatever an interrupted attempt has stored is no longer new, so no progress is recorded.
         new = new_sessions(batch, self.quarantine, self.sessions)
-        with cached(with_session_outcome(new, self.users, self.movies, skew=batch)) as judged:
+        with cached(with_session_outcome(new, self.users, self.movies, skew=batch)) as labelled:
             appends = [
-                partial(self.sessions.append, judged.where(is_loaded())),
-                partial(self.quarantine.append, judged.where(~is_loaded())),
+                partial(self.sessions.append, labelled.where(is_loaded())),
+                partial(self.quarantine.append, labelled.where(~is_loaded())),
             ]
             side_by_side(self.spark, appends)
 

@@ -1,5 +1,7 @@
 """Every named query against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matinee.queries import all_queries
@@ -23,24 +25,37 @@ ORDERED = {
 }
 
 
-def check(spark, name, data_dir):
+def compare(name, spark, data_dir):
     query = QUERIES[name]
     assert_matches_sql(query.run(spark, data_dir), query.sql, data_dir, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_and_skewed_tables_without_broadcasts(shuffling, awkward_dir, name):
-    check(shuffling, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling, small_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time, as each alone leaves most cores idle.
+
+    The awkward tables are joined without broadcasts, so that their hot keys are split.
+    """
+    settings = {
+        "ordinary": (spark, small_dir),
+        "awkward": (shuffling, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    running = {}
+    for case in cases:
+        pool = streams if case["name"].startswith("stream_") else batches
+        running[case["name"], case["tables"]] = pool.submit(compare, case["name"], *settings[case["tables"]])
+    yield running
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
+def test_a_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", ESTIMATED)
