@@ -231,8 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "--input --output", "", "--every")
     stream.add_argument("job", choices=STREAM_JOBS)
     query = command("query", _query, "--input", "", "--output")
-    names = sorted(all_queries())
-    query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{listed.purpose}" for name, listed in all_queries().items())
     command("sql", _sql, "", "--input --warehouse", "--database").add_argument("statement")
     return parser
 

@@ -17,7 +17,6 @@ from matinee.operators.overlap import best_per_owner, closest_sets
 from matinee.operators.ranking import top_per_group
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
-from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialise
 
 # With these, sets of similarity 0.5 meet with a chance above 99%.
@@ -79,9 +78,7 @@ def _signatures() -> Column:
 
 def _file_under_signatures(sets: DataFrame) -> DataFrame:
     """Each owner under each ``bucket`` that it shares with others, and the ``crowd`` in that bucket."""
-    # Hashing is far more work than the sets' bytes suggest, so the partitions must not be coalesced.
-    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "owner")
-    filed = spread.select("owner", F.size("items").alias("size"), F.explode(_signatures()).alias("bucket"))
+    filed = sets.select("owner", F.size("items").alias("size"), F.explode(_signatures()).alias("bucket"))
     filed = materialise(filed, "signatures")
     crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return materialise(lookup_join(filed, materialise(crowds, "crowds"), "bucket"), "buckets")

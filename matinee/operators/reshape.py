@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions.numbers import nan_to_null
 from matinee.functions.parsing import parse_value
-from matinee.session import shuffle_partitions
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -21,7 +20,7 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def count_up_to(rows: DataFrame, last: Column, name: str, step: int = 1024) -> DataFrame:
     """Repeat each row with ``name`` from 1 to a positive ``last``; a long run spans many tasks."""
     starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(step))))
-    spread = starts.repartition(shuffle_partitions(rows.sparkSession), *starts.columns)
+    spread = starts.repartition(*starts.columns)
     return spread.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + step - 1, last))))
 
 

@@ -10,8 +10,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import shuffle_partitions
-
 # A key is hot once it would fill more than a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 SMALLEST_HOT_GROUP = 1000
@@ -35,7 +33,7 @@ class HotKeys:
         Fewer than ``slots`` keys can each hold more than ``1 / slots`` of the rows, so what is
         collected is bounded by the number of partitions, whatever the size of the data.
         """
-        slots = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        slots = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
         load = F.col("size") / counts.agg(F.sum("size")).scalar() * slots
         hot = (

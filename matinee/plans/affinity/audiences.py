@@ -71,16 +71,20 @@ def film_communities(sessions: DataFrame) -> DataFrame:
 
 
 def run_also_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five films to show beside each film, chosen by shared audience."""
     return also_watched(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_similar_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers who have watched largely the same films."""
     return similar_viewers(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_film_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of films that are tied together by their audiences."""
     return film_clusters(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_film_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of taste, each with its viewers and its films."""
     return film_communities(read_table(spark, data_dir, WATCH_SESSIONS))

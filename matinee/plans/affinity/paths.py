@@ -49,8 +49,10 @@ def film_influence_rank(sessions: DataFrame, damping: float = 0.85) -> DataFrame
 
 
 def run_watched_next(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest films to follow each film."""
     return watched_next(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_film_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each film is in viewers' paths through the catalogue."""
     return film_influence_rank(read_table(spark, data_dir, WATCH_SESSIONS))

@@ -106,12 +106,15 @@ def viewer_profiles(star: Star) -> DataFrame:
 
 
 def run_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewers were active in the last day, week and four weeks, for each day."""
     return active_viewers(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the viewers who joined in each month are kept."""
     return cohort_retention(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_viewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each viewer's habits in one row."""
     return viewer_profiles(read_star(spark, data_dir))

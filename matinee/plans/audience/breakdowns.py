@@ -89,12 +89,15 @@ def weekday_hour_heatmap(sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def run_top_films_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each age group in each region watches most."""
     return top_films_by_audience(read_star(spark, data_dir))
 
 
 def run_audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing by genre, region and age group at every level of detail."""
     return audience_cube(read_star(spark, data_dir))
 
 
 def run_weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each region watches, for every hour of the week."""
     return weekday_hour_heatmap(*read_tables(spark, data_dir, WATCH_SESSIONS, USERS))

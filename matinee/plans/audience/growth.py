@@ -65,8 +65,10 @@ def gateway_films(sessions: DataFrame, movies: DataFrame, within_days: int = 28)
 
 
 def run_viewer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's gains and losses of viewers."""
     return viewer_growth(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_gateway_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that viewers start with, and whether they then return."""
     return gateway_films(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -108,13 +108,16 @@ def popularity_cut_points(raw: DataFrame) -> DataFrame:
 
 
 def run_clean_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film dimension, where a film's feed stands in for its genre."""
     return clean_catalogue(read_table(spark, data_dir, RAW_MOVIES).drop("genre_ids"))
 
 
 def run_clean_catalogue_genre_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film dimension, with each film's own main genre."""
     genres = genre_lookup(read_table(spark, data_dir, GENRE_RESPONSES))
     return clean_catalogue(read_table(spark, data_dir, RAW_MOVIES), genres)
 
 
 def run_popularity_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the Medium and the High popularity tier begin."""
     return popularity_cut_points(read_table(spark, data_dir, RAW_MOVIES))

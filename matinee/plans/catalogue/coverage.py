@@ -46,9 +46,11 @@ def feed_genre_accuracy(raw: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def run_missing_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that are watched but not in the catalogue."""
     return missing_films(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES, RAW_MOVIES))
 
 
 def run_feed_genre_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a feed's stand-in genre is the right one."""
     raw, responses = read_tables(spark, data_dir, RAW_MOVIES, GENRE_RESPONSES)
     return feed_genre_accuracy(raw, genre_lookup(responses))

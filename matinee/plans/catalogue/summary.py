@@ -73,5 +73,6 @@ def summarise_tables(
 
 
 def run_summarise_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, label frequencies and top films, to check a transform run by eye."""
     raw, users, sessions = read_tables(spark, data_dir, RAW_MOVIES, USERS, WATCH_SESSIONS)
     return summarise_tables(raw.drop("genre_ids"), users, sessions)

@@ -59,4 +59,5 @@ def feed_chart_moves(pages: DataFrame) -> DataFrame:
 
 
 def run_feed_chart_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, exits, risers and fallers of each feed between crawls."""
     return feed_chart_moves(read_table(spark, data_dir, FEED_PAGES))

@@ -20,7 +20,7 @@ from matinee.sources.feeds import (
     order_in_crawl,
 )
 from matinee.sources.scratch import new_folder
-from matinee.sources.tables import read_table
+from matinee.sources.tables import read_table, save_parquet
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,13 @@ def extract_catalogue(
     """Save each crawl's raw film table as CSV in ``output/raw_movies/crawl_date=<date>``.
 
     Files have no row order to rely on, so the order of arrival is saved as ``source_order``. Pages
-    without a usable response are reported; with ``strict`` they stop the job before it writes.
+    without a usable response are listed in ``output/missing_pages``; with ``strict`` they stop the job
+    before it writes anything.
     """
-    report_missing(page_health(pages).where(~F.col("good")), strict)
+    missing = page_health(pages).where(~F.col("good")).drop("good")
+    if strict:
+        report_missing(missing, strict)
+    report_missing(save_parquet(missing, f"{output}/missing_pages"), strict)
     ordered = distinct_records(pages, keep_genre_ids).orderBy("crawl_date", *order_in_crawl())
     raw = number_sorted(ordered.drop(*ORDER_IN_FEED), "source_order", ["crawl_date"])
     saved = [name for name in RAW_MOVIES.columns if name in raw.columns]
@@ -78,22 +82,27 @@ def preview_extract(raw: DataFrame, count: int = 20) -> DataFrame:
 
 
 def run_flatten_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All film records of all responses as one table, in order of arrival."""
     return flatten_feed_pages(read_table(spark, data_dir, FEED_PAGES))
 
 
 def run_extract_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each crawl's distinct film records as CSV and return them."""
     pages = read_table(spark, data_dir, FEED_PAGES)
     return extract_catalogue(pages, new_folder(spark, "extract")).drop("source_order")
 
 
 def run_genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the genre ids, from the latest English list."""
     return genre_lookup(read_table(spark, data_dir, GENRE_RESPONSES))
 
 
 def run_movie_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw films as CSV and return what the next job would read."""
     raw = read_table(spark, data_dir, RAW_MOVIES)
     return movie_csv_round_trip(raw, new_folder(spark, "handover"))
 
 
 def run_preview_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at an extract: its twenty earliest rows."""
     return preview_extract(read_table(spark, data_dir, RAW_MOVIES))

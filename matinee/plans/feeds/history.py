@@ -89,9 +89,11 @@ def sessions_with_rating_as_of(sessions: DataFrame, pages: DataFrame) -> DataFra
 
 
 def run_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title and rating that a film has had, and from when until when."""
     history = history_table(spark, new_folder(spark, "history"))
     return catalogue_history(read_table(spark, data_dir, FEED_PAGES), history)
 
 
 def run_sessions_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with the scores that their film had on the day, free of hindsight."""
     return sessions_with_rating_as_of(*read_tables(spark, data_dir, WATCH_SESSIONS, FEED_PAGES))

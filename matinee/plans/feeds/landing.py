@@ -102,10 +102,12 @@ def feed_page_gaps(responses: DataFrame) -> DataFrame:
 
 
 def run_land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recorded service through the fetch job and return what became of each page."""
     service = RecordedService(read_table(spark, data_dir, FEED_PAGES))
     landing = landing_table(spark, new_folder(spark, "landing"))
     return land_feed_pages(service, service.pages(), landing)
 
 
 def run_feed_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of pages that each crawl is still missing."""
     return feed_page_gaps(read_table(spark, data_dir, FEED_PAGES))

@@ -65,12 +65,15 @@ def genre_pairs(raw: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def run_catalogue_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all viewing the top of the catalogue accounts for."""
     return catalogue_long_tail(*read_tables(spark, data_dir, MOVIES, WATCH_SESSIONS))
 
 
 def run_completion_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether rating and popularity go with finishing a film."""
     return completion_by_tier(*read_tables(spark, data_dir, MOVIES, WATCH_SESSIONS))
 
 
 def run_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common and how watched each combination of two genres is."""
     return genre_pairs(*read_tables(spark, data_dir, RAW_MOVIES, WATCH_SESSIONS))

@@ -64,8 +64,10 @@ def viewing_spikes(
 
 
 def run_weekly_rising_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's fastest-growing films."""
     return weekly_rising_films(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
 
 
 def run_viewing_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a genre is watched far more or far less than usual."""
     return viewing_spikes(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

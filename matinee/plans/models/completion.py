@@ -69,4 +69,5 @@ def predict_completion(star: Star, cutoff: date = date(2024, 12, 1)) -> DataFram
 
 
 def run_predict_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each recent session was to be finished, from what was known at its start."""
     return predict_completion(read_star(spark, data_dir))

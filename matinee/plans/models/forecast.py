@@ -60,4 +60,5 @@ def forecast_daily_sessions(
 
 
 def run_forecast_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sessions per genre and day for four weeks."""
     return forecast_daily_sessions(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

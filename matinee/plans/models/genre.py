@@ -76,4 +76,5 @@ def predict_genre(raw: DataFrame, hold_out_every: int = 5, smoothing: float = 1.
 
 
 def run_predict_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A main genre for films that lack one, read from their overview."""
     return predict_genre(read_table(spark, data_dir, RAW_MOVIES))

@@ -65,4 +65,5 @@ def predict_lapse(
 
 
 def run_predict_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each active viewer is to go silent."""
     return predict_lapse(*read_tables(spark, data_dir, WATCH_SESSIONS, USERS))

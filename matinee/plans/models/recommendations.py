@@ -75,4 +75,5 @@ def recommend_films(
 
 
 def run_recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films that each viewer has not seen and is likely to pick."""
     return recommend_films(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

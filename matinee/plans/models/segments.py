@@ -56,4 +56,5 @@ def viewer_segments(
 
 
 def run_viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to eight kinds of viewer, told apart by the genres they watch."""
     return viewer_segments(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -71,8 +71,10 @@ def resumed_after_abandoning(
 
 
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of session lengths by genre and outcome."""
     return duration_percentiles(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
 
 
 def run_resumed_after_abandoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an abandoned film gets a second chance within a week."""
     return resumed_after_abandoning(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -81,8 +81,10 @@ def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
 
 
 def run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's highest load in simultaneous sessions."""
     return peak_concurrency(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_simultaneous_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose sessions overlap, and which may be shared."""
     return simultaneous_viewing(read_table(spark, data_dir, WATCH_SESSIONS))

@@ -79,21 +79,26 @@ def conform_movie_numbers(raw: DataFrame) -> DataFrame:
 
 
 def run_check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that are null or occur more than once."""
     deliveries = read_tables(spark, data_dir, RAW_MOVIES, SESSION_UPDATES)
     return check_primary_keys(read_star(spark, data_dir), *deliveries)
 
 
 def run_check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose id or title is missing."""
     return check_required_fields(*read_tables(spark, data_dir, RAW_MOVIES, MOVIES))
 
 
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that point at an unknown viewer or film."""
     return check_foreign_keys(read_star(spark, data_dir))
 
 
 def run_check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that their text column cannot hold."""
     return check_lengths(*read_tables(spark, data_dir, MOVIES, USERS))
 
 
 def run_conform_movie_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores as they will be stored, with a flag where they overflow."""
     return conform_movie_numbers(read_table(spark, data_dir, RAW_MOVIES))

@@ -57,8 +57,10 @@ def duplicate_listings(movies: DataFrame) -> DataFrame:
 
 
 def run_profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps and variety in each column of each feed."""
     return profile_extract(read_table(spark, data_dir, RAW_MOVIES))
 
 
 def run_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that probably appear under more than one id."""
     return duplicate_listings(read_table(spark, data_dir, MOVIES))

@@ -107,16 +107,20 @@ def delivery_changes(sessions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def run_session_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's copies, orphans and impossible values."""
     return session_log_health(read_star(spark, data_dir))
 
 
 def run_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind the log sessions arrive."""
     return late_arrivals(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_regional_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each region's clock differs from the log's."""
     return regional_clock_offsets(*read_tables(spark, data_dir, WATCH_SESSIONS, USERS))
 
 
 def run_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a delivery would do to logged values, column by column."""
     return delivery_changes(*read_tables(spark, data_dir, WATCH_SESSIONS, SESSION_UPDATES))

@@ -45,4 +45,5 @@ def key_findings(sessions: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def run_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading genre, film and hour, for the top of a report."""
     return key_findings(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -83,4 +83,5 @@ def publish_reports(star: Star, output: str, names: Sequence[str] = REPORT_NAMES
 
 
 def run_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all eleven standard reports and return their control totals."""
     return publish_reports(read_star(spark, data_dir), new_folder(spark, "reports"))

@@ -166,44 +166,55 @@ def _read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each table of the star has, as a first check of a load."""
     return table_counts(read_star(spark, data_dir))
 
 
 def run_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles with the most watches, and how long a watch lasts on average."""
     return top_movies(_read_films(spark, data_dir))
 
 
 def run_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which genres are watched most, and how well rated those watches are."""
     return genre_popularity(_read_films(spark, data_dir))
 
 
 def run_time_of_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How viewing divides between morning, afternoon, evening and night."""
     return time_of_day_share(_read_hours(spark, data_dir))
 
 
 def run_completion_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each genre's watches that reach the end."""
     return completion_by_genre(_read_films(spark, data_dir))
 
 
 def run_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accounts that spend the most time watching."""
     return top_users(*read_tables(spark, data_dir, WATCH_SESSIONS, USERS))
 
 
 def run_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing volume by calendar month, to show the seasons."""
     return monthly_trend(read_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_rank_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading titles within the genres, twenty rows in all."""
     return rank_in_genre(_read_films(spark, data_dir))
 
 
 def run_trending_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the dashboard's chart of top films."""
     return trending_panel(_read_films(spark, data_dir))
 
 
 def run_genre_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the dashboard's chart of genres."""
     return genre_panel(_read_films(spark, data_dir))
 
 
 def run_hourly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the dashboard's chart of hours."""
     return hourly_panel(_read_hours(spark, data_dir))

@@ -92,20 +92,25 @@ def draw_completion_flags(
 
 
 def run_assign_uniform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable cohort and start day for each viewer, as for an experiment."""
     return assign_uniform_labels(read_table(spark, data_dir, USERS))
 
 
 def run_assign_weighted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable hour for each viewer, with evening hours the most likely."""
     return assign_weighted_hours(read_table(spark, data_dir, USERS))
 
 
 def run_sample_film_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random film for each session, to compare with the one that was chosen."""
     return sample_film_per_session(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
 
 
 def run_completion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of completion that the rating rule gives each session."""
     return completion_scores(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))
 
 
 def run_draw_completion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable coin toss for each session, weighted by the rating rule."""
     return draw_completion_flags(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -35,8 +35,10 @@ def shift_session_times(
 
 
 def run_user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewers without their handles."""
     return user_labels(read_table(spark, data_dir, USERS))
 
 
 def run_shift_session_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without its true times."""
     return shift_session_times(read_table(spark, data_dir, WATCH_SESSIONS))

@@ -48,8 +48,10 @@ def approx_most_watched(sessions: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_approx_popularity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity tiers from a sketch, for when near enough will do."""
     return approx_popularity_tiers(read_table(spark, data_dir, MOVIES))
 
 
 def run_approx_most_watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films with about one percent or more of a month's watches."""
     return approx_most_watched(read_table(spark, data_dir, WATCH_SESSIONS))

@@ -75,9 +75,11 @@ def approx_audience_overlap(sessions: DataFrame, movies: DataFrame) -> DataFrame
 
 
 def run_approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated reach by genre and month, from stored sketches."""
     sessions, movies = read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES)
     return approx_unique_viewers(sessions, movies, new_folder(spark, "sketches"))
 
 
 def run_approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated common and combined reach of each two genres."""
     return approx_audience_overlap(*read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES))

@@ -138,23 +138,27 @@ def _stored_sessions(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 def run_append_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, add the delivery's unknown sessions, and return the table."""
     table = _stored_sessions(spark, data_dir)
     append_new_sessions(table, read_table(spark, data_dir, SESSION_UPDATES))
     return table.read().withColumn("appended", F.col("action") == INSERTED).drop("action")
 
 
 def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, apply the delivery's corrections and additions, and return the table."""
     updates = read_table(spark, data_dir, SESSION_UPDATES)
     return upsert_sessions(_stored_sessions(spark, data_dir), updates)
 
 
 def run_upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue, merge the extract into it, and return the table."""
     movies, raw = read_tables(spark, data_dir, MOVIES, RAW_MOVIES)
     table = load_once(catalogue_table(spark, new_folder(spark, "catalogue")), movies)
     return upsert_catalogue(table, raw)
 
 
 def run_refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each film's daily totals, correct them for the delivery, and return them."""
     sessions, updates = read_tables(spark, data_dir, WATCH_SESSIONS, SESSION_UPDATES)
     totals = load_once(totals_table(spark, new_folder(spark, "totals")), daily_totals(sessions))
     return refresh_daily_totals(totals, sessions, updates)

@@ -45,4 +45,5 @@ def enrich_sessions(star: Star, output: str) -> DataFrame:
 
 
 def run_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sessions with their film's and viewer's attributes, by month."""
     return enrich_sessions(read_star(spark, data_dir), new_folder(spark, "enriched"))

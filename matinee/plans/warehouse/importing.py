@@ -12,7 +12,7 @@ from matinee.functions.parsing import csv_field_text, parse_value, split_csv_lin
 from matinee.operators.reshape import stack
 from matinee.schemas import SESSION_LINES, STORED_SESSIONS, Table
 from matinee.session import side_by_side
-from matinee.sources.scratch import cached, new_folder
+from matinee.sources.scratch import new_folder, staged
 from matinee.sources.tables import read_table, save_parquet
 
 
@@ -45,7 +45,7 @@ def import_session_csv(lines: DataFrame, output: str) -> DataFrame:
     Returns both as they were stored; a bad line has only its number and its problem.
     """
     good = F.col("problem").isNull()
-    with cached(parse_lines(lines)) as parsed:
+    with staged(parse_lines(lines).withColumn("line", F.when(~good, F.col("line"))), "lines") as parsed:
         parts = {
             "sessions": parsed.where(good).select("line_no", *STORED_SESSIONS.columns),
             "quarantine": parsed.where(~good).select("line_no", "line", "problem"),
@@ -55,5 +55,6 @@ def import_session_csv(lines: DataFrame, output: str) -> DataFrame:
 
 
 def run_import_session_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the lines of a session export and say what is wrong with the rest."""
     lines = read_table(spark, data_dir, SESSION_LINES)
     return import_session_csv(lines, new_folder(spark, "import"))

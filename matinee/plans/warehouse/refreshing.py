@@ -122,5 +122,6 @@ def refresh_warehouse(
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage from the feed pages on, and return the overview of genres."""
     inputs = read_tables(spark, data_dir, FEED_PAGES, USERS, WATCH_SESSIONS)
     return refresh_warehouse(*inputs, Warehouse.in_scratch(spark), new_folder(spark, "refresh"))

@@ -22,6 +22,10 @@ class Query:
     name: str
     run: Callable[[SparkSession, str], DataFrame]
 
+    @property
+    def purpose(self) -> str:
+        return inspect.getdoc(self.run)
+
     @property
     def package(self) -> str:
         return self.run.__module__.rpartition(".")[0]

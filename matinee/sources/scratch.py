@@ -17,7 +17,8 @@ from matinee.session import runs_on_one_machine
 from matinee.sources.files import locate
 from matinee.sources.tables import save_parquet
 
-_own_folders: list[str] = []
+# The folders that this process has named itself. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,32 +35,40 @@ def _shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder, which belongs to this run."""
     folder = f"{_shared_folder(spark)}/matinee-{label}-{uuid4().hex}"
-    _own_folders.append(folder)
+    _own_folders.add(folder)
     return folder
 
 
-@contextmanager
-def discarding_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that a block made with ``new_folder``. Use its results before it ends."""
-    made_before = len(_own_folders)
-    try:
-        yield
-    finally:
-        while len(_own_folders) > made_before:
-            system, location = locate(spark, _own_folders.pop())
-            system.delete(location, True)
-
-
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and return them as a table in the shared folder."""
     return save_parquet(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between the actions of a block. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialise``, for rows that are needed only until the end of a block."""
+    folder = new_folder(rows.sparkSession, label)
     try:
-        yield rows
+        yield save_parquet(rows, folder)
     finally:
-        rows.unpersist()
+        _remove_own(rows.sparkSession, {folder})
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that any thread made during a block, such as a whole application.
+
+    Results are read from those folders lazily, so use or save them before the block ends.
+    """
+    made_before = set(_own_folders)
+    try:
+        yield
+    finally:
+        _remove_own(spark, _own_folders - made_before)
+
+
+def _remove_own(spark: SparkSession, folders: set[str]) -> None:
+    for folder in folders & _own_folders:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+        _own_folders.discard(folder)

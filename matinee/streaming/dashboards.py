@@ -13,8 +13,8 @@ from matinee.operators.reshape import stack
 from matinee.plans.reports.standard import FILM_LABEL, genre_panel, trending_panel
 from matinee.plans.viewing import having, session_totals, sums, watch_date, with_genre
 from matinee.schemas import MOVIES, WATCH_SESSIONS
-from matinee.session import shuffle_partitions, side_by_side
-from matinee.sources.scratch import cached, new_folder
+from matinee.session import side_by_side
+from matinee.sources.scratch import new_folder, staged
 from matinee.sources.tables import read_table, stream_table
 from matinee.streaming.job import DistinctSessionJob, StreamJob, add_into
 
@@ -112,7 +112,7 @@ class TrendingFilms(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         add_into(self.daily, batch, ["watch_date", "movie_id"], number)
         periods = batch.select("watch_date").distinct().select(self._last_dates()).distinct()
-        with cached(periods) as changed:
+        with staged(periods, "periods") as changed:
             unchanged = self.charts.read().join(changed, "last_date", "left_anti")
             self.charts.replace(unchanged.unionByName(self._draw_charts(changed)))
 
@@ -127,7 +127,7 @@ class TrendingFilms(StreamJob):
         watches = (
             self.daily.read(months)
             # A film has one row per day, and its periods are then added up without another shuffle.
-            .repartition(shuffle_partitions(self.spark), "movie_id")
+            .repartition("movie_id")
             .join(self.movies, "movie_id", "left_semi")
             .select(self._last_dates(), "movie_id", "watches")
             # One date per period, so the calendar bounds the broadcast.
@@ -143,15 +143,18 @@ class TrendingFilms(StreamJob):
 
 
 def run_stream_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into the dashboard's hour, genre and film panels."""
     job = DashboardPanels(spark, new_folder(spark, "panels"), read_table(spark, data_dir, MOVIES))
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_stream_hourly_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into totals for each genre and hour."""
     job = HourlyGenreTotals(spark, new_folder(spark, "hourly"), read_table(spark, data_dir, MOVIES))
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_stream_trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into a daily chart of the past week's top films."""
     job = TrendingFilms(spark, new_folder(spark, "trending"), read_table(spark, data_dir, MOVIES))
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))

@@ -12,7 +12,7 @@ from matinee.plans.warehouse.loading import LOADED, is_loaded, with_session_outc
 from matinee.schemas import FEED_PAGES, FILM_FIELDS, MOVIES, USERS, WATCH_SESSIONS
 from matinee.session import side_by_side
 from matinee.sources.feeds import ORDER_IN_FEED, feed_records, is_usable, order_in_crawl
-from matinee.sources.scratch import cached, new_folder
+from matinee.sources.scratch import new_folder, staged
 from matinee.sources.tables import read_tables, stream_table
 from matinee.streaming.job import StreamJob, fold_into, new_sessions
 
@@ -42,7 +42,7 @@ class SessionIngest(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         # Whatever an interrupted attempt has stored is no longer new, so no progress is recorded.
         new = new_sessions(batch, self.quarantine, self.sessions)
-        with cached(with_session_outcome(new, self.users, self.movies, skew=batch)) as labelled:
+        with staged(with_session_outcome(new, self.users, self.movies, skew=batch), "batch") as labelled:
             appends = [
                 partial(self.sessions.append, labelled.where(is_loaded())),
                 partial(self.quarantine.append, labelled.where(~is_loaded())),
@@ -92,11 +92,13 @@ class CatalogueUpsert(StreamJob):
 
 
 def run_stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into a table and a quarantine, and return both."""
     dimensions = read_tables(spark, data_dir, USERS, MOVIES)
     job = SessionIngest(spark, new_folder(spark, "ingest"), *dimensions)
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_stream_catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed pages into a catalogue of each film's latest values."""
     job = CatalogueUpsert(spark, new_folder(spark, "live-catalogue"))
     return job.drain(stream_table(spark, data_dir, FEED_PAGES))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.merge import unseen_rows
 from matinee.operators.reshape import stack
-from matinee.sources.scratch import cached
+from matinee.sources.scratch import staged
 from matinee.sources.stored import StoredTable
 
 
@@ -68,7 +68,7 @@ class DistinctSessionJob(StreamJob):
         if self.seen.progress() >= number:
             return
         # The ids are recorded last, so a batch that is applied again finds the same sessions new.
-        with cached(new_sessions(batch, self.seen)) as sessions:
+        with staged(new_sessions(batch, self.seen), "batch") as sessions:
             self.apply_new(sessions, number)
             self.seen.append(sessions, number)
 

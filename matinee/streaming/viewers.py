@@ -116,10 +116,12 @@ class ContinueWatching(StreamJob):
 
 
 def run_stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into sittings, which show how much viewers watch in one go."""
     job = Sittings(spark, new_folder(spark, "sittings"))
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))
 
 
 def run_stream_continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into each viewer's list of films to resume."""
     job = ContinueWatching(spark, new_folder(spark, "shelves"))
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))

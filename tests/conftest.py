@@ -7,13 +7,10 @@ import pytest
 from matinee.session import build_session
 from matinee.sources.scratch import discarding_scratch
 from tests.awkward import write_awkward_tables
-from tests.building import write_tables
+from tests.building import TOKEN, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# An access token that is made up for the tests.
-TOKEN = "made-up-token"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):

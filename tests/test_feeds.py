@@ -12,9 +12,8 @@ from matinee.schemas import FEED_PAGES, GENRE_RESPONSES
 from matinee.sources.feeds import genre_lookup
 from matinee.sources.service import NO_RESPONSE, HttpService, RecordedService, http_get
 from matinee.sources.tables import read_table
-from tests.building import frame, response
+from tests.building import TOKEN, frame, response
 from tests.comparing import in_any_order, rows_of
-from tests.conftest import TOKEN
 
 
 def recorded(spark, *responses):
