@@ -53,6 +53,16 @@ def _star(spark: SparkSession, args: Namespace) -> schemas.Star:
     return read_star(spark, args.input) if args.input else _warehouse(spark, args).read()
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.landing:
+        return landing.landing_table(spark, args.landing).read()
+    return read_table(spark, args.input, schemas.FEED_PAGES)
+
+
+def _rows_to_load(spark: SparkSession, args: Namespace) -> schemas.Star:
+    return preparing.read_prepared(spark, args.csv) if args.csv else read_star(spark, args.input)
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch the film feeds and the genre list. A rerun asks only for pages that are missing."""
     service = HttpService(args.base_url, connections=args.connections)
@@ -65,11 +75,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Turn feed pages into the raw film table, saved as CSV for each crawl."""
-    if args.landing:
-        pages = landing.landing_table(spark, args.landing).read()
-    else:
-        pages = read_table(spark, args.input, schemas.FEED_PAGES)
-    extract.extract_catalogue(pages, args.output, args.genre_ids, args.strict)
+    extract.extract_catalogue(_pages(spark, args), args.output, args.genre_ids, args.strict)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -85,17 +91,12 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     preparing.prepare_star(raw, users, sessions, args.output, genres)
 
 
-def _rows_to_load(spark: SparkSession, args: Namespace) -> schemas.Star:
-    return preparing.read_prepared(spark, args.csv) if args.csv else read_star(spark, args.input)
-
-
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Replace the stored tables. Exits with 1 if bad rows refuse the load."""
-    warehouse = _warehouse(spark, args)
+    star, warehouse = _rows_to_load(spark, args), _warehouse(spark, args)
     if args.quarantine:
-        _show(loading.load_star_quarantine(_rows_to_load(spark, args), warehouse, args.quarantine))
+        _show(loading.load_star_quarantine(star, warehouse, args.quarantine))
         return 0
-    star = preparing.read_prepared_text(spark, args.csv) if args.csv else read_star(spark, args.input)
     verdict = loading.load_star(star, warehouse)
     _show(verdict)
     return 0 if verdict.first().loaded else REFUSED
@@ -114,8 +115,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform, load and report. The same output folder resumes a stopped run."""
-    inputs = read_tables(spark, args.input, schemas.FEED_PAGES, schemas.USERS, schemas.WATCH_SESSIONS)
-    _show(refreshing.refresh_warehouse(*inputs, _warehouse(spark, args), args.output))
+    users, sessions = read_tables(spark, args.input, schemas.USERS, schemas.WATCH_SESSIONS)
+    pages, warehouse = _pages(spark, args), _warehouse(spark, args)
+    _show(refreshing.refresh_warehouse(pages, users, sessions, warehouse, args.output))
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -140,9 +142,8 @@ def _merge_catalogue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
-    """Extend the stored history of titles and ratings with the crawls that are new."""
-    table = history.history_table(spark, f"{args.output}/history")
-    history.catalogue_history(read_table(spark, args.input, schemas.FEED_PAGES), table)
+    """Apply crawls to the stored history of titles and ratings."""
+    history.catalogue_history(_pages(spark, args), args.output)
 
 
 def _import_sessions(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +185,7 @@ _OPTIONS = {
     "--warehouse": {"help": "folder of the three stored tables"},
     "--database": {"help": "their database name in Spark's catalog", "default": "viewing"},
     "--csv": {"help": "output folder of the transform job"},
-    "--landing": {"help": "landing table of the fetch job"},
+    "--landing": {"help": "landing table of the fetch job, to use in place of feed_pages"},
     "--extract": {"help": "CSV extract to use in place of the input's raw_movies"},
     "--quarantine": {"help": "load the valid rows and set the others aside in this folder"},
     "--strict": {"help": "stop if any page has no usable response", "action": "store_true"},
@@ -222,10 +223,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-database", _load_database, "", "--input --csv")
     report = command("report", _report, "--output", "--input --warehouse", "--database")
     report.add_argument("names", nargs="*", help=", ".join(publishing.REPORT_NAMES))
-    command("refresh", _refresh, "--input --warehouse --output", "", "--database")
+    command("refresh", _refresh, "--input --warehouse --output", "", "--database --landing")
     command("deliver", _deliver, "--input --output")
     command("merge-catalogue", _merge_catalogue, "--input --output")
-    command("history", _history, "--input --output")
+    command("history", _history, "--output", "--input --landing")
     command("import-sessions", _import_sessions, "--input --output")
     command("enrich", _enrich, "--output", "--input --warehouse", "--database")
     stream = command("stream", _stream, "--input --output", "", "--every")

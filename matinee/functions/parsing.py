@@ -59,18 +59,15 @@ def first_list_item(text: Column) -> Column:
     return F.regexp_substr(_matching(text, _INTEGER_LIST), F.lit("-?[0-9]+")).try_cast("int")
 
 
-def split_csv_line(line: Column, width: int) -> Column:
-    """The fields of a CSV record as written, or null unless it has ``width`` well-formed ones."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-    return F.when(line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}\z"), fields)
-
-
-def csv_field_text(field: Column) -> Column:
-    """The text that a well-formed CSV field stands for; null if that is empty."""
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '""'), unquoted)
+def split_csv_line(line: Column) -> Column:
+    """The unquoted fields of a CSV record, or null unless all of them are well formed."""
+
+    def unquote(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    terminated = _matching(F.concat(line, F.lit(",")), f"(?:{_CSV_FIELD},)++")
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"), 1), unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def parse_json_object(text: Column, fields: str = "") -> Column:

@@ -37,5 +37,6 @@ def fit_log_odds(
     training = materialise(examples.union(prior), "examples")
     learner = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
-    terms = (value * float(slope) for value, slope in zip(values, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish, and would differ from run to run.
+    slopes = model.coefficients.toArray().round(6).tolist()
+    return sum((value * slope for value, slope in zip(values, slopes)), F.lit(round(model.intercept, 6)))

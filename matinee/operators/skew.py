@@ -91,7 +91,7 @@ def lookup_join(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = skew if isinstance(skew, HotKeys) else HotKeys.find(skew or facts, *keys)
+    hot = skew if isinstance(skew, HotKeys) else HotKeys.find(facts if skew is None else skew, *keys)
     if not hot:
         return facts.join(dimension, keys, how)
 

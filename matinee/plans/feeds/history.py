@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import first_per_key
+from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
 from matinee.plans.viewing import having, without_copies
 from matinee.schemas import FEED_PAGES, WATCH_SESSIONS
@@ -17,12 +17,12 @@ from matinee.sources.scratch import new_folder
 from matinee.sources.stored import StoredTable
 from matinee.sources.tables import read_table, read_tables
 
-TRACKED = ("title", "vote_average")
+TRACKED = {"title": "string", "vote_average": "double"}
+OBSERVATION_COLUMNS = {"movie_id": "bigint", "crawl_date": "date", **TRACKED}
 HISTORY_COLUMNS = {
     "movie_id": "bigint",
     "version": "int",
-    "title": "string",
-    "vote_average": "double",
+    **TRACKED,
     "valid_from": "date",
     "valid_to": "date",
 }
@@ -35,34 +35,33 @@ def observations(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return first.select(F.col("id").alias("movie_id"), "crawl_date", *fields)
 
 
-def history_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, HISTORY_COLUMNS)
-
-
-def catalogue_history(pages: DataFrame, history: StoredTable) -> DataFrame:
-    """Extend the stored versions of each film's title and rating, and return all of them.
-
-    The history only moves forward: crawls up to the latest one applied are skipped, so ``pages`` may
-    hold all crawls so far or only new ones, each of them complete. ``valid_to`` is exclusive.
-    """
-    if history.exists():
-        pages = pages.where(F.col("crawl_date") > date.fromordinal(history.progress()))
-    (latest,) = pages.agg(F.max("crawl_date")).first()
-    if latest is None:
-        return history.read()
-
-    known = history.read().select("movie_id", "valid_from", *TRACKED)
-    seen = observations(pages, TRACKED).withColumnRenamed("crawl_date", "valid_from")
+def _versions(sightings: DataFrame) -> DataFrame:
+    """Keep each sighting that differs from the film's previous one, until the next that does."""
     film = Window.partitionBy("movie_id").orderBy("valid_from")
     values = F.struct(*TRACKED)
-    versions = (
-        known.unionByName(seen)
-        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(film)))
+    return (
+        sightings.withColumn("unchanged", values.eqNullSafe(F.lag(values).over(film)))
         .where(~F.col("unchanged"))
         .withColumn("version", F.row_number().over(film))
         .withColumn("valid_to", F.lead("valid_from").over(film))
     )
-    history.replace(versions, progress=latest.toordinal())
+
+
+def catalogue_history(pages: DataFrame, output: str) -> DataFrame:
+    """Apply whole crawls to the stored versions of each film's title and rating, and return them all.
+
+    The observations are stored too, so a crawl may come late, or again after more of its pages have
+    landed. Versions are worked out anew from the earliest crawl given. ``valid_to`` is exclusive.
+    """
+    spark, day = pages.sparkSession, F.col("crawl_date")
+    observed = StoredTable(spark, f"{output}/observations", OBSERVATION_COLUMNS, day)
+    history = StoredTable(spark, f"{output}/history", HISTORY_COLUMNS)
+    (earliest,) = pages.agg(F.min(day)).first()
+    if earliest is not None:
+        observed.replace(observations(pages, list(TRACKED)), observed.partitions_of(pages))
+        settled = history.read().where(F.col("valid_from") < earliest)
+        recent = observed.read().where(day >= earliest).withColumnRenamed("crawl_date", "valid_from")
+        history.replace(_versions(stack([settled, recent])))
     return history.read()
 
 
@@ -90,8 +89,7 @@ def sessions_with_rating_as_of(sessions: DataFrame, pages: DataFrame) -> DataFra
 
 def run_catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title and rating that a film has had, and from when until when."""
-    history = history_table(spark, new_folder(spark, "history"))
-    return catalogue_history(read_table(spark, data_dir, FEED_PAGES), history)
+    return catalogue_history(read_table(spark, data_dir, FEED_PAGES), new_folder(spark, "history"))
 
 
 def run_sessions_with_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import first_match
-from matinee.functions.parsing import csv_field_text, parse_value, split_csv_line, stored_length
+from matinee.functions.parsing import parse_value, split_csv_line, stored_length
 from matinee.operators.reshape import stack
 from matinee.schemas import SESSION_LINES, STORED_SESSIONS, Table
 from matinee.session import side_by_side
@@ -22,20 +22,22 @@ def parse_lines(lines: DataFrame, table: Table = STORED_SESSIONS) -> DataFrame:
     The problem is ``layout``, the name of the first column that breaks a rule, or null.
     """
     line, names = F.col("line"), list(table.columns)
-    texts = {name: csv_field_text(F.get("fields", place)) for place, name in enumerate(names)}
+    texts = {f"{name}_text": F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(names)}
+    values = {name: parse_value(F.col(f"{name}_text"), kind) for name, kind in table.columns.items()}
 
     def breaks_rule(name: str) -> Column:
         if name in table.lengths:
             return stored_length(F.col(name)) > table.lengths[name]
-        return F.col(name).isNull() & (texts[name].isNotNull() | (name == table.key))
+        return F.col(name).isNull() & (F.col(f"{name}_text").isNotNull() | (name == table.key))
 
-    faults = [(F.col("fields").isNull(), "layout"), *((breaks_rule(name), name) for name in names)]
+    misshapen = ~F.size("fields").eqNullSafe(len(names))
+    problem = first_match([(misshapen, "layout"), *((breaks_rule(name), name) for name in names)])
     return (
         lines.where((line != "") & ~line.startswith(names[0]))
-        .withColumn("fields", split_csv_line(line, len(names)))
-        .withColumns({name: parse_value(texts[name], kind) for name, kind in table.columns.items()})
-        .withColumn("problem", first_match(faults))
-        .drop("fields")
+        .withColumn("fields", split_csv_line(line))
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*lines.columns, *names, problem.alias("problem"))
     )
 
 

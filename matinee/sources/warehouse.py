@@ -29,11 +29,12 @@ class Warehouse:
         return cls(spark, f"matinee_{uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
     def name_of(self, table: Table) -> str:
-        return f"`{self.database.replace('`', '``')}`.{table.name}"
+        return f"{_identifier(self.database)}.{table.name}"
 
     def attach(self) -> None:
         """Declare the tables if the catalog does not know them. Files already there are kept."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
+        database = _identifier(self.database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
         for table in self.tables:
             limited = {name: f"varchar({limit})" for name, limit in table.lengths.items()}
             self.spark.sql(
@@ -61,5 +62,9 @@ class Warehouse:
         conform(rows, table.columns).write.insertInto(self.name_of(table), overwrite=True)
 
 
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,7 +17,9 @@ from matinee.schemas import WATCH_SESSIONS
 from tests.building import frame, session, tuples
 from tests.comparing import ask, rows_of
 
-PAIRS = "SELECT DISTINCT user_id, movie_id FROM watch_sessions WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
+PAIRS = """
+    SELECT DISTINCT user_id, movie_id FROM watch_sessions WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+"""
 
 
 def members_of(spark, sets):

@@ -65,11 +65,13 @@ def test_genre_ids_never_fall_back_to_the_feed(raw, genres):
 
 def test_genre_ids_may_be_a_real_list(raw, genres):
     listed = raw.withColumn("genre_ids", F.from_json("genre_ids", "array<int>"))
-    assert by_film(clean_catalogue(listed, genres), "genre") == ["Action", "Other", "Comedy", "Other", "Other"]
+    films = clean_catalogue(listed, genres)
+    assert by_film(films, "genre") == ["Action", "Other", "Comedy", "Other", "Other"]
 
 
 def test_equal_popularities_share_a_tier(raw):
-    assert by_film(clean_catalogue(raw.withColumn("popularity", F.lit(3.0))), "popularity_tier") == ["High"] * 5
+    films = clean_catalogue(raw.withColumn("popularity", F.lit(3.0)))
+    assert by_film(films, "popularity_tier") == ["High"] * 5
 
 
 def test_absent_pass_through_columns_are_skipped(raw, genres):

@@ -1,4 +1,4 @@
-"""Fetching, extracting and keeping history."""
+"""Fetching, extracting and keeping history. All responses, the broken ones too, are made up."""
 
 import json
 import logging
@@ -66,10 +66,14 @@ def test_a_timeout_is_an_outcome(monkeypatch):
     assert http_get("https://films.example", {}, 1) == (NO_RESPONSE, None)
 
 
-@pytest.mark.parametrize("status, body", [(500, '{"genres": [{"id": 1}]}'), (200, "{}"), (200, '{"genres": [')])
+GENRE_LIST = json.dumps({"genres": [{"id": 1, "name": "Western"}]})
+
+
+@pytest.mark.parametrize("status, body", [(500, GENRE_LIST), (200, "{}"), (200, GENRE_LIST[:-1])])
 def test_an_unusable_genre_list_warns_and_no_older_one_is_used(spark, caplog, status, body):
-    older = {"response_id": 1, "language": "en-US", "status": 200, "body": json.dumps({"genres": [{"id": 1}]})}
-    responses = frame(spark, GENRE_RESPONSES, [older, older | {"response_id": 2, "status": status, "body": body}])
+    older = {"response_id": 1, "language": "en-US", "status": 200, "body": GENRE_LIST}
+    newer = older | {"response_id": 2, "status": status, "body": body}
+    responses = frame(spark, GENRE_RESPONSES, [older, newer])
     assert genre_lookup(responses).isEmpty()
     assert "no usable en-US genre list" in caplog.text
 
@@ -99,10 +103,10 @@ def test_a_strict_extract_stops_before_writing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_history_built_crawl_by_crawl_equals_history_built_at_once(spark, awkward_dir, tmp_path):
+def test_crawls_may_extend_the_history_late_twice_or_first_in_part(spark, awkward_dir, tmp_path):
     pages = read_table(spark, awkward_dir, FEED_PAGES)
-    table = history.history_table(spark, str(tmp_path))
     days = sorted(set(rows_of(pages.select("crawl_date"))))
-    for (day,) in [*days, days[-1], days[0]]:
-        history.catalogue_history(pages.where(F.col("crawl_date") == day), table)
-    assert in_any_order(table.read()) == in_any_order(history.run_catalogue_history(spark, awkward_dir))
+    first, second, third, fourth, fifth = (pages.where(F.col("crawl_date") == day) for (day,) in days)
+    for crawl in (first, second, fourth.where("page > 1"), fifth, fifth, third, fourth, first.limit(0)):
+        versions = history.catalogue_history(crawl, str(tmp_path))
+    assert in_any_order(versions) == in_any_order(history.run_catalogue_history(spark, awkward_dir))

@@ -81,13 +81,9 @@ def test_integer_lists_are_parsed_and_never_run(maps):
 
 
 def test_split_csv_line(maps):
-    lines = {'"",': [None, None], '"a,""b""", c': ['a,"b"', " c"], f'"{"x" * 99_999}",': ["x" * 99_999, None]}
-    bad = ["a", "a,b,c", '"a,b', '"a"b,c', 'a"b,c']
-    maps(
-        lambda line: F.transform(parsing.split_csv_line(line, 2), parsing.csv_field_text),
-        "string",
-        lines | dict.fromkeys(bad),
-    )
+    long = "x" * 99_999
+    lines = {",": ["", ""], '"",': ["", ""], '"a,""b""", c': ['a,"b"', " c"], f'"{long}",': [long, ""]}
+    maps(parsing.split_csv_line, "string", lines | dict.fromkeys(['"a,b', '"a"b,c', 'a"b,c']))
 
 
 def test_only_one_whole_json_object_is_valid(maps):

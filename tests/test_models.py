@@ -164,15 +164,17 @@ def test_fewer_viewers_than_segments(spark):
     assert rows_of(viewer_segments(log, movies)) == [(1, 2, 0, 0.0)]
 
 
+FUTURE = "SELECT user_id, movie_id FROM watch_sessions WHERE watched_at >= '2024-12-01'"
 HISTORY = """
-    SELECT DISTINCT user_id, movie_id, coalesce(genre, 'Other') FROM watch_sessions JOIN movies USING (movie_id)
+    SELECT DISTINCT user_id, movie_id, coalesce(genre, 'Other')
+    FROM watch_sessions JOIN movies USING (movie_id)
     WHERE user_id IS NOT NULL AND watched_at < '2024-12-01'
 """
 
 
 def test_recommendations_beat_the_most_watched_films(spark, medium_dir):
     history = {(user, film) for user, film, _ in ask(medium_dir, HISTORY)}
-    later = set(ask(medium_dir, "SELECT user_id, movie_id FROM watch_sessions WHERE watched_at >= '2024-12-01'"))
+    later = set(ask(medium_dir, FUTURE))
     chart = [film for film, _ in Counter(film for _, film in history).most_common()]
     baseline = {
         (user, film)

@@ -107,7 +107,8 @@ def test_exact_quantiles_narrow_down_when_too_many_values_are_near(spread, monke
 
 
 def test_conform_matches_by_name_and_nulls_what_does_not_fit(spark):
-    rows = tuples(spark, [("12.0", 7.995, "extra"), ("12.5", 100.0, "extra")], a="string", b="double", c="string")
+    given = [("12.0", 7.995, "extra"), ("12.5", 100.0, "extra")]
+    rows = tuples(spark, given, a="string", b="double", c="string")
     conformed = conform(rows, {"b": "decimal(4,2)", "a": "int", "absent": "date"})
     assert rows_of(conformed) == [(8, 12, None), (None, None, None)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.plans.warehouse import deliveries, loading, refreshing
 from matinee.plans.warehouse.enriching import enrich_sessions
 from matinee.plans.warehouse.importing import import_session_csv
-from matinee.plans.warehouse.preparing import prepare_star, read_prepared_text
+from matinee.plans.warehouse.preparing import prepare_star, read_prepared
 from matinee.schemas import (
     FEED_PAGES,
     RAW_MOVIES,
@@ -18,10 +18,11 @@ from matinee.schemas import (
     STORED_MOVIES,
     STORED_SESSIONS,
     WATCH_SESSIONS,
+    Star,
 )
 from matinee.sources.database import Database
 from matinee.sources.warehouse import Warehouse
-from tests.building import frame, movie, response, session, star_of
+from tests.building import frame, movie, response, session, star_of, tuples
 from tests.comparing import in_any_order, rows_of
 from tests.stopping import Stopped, stopping_at_commit
 
@@ -72,7 +73,8 @@ def test_stored_tables_have_their_declared_types_and_outlive_the_catalog(spark,
     loading.load_star(star, warehouse)
     described = dict(rows_of(spark.sql(f"DESCRIBE {warehouse.name_of(STORED_MOVIES)}").drop("comment")))
     assert (described["genre"], described["vote_average"]) == ("varchar(50)", "decimal(4,2)")
-    assert contents(Warehouse(spark, f"{warehouse.database}_again", warehouse.location)) == contents(warehouse)
+    attached_anew = Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
+    assert contents(attached_anew) == contents(warehouse)
 
 
 @pytest.mark.parametrize("rating, loaded", [(7.995, True), (100.0, False)])
@@ -80,7 +82,7 @@ def test_prepared_csv_loads_unless_a_value_does_not_fit(spark, star, warehouse,
     film = {"category": "popular", "title": 'A, "B"\nC', "vote_average": rating}
     raw = frame(spark, RAW_MOVIES, [film | {"source_order": key, "id": key} for key in (1, 2)])
     prepare_star(raw.drop("genre_ids"), star.users, star.watch_sessions, str(tmp_path))
-    assert loading.load_star(read_prepared_text(spark, str(tmp_path)), warehouse).first().loaded == loaded
+    assert loading.load_star(read_prepared(spark, str(tmp_path)), warehouse).first().loaded == loaded
     stored = warehouse.read()
     if loaded:
         labels = stored.movies.select("title", "vote_average", "rating_category").distinct()
@@ -99,6 +101,28 @@ def test_the_quarantine_holds_whole_rows_and_is_replaced(spark, warehouse, tmp_p
     ]
 
 
+def test_text_that_does_not_fit_is_quarantined_as_it_was_written(spark, warehouse, tmp_path):
+    def text(names, *rows):
+        return tuples(spark, rows, **dict.fromkeys(names.split(), "string"))
+
+    star = Star(
+        text("movie_id title vote_average", ("1", "One", "7"), ("2", "Two", "100"), ("3", None, None)),
+        text("user_id", ("1",)),
+        text("session_id user_id movie_id", ("1", "1", "1.0"), ("2", "guest", "1"), ("3", "1", "2")),
+    )
+    outcomes = loading.load_star_quarantine(star, warehouse, str(tmp_path))
+    assert sorted(rows_of(outcomes.select("table_name", "lowest_key", "outcome"))) == [
+        ("movies", 1, "loaded"),
+        ("movies", 2, "wrong_type"),
+        ("movies", 3, "incomplete"),
+        ("users", 1, "loaded"),
+        ("watch_sessions", 1, "loaded"),
+        ("watch_sessions", 2, "wrong_type"),
+        ("watch_sessions", 3, "unknown_movie"),
+    ]
+    assert ("2", "guest", "1", 1, "wrong_type") in rows_of(spark.read.parquet(f"{tmp_path}/watch_sessions"))
+
+
 def test_the_database_reloads_and_enforces_its_keys(spark, star):
     database = Database.embedded(spark)
     first, second = (in_any_order(loading.load_database(star, database)) for _ in range(2))
