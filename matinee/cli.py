@@ -20,7 +20,14 @@ from matinee.sources.database import Database
 from matinee.sources.feeds import genre_lookup
 from matinee.sources.scratch import discarding_scratch
 from matinee.sources.service import HttpService
-from matinee.sources.tables import read_star, read_table, read_tables, register_views, stream_table
+from matinee.sources.tables import (
+    read_star,
+    read_table,
+    read_tables,
+    register_views,
+    stream_table,
+    with_calendar_names,
+)
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import dashboards, ingest, viewers
 
@@ -60,7 +67,9 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _rows_to_load(spark: SparkSession, args: Namespace) -> schemas.Star:
-    return preparing.read_prepared(spark, args.csv) if args.csv else read_star(spark, args.input)
+    if args.csv:
+        return preparing.read_prepared(spark, args.csv)
+    return with_calendar_names(read_star(spark, args.input))
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:

@@ -59,6 +59,11 @@ def month_name(moment: Column) -> Column:
     return F.get(F.lit(list(MONTHS)), F.month(moment.cast("date")) - 1)
 
 
+def calendar_names(start: Column) -> dict[str, Column]:
+    """The weekday and month columns that are stored with a session."""
+    return {"watch_day": weekday_name(start), "watch_month": month_name(start)}
+
+
 def timestamp_text(moment: Column) -> Column:
     """Text of the form ``yyyy-MM-dd HH:mm:ss``, with any fraction of a second cut off."""
     return F.substring_index(moment.cast("string"), ".", 1)

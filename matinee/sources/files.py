@@ -23,6 +23,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full address."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     system, location = locate(spark, folder)

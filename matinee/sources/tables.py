@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.functions.times import calendar_names
 from matinee.schemas import MOVIES, USERS, WATCH_SESSIONS, Star, Table
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -38,7 +39,15 @@ def save_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def with_calendar_names(star: Star) -> Star:
+    """Give the sessions their weekday and month names, unless they have them."""
+    sessions = star.watch_sessions
+    if "watch_month" in sessions.columns:
+        return star
+    return star._replace(watch_sessions=sessions.withColumns(calendar_names(sessions["watched_at"])))
+
+
 def register_views(star: Star) -> None:
     """Make the three tables readable by name, from ``spark.table`` and from SQL."""
-    for name, rows in star._asdict().items():
+    for name, rows in with_calendar_names(star)._asdict().items():
         rows.createOrReplaceTempView(name)

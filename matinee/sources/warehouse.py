@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators.reshape import conform
 from matinee.schemas import STAR_TABLES, Star, Table, ddl
 from matinee.session import side_by_side
+from matinee.sources import files
 from matinee.sources.scratch import new_folder
 
 
@@ -34,12 +35,12 @@ class Warehouse:
     def attach(self) -> None:
         """Declare the tables if the catalog does not know them. Files already there are kept."""
         database = _identifier(self.database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {self._at(self.location)}")
         for table in self.tables:
             limited = {name: f"varchar({limit})" for name, limit in table.lengths.items()}
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({ddl(table.columns | limited)}) "
-                f"USING parquet LOCATION {_quoted(f'{self.location}/{table.name}')}"
+                f"USING parquet {self._at(f'{self.location}/{table.name}')}"
             )
 
     def read(self) -> Star:
@@ -58,6 +59,10 @@ class Warehouse:
         side_by_side(self.spark, dimensions)
         facts()
 
+    def _at(self, folder: str) -> str:
+        # The catalog would resolve a relative path against its own folder, not the working one.
+        return f"LOCATION {_quoted(files.ensure_folder(self.spark, folder))}"
+
     def _fill(self, table: Table, rows: DataFrame) -> None:
         conform(rows, table.columns).write.insertInto(self.name_of(table), overwrite=True)
 

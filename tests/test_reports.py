@@ -93,8 +93,11 @@ def test_panels_keep_their_display_names(spark, published):
 
 
 def test_the_tables_can_be_queried_by_name(spread, published):
-    statement = 'SELECT count(*) AS "Known Watches" FROM watch_sessions JOIN movies USING (movie_id)'
-    assert spread.sql(statement).first().asDict() == {"Known Watches": 10}
+    statement = """
+        SELECT count(*) AS "March Dramas" FROM watch_sessions JOIN movies USING (movie_id)
+        WHERE watch_month = 'March' AND genre = 'Drama'
+    """
+    assert spread.sql(statement).first().asDict() == {"March Dramas": 4}
 
 
 def test_an_unknown_report_is_refused(star, tmp_path):

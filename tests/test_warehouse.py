@@ -1,5 +1,6 @@
 """Loads and deliveries: what they store, and what a rerun or a stop leaves behind."""
 
+import os
 from datetime import date
 
 import pytest
@@ -73,7 +74,8 @@ def test_stored_tables_have_their_declared_types_and_outlive_the_catalog(spark,
     loading.load_star(star, warehouse)
     described = dict(rows_of(spark.sql(f"DESCRIBE {warehouse.name_of(STORED_MOVIES)}").drop("comment")))
     assert (described["genre"], described["vote_average"]) == ("varchar(50)", "decimal(4,2)")
-    attached_anew = Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
+    folder = warehouse.location.removeprefix("file:")
+    attached_anew = Warehouse(spark, f"{warehouse.database}_again", os.path.relpath(folder))
     assert contents(attached_anew) == contents(warehouse)
 
 
