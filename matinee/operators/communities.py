@@ -10,7 +10,6 @@ so communities are also merged between passes (Liu and Murata, 2010).
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +29,8 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[Da
     The search ends once a pass adds less than ``min_gain`` to the modularity, which is at most 1.
     """
     left, right = edges.columns
-    edges = materialise(edges, "edges")
-    graph = _Graph(edges, edges.count(), {side: _Side.of(edges, side) for side in (left, right)})
-
-    start = graph.sides[right].degrees.withColumn("community", F.col(right))
+    graph = _Graph(materialise(edges, "edges"))
+    start = graph.degrees[right].withColumn("community", F.col(right))
     best, reached = None, float("-inf")
     while True:
         lefts = graph.choose(left, start)
@@ -47,28 +44,18 @@ def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[Da
         start, reached = graph.merge(lefts, rights), modularity
 
 
-@dataclass(frozen=True)
-class _Side:
-    degrees: DataFrame
-    hot: HotKeys
-
-    @classmethod
-    def of(cls, edges: DataFrame, side: str) -> _Side:
-        degrees = edges.groupBy(side).agg(F.count("*").cast("double").alias("degree"))
-        return cls(materialise(degrees, "degrees"), HotKeys.find(edges, side))
-
-
-@dataclass(frozen=True)
 class _Graph:
     """An assignment of one side has that side's column first, then ``degree`` and ``community``."""
 
-    edges: DataFrame
-    size: int
-    sides: dict[str, _Side]
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges, self.size = edges, edges.count()
+        degree = F.count("*").cast("double").alias("degree")
+        self.degrees = {side: materialise(edges.groupBy(side).agg(degree), "nodes") for side in edges.columns}
+        self.hot = {side: HotKeys(edges, side) for side in edges.columns}
 
     def _along_edges(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
         side = nodes.columns[0]
-        return lookup_join(edges, nodes, side, skew=self.sides[side].hot)
+        return lookup_join(edges, nodes, side, skew=self.hot[side])
 
     def choose(self, side: str, fixed: DataFrame) -> DataFrame:
         """Put each node of a side where its edges most exceed the number expected by chance."""
@@ -76,7 +63,7 @@ class _Graph:
         offers = lookup_join(fixed, volumes, "community").select(fixed.columns[0], *volumes.columns)
         votes = self._along_edges(self.edges, offers).groupBy(side, *volumes.columns).count()
         gain = F.col("count") - F.col("degree") * F.col("volume") / self.size
-        options = self._along_edges(votes, self.sides[side].degrees).select(
+        options = self._along_edges(votes, self.degrees[side]).select(
             side, "degree", "community", gain.alias("gain")
         )
         return materialise(first_per_key(options, [side], [F.desc("gain"), "community"]), "choices")

@@ -15,10 +15,9 @@ _SCORE_BYTES = 24
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge from ``source`` to ``target`` and back, with its other columns unchanged."""
+    """Each edge from ``source`` to ``target`` and back."""
     back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    others = [name for name in edges.columns if name not in ("source", "target")]
-    return edges.select(F.inline(F.array(F.struct("source", "target"), back)), *others)
+    return edges.select(F.inline(F.array(F.struct("source", "target"), back)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def page_rank(
     scores = links.where(stays).withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     size = scores.count()
     scores_are_small = size * _SCORE_BYTES <= broadcast_threshold(links.sparkSession)
-    hot = None if scores_are_small else HotKeys.find(links, "source")
+    hot = HotKeys(links, "source")
 
     def step(scores: DataFrame, even_share: float) -> DataFrame:
         scores = scores.select("source", score)

@@ -23,8 +23,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``position``.
 
-    Spark applies the limit on both sides of the shuffle, so a group of any size sends at most
-    ``count`` rows from each input partition. Null keys form a group.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a group of any size sends at
+    most ``count`` rows from each input partition. Null keys form a group.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(position, number).where(F.col(position) <= count)

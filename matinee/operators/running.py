@@ -66,4 +66,4 @@ def slice_hot_groups(rows: DataFrame, hot: HotKeys, order: Sequence[str], name:
     ordinary = rows.where(~hot.is_hot()).withColumn(name, F.lit(None).cast("int"))
     if not hot:
         return ordinary
-    return ordinary.unionByName(slice_evenly(rows.where(hot.is_hot()), [*hot.kinds, *order], name))
+    return ordinary.unionByName(slice_evenly(rows.where(hot.is_hot()), [*hot.keys, *order], name))

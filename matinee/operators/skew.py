@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot once it would fill more than a quarter of an average shuffle partition.
@@ -15,49 +15,50 @@ PIECES_PER_PARTITION = 4
 SMALLEST_HOT_GROUP = 1000
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, with the number of pieces to cut each one into.
+    """The hot values of some key columns of ``rows``. They are counted once, on first use.
 
     Values are held as hashes, which covers nulls and compound keys alike. A collision only splits a
-    group that did not need it. ``kinds`` pins the types, as a hash depends on them.
+    group that did not need it.
     """
 
-    kinds: dict[str, str]
-    pieces_by_hash: dict[int, int]
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self.keys = keys
+        self._rows = rows.select(*keys)
 
-    @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
-        """Count the keys, which reads only their columns and combines before the shuffle.
+    @cached_property
+    def _pieces_by_hash(self) -> dict[int, int]:
+        """The number of pieces to cut each hot value into, the hottest first.
 
-        Fewer than ``slots`` keys can each hold more than ``1 / slots`` of the rows, so what is
+        Fewer than ``slots`` values can each hold more than ``1 / slots`` of the rows, so what is
         collected is bounded by the number of partitions, whatever the size of the data.
         """
-        slots = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = PIECES_PER_PARTITION * partitions
+        counts = self._rows.groupBy(self._hash().alias("hash")).agg(F.count("*").alias("size"))
         load = F.col("size") / counts.agg(F.sum("size")).scalar() * slots
         hot = (
             counts.where(F.col("size") >= SMALLEST_HOT_GROUP)
             .select(load.alias("load"), "hash")
             .where(F.col("load") > 1)
         )
-        pieces = {row.hash: math.ceil(row.load) for row in sorted(hot.collect(), reverse=True)}
-        return cls(dict(rows.select(*keys).dtypes), pieces)
+        return {row.hash: math.ceil(row.load) for row in sorted(hot.collect(), reverse=True)}
 
     def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash)
+        return bool(self._pieces_by_hash)
 
     def _hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.kinds.items()))
+        # A hash depends on the types, which may differ in the other table of a join.
+        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._rows.dtypes))
 
     def is_hot(self) -> Column:
-        return self._hash().isin(list(self.pieces_by_hash)) if self else F.lit(False)
+        return self._hash().isin(list(self._pieces_by_hash)) if self else F.lit(False)
 
     def pieces(self) -> Column:
         """The number of pieces for a row's key: 1 unless it is hot."""
         if not self:
             return F.lit(1)
-        table = F.create_map(*map(F.lit, chain.from_iterable(self.pieces_by_hash.items())))
+        table = F.create_map(*map(F.lit, chain.from_iterable(self._pieces_by_hash.items())))
         return F.when(self.is_hot(), table[self._hash()]).otherwise(1)
 
 
@@ -72,6 +73,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_threshold(rows.sparkSession)
 
 
+def _row_fingerprint(rows: DataFrame) -> Column:
+    """A hash that parts even exact copies, and that a retried task gives each row again.
+
+    Rows straight from files keep their position. After a shuffle they keep only their partition.
+    """
+    keep_position = rows.inputFiles() and "Exchange" not in rows._jdf.queryExecution().simpleString()
+    return F.hash(*rows.columns, F.monotonically_increasing_id() if keep_position else F.spark_partition_id())
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -81,8 +91,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a dimension with few rows per key, however uneven the facts' keys are.
 
-    A dimension within the broadcast threshold is broadcast. Otherwise the facts of each hot key,
-    null included, are spread over several partitions and only that key's dimension rows are copied.
+    A dimension within the broadcast threshold is broadcast. Otherwise the facts of each hot key, null
+    included, are spread over several partitions and only that key's dimension rows are copied.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``skew`` saves computing the facts
     twice: it gives their hot keys, or a cheaper table whose keys are spread in the same way.
@@ -91,12 +101,11 @@ def lookup_join(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = skew if isinstance(skew, HotKeys) else HotKeys.find(facts if skew is None else skew, *keys)
+    hot = skew if isinstance(skew, HotKeys) else HotKeys(facts if skew is None else skew, *keys)
     if not hot:
         return facts.join(dimension, keys, how)
 
-    # The partition number parts exact copies. Like the content, it is the same in a retried task.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), hot.pieces())
+    salt = F.pmod(_row_fingerprint(facts), hot.pieces())
     every_salt = F.explode(F.sequence(F.lit(0), hot.pieces() - 1))
     return (
         facts.withColumn("_salt", salt)

@@ -19,7 +19,7 @@ STEP = ("user_id", "movie_id", "watched_at")
 def film_moves(sessions: DataFrame) -> DataFrame:
     """How often a session of ``movie_id`` is directly followed by one of another, ``next_movie_id``."""
     order = ["watched_at", "session_id"]
-    hot = HotKeys.find(having(sessions, "user_id"), "user_id")
+    hot = HotKeys(having(sessions, "user_id"), "user_id")
     steps = slice_hot_groups(without_copies(sessions, STEP), hot, order, "slice")
     last_step = {"last": (F.max, F.struct(*order, "movie_id"))}
     return (

@@ -39,8 +39,9 @@ def audience_cube(star: Star) -> DataFrame:
     and one age group, so viewers add up along those; only genre needs a total for each viewer.
     """
     measures = ("watches", "completed_count", "total_mins")
+    sessions = star.watch_sessions.select("user_id", "movie_id", "completed", "watch_duration_mins")
     per_viewer = (
-        with_genre(having(star.watch_sessions, "user_id"), star.movies)
+        with_genre(having(sessions, "user_id"), star.movies)
         .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
         .agg(F.grouping("genre").alias("all_genres"), *session_totals("watches"))
     )

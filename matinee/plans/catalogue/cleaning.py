@@ -17,6 +17,7 @@ from matinee.functions.numbers import nan_to_null
 from matinee.functions.parsing import first_list_item, parse_date
 from matinee.operators.quantiles import exact_quantiles
 from matinee.operators.ranking import first_per_key
+from matinee.operators.skew import lookup_join
 from matinee.schemas import GENRE_RESPONSES, RAW_MOVIES
 from matinee.sources.feeds import genre_lookup
 from matinee.sources.tables import read_table
@@ -64,19 +65,14 @@ def with_genre_name(films: DataFrame, genres: DataFrame | None = None) -> DataFr
     if genres is None:
         return films.withColumn("genre", F.lit(UNKNOWN_GENRE))
     ids = F.col("genre_ids")
-    # The lookup is decoded from a single response, which bounds its size.
-    names = F.broadcast(genres.select("genre_id", F.col("name").alias("genre")))
-    return (
-        films.withColumn("genre_id", first_list_item(ids) if kind == "string" else F.get(ids, 0))
-        .join(names, "genre_id", "left")
-        .fillna(UNKNOWN_GENRE, "genre")
-        .drop("genre_id")
-    )
+    keyed = films.withColumn("genre_id", first_list_item(ids) if kind == "string" else F.get(ids, 0))
+    names = genres.select("genre_id", F.col("name").alias("genre"))
+    return lookup_join(keyed, names, "genre_id", "left").fillna(UNKNOWN_GENRE, "genre").drop("genre_id")
 
 
 def with_tiers(films: DataFrame) -> DataFrame:
     """Add ``rating_category``, and ``popularity_tier`` by the exact quantiles of these films."""
-    _, (medium, high) = exact_quantiles(films, "popularity", TIER_QUANTILES)
+    medium, high = exact_quantiles(films, "popularity", TIER_QUANTILES)
     return films.withColumns(
         {
             "rating_category": rating_category(F.col("vote_average")),
@@ -99,9 +95,10 @@ def clean_catalogue(raw: DataFrame, genres: DataFrame | None = None) -> DataFram
 
 def popularity_cut_points(raw: DataFrame) -> DataFrame:
     """One row: the number of films with a popularity, and the values at which the tiers begin."""
-    films, (medium, high) = exact_quantiles(distinct_films(raw), "popularity", TIER_QUANTILES)
-    return raw.sparkSession.range(1, numPartitions=1).select(
-        F.lit(films).cast("bigint").alias("films"),
+    films = distinct_films(raw)
+    medium, high = exact_quantiles(films, "popularity", TIER_QUANTILES)
+    return films.agg(
+        F.count("popularity").alias("films"),
         F.lit(medium.value).cast("double").alias("p33"),
         F.lit(high.value).cast("double").alias("p66"),
     )

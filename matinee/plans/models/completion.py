@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee.functions.labels import UNKNOWN_FILM_RATING
 from matinee.functions.times import midnight
 from matinee.operators.logistic import fit_log_odds, sigmoid
-from matinee.operators.skew import lookup_join
+from matinee.operators.skew import HotKeys, lookup_join
 from matinee.plans.viewing import without_copies
 from matinee.schemas import AGE_GROUPS, Star
 from matinee.session import side_by_side
@@ -30,12 +30,12 @@ def _features() -> list[Column]:
     ]
 
 
-def _described(star: Star, sessions: DataFrame) -> DataFrame:
+def _described(star: Star, sessions: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
     """Each session once, with what was known when it began, and its outcome."""
     rows = without_copies(sessions, [], ["user_id", "movie_id", "watch_hour", "completed"])
-    rows = lookup_join(rows, star.users.select("user_id", "age_group"), "user_id", "left", sessions)
+    rows = lookup_join(rows, star.users.select("user_id", "age_group"), "user_id", "left", hot["user_id"])
     ratings = star.movies.select("movie_id", "vote_average")
-    return lookup_join(rows, ratings, "movie_id", "left", sessions)
+    return lookup_join(rows, ratings, "movie_id", "left", hot["movie_id"])
 
 
 def _offsets(history: DataFrame, key: str) -> DataFrame:
@@ -54,16 +54,18 @@ def predict_completion(star: Star, cutoff: date = date(2024, 12, 1)) -> DataFram
     """
     log, start = star.watch_sessions, F.col("watched_at")
     earlier = log.where((start < midnight(cutoff)) & F.col("completed").isNotNull())
-    history = materialise(_described(star, earlier).drop("session_id"), "history")
+    hot = {key: HotKeys(earlier, key) for key in SHRINKAGE}
+    history = materialise(_described(star, earlier, hot).drop("session_id"), "history")
     cells = history.groupBy("vote_average", "age_group", "watch_hour", "completed").count()
     log_odds = fit_log_odds(cells, _features(), F.col("completed"), F.col("count"))
 
     fitted = history.withColumn("expected", sigmoid(log_odds))
     offsets = side_by_side(log.sparkSession, [partial(_offsets, fitted, key) for key in SHRINKAGE])
     later = log.where(start >= midnight(cutoff))
-    scored = _described(star, later)
+    hot = {key: HotKeys(later, key) for key in SHRINKAGE}
+    scored = _described(star, later, hot)
     for key, table in zip(SHRINKAGE, offsets):
-        scored = lookup_join(scored, table, key, "left", later)
+        scored = lookup_join(scored, table, key, "left", hot[key])
         log_odds += F.coalesce(f"{key}_offset", F.lit(0.0))
     return scored.select("session_id", sigmoid(log_odds).alias("probability"), "completed")
 

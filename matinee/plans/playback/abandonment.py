@@ -48,7 +48,7 @@ def resumed_after_abandoning(
         .groupBy(*pair, start)
         .agg(F.count_if(~_completed()).alias("abandoned"), F.bool_or("completed").alias("finishes"))
     )
-    hot = HotKeys.find(having(sessions, "user_id"), "user_id")
+    hot = HotKeys(having(sessions, "user_id"), "user_id")
     upcoming = {"next_start": (F.min, start), "next_finish": (F.min, F.when(F.col("finishes"), start))}
     scanned = with_preceding(starts, pair, start, hour_start(start), upcoming, hot, descending=True)
 

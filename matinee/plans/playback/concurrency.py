@@ -64,7 +64,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
 
 def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
     """The accounts that ever play several sessions at once, which is a sign of sharing."""
-    hot = HotKeys.find(having(sessions, "user_id"), "user_id")
+    hot = HotKeys(having(sessions, "user_id"), "user_id")
     instant = F.col("instant")
     # A session played alone if it was the only one and nothing happened between its start and end.
     alone = (F.col("before") == 1) & (F.col("began") == F.col("previous"))

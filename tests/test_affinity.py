@@ -11,7 +11,12 @@ import pytest
 from matinee.operators import minhash, tiles
 from matinee.operators.graph import connected_components, page_rank
 from matinee.operators.overlap import closest_sets, linking_pairs
-from matinee.plans.affinity.audiences import film_communities, run_film_communities, run_similar_viewers
+from matinee.plans.affinity.audiences import (
+    film_communities,
+    run_film_communities,
+    run_similar_viewers,
+    similar_viewers,
+)
 from matinee.plans.affinity.paths import run_film_influence_rank
 from matinee.schemas import WATCH_SESSIONS
 from tests.building import frame, session, tuples
@@ -120,6 +125,13 @@ def test_similar_viewers(spark, request, folder):
     assert_finds_close_neighbours(rows_of(run_similar_viewers(spark, data_dir)), sets)
 
 
+def test_look_alikes_need_five_different_known_films(spark):
+    watched = {1: [1, 2, 3, 4, 5], 2: [1, 2, 3, 4, 6, 6], 3: [1, 2, 3, 4, 4, None], None: [1, 2, 3, 4, 5]}
+    pairs = [(user, film) for user, films in watched.items() for film in films]
+    log = frame(spark, WATCH_SESSIONS, [session(key, *pair) for key, pair in enumerate(pairs)] * 2)
+    assert sorted(rows_of(similar_viewers(log))) == [(1, 1, 2, 4 / 6), (2, 1, 1, 4 / 6)]
+
+
 def test_look_alikes_among_equal_crowded_and_huge_sets(shuffling):
     random = Random(5)
     equal = {owner: {10, 11, 12, 13, 14} for owner in range(150)}

@@ -36,6 +36,19 @@ def test_completion_separates_finished_from_abandoned_sessions(spark, medium_dir
     assert area_under_curve([row[1:] for row in rows if row[2] is not None]) > 0.7
 
 
+def test_completion_learns_a_planted_habit_and_a_planted_rating_effect(spark):
+    # Viewer 1 finishes everything, viewer 2 only the well rated film, and viewer 3 nothing.
+    habits = [(user, film, user + film <= 3) for user in (1, 2, 3) for film in (1, 2)]
+    earlier = [(user, film, "2024-06-01", 30, done) for user, film, done in habits * 10]
+    later = [(user, film, "2024-12-01", 30, done) for user, film, done in habits]
+    odd = [(None, None, "2025-01-01", None, None, None), (9, 9, "2025-01-01", -1, None, 24), (1, 1, None)]
+    sessions = [session(key, *values) for key, values in enumerate(earlier + later + odd)] * 2
+    star = star_of(spark, [movie(1, rating="9.00"), movie(2, rating="3.00")], [{"user_id": 1}], sessions)
+    rows = rows_of(predict_completion(star))
+    assert len(rows) == len(later) + 2
+    assert all((probability > 0.5) == done for _, probability, done in rows if done is not None)
+
+
 def test_completion_scores_every_later_session_once(shuffling, awkward_dir):
     rows = sorted(rows_of(run_predict_completion(shuffling, awkward_dir)))
     later = "SELECT DISTINCT session_id, completed FROM watch_sessions WHERE watched_at >= '2024-12-01'"
@@ -56,6 +69,21 @@ def test_lapse_separates_leavers_from_stayers(spark, medium_dir):
     assert area_under_curve([row[2:] for row in rows_of(run_predict_lapse(spark, medium_dir))]) > 0.75
 
 
+def test_lapse_learns_that_a_regular_who_falls_silent_has_left(spark):
+    # Everyone watches every third day until they leave, which odd viewers do on different days.
+    visits = [
+        (user, 1, datetime(2024, 5, 1) + timedelta(day))
+        for user in range(40)
+        for day in range(0, 80 + 3 * user if user % 2 else 270, 3)
+    ]
+    odd = [(None, 1, "2024-11-30"), (2, None, None), (99, 1, "2024-11-30"), visits[0]]
+    sessions = [session(key, *values) for key, values in enumerate(visits + odd)]
+    _, users, log = star_of(spark, [], [{"user_id": user} for user in range(41)], sessions)
+    rows = rows_of(predict_lapse(log, users))
+    assert {lapsed for *_, lapsed in rows} == {True, False}
+    assert all((probability > 0.5) == lapsed == bool(user % 2) for user, _, probability, lapsed in rows)
+
+
 def test_lapse_covers_the_recently_active_viewers(shuffling, awkward_dir):
     expected = """
         SELECT user_id, DATE '2024-12-01' - max(watched_at::DATE) FILTER (watched_at < '2024-12-01') AS days,

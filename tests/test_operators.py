@@ -12,6 +12,7 @@ from matinee.operators.ranking import first_per_key, number_sorted
 from matinee.operators.reshape import conform, count_up_to
 from matinee.operators.running import slice_hot_groups, with_preceding
 from matinee.operators.skew import HotKeys, lookup_join
+from matinee.sources.tables import save_parquet
 from tests.building import tuples
 from tests.comparing import in_any_order, rows_of
 
@@ -29,9 +30,9 @@ def largest_partition_share(rows) -> float:
 
 
 def test_hot_keys_include_null(skewed):
-    hot = HotKeys.find(skewed, "key")
+    hot = HotKeys(skewed, "key")
     assert set(rows_of(skewed.where(hot.is_hot()).select("key"))) == {(7,), (None,)}
-    assert not HotKeys.find(skewed, "id")
+    assert not HotKeys(skewed, "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -48,6 +49,18 @@ def test_lookup_join_spreads_hot_keys_over_the_tasks(spread, skewed):
     assert largest_partition_share(lookup_join(skewed, dimension, "key", "left")) < 1 / 4
 
 
+def test_lookup_join_spreads_copies_that_lie_in_one_file(spread, tmp_path):
+    copies = save_parquet(spread.range(9000, numPartitions=1).select(F.lit(7).alias("id")), f"{tmp_path}/log")
+    assert largest_partition_share(lookup_join(copies, spread.range(500), "id")) < 1 / 3
+
+
+def test_the_salt_of_shuffled_rows_does_not_depend_on_their_order(spread, skewed, tmp_path, capsys):
+    shuffled = save_parquet(skewed, f"{tmp_path}/log").distinct()
+    lookup_join(shuffled, spread.range(500).toDF("key"), "key").explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "monotonically_increasing_id" not in plan
+
+
 def test_first_per_key_cuts_groups_before_the_shuffle(skewed, capsys):
     first = first_per_key(skewed, ["key"], [F.desc("id")])
     assert set(rows_of(first.select("key", "id"))) == set(rows_of(skewed.groupBy("key").max("id")))
@@ -77,7 +90,7 @@ def test_with_preceding_equals_one_window(skewed, keys, descending):
 
 
 def test_hot_groups_are_cut_into_even_slices(skewed):
-    hot = HotKeys.find(skewed, "key")
+    hot = HotKeys(skewed, "key")
     sliced = slice_hot_groups(skewed, hot, ["id"], "slice")
     assert max(size for *_, size in rows_of(sliced.groupBy("key", "slice").count())) < 2500
     actual = with_preceding(sliced, ["key"], F.col("id"), F.col("slice"), {"last": (F.max, F.col("id"))}, hot)
@@ -91,8 +104,7 @@ def test_hot_groups_are_cut_into_even_slices(skewed):
 )
 def test_exact_quantiles(spark, values):
     levels = [0, 0.33, 0.66, 1]
-    count, found = quantiles.exact_quantiles(tuples(spark, zip([*values, None]), x="double"), "x", levels)
-    assert count == len(values)
+    found = quantiles.exact_quantiles(tuples(spark, zip([*values, None]), x="double"), "x", levels)
     assert [quantile.value for quantile in found] == pytest.approx(np.quantile(values, levels))
 
 
@@ -102,7 +114,7 @@ def test_exact_quantiles_narrow_down_when_too_many_values_are_near(spread, monke
     random = Random(3)
     values = [random.paretovariate(1) for _ in range(9000)] + [1.7] * 3000
     levels = [0.1, 0.33, 0.66]
-    _, found = quantiles.exact_quantiles(tuples(spread, zip(values), x="double"), "x", levels)
+    found = quantiles.exact_quantiles(tuples(spread, zip(values), x="double"), "x", levels)
     assert [quantile.value for quantile in found] == pytest.approx(np.quantile(values, levels), rel=1e-12)
 
 
