@@ -214,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(
         name: str, run: Callable, needs: str = "", one_of: str = "", accepts: str = ""
     ) -> argparse.ArgumentParser:
+        """Add a command with the flags that it needs all of, needs exactly one of, and accepts."""
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for flag in needs.split():
@@ -225,26 +226,27 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(flag, **_OPTIONS[flag])
         return options
 
-    command("fetch", _fetch, "--base-url --output", "", "--pages --crawl-date --connections --strict")
-    command("extract", _extract, "--output", "--input --landing", "--genre-ids --strict")
-    command("transform", _transform, "--input --output", "", "--extract")
-    command("load", _load, "--warehouse", "--input --csv", "--database --quarantine")
-    command("load-database", _load_database, "", "--input --csv")
-    report = command("report", _report, "--output", "--input --warehouse", "--database")
+    in_and_out, any_star = "--input --output", "--input --warehouse"
+    command("fetch", _fetch, "--base-url --output", accepts="--pages --crawl-date --connections --strict")
+    command("extract", _extract, "--output", one_of="--input --landing", accepts="--genre-ids --strict")
+    command("transform", _transform, in_and_out, accepts="--extract")
+    command("load", _load, "--warehouse", one_of="--input --csv", accepts="--database --quarantine")
+    command("load-database", _load_database, one_of="--input --csv")
+    report = command("report", _report, "--output", one_of=any_star, accepts="--database")
     report.add_argument("names", nargs="*", help=", ".join(publishing.REPORT_NAMES))
-    command("refresh", _refresh, "--input --warehouse --output", "", "--database --landing")
-    command("deliver", _deliver, "--input --output")
-    command("merge-catalogue", _merge_catalogue, "--input --output")
-    command("history", _history, "--output", "--input --landing")
-    command("import-sessions", _import_sessions, "--input --output")
-    command("enrich", _enrich, "--output", "--input --warehouse", "--database")
-    stream = command("stream", _stream, "--input --output", "", "--every")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    query = command("query", _query, "--input", "", "--output")
+    command("refresh", _refresh, "--input --warehouse --output", accepts="--database --landing")
+    command("deliver", _deliver, in_and_out)
+    command("merge-catalogue", _merge_catalogue, in_and_out)
+    command("history", _history, "--output", one_of="--input --landing")
+    command("import-sessions", _import_sessions, in_and_out)
+    command("enrich", _enrich, "--output", one_of=any_star, accepts="--database")
+    command("stream", _stream, in_and_out, accepts="--every").add_argument("job", choices=STREAM_JOBS)
+    command("sql", _sql, one_of=any_star, accepts="--database").add_argument("statement")
+
+    query = command("query", _query, "--input", accepts="--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:28}{listed.purpose}" for name, listed in all_queries().items())
-    command("sql", _sql, "", "--input --warehouse", "--database").add_argument("statement")
     return parser
 
 

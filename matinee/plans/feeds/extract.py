@@ -11,6 +11,7 @@ from matinee.functions.parsing import parse_date
 from matinee.operators.ranking import first_per_key, number_sorted
 from matinee.plans.feeds.landing import page_health, report_missing
 from matinee.schemas import FEED_PAGES, FILM_FIELDS, GENRE_RESPONSES, RAW_MOVIES
+from matinee.session import side_by_side
 from matinee.sources.csv import read_csv, read_csv_text, typed, write_csv
 from matinee.sources.feeds import (
     ORDER_IN_FEED,
@@ -55,13 +56,20 @@ def extract_catalogue(
     missing = page_health(pages).where(~F.col("good")).drop("good")
     if strict:
         report_missing(missing, strict)
-    report_missing(save_parquet(missing, f"{output}/missing_pages"), strict)
-    ordered = distinct_records(pages, keep_genre_ids).orderBy("crawl_date", *order_in_crawl())
-    raw = number_sorted(ordered.drop(*ORDER_IN_FEED), "source_order", ["crawl_date"])
-    saved = [name for name in RAW_MOVIES.columns if name in raw.columns]
-    write_csv(raw.select("crawl_date", *saved), f"{output}/{RAW_MOVIES.name}", "crawl_date")
-    log.info("Extracted %d film rows into %s.", raw.count(), output)
-    return raw
+
+    def save_missing() -> None:
+        report_missing(save_parquet(missing, f"{output}/missing_pages"), strict)
+
+    def save_films() -> DataFrame:
+        ordered = distinct_records(pages, keep_genre_ids).orderBy("crawl_date", *order_in_crawl())
+        raw = number_sorted(ordered.drop(*ORDER_IN_FEED), "source_order", ["crawl_date"])
+        saved = [name for name in RAW_MOVIES.columns if name in raw.columns]
+        write_csv(raw.select("crawl_date", *saved), f"{output}/{RAW_MOVIES.name}", "crawl_date")
+        log.info("Extracted %d film rows into %s.", raw.count(), output)
+        return raw
+
+    films, _ = side_by_side(pages.sparkSession, [save_films, save_missing])
+    return films
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

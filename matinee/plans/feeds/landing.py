@@ -31,7 +31,7 @@ def report_missing(pages: DataFrame, strict: bool) -> None:
     missing, first = pages.agg(F.count("*"), F.min(F.struct(*PAGE_KEY))).first()
     if missing:
         day, feed, page = first
-        message = f"{missing} pages have no usable response, beginning with {day} {feed} page {page}."
+        message = f"Pages without a usable response: {missing}, beginning with {day} {feed} page {page}."
         if strict:
             raise MissingPagesError(message)
         log.warning(message)

@@ -8,8 +8,10 @@ that lists the current folders appears. Superseded folders stay for readers that
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,8 +91,7 @@ class StoredTable:
         for name, folder in self._write(rows).items():
             folders[name] = [*folders.get(name, []), folder]
         after = _Version(before.number + 1, folders, max(before.progress, progress))
-        listing = f"{self.path}/_versions/{after.number:010d}.json"
-        files.create_text(self.spark, listing, json.dumps(asdict(after)))
+        files.create_text(self.spark, self._listing(after.number), json.dumps(asdict(after)))
 
     def compact(self) -> None:
         """Rewrite the table in files of even size, after many small changes have scattered it."""
@@ -115,9 +116,17 @@ class StoredTable:
             if child.startswith(f"{_PART}=")
         }
 
+    def _listing(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
     def _current(self) -> _Version:
-        folder = f"{self.path}/_versions"
-        names = [name for name in files.child_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+        """The newest version. Their numbers have no gaps, so a search finds it without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._listing(number))
+
+        beyond = next(filter(is_unused, (2**power for power in count())))
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        if newest == 0:
             return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return _Version(**json.loads(files.read_text(self.spark, self._listing(newest))))

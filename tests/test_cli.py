@@ -22,6 +22,7 @@ def run(command: str) -> int:
 
 
 def film_service(url, headers, timeout):
+    """Stands in for the network, with made-up responses."""
     if "/genre/" in url:
         return 200, json.dumps({"genres": [{"id": 4, "name": "Western"}]})
     return 200, json.dumps({"results": [{"id": 1, "title": "One", "vote_average": 7.125, "genre_ids": [4]}]})

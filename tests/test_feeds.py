@@ -96,12 +96,15 @@ def test_the_extract_keeps_arrival_order_and_replaces_only_its_own_crawl(spark,
     assert "Extracted 3 film rows" in caplog.text
 
 
-def test_a_strict_extract_stops_before_writing(spark, tmp_path):
+def test_missing_pages_are_listed_or_stop_a_strict_extract_before_it_writes(spark, tmp_path):
     pages = frame(spark, FEED_PAGES, [response(1, [{"id": 1}]), response(2, None, page=2, status=401)])
     with pytest.raises(landing.MissingPagesError):
         extract.extract_catalogue(pages, str(tmp_path), strict=True)
     assert list(tmp_path.iterdir()) == []
 
+    assert extract.extract_catalogue(pages, str(tmp_path)).count() == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/missing_pages")) == [(date(2024, 1, 1), "popular", 2, 1)]
+
 
 def test_crawls_may_extend_the_history_late_twice_or_first_in_part(spark, awkward_dir, tmp_path):
     pages = read_table(spark, awkward_dir, FEED_PAGES)

@@ -73,6 +73,7 @@ def test_parse_date(maps):
 
 
 def test_integer_lists_are_parsed_and_never_run(maps):
+    # Made up for the test, including the line of code that must not be run.
     bad = ["[28,]", "[28.0]", "[null]", "28, 12", "[28] x", "__import__('os').getcwd()", "", None]
     long = f"[{', '.join(['5'] * 20_000)}]"
     lists = {" [28,-1] ": [28, -1], "[]": [], "[1, 99999999999]": [1, None], long: [5] * 20_000}
@@ -87,7 +88,7 @@ def test_split_csv_line(maps):
 
 
 def test_only_one_whole_json_object_is_valid(maps):
-    # Damaged on purpose, in the ways that a lenient parser lets through.
+    # Made up, and damaged on purpose in the ways that a lenient parser lets through.
     bad = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1},{}', '{"a": 1},"b": 2', "{'a': 1}", '[{"a": 1}]']
     maps(
         lambda text: parsing.parse_json_object(text, "a int"),

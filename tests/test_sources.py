@@ -42,6 +42,7 @@ def test_csv_from_another_tool(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), CSV_COLUMNS)) == [("NA", 12, None, "two\nlines")]
 
 
+# These files are made up, and wrong on purpose.
 @pytest.mark.parametrize(
     "content", ["title,id,score,overview\nA,12.5,1,x\n", "id,title,score,overview\n1,2,3,x\n"]
 )
@@ -74,6 +75,12 @@ def test_one_partition_is_read_and_replaced_alone(spark, table):
     assert table.progress() == 4
 
 
+def test_the_newest_of_many_versions_is_read(spark, table):
+    for number in range(5, 14):
+        table.append(spark.range(0), progress=number)
+        assert table.progress() == number
+
+
 def test_a_write_that_fails_changes_nothing(spark, table):
     doomed = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")))
     with pytest.raises(SPARK_FAILURES):

@@ -75,6 +75,7 @@ def test_a_film_leaves_the_shelf_and_only_a_later_session_brings_it_back(spark,
 
 def test_unusable_responses_are_set_aside_once(spark, tmp_path):
     job = CatalogueUpsert(spark, str(tmp_path))
+    # The cut-off and the failed response are made up for the test.
     batch = frame(spark, FEED_PAGES, [response(1, "{"), response(2, None, status=504), response(3, [])])
     for _ in range(2):
         job.apply(batch, 0)

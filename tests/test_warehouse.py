@@ -241,6 +241,7 @@ def test_one_month_of_the_wide_table_is_replaced_alone(spark, star, tmp_path):
 
 
 def test_bad_lines_are_quarantined_unchanged(spark, tmp_path):
+    # Made up for the test; the second line is malformed on purpose.
     lines = [{"line_no": 1, "line": "5.0,,,,,,,,"}, {"line_no": 2, "line": '6, "guest",,,,,,,'}]
     import_session_csv(frame(spark, SESSION_LINES, lines), str(tmp_path))
     assert rows_of(spark.read.parquet(f"{tmp_path}/sessions").select("session_id")) == [(5,)]
