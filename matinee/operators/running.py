@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys
 from matinee.sources.scratch import materialise
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
@@ -18,30 +17,30 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Column,
-    span: Column,
+    span: Column | None,
     aggregates: dict[str, Running],
-    hot: HotKeys | None = None,
     descending: bool = False,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group; null for the first row.
 
-    ``span`` cuts a group into stretches of bounded size, and must never fall as ``order`` rises.
-    Every stretch is scanned on its own, headed by one extra row that carries the aggregates of all
-    earlier stretches. If the ``hot`` groups are known, all others are scanned in one piece.
+    ``span`` cuts a group into stretches of bounded size, and must never fall as ``order`` rises. Every
+    stretch is scanned on its own, headed by one extra row that carries the aggregates of all earlier
+    stretches. Groups that are known to be small need no span.
     """
     direction = F.desc if descending else F.asc
-    is_cut = F.lit(True) if hot is None else hot.is_hot()
-    inputs = {name: value for name, (_, value) in aggregates.items()}
-    spanned = rows.withColumns({"_order": order, "_span": F.when(is_cut, span), **inputs})
 
     def over_preceding(partition: Sequence[str], *sequence: Column) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*sequence)
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(before) for name, (combine, _) in aggregates.items()}
 
+    valued = rows.withColumns({"_order": order, **{name: value for name, (_, value) in aggregates.items()}})
+    if span is None:
+        return valued.withColumns(over_preceding(keys, direction("_order"))).drop("_order")
+
+    spanned = valued.withColumn("_span", span)
     carried = (
-        spanned.where(is_cut)
-        .groupBy(*keys, "_span")
+        spanned.groupBy(*keys, "_span")
         .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
         .withColumns({**over_preceding(keys, direction("_span")), "_carry": F.lit(True)})
     )
@@ -59,11 +58,3 @@ def slice_evenly(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     The rows are cut into even ranges, which are written so that their bounds stay fixed.
     """
     return materialise(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "slices")
-
-
-def slice_hot_groups(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
-    """``slice_evenly`` for the rows of hot groups only. All other rows get null."""
-    ordinary = rows.where(~hot.is_hot()).withColumn(name, F.lit(None).cast("int"))
-    if not hot:
-        return ordinary
-    return ordinary.unionByName(slice_evenly(rows.where(hot.is_hot()), [*hot.keys, *order], name))

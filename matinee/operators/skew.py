@@ -1,9 +1,9 @@
-"""Finding the keys that are too frequent for one task, and joining in spite of them."""
+"""Finding the keys that are too frequent for one task, and working around them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -62,6 +62,17 @@ class HotKeys:
         return F.when(self.is_hot(), table[self._hash()]).otherwise(1)
 
 
+def apply_by_key(rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply a transform that treats each key on its own, once to ordinary keys and once to hot ones.
+
+    Ordinary keys are gathered by a single shuffle, which all later groupings and windows on that key
+    reuse. Hot keys stay spread out, and the transform's second argument says that it must keep them so.
+    """
+    hot = HotKeys(rows, key)
+    ordinary = transform(rows.where(~hot.is_hot()).repartition(key), False)
+    return ordinary.unionByName(transform(rows.where(hot.is_hot()), True)) if hot else ordinary
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

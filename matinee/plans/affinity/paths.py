@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.graph import page_rank
 from matinee.operators.ranking import top_per_group, with_group_total
-from matinee.operators.running import slice_hot_groups, with_preceding
-from matinee.operators.skew import HotKeys
+from matinee.operators.running import slice_evenly, with_preceding
+from matinee.operators.skew import apply_by_key
 from matinee.plans.viewing import having, without_copies
 from matinee.schemas import WATCH_SESSIONS
 from matinee.sources.tables import read_table
@@ -16,15 +16,24 @@ from matinee.sources.tables import read_table
 STEP = ("user_id", "movie_id", "watched_at")
 
 
+def _neighbours(sessions: DataFrame, is_hot: bool) -> DataFrame:
+    """Each session's film as ``next_movie_id``, with that of the viewer's session before it."""
+    order = ["watched_at", "session_id"]
+    steps = without_copies(sessions, STEP)
+    if is_hot:
+        sliced = slice_evenly(steps, ["user_id", *order], "slice")
+        last_step = {"last": (F.max, F.struct(*order, "movie_id"))}
+        steps = with_preceding(sliced, ["user_id"], F.struct(*order), F.col("slice"), last_step)
+        previous = F.col("last.movie_id")
+    else:
+        previous = F.lag("movie_id").over(Window.partitionBy("user_id").orderBy(*order))
+    return steps.select(previous.alias("movie_id"), steps["movie_id"].alias("next_movie_id"))
+
+
 def film_moves(sessions: DataFrame) -> DataFrame:
     """How often a session of ``movie_id`` is directly followed by one of another, ``next_movie_id``."""
-    order = ["watched_at", "session_id"]
-    hot = HotKeys(having(sessions, "user_id"), "user_id")
-    steps = slice_hot_groups(without_copies(sessions, STEP), hot, order, "slice")
-    last_step = {"last": (F.max, F.struct(*order, "movie_id"))}
     return (
-        with_preceding(steps, ["user_id"], F.struct(*order), F.col("slice"), last_step, hot)
-        .select("last.movie_id", F.col("movie_id").alias("next_movie_id"))
+        apply_by_key(having(sessions, "user_id"), "user_id", _neighbours)
         .where(F.col("movie_id") != F.col("next_movie_id"))
         .groupBy("movie_id", "next_movie_id")
         .agg(F.count("*").alias("moves"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import sum_or_zero
-from matinee.operators.skew import lookup_join
-from matinee.plans.viewing import sums, viewing_days, viewing_months, without_copies
+from matinee.operators.skew import HotKeys, apply_by_key, lookup_join
+from matinee.plans.viewing import having, sums, viewing_days, viewing_months, without_copies
 from matinee.schemas import WATCH_SESSIONS, Star
 from matinee.sources.tables import read_star, read_table
 
@@ -73,9 +73,8 @@ def _longest_streaks(sessions: DataFrame) -> DataFrame:
     )
 
 
-def viewer_profiles(star: Star) -> DataFrame:
-    """One row per viewer: volume, last visit, favourite genre and longest run of viewing days."""
-    log = star.watch_sessions
+def _habits(log: DataFrame, movies: DataFrame, hits: HotKeys) -> DataFrame:
+    """The profile of each viewer who has sessions."""
     latest = F.max("last_watched_at").alias("last_watched_at")
     per_film = (
         without_copies(log, ["user_id"], ["movie_id", "watched_at", "watch_duration_mins"])
@@ -87,7 +86,7 @@ def viewer_profiles(star: Star) -> DataFrame:
         )
     )
     per_genre = (
-        lookup_join(per_film, star.movies.select("movie_id", "genre"), "movie_id", "left", log)
+        lookup_join(per_film, movies.select("movie_id", "genre"), "movie_id", "left", hits)
         .groupBy("user_id", "genre")
         .agg(*sums("sessions", "total_mins"), F.count("movie_id").alias("films"), latest)
     )
@@ -97,12 +96,16 @@ def viewer_profiles(star: Star) -> DataFrame:
         latest,
         F.min(contender)["genre"].alias("favourite_genre"),
     )
-    return (
-        star.users.select("user_id")
-        .join(totals, "user_id", "left")
-        .join(_longest_streaks(log), "user_id", "left")
-        .fillna(0, ["sessions", "films", "total_mins", "longest_streak_days"])
-    )
+    return totals.join(_longest_streaks(log), "user_id", "left")
+
+
+def viewer_profiles(star: Star) -> DataFrame:
+    """One row per viewer: volume, last visit, favourite genre and longest run of viewing days."""
+    sessions = having(star.watch_sessions, "user_id")
+    hits = HotKeys(sessions, "movie_id")
+    habits = apply_by_key(sessions, "user_id", lambda log, _: _habits(log, star.movies, hits))
+    profiles = star.users.select("user_id").join(habits, "user_id", "left")
+    return profiles.fillna(0, ["sessions", "films", "total_mins", "longest_streak_days"])
 
 
 def run_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import hour_start, minutes
 from matinee.operators.quantiles import grouped_quantiles
 from matinee.operators.running import with_preceding
-from matinee.operators.skew import HotKeys
+from matinee.operators.skew import apply_by_key
 from matinee.plans.viewing import having, sums, with_genre, without_copies
 from matinee.schemas import MOVIES, WATCH_SESSIONS
 from matinee.sources.tables import read_tables
@@ -34,13 +36,11 @@ def duration_percentiles(sessions: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def resumed_after_abandoning(
-    sessions: DataFrame, movies: DataFrame, within_hours: int = 168
-) -> DataFrame:
-    """Per genre: abandoned sessions, those returned to in time, and those then finished.
+def _second_chances(sessions: DataFrame, is_hot: bool, within_hours: int) -> DataFrame:
+    """Per viewer, film and start: the sessions ``abandoned``, and those ``resumed`` and ``finished``.
 
-    Only the next start and the next finished start of the same viewer and film matter, so one
-    backward scan replaces a join of each session with all later ones.
+    Only the next start and the next finished start matter, so one backward scan replaces a join of each
+    session with all later ones.
     """
     start, pair = F.col("watched_at"), ["user_id", "movie_id"]
     starts = (
@@ -48,25 +48,26 @@ def resumed_after_abandoning(
         .groupBy(*pair, start)
         .agg(F.count_if(~_completed()).alias("abandoned"), F.bool_or("completed").alias("finishes"))
     )
-    hot = HotKeys(having(sessions, "user_id"), "user_id")
-    upcoming = {"next_start": (F.min, start), "next_finish": (F.min, F.when(F.col("finishes"), start))}
-    scanned = with_preceding(starts, pair, start, hour_start(start), upcoming, hot, descending=True)
+    upcoming = {"resumed": (F.min, start), "finished": (F.min, F.when(F.col("finishes"), start))}
+    span = hour_start(start) if is_hot else None
+    deadline = start + minutes(within_hours * 60)
+    return with_preceding(starts, pair, start, span, upcoming, descending=True).withColumns(
+        {name: F.when(F.col(name) <= deadline, F.col("abandoned")).otherwise(0) for name in upcoming}
+    )
 
-    def followed_by(moment: str) -> Column:
-        in_time = F.col(moment) <= start + minutes(within_hours * 60)
-        return F.sum(F.when(in_time, F.col("abandoned")).otherwise(0))
 
+def resumed_after_abandoning(sessions: DataFrame, movies: DataFrame, within_hours: int = 168) -> DataFrame:
+    """Per genre: abandoned sessions, those that the viewer returned to in time, and those then finished."""
+    counts = sums("abandoned", "resumed", "finished")
+    scan = partial(_second_chances, within_hours=within_hours)
     return (
-        scanned.where(F.col("abandoned") > 0)
+        apply_by_key(having(sessions, "user_id"), "user_id", scan)
+        .where(F.col("abandoned") > 0)
         .groupBy("movie_id")
-        .agg(
-            *sums("abandoned"),
-            followed_by("next_start").alias("resumed"),
-            followed_by("next_finish").alias("finished"),
-        )
+        .agg(*counts)
         .join(movies, "movie_id")
         .groupBy("genre")
-        .agg(*sums("abandoned", "resumed", "finished"))
+        .agg(*counts)
     )
 
 

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import hour_start, minutes
 from matinee.operators.running import with_preceding
-from matinee.operators.skew import HotKeys
+from matinee.operators.skew import apply_by_key
 from matinee.plans.viewing import having, without_copies
 from matinee.schemas import WATCH_SESSIONS
 from matinee.sources.tables import read_table
 
 
-def _sweep(sessions: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def _sweep(sessions: DataFrame, keys: Sequence[str], by_hour: bool) -> DataFrame:
     """One row per group and ``instant`` at which a session starts or ends.
 
     ``before`` and ``playing`` count the sessions playing up to and from that instant, ``previous`` is
-    the group's preceding instant, and ``began`` the latest start among the sessions that end.
+    the group's preceding instant, and ``began`` the latest start among the sessions that end. Groups
+    that are too large for one task are swept ``by_hour``.
     """
     start, length = F.col("watched_at"), F.col("watch_duration_mins")
     played = without_copies(sessions.where(length > 0), [*keys, "watched_at"], ["watch_duration_mins"])
@@ -40,7 +41,7 @@ def _sweep(sessions: DataFrame, keys: Sequence[str], hot: HotKeys | None = None)
     instant, change = F.col("instant"), F.col("starts") - F.col("ends")
     so_far = {"before": (F.sum, change), "previous": (F.max, instant)}
     return (
-        with_preceding(instants, keys, instant, hour_start(instant), so_far, hot)
+        with_preceding(instants, keys, instant, hour_start(instant) if by_hour else None, so_far)
         .fillna(0, "before")
         .withColumn("playing", F.col("before") + change)
     )
@@ -51,7 +52,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     instant = F.col("instant")
     peak = F.min(F.struct(-F.col("playing"), instant, "playing"))
     return (
-        _sweep(sessions, [])
+        _sweep(sessions, [], by_hour=True)
         .where(F.col("starts") > 0)
         .groupBy(instant.cast("date").alias("watch_date"))
         .agg(
@@ -62,14 +63,12 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     )
 
 
-def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
-    """The accounts that ever play several sessions at once, which is a sign of sharing."""
-    hot = HotKeys(having(sessions, "user_id"), "user_id")
+def _overlaps(sessions: DataFrame, is_hot: bool) -> DataFrame:
     instant = F.col("instant")
     # A session played alone if it was the only one and nothing happened between its start and end.
     alone = (F.col("before") == 1) & (F.col("began") == F.col("previous"))
     return (
-        _sweep(sessions, ["user_id"], hot)
+        _sweep(sessions, ["user_id"], by_hour=is_hot)
         .groupBy("user_id")
         .agg(
             F.max("playing").alias("peak_sessions"),
@@ -80,6 +79,11 @@ def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
     )
 
 
+def simultaneous_viewing(sessions: DataFrame) -> DataFrame:
+    """The accounts that ever play several sessions at once, which is a sign of sharing."""
+    return apply_by_key(having(sessions, "user_id"), "user_id", _overlaps)
+
+
 def run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's highest load in simultaneous sessions."""
     return peak_concurrency(read_table(spark, data_dir, WATCH_SESSIONS))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from matinee.operators import quantiles
 from matinee.operators.ranking import first_per_key, number_sorted
 from matinee.operators.reshape import conform, count_up_to
-from matinee.operators.running import slice_hot_groups, with_preceding
-from matinee.operators.skew import HotKeys, lookup_join
+from matinee.operators.running import slice_evenly, with_preceding
+from matinee.operators.skew import HotKeys, apply_by_key, lookup_join
 from matinee.sources.tables import save_parquet
 from tests.building import tuples
 from tests.comparing import in_any_order, rows_of
@@ -89,13 +89,18 @@ def test_with_preceding_equals_one_window(skewed, keys, descending):
     assert in_any_order(actual) == in_any_order(expected)
 
 
-def test_hot_groups_are_cut_into_even_slices(skewed):
-    hot = HotKeys(skewed, "key")
-    sliced = slice_hot_groups(skewed, hot, ["id"], "slice")
-    assert max(size for *_, size in rows_of(sliced.groupBy("key", "slice").count())) < 2500
-    actual = with_preceding(sliced, ["key"], F.col("id"), F.col("slice"), {"last": (F.max, F.col("id"))}, hot)
+def test_only_hot_groups_are_cut_and_into_even_slices(skewed):
+    def with_previous(rows, is_hot):
+        span = None
+        if is_hot:
+            rows, span = slice_evenly(rows, ["key", "id"], "slice"), F.col("slice")
+            slices = rows_of(rows.groupBy("key", "slice").count())
+            assert {key for key, _, _ in slices} == {7, None}
+            assert max(size for _, _, size in slices) < 2500
+        return with_preceding(rows, ["key"], F.col("id"), span, {"last": (F.max, F.col("id"))}).drop("slice")
+
     expected = skewed.select("*", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
-    assert in_any_order(actual.drop("slice")) == in_any_order(expected)
+    assert in_any_order(apply_by_key(skewed, "key", with_previous)) == in_any_order(expected)
 
 
 @pytest.mark.parametrize(

@@ -41,6 +41,10 @@ def test_filters_reach_the_scan(plan_of):
         assert "GreaterThan(watch_duration_mins,0)" in scan and "IsNotNull(watched_at)" in scan
 
 
+def test_ordinary_viewers_are_swept_after_a_single_shuffle(plan_of):
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of("simultaneous_viewing"), re.MULTILINE)) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
