@@ -52,6 +52,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
 
+def _show_or_save(rows: DataFrame, args: Namespace, name: str) -> None:
+    if args.output:
+        rows.write.parquet(f"{args.output}/{name}", mode="overwrite")
+    else:
+        _show(rows)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 
@@ -175,17 +182,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or save it as Parquet."""
-    result = all_queries()[args.name].run(spark, args.input)
-    if args.output:
-        result.write.parquet(f"{args.output}/{args.name}", mode="overwrite")
-    else:
-        _show(result)
+    _show_or_save(all_queries()[args.name].run(spark, args.input), args, args.name)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement over movies, users and watch_sessions."""
+    """Run a Spark SQL statement over movies, users and watch_sessions, and show or save the result."""
     register_views(_star(spark, args))
-    _show(spark.sql(args.statement))
+    _show_or_save(spark.sql(args.statement), args, "result")
 
 
 _OPTIONS = {
@@ -241,7 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("import-sessions", _import_sessions, in_and_out)
     command("enrich", _enrich, "--output", one_of=any_star, accepts="--database")
     command("stream", _stream, in_and_out, accepts="--every").add_argument("job", choices=STREAM_JOBS)
-    command("sql", _sql, one_of=any_star, accepts="--database").add_argument("statement")
+    command("sql", _sql, one_of=any_star, accepts="--database --output").add_argument("statement")
 
     query = command("query", _query, "--input", accepts="--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys, broadcast_threshold, lookup_join
+from matinee.operators.skew import HotKeys, broadcast_threshold, fits_broadcast, lookup_join
 from matinee.sources.scratch import materialise
 
 STEPS_PER_PASS = 6
@@ -42,11 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    components = merges.pop()
-    for merged in reversed(merges):
-        followed = lookup_join(merged, components.toDF("into", "onwards"), "into", "left")
-        components = materialise(followed.select("node", F.coalesce("onwards", "into")), "components")
-    return components.toDF("node", "component")
+    components = merges[0]
+    for merged in merges[1:]:
+        followed = lookup_join(components, merged.toDF("into", "onwards"), "into", "left")
+        components = followed.select("node", F.coalesce("onwards", "into").alias("into"))
+        if not fits_broadcast(merged):
+            components = materialise(components, "components")
+    return materialise(components.toDF("node", "component"), "components")
 
 
 def page_rank(

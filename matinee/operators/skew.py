@@ -10,9 +10,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot once it would fill more than a quarter of an average shuffle partition.
+# A key is hot once it would fill more than a quarter of an average shuffle partition, unless it has
+# so few rows that splitting them would cost more than it saves.
 PIECES_PER_PARTITION = 4
-SMALLEST_HOT_GROUP = 1000
+SMALLEST_HOT_GROUP = ("spark.matinee.smallestHotGroup", "10000")
 
 
 class HotKeys:
@@ -33,12 +34,12 @@ class HotKeys:
         Fewer than ``slots`` values can each hold more than ``1 / slots`` of the rows, so what is
         collected is bounded by the number of partitions, whatever the size of the data.
         """
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slots = PIECES_PER_PARTITION * partitions
+        settings = self._rows.sparkSession.conf
+        slots = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         counts = self._rows.groupBy(self._hash().alias("hash")).agg(F.count("*").alias("size"))
         load = F.col("size") / counts.agg(F.sum("size")).scalar() * slots
         hot = (
-            counts.where(F.col("size") >= SMALLEST_HOT_GROUP)
+            counts.where(F.col("size") >= int(settings.get(*SMALLEST_HOT_GROUP)))
             .select(load.alias("load"), "hash")
             .where(F.col("load") > 1)
         )

@@ -26,13 +26,14 @@ def _features() -> list[Column]:
     return [
         F.col("vote_average") - UNKNOWN_FILM_RATING,
         *(F.col("age_group") == group for group in AGE_GROUPS),
-        *(F.col("watch_hour") == hour for hour in range(24)),
+        *(F.col("hour") == hour for hour in range(24)),
     ]
 
 
 def _described(star: Star, sessions: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
     """Each session once, with what was known when it began, and its outcome."""
-    rows = without_copies(sessions, [], ["user_id", "movie_id", "watch_hour", "completed"])
+    rows = sessions.withColumn("hour", F.hour("watched_at"))
+    rows = without_copies(rows, [], ["user_id", "movie_id", "hour", "completed"])
     rows = lookup_join(rows, star.users.select("user_id", "age_group"), "user_id", "left", hot["user_id"])
     ratings = star.movies.select("movie_id", "vote_average")
     return lookup_join(rows, ratings, "movie_id", "left", hot["movie_id"])
@@ -56,7 +57,7 @@ def predict_completion(star: Star, cutoff: date = date(2024, 12, 1)) -> DataFram
     earlier = log.where((start < midnight(cutoff)) & F.col("completed").isNotNull())
     hot = {key: HotKeys(earlier, key) for key in SHRINKAGE}
     history = materialise(_described(star, earlier, hot).drop("session_id"), "history")
-    cells = history.groupBy("vote_average", "age_group", "watch_hour", "completed").count()
+    cells = history.groupBy("vote_average", "age_group", "hour", "completed").count()
     log_odds = fit_log_odds(cells, _features(), F.col("completed"), F.col("count"))
 
     fitted = history.withColumn("expected", sigmoid(log_odds))

@@ -23,6 +23,8 @@ def spark(tmp_path_factory, pytestconfig):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.executorEnv.PYTHONPATH": str(pytestconfig.rootpath),
+            # Low enough for the hot keys of small test tables to be split.
+            "spark.matinee.smallestHotGroup": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -142,7 +142,9 @@ def test_look_alikes_among_equal_crowded_and_huge_sets(shuffling):
     assert sorted(rows_of(found)) == closest(sets, 5, 1, 0.4)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("settings", ["spark", "shuffling"])
+def test_components_of_a_long_chain_a_star_and_a_pair(request, settings):
+    spark = request.getfixturevalue(settings)
     edges = [(node, node + 1) for node in range(200)]
     edges += [(-1, node) for node in range(1000, 2500)] + [(2**63 - 1, -(2**63))] * 2
     found = defaultdict(set)

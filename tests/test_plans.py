@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from matinee.operators.skew import HotKeys
 from matinee.queries import all_queries
+from matinee.schemas import WATCH_SESSIONS
+from matinee.sources.tables import read_table
 
 
 @pytest.fixture
@@ -41,6 +44,11 @@ def test_filters_reach_the_scan(plan_of):
         assert "GreaterThan(watch_duration_mins,0)" in scan and "IsNotNull(watched_at)" in scan
 
 
+def test_the_awkward_tables_take_the_paths_for_hot_keys(shuffling, awkward_dir):
+    sessions = read_table(shuffling, awkward_dir, WATCH_SESSIONS)
+    assert all(HotKeys(sessions, key) for key in ("session_id", "user_id", "movie_id"))
+
+
 def test_ordinary_viewers_are_swept_after_a_single_shuffle(plan_of):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of("simultaneous_viewing"), re.MULTILINE)) == 1
 
