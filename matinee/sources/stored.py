@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from itertools import count
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,9 +82,7 @@ class StoredTable:
         """Add rows, matched by column name, without touching any stored file."""
         self.replace(rows, [], progress)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: int = -1
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, progress: int = -1) -> None:
         """In one step, remove the given partitions, or all of them, and add the rows."""
         before = self._current()
         removed = before.folders.keys() if partitions is None else set(partitions)
@@ -111,7 +110,7 @@ class StoredTable:
         placed = rows.select(*self.columns, self.partition_name().alias(_PART))
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{change}")
         return {
-            child.removeprefix(f"{_PART}="): f"{change}/{child}"
+            unquote(child.removeprefix(f"{_PART}=")): f"{change}/{child}"
             for child in files.child_names(self.spark, f"{self.path}/{change}")
             if child.startswith(f"{_PART}=")
         }

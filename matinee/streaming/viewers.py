@@ -23,6 +23,8 @@ SITTING_COLUMNS = {
     "total_mins": "bigint",
 }
 SHELF_KEY = ("user_id", "movie_id")
+RECENCY = ("watched_at", "session_id")
+FINISHED = "finished"
 SHELF_COLUMNS = {
     name: WATCH_SESSIONS.columns[name]
     for name in (*SHELF_KEY, "session_id", "watched_at", "watch_duration_mins", "completed")
@@ -91,28 +93,38 @@ class Sittings(DistinctSessionJob):
         return self.sittings.read()
 
 
+def _latest_per_film(sessions: DataFrame) -> DataFrame:
+    return first_per_key(sessions, SHELF_KEY, [F.desc(name) for name in RECENCY])
+
+
 class ContinueWatching(StreamJob):
     """Keeps the films whose latest session each viewer left unfinished.
 
-    A finished film leaves the shelf but stays in the table, so that an older session that arrives
-    late cannot bring it back.
+    A finished session moves from the shelf to a partition of its own, which is only ever appended to.
+    There it keeps an older session that arrives late from bringing the film back.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.latest = self.table("latest", SHELF_COLUMNS, month_start(F.col("watched_at")))
+        month = month_start(F.col("watched_at")).cast("string")
+        self.shelf = self.table("shelf", SHELF_COLUMNS, F.when(F.col("completed"), FINISHED).otherwise(month))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return having(stream, *SHELF_KEY, "watched_at").select(*SHELF_COLUMNS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        newest = [F.desc("watched_at"), F.desc("session_id")]
-        challenged = self.latest.read().join(batch.select(*SHELF_KEY).distinct(), list(SHELF_KEY))
-        decide = partial(first_per_key, keys=SHELF_KEY, order=newest)
-        fold_into(self.latest, batch, decide, number, challenged)
+        finished = self.shelf.read([FINISHED]).select(F.struct("*").alias("done"))
+        same_film = [F.col(name) == F.col("done")[name] for name in SHELF_KEY]
+        no_later = F.struct(*RECENCY) <= F.struct(*(F.col("done")[name].alias(name) for name in RECENCY))
+        news = _latest_per_film(batch).join(finished, [*same_film, no_later], "left_anti")
+        challenged = self._unfinished().join(batch.select(*SHELF_KEY).distinct(), list(SHELF_KEY))
+        fold_into(self.shelf, news, _latest_per_film, number, challenged)
+
+    def _unfinished(self) -> DataFrame:
+        return self.shelf.read().where(~F.col("completed").eqNullSafe(True))
 
     def result(self) -> DataFrame:
-        return self.latest.read().where(~F.col("completed").eqNullSafe(True)).drop("completed")
+        return self._unfinished().drop("completed")
 
 
 def run_stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,12 @@ def test_a_film_leaves_the_shelf_and_only_a_later_session_brings_it_back(spark,
         [session(2, at="2024-03-01", completed=True)],
         [session(3, at="2024-02-01")],
         [session(4, at="2024-04-01", completed=None)],
+        [session(5, at="2024-03-15", completed=True), session(1, at="2024-01-01")],
+        [session(7, at="2024-04-01", completed=True)],
+        [session(6, at="2024-04-01")],
     ]
     seen = after_each(ContinueWatching(spark, str(tmp_path)), WATCH_SESSIONS, batches, "session_id")
-    assert list(seen) == [[(1,)], [], [], [(4,)]]
+    assert list(seen) == [[(1,)], [], [], [(4,)], [(4,)], [], []]
 
 
 def test_unusable_responses_are_set_aside_once(spark, tmp_path):
