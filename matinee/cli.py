@@ -80,13 +80,14 @@ def _rows_to_load(spark: SparkSession, args: Namespace) -> schemas.Star:
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
-    """Fetch the film feeds and the genre list. A rerun asks only for pages that are missing."""
+    """Fetch the film feeds and the genre list, and show the pages that a rerun would ask for."""
     service = HttpService(args.base_url, connections=args.connections)
     genres = f"{args.output}/{schemas.GENRE_RESPONSES.name}.parquet"
     service.genre_response(spark).write.parquet(genres, mode="append")
     pages = landing.crawl_pages(spark, args.crawl_date, args.pages)
     table = landing.landing_table(spark, f"{args.output}/landing")
-    landing.land_feed_pages(service, pages, table, strict=args.strict)
+    landing.land_feed_pages(service, pages, table, strict=args.strict, instalments=args.instalments)
+    _show(landing.failed_pages(table))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -205,6 +206,7 @@ _OPTIONS = {
     "--base-url": {"help": "address of the film service"},
     "--pages": {"help": "pages per feed", "type": int, "default": 5},
     "--connections": {"help": "requests at a time", "type": int, "default": 8},
+    "--instalments": {"help": "times to save during a crawl", "type": int, "default": 1},
     "--crawl-date": {"help": "default: today", "type": date.fromisoformat, "default": date.today()},
     "--every": {"help": "keep running with a batch at this interval, such as '5 minutes'"},
 }
@@ -230,7 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     in_and_out, any_star = "--input --output", "--input --warehouse"
-    command("fetch", _fetch, "--base-url --output", accepts="--pages --crawl-date --connections --strict")
+    crawl = "--pages --crawl-date --connections --instalments --strict"
+    command("fetch", _fetch, "--base-url --output", accepts=crawl)
     command("extract", _extract, "--output", one_of="--input --landing", accepts="--genre-ids --strict")
     command("transform", _transform, in_and_out, accepts="--extract")
     command("load", _load, "--warehouse", one_of="--input --csv", accepts="--database --quarantine")

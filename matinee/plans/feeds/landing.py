@@ -54,25 +54,34 @@ def landing_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, OUTCOME_COLUMNS, state)
 
 
+def failed_pages(landing: StoredTable) -> DataFrame:
+    """The pages whose latest request did not land, with its attempts and last status."""
+    return landing.read([FAILED]).select(*PAGE_KEY, "attempts", "status")
+
+
 def land_feed_pages(
     service: PageService,
     pages: DataFrame,
     landing: StoredTable,
     max_attempts: int = 3,
     strict: bool = False,
+    instalments: int = 1,
 ) -> DataFrame:
     """Fetch those ``pages`` that have not landed yet and return the whole landing table.
 
-    A landed page is never requested or written again. Whatever landed is saved before ``strict``
-    turns the remaining failures into an error, so the next run only has those to fetch.
+    A landed page is never requested or written again. A long crawl can be saved in ``instalments``, so
+    that a stop loses one of them at most. Whatever landed is also saved before ``strict`` turns the
+    remaining failures into an error.
     """
     pending = pages.select(*PAGE_KEY).join(landing.read([LANDED]), list(PAGE_KEY), "left_anti")
-    fetched = service.fetch(pending, max_attempts).withColumn(
-        "body", F.when(F.col("landed"), F.col("body"))
-    )
-    not_retried = landing.read([FAILED]).join(pages, list(PAGE_KEY), "left_anti")
-    landing.replace(fetched.unionByName(not_retried), [FAILED])
-    report_missing(landing.read([FAILED]), strict)
+    instalment = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(instalments))
+    usable_body = F.when(F.col("landed"), F.col("body"))
+    for number in range(instalments):
+        requested = pending.where(instalment == number) if instalments > 1 else pending
+        fetched = service.fetch(requested, max_attempts).withColumn("body", usable_body)
+        not_retried = landing.read([FAILED]).join(requested, list(PAGE_KEY), "left_anti")
+        landing.replace(fetched.unionByName(not_retried), [FAILED])
+    report_missing(failed_pages(landing), strict)
     return landing.read()
 
 

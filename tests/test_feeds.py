@@ -14,6 +14,7 @@ from matinee.sources.service import NO_RESPONSE, HttpService, RecordedService, h
 from matinee.sources.tables import read_table
 from tests.building import TOKEN, frame, response
 from tests.comparing import in_any_order, rows_of
+from tests.stopping import stopping_at_commit
 
 
 def recorded(spark, *responses):
@@ -37,6 +38,19 @@ def test_a_restart_asks_only_for_pages_that_have_not_landed(spark, tmp_path):
     assert outcomes(landed) == [(1, 2, 200, True, "{}"), (2, 1, 200, True, '{"new": 2}')]
 
 
+def test_a_stop_keeps_the_instalments_that_were_saved(spark, tmp_path):
+    table = landing.landing_table(spark, str(tmp_path))
+    before, after = (
+        recorded(spark, *(response(page, body, page) for page in range(20))) for body in ("{}", "{ }")
+    )
+    with stopping_at_commit(2):
+        landing.land_feed_pages(before, before.pages(), table, instalments=3)
+    saved = outcomes(table.read())
+    landed = outcomes(landing.land_feed_pages(after, after.pages(), table, instalments=3))
+    assert set() < set(saved) < set(landed)
+    assert [page for page, *_ in landed] == list(range(20))
+
+
 def test_the_live_service_retries_and_never_saves_its_token(spark, tmp_path):
     replies = {"1": [(200, "{}")], "2": [(429, None), (200, '{"cut'), (200, "{}")], "3": [(0, None)] * 3}
     authorisation = f"Bearer {TOKEN}"
