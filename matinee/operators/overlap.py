@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import first_match
@@ -31,13 +31,14 @@ cloudpickle.register_pickle_by_value(tiles)
 
 PAIR_SCHEMA = "owner bigint, other bigint, shared bigint, similarity double"
 PAIRS_PER_TILE = 4_000_000
+TASKS_PER_CORE = 32
 
 # An item is masked if it alone would cause this many pairs for each row of the input.
 HEAVY_PAIRS_PER_MEMBER = 10
 MASK_BITS = 16
 
 
-def most_similar_first() -> list[Column]:
+def _most_similar_first() -> list[Column]:
     return [F.desc("similarity"), F.asc("other")]
 
 
@@ -46,17 +47,15 @@ def best_per_owner(pairs: DataFrame, count: int) -> DataFrame:
     merged = pairs.groupBy("owner", "other").agg(
         F.max("shared").alias("shared"), F.max("similarity").alias("similarity")
     )
-    return top_per_group(merged, ["owner"], most_similar_first(), count)
+    return top_per_group(merged, ["owner"], _most_similar_first(), count)
 
 
-def closest_sets(
-    members: DataFrame, count: int, min_shared: int, min_similarity: float = 0.0
-) -> DataFrame:
+def closest_sets(members: DataFrame, count: int, min_shared: int, min_similarity: float = 0.0) -> DataFrame:
     """Each owner's ``count`` most similar others: ``PAIR_SCHEMA`` and a ``position`` from 1."""
     search = _Search.prepare(members, min_shared, min_similarity)
     pairs = search.tile_pairs(count)
     if not search.masks_can_qualify:
-        return top_per_group(pairs, ["owner"], most_similar_first(), count)
+        return top_per_group(pairs, ["owner"], _most_similar_first(), count)
     # One more than asked for, as an owner may be among its own candidates.
     shortlist = _shortlist(search.mask_candidates(count + 1), count + 1)
     return best_per_owner(stack([pairs, search.mask_pairs(search.owners, shortlist)]), count)
@@ -90,6 +89,7 @@ class _Search:
     owners: DataFrame
     heavy_items: int
     blocks: int
+    has_wide_items: bool
     min_shared: int
     min_similarity: float
 
@@ -97,9 +97,9 @@ class _Search:
     def prepare(cls, members: DataFrame, min_shared: int, min_similarity: float) -> "_Search":
         members = materialise(members, "members")
         degrees = members.groupBy("item").count().withColumn("pairs", F.pow("count", 2) / 2)
-        rows, pairs, most = degrees.agg(F.sum("count"), F.sum("pairs"), F.max("pairs")).fillna(0).first()
-        bearable = HEAVY_PAIRS_PER_MEMBER * rows
-        heaviest = degrees.where(F.col("pairs") > bearable).orderBy(F.desc("count"), "item")
+        rows, pairs, most = degrees.agg(F.sum("count"), F.sum("pairs"), F.max("count")).fillna(0).first()
+        bearable = math.sqrt(2 * HEAVY_PAIRS_PER_MEMBER * rows)
+        heaviest = degrees.where(F.col("count") > bearable).orderBy(F.desc("count"), "item")
         heavy = heaviest.take(MASK_BITS) if most > bearable else []
 
         bits = [(F.col("item") == row.item, 1 << place) for place, row in enumerate(heavy)]
@@ -110,7 +110,8 @@ class _Search:
         ordinary_pairs = pairs - sum(row.pairs for row in heavy)
         cores = members.sparkSession.sparkContext.defaultParallelism
         blocks = math.ceil(math.sqrt(2 * max(ordinary_pairs / PAIRS_PER_TILE, cores)))
-        return cls(members.where(bit == 0), owners, len(heavy), blocks, min_shared, min_similarity)
+        wide = most * blocks > PAIRS_PER_TILE
+        return cls(members.where(bit == 0), owners, len(heavy), blocks, wide, min_shared, min_similarity)
 
     @property
     def masks_can_qualify(self) -> bool:
@@ -126,21 +127,30 @@ class _Search:
         ) -> Iterator[pa.RecordBatch]:
             yield reduce_tile(batches, key[0] == key[1], *limits)
 
+        # A tile is far more work than its bytes suggest, so the partitions must not be coalesced.
+        cores = self.owners.sparkSession.sparkContext.defaultParallelism
+        spread = self._tile_rows().repartition(min(self.blocks**2, TASKS_PER_CORE * cores), "row", "column")
+        return spread.groupBy("row", "column").applyInArrow(multiply, PAIR_SCHEMA)
+
+    def _tile_rows(self) -> DataFrame:
+        """One row per ordinary item and tile: its owners in the tile's ``left`` and ``right`` block."""
         lists = (
             lookup_join(self.ordinary, self.owners, "owner")
             .groupBy("item", F.pmod(F.xxhash64("owner"), F.lit(self.blocks)))
             .agg(F.collect_list(F.struct("owner", "size", "mask")))
         )
-        return (
-            lists.toDF("item", "row", "left")
-            .join(lists.toDF("item", "column", "right"), "item")
-            .where(F.col("row") <= F.col("column"))
-            .drop("item")
-            # A tile is far more work than its bytes suggest, so the partitions must not be coalesced.
-            .repartition(self.blocks**2, "row", "column")
-            .groupBy("row", "column")
-            .applyInArrow(multiply, PAIR_SCHEMA)
-        )
+        left, right, on = lists.toDF("item", "row", "left"), lists.toDF("item", "column", "right"), ["item"]
+
+        def lane(owners: str, block: str) -> Column:
+            # An item whose copies would outweigh a whole tile is joined apart for each row of tiles.
+            copies = F.sum(F.size(owners)).over(Window.partitionBy("item")) * self.blocks
+            return F.when(copies > PAIRS_PER_TILE, F.col(block)).otherwise(0)
+
+        if self.has_wide_items:
+            left = left.withColumn("lane", lane("left", "row"))
+            right = right.withColumn("lane", lane("right", "column"))
+            right, on = right.withColumn("lane", F.explode(F.sequence(F.lit(0), "lane"))), ["item", "lane"]
+        return left.join(right, on).where(F.col("row") <= F.col("column")).drop(*on)
 
     def mask_candidates(self, count: int) -> DataFrame:
         """For each mask, the ``count`` smallest owners that have each large enough part of it."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators.constraints import flag_orphans
 from matinee.operators.ranking import first_per_key, with_group_total
 from matinee.operators.running import slice_evenly, with_preceding
+from matinee.operators.skew import lookup_join
 from matinee.plans.viewing import having, latest_versions, sums, watch_date, without_copies
 from matinee.schemas import MOVIES, SESSION_UPDATES, USERS, WATCH_SESSIONS, Star
 from matinee.sources.tables import read_star, read_table, read_tables
@@ -91,14 +92,15 @@ def delivery_changes(sessions: DataFrame, updates: DataFrame) -> DataFrame:
     names = [name for name in WATCH_SESSIONS.columns if name != WATCH_SESSIONS.key]
 
     def change(name: str) -> Column:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        old, new = F.col(name), F.col("new")[name]
         kind = F.when(old.isNull(), "filled").when(new.isNull(), "cleared").otherwise("altered")
         return F.when(~old.eqNullSafe(new), kind).alias(name)
 
-    logged = sessions.dropDuplicates(["session_id"]).alias("old")
+    delivered = latest_versions(updates).select("session_id", F.struct(*names).alias("new"))
     return (
-        logged.join(latest_versions(updates).alias("new"), "session_id")
-        .select(*map(change, names))
+        lookup_join(sessions, delivered, "session_id")
+        .select("session_id", *map(change, names))
+        .distinct()
         .unpivot([], names, "column_name", "change")
         .where(F.col("change").isNotNull())
         .groupBy("column_name", "change")

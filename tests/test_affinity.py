@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matinee.operators import minhash, tiles
+from matinee.operators import minhash, overlap, tiles
 from matinee.operators.graph import connected_components, page_rank
 from matinee.operators.overlap import closest_sets, linking_pairs
 from matinee.plans.affinity.audiences import (
@@ -76,6 +76,13 @@ def test_closest_sets(shuffling, heavy_items):
     assert sorted(rows_of(closest_sets(members_of(shuffling, sets), 5, 2))) == closest(sets, 5, 2)
 
 
+def test_closest_sets_with_many_tiles_and_more_heavy_items_than_bits(shuffling, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_TILE", 1000)
+    monkeypatch.setattr(overlap, "MASK_BITS", 3)
+    sets = random_sets(5)
+    assert sorted(rows_of(closest_sets(members_of(shuffling, sets), 5, 2))) == closest(sets, 5, 2)
+
+
 @pytest.mark.parametrize("heavy_items, min_similarity", [(0, 0.2), (3, 0.45), (5, 0.55)])
 def test_linking_pairs_connect_what_all_pairs_connect(spark, heavy_items, min_similarity):
     sets = random_sets(heavy_items)
