@@ -90,7 +90,7 @@ def genre_overview(star: Star) -> DataFrame:
     return (
         with_watches(star.movies, star.watch_sessions)
         .withColumnRenamed("watches", "total_watches")
-        .groupBy(F.col("genre").alias("genre", metadata={}))
+        .groupBy("genre")
         .agg(
             F.count("*").alias("films"),
             *sums("total_watches"),
@@ -117,6 +117,7 @@ def refresh_warehouse(
         for table, transform in zip(STAR_TABLES, transforms)
     ]
     star = Star(*side_by_side(warehouse.spark, saves))
+    # The quarantine is saved after the tables are filled, so it also marks the load as finished.
     stages.run("quarantine", QUARANTINE_COLUMNS, partial(_load, star, warehouse))
     return stages.run("report", REPORT_COLUMNS, lambda: genre_overview(warehouse.read()))
 
