@@ -58,6 +58,13 @@ def test_a_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["watched_next", "late_arrivals", "flatten_feed_pages", "feed_chart_moves", "catalogue_long_tail"]
+)
+def test_order_carries_across_slices(spread, awkward_dir, name):
+    compare(name, spread, awkward_dir)
+
+
 @pytest.mark.parametrize("name", ESTIMATED)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
     assert QUERIES[name].run(spark, empty_dir).collect() == []
