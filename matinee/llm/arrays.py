@@ -1,0 +1,80 @@
+"""Small NumPy and Arrow helpers for the code that runs inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, followed by the number of rows."""
+    edge = np.zeros(len(columns[0]) + 1, dtype=bool)
+    edge[0] = edge[-1] = True
+    for column in columns:
+        edge[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(edge)
+
+
+def bounds_of(counts: np.ndarray) -> np.ndarray:
+    """The bounds of runs with the given lengths."""
+    return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``count`` consecutive numbers from each ``start``, end to end."""
+    bounds = bounds_of(counts)
+    return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
+
+
+def places_in_runs(bounds: np.ndarray) -> np.ndarray:
+    """Each row's place within its run, from 0."""
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some non-null strings end to end, and their bounds, without copying the bytes."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``flat_bytes``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some non-null lists end to end, and their bounds."""
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), bounds - bounds[0]
+
+
+def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The inverse of ``flat_values``."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of rows whose sizes add up to at most ``limit``; a larger row is alone."""
+    bounds, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Cut a sorted stream anew, so that no group of bounded size is split between two batches."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.concat_batches([*held, batch])
+            last = run_bounds(*(rows[key].to_numpy() for key in keys))[-2]
+            held = [rows.slice(last)]
+            if last:
+                yield rows.slice(0, last)
+    yield from held
