@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 # so few rows that splitting them would cost more than it saves.
 PIECES_PER_PARTITION = 4
 SMALLEST_HOT_GROUP = ("spark.matinee.smallestHotGroup", "10000")
+# Keys are counted in a sample, in which the smallest hot group has about this many rows.
+_SAMPLED_ROWS = 100
 
 
 class HotKeys:
-    """The hot values of some key columns of ``rows``. They are counted once, on first use.
+    """The hot values of some key columns of ``rows``. They are estimated once, on first use.
 
     Values are held as hashes, which covers nulls and compound keys alike. A collision only splits a
     group that did not need it.
@@ -29,21 +31,22 @@ class HotKeys:
 
     @cached_property
     def _pieces_by_hash(self) -> dict[int, int]:
-        """The number of pieces to cut each hot value into, the hottest first.
+        """The number of pieces to cut each hot value into.
 
         Fewer than ``slots`` values can each hold more than ``1 / slots`` of the rows, so what is
         collected is bounded by the number of partitions, whatever the size of the data.
         """
         settings = self._rows.sparkSession.conf
         slots = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        counts = self._rows.groupBy(self._hash().alias("hash")).agg(F.count("*").alias("size"))
+        sample = self._rows.sample(min(1.0, _SAMPLED_ROWS / int(settings.get(*SMALLEST_HOT_GROUP))), seed=0)
+        counts = sample.groupBy(self._hash().alias("hash")).agg(F.count("*").alias("size"))
         load = F.col("size") / counts.agg(F.sum("size")).scalar() * slots
         hot = (
-            counts.where(F.col("size") >= int(settings.get(*SMALLEST_HOT_GROUP)))
+            counts.where(F.col("size") >= _SAMPLED_ROWS - 3 * math.sqrt(_SAMPLED_ROWS))
             .select(load.alias("load"), "hash")
             .where(F.col("load") > 1)
         )
-        return {row.hash: math.ceil(row.load) for row in sorted(hot.collect(), reverse=True)}
+        return {row.hash: math.ceil(row.load) for row in hot.collect()}
 
     def __bool__(self) -> bool:
         return bool(self._pieces_by_hash)
@@ -52,15 +55,13 @@ class HotKeys:
         # A hash depends on the types, which may differ in the other table of a join.
         return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._rows.dtypes))
 
-    def is_hot(self) -> Column:
-        return self._hash().isin(list(self._pieces_by_hash)) if self else F.lit(False)
-
-    def pieces(self) -> Column:
-        """The number of pieces for a row's key: 1 unless it is hot."""
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``, the number of pieces for a row's key: 1 unless it is hot."""
         if not self:
-            return F.lit(1)
-        table = F.create_map(*map(F.lit, chain.from_iterable(self._pieces_by_hash.items())))
-        return F.when(self.is_hot(), table[self._hash()]).otherwise(1)
+            return rows.withColumn("_pieces", F.lit(1))
+        listed = pa.table({"_hash": list(self._pieces_by_hash), "_pieces": list(self._pieces_by_hash.values())})
+        pieces = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        return rows.join(pieces, self._hash() == F.col("_hash"), "left").drop("_hash").fillna(1, "_pieces")
 
 
 def apply_by_key(rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
@@ -70,8 +71,9 @@ def apply_by_key(rows: DataFrame, key: str, transform: Callable[[DataFrame, bool
     reuse. Hot keys stay spread out, and the transform's second argument says that it must keep them so.
     """
     hot = HotKeys(rows, key)
-    ordinary = transform(rows.where(~hot.is_hot()).repartition(key), False)
-    return ordinary.unionByName(transform(rows.where(hot.is_hot()), True)) if hot else ordinary
+    marked, is_hot = hot.with_pieces(rows), F.col("_pieces") > 1
+    ordinary = transform(marked.where(~is_hot).drop("_pieces").repartition(key), False)
+    return ordinary.unionByName(transform(marked.where(is_hot).drop("_pieces"), True)) if hot else ordinary
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -117,10 +119,10 @@ def lookup_join(
     if not hot:
         return facts.join(dimension, keys, how)
 
-    salt = F.pmod(_row_fingerprint(facts), hot.pieces())
-    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces() - 1))
+    salted = hot.with_pieces(facts.withColumn("_salt", _row_fingerprint(facts)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     return (
-        facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
+        salted.withColumn("_salt", F.pmod("_salt", "_pieces"))
+        .join(hot.with_pieces(dimension).withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        .drop("_salt", "_pieces")
     )

@@ -31,7 +31,7 @@ def largest_partition_share(rows) -> float:
 
 def test_hot_keys_include_null(skewed):
     hot = HotKeys(skewed, "key")
-    assert set(rows_of(skewed.where(hot.is_hot()).select("key"))) == {(7,), (None,)}
+    assert set(rows_of(hot.with_pieces(skewed).where("_pieces > 1").select("key"))) == {(7,), (None,)}
     assert not HotKeys(skewed, "id")
 
 
@@ -49,6 +49,14 @@ def test_lookup_join_spreads_hot_keys_over_the_tasks(spread, skewed):
     assert largest_partition_share(lookup_join(skewed, dimension, "key", "left")) < 1 / 4
 
 
+def test_thousands_of_hot_keys_stay_out_of_the_plan(spread, skewed, capsys):
+    hot = HotKeys(skewed, "key")
+    hot._pieces_by_hash = {value: 3 for (value,) in rows_of(spread.range(5000).select(F.xxhash64("id")))}
+    joined = lookup_join(skewed, spread.range(500).toDF("key"), "key", skew=hot)
+    joined.explain()
+    assert len(capsys.readouterr().out) < 5000 and joined.count() == 8000
+
+
 def test_lookup_join_spreads_copies_that_lie_in_one_file(spread, tmp_path):
     copies = save_parquet(spread.range(9000, numPartitions=1).select(F.lit(7).alias("id")), f"{tmp_path}/log")
     assert largest_partition_share(lookup_join(copies, spread.range(500), "id")) < 1 / 3
