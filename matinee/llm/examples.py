@@ -16,7 +16,8 @@ from matinee.operators.reshape import stack
 EXAMPLES_PER_CLASS = 10_000
 FOLDS = 3
 
-_PENALTY = 1e-3
+# Holds back the slope of a measure that hardly varies among the examples.
+_PENALTY = 0.01
 _NEWTON_STEPS = 50
 
 
@@ -54,7 +55,7 @@ class Calibration:
 
 
 def calibrate(measured: DataFrame, assumed: Sequence[Sequence[float]] = ()) -> Calibration:
-    """Fit the curve to a bounded number of rows, each a label and then its measures.
+    """Fit the curve to a bounded number of rows, each a label and then measures of about unit size.
 
     ``assumed`` adds rows of that form, which decide where there are no others. Targets fall a little
     short of 0 and 1, so the fit is finite even if the classes do not overlap or one is missing (Platt,
@@ -65,18 +66,18 @@ def calibrate(measured: DataFrame, assumed: Sequence[Sequence[float]] = ()) -> C
         return Calibration(0.0, (0.0,) * (len(measured.columns) - 1))
     positive, measures = rows[:, 0] == 1, rows[:, 1:]
     targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
-    centre, spread = measures.mean(axis=0), np.where(np.ptp(measures, axis=0), measures.std(axis=0), 1)
-    inputs = np.column_stack([np.ones(len(rows)), (measures - centre) / spread])
+    inputs = np.column_stack([np.ones(len(rows)), measures])
+    penalty = np.diag([0.0, *[_PENALTY] * measures.shape[1]])
 
     def loss(weights: np.ndarray) -> float:
         log_odds = inputs @ weights
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + _PENALTY / 2 * weights @ weights
+        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + weights @ penalty @ weights / 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(inputs @ weights / 2)) / 2
-        curvature = inputs.T * (chance * (1 - chance)) @ inputs + _PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(curvature, inputs.T @ (chance - targets) + _PENALTY * weights)
+        curvature = inputs.T * (chance * (1 - chance)) @ inputs + penalty
+        step = np.linalg.solve(curvature, inputs.T @ (chance - targets) + penalty @ weights)
         weights = min((weights - share * step for share in (1, 1 / 4, 1 / 16, 0)), key=loss)
-    slopes = weights[1:] / spread
-    return Calibration(float(weights[0] - slopes @ centre), tuple(slopes.tolist()))
+    intercept, *slopes = weights.round(6).tolist()
+    return Calibration(intercept, tuple(slopes))

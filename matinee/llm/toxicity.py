@@ -53,7 +53,7 @@ _LEAST_WEIGHT = 0.05
 # Added to each text's length, so that a single term in a few words is not overrated.
 _SHORT_WORDS = 100
 # What calibration assumes besides the examples: a text without terms is clean, one with 10% is toxic.
-_ASSUMED = [(0, 0.0), (1, math.sqrt(0.1))] * 2
+_ASSUMED = [(0, 0.0), (1, math.sqrt(10))] * 2
 
 
 class Lexicon:
@@ -68,7 +68,7 @@ class Lexicon:
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight per word of the terms that stand as whole words and within no exception."""
+        """The weight per hundred words of the terms that stand as whole words and within no exception."""
         if not len(self._automaton):
             return 0.0
         words = folded_words(text)
@@ -77,7 +77,7 @@ class Lexicon:
         starts = [start for start, _ in excused]
         reach = [-1, *accumulate((end for _, end in excused), max)]
         counted = (weight for end, (size, weight) in matches if reach[bisect_right(starts, end - size)] < end)
-        return sum(counted) / (len(words) + _SHORT_WORDS)
+        return 100 * sum(counted) / (len(words) + _SHORT_WORDS)
 
 
 def term_density(text: Column, weights: Mapping[str, float], exceptions: Sequence[str] = EXCEPTIONS) -> Column:
