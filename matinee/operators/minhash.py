@@ -3,7 +3,7 @@
 Sets are given as in ``overlap``. Under each of a few hash orders, a set is filed under every three of
 its first five items. Similar sets are likely to meet in some bucket, while sets that have only a hit
 or two in common never do. Sets that meet are compared exactly, so a neighbour may be missed but a
-reported similarity is never an estimate.
+reported similarity is never an estimate. Sets and buckets of every size are treated alike.
 """
 
 from __future__ import annotations
@@ -13,109 +13,85 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.overlap import best_per_owner, closest_sets
-from matinee.operators.ranking import top_per_group
-from matinee.operators.reshape import stack
+from matinee.operators.buckets import meetings
+from matinee.operators.overlap import most_similar
 from matinee.operators.skew import lookup_join
 from matinee.sources.scratch import materialise
 
-# With these, sets of similarity 0.5 meet with a chance above 99%.
+# With these, sets of similarity 0.5 share a bucket with a chance above 99%.
 SIGNATURE_ITEMS = 3
 LEADING_ITEMS = 5
-HASH_ORDERS = 8
+HASH_ORDERS = 5
+NEIGHBOURS = 4
 
-# Sets that are larger than this, or meet in larger numbers, go to the exact search instead.
-LARGEST_SET = 4096
-LARGEST_BUCKET = 64
+# A set is stored in as many rows of about this many items as it needs.
+ITEMS_PER_PART = 4096
 
 
-def likely_closest_sets(
-    members: DataFrame, count: int, min_similarity: float, min_size: int
-) -> DataFrame:
+def likely_closest_sets(members: DataFrame, count: int, min_similarity: float, min_size: int) -> DataFrame:
     """Like ``closest_sets``, for the sets of at least ``min_size`` that share three or more items."""
-    members = materialise(members, "members")
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = materialise(sizes.where(F.col("size") >= min_size), "sizes")
-
-    def members_of(owners: DataFrame) -> DataFrame:
-        return lookup_join(members, owners, "owner", "left_semi")
-
-    listed = members_of(sizes.where(F.col("size") <= LARGEST_SET)).groupBy("owner")
-    sets = listed.agg(F.sort_array(F.collect_list("item")).alias("items"))
-    # Of many equal sets, only the first few can be anyone's closest.
-    searched = materialise(top_per_group(sets, ["items"], ["owner"], count + 1), "sets")
-    filed = _file_under_signatures(searched)
-    crowded = F.col("crowd") > LARGEST_BUCKET
-    found = [_compare(_meetings(filed.where(~crowded), min_similarity), searched, min_similarity)]
-    if not searched.where(F.col("position") > count).isEmpty():
-        found.append(_equal_sets(sets, searched, count))
+    parts = sets_in_parts(members, min_size)
+    pairs = _compare(materialise(candidate_pairs(parts, count, min_similarity), "pairs"), parts)
+    return most_similar(pairs.where(F.col("similarity") >= min_similarity), count)
 
-    near_limit = sizes.where(F.col("size") > LARGEST_SET * min_similarity)
-    awkward = stack([filed.where(crowded), near_limit]).select("owner").distinct()
-    if awkward.count() > 1:
-        found.append(closest_sets(members_of(awkward), count, SIGNATURE_ITEMS, min_similarity))
-    return best_per_owner(stack(found), count)
 
+def _number_of_parts(size: Column) -> Column:
+    """A power of two, so that each part of a larger set lies within one part of a smaller set."""
+    return F.pow(2, F.ceil(F.log2(F.ceil(size / ITEMS_PER_PART)))).cast("int")
 
-def _signatures() -> Column:
-    """The different buckets of a set of ``items``."""
-    choices = F.lit([list(places) for places in combinations(range(LEADING_ITEMS), SIGNATURE_ITEMS)])
 
-    def leading(order: Column) -> Column:
-        hashed = F.transform("items", lambda item: F.struct(F.xxhash64(item, order), item.alias("item")))
-        return F.sort_array(F.slice(F.sort_array(hashed), 1, LEADING_ITEMS)["item"])
-
-    def buckets(items: Column) -> Column:
-        def bucket(places: Column) -> Column:
-            chosen = [F.get(items, places[index]) for index in range(SIGNATURE_ITEMS)]
-            return F.when(chosen[-1].isNotNull(), F.xxhash64(*chosen))
-
-        return F.transform(choices, bucket)
+def sets_in_parts(members: DataFrame, min_size: int) -> DataFrame:
+    """Each ``owner``'s ``size`` and ``items``, which are dealt by hash into one ``part`` or more."""
+    members = materialise(members, "members")
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sized = lookup_join(members, materialise(sizes.where(F.col("size") >= min_size), "sizes"), "owner")
+    part = F.pmod(F.hash("item"), _number_of_parts(F.col("size"))).alias("part")
+    return materialise(
+        sized.groupBy("owner", "size", part).agg(F.collect_list("item").alias("items")), "sets"
+    )
 
-    samples = F.transform(F.sequence(F.lit(1), F.lit(HASH_ORDERS)), leading)
-    return F.array_compact(F.array_distinct(F.flatten(F.transform(samples, buckets))))
 
+def candidate_pairs(parts: DataFrame, count: int, min_similarity: float) -> DataFrame:
+    """The sets that meet and whose sizes allow the similarity, the smaller as the ``owner``."""
 
-def _file_under_signatures(sets: DataFrame) -> DataFrame:
-    """Each owner under each ``bucket`` that it shares with others, and the ``crowd`` in that bucket."""
-    filed = sets.select("owner", F.size("items").alias("size"), F.explode(_signatures()).alias("bucket"))
-    filed = materialise(filed, "signatures")
-    crowds = filed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialise(lookup_join(filed, materialise(crowds, "crowds"), "bucket"), "buckets")
+    def leading(hashes: Column) -> Column:
+        return F.slice(F.sort_array(hashes), 1, LEADING_ITEMS).alias("leading")
 
+    def filing(chosen: tuple[int, ...]) -> Column:
+        hashes = [F.get("leading", place) for place in range(LEADING_ITEMS)]
+        bucket = F.when(hashes[chosen[-1]].isNotNull(), F.xxhash64(*(hashes[place] for place in chosen)))
+        rest = (F.hash(hashes[place]) for place in range(LEADING_ITEMS) if place not in chosen)
+        return F.struct(bucket.alias("bucket"), F.array(*rest).alias("likeness"))
 
-def _meetings(filed: DataFrame, min_similarity: float) -> DataFrame:
-    """The owners that share a bucket and whose sizes allow the similarity, the lower id first."""
-    others = filed.select("bucket", F.col("owner").alias("other"), F.col("size").alias("other_size"))
-    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
-    return (
-        filed.join(others, "bucket")
-        .where((F.col("owner") < F.col("other")) & (size_ratio >= min_similarity))
-        .select("owner", "other")
-        .distinct()
+    ordered = (
+        parts.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(HASH_ORDERS))))
+        .select(
+            "owner", "size", "order", leading(F.transform("items", lambda item: F.xxhash64(item, "order")))
+        )
+        .groupBy(F.struct("size", "owner").alias("owner"), "order")
+        .agg(leading(F.flatten(F.collect_list("leading"))))
     )
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Those pairs that are similar enough, in both directions."""
-    combined = F.size("items") + F.size("other_items") - F.col("shared")
-    mirrored = F.struct(F.col("other").alias("owner"), F.col("owner").alias("other"))
-    return (
-        pairs.join(sets.select("owner", "items"), "owner")
-        .join(sets.select("owner", "items").toDF("other", "other_items"), "other")
-        .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
-        .withColumn("similarity", F.col("shared") / combined)
-        .where(F.col("similarity") >= min_similarity)
-        .select(F.inline(F.array(F.struct("owner", "other"), mirrored)), "shared", "similarity")
+    filings = F.inline(F.array(*map(filing, combinations(range(LEADING_ITEMS), SIGNATURE_ITEMS))))
+    filed = materialise(ordered, "signatures").select("owner", F.col("owner.size").alias("rank"), filings)
+    # One more leader than asked for, as an owner may be among them itself.
+    pairs = meetings(filed.where(F.col("bucket").isNotNull()), count + 1, NEIGHBOURS)
+    pairs = pairs.select("owner.*", "other.*").toDF("size", "owner", "other_size", "other")
+    return pairs.where(F.col("size") / F.col("other_size") >= min_similarity)
+
+
+def _compare(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The exact similarity of each pair, counted part by part."""
+    own = parts.select("owner", "part", "items")
+    every_part = F.explode(F.sequence(F.lit(0), _number_of_parts(F.col("other_size")) - 1))
+    facing = pairs.withColumn("other_part", every_part)
+    facing = facing.withColumn("part", F.col("other_part") % _number_of_parts(F.col("size")))
+    listed = lookup_join(facing, own, ["owner", "part"])
+    listed = lookup_join(
+        listed, own.toDF("other", "other_part", "others"), ["other", "other_part"], skew=facing
     )
-
-
-def _equal_sets(sets: DataFrame, searched: DataFrame, count: int) -> DataFrame:
-    """The pairs of sets that have too many equals for all of them to take part in the search."""
-    groups = searched.groupBy("items").agg(F.collect_list("owner").alias("equals"))
     return (
-        lookup_join(sets, groups.where(F.size("equals") > count), "items")
-        .select("owner", F.explode("equals").alias("other"), F.size("items").alias("shared"))
-        .where(F.col("owner") != F.col("other"))
-        .withColumn("similarity", F.lit(1.0))
+        listed.groupBy("owner", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
+        .agg(F.sum(F.size(F.array_intersect("items", "others"))).alias("shared"))
+        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .drop("sizes")
     )

@@ -1,185 +1,208 @@
 """Exact Jaccard similarity between sets of any size, without producing the pairs as rows.
 
 A set is given by its members: distinct rows of ``owner`` and ``item``, both 64-bit integers. With
-films as owners and viewers as items, a join on the item would shuffle every two films of every
-viewer. Instead the work is split in two:
-
-* Ordinary items are counted as a blocked sparse matrix product. Owners are hashed into blocks, each
-  two blocks form a tile of bounded size, and a task reduces its tile to the pairs worth keeping.
-* An item in so many sets that it would dominate the product, such as an account that played the
-  whole catalogue, becomes one bit in a mask on each owner. Tiles add these bits to their counts.
-  Among sets that share nothing else, the smallest are the most similar, so only they are tried.
+films as owners and viewers as items, a join on the item would shuffle a row for every two films of
+every viewer. Instead the work is split in two:
+
+* Each ordinary item lists its owners from the smallest set to the largest. Owners are hashed into
+  blocks, and a block is sent, as arrays, the part of each list from its first owner up to the last
+  set that is not too large to be similar. That is at most one row per member, and a hit, which ends
+  every list, gathers nothing. A task counts its block's pairs and returns those worth keeping.
+* An item in so many sets that it would dominate this, such as an account that played the whole
+  catalogue, becomes one bit in a mask on each owner. Blocks add these bits to their counts. Among
+  sets that share nothing else the smallest are the most similar, so only the smallest few of each
+  different mask are compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.labels import first_match
 from matinee.operators import tiles
-from matinee.operators.ranking import first_per_key, top_per_group
+from matinee.operators.ranking import top_per_group
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
 from matinee.sources.scratch import materialise
 
-cloudpickle.register_pickle_by_value(tiles)
-
 PAIR_SCHEMA = "owner bigint, other bigint, shared bigint, similarity double"
-PAIRS_PER_TILE = 4_000_000
+PAIRS_PER_BLOCK = 4_000_000
+OWNERS_PER_PAGE = 2048
 TASKS_PER_CORE = 32
 
-# An item is masked if it alone would cause this many pairs for each row of the input.
+# An item is masked if it alone would cause this many pairs for each row of the input. Fewer items
+# than the square root of the rows can, which bounds the list of them that is collected.
 HEAVY_PAIRS_PER_MEMBER = 10
-MASK_BITS = 16
+BITS_PER_WORD = 63
+
+# What a list holds for each owner. Its home is the block that counts its pairs with larger sets.
+_ENTRY = ("size", "owner", "mask", "side", "home")
+
 
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["owner"], [F.desc("similarity"), "other"], count)
 
-def _most_similar_first() -> list[Column]:
-    return [F.desc("similarity"), F.asc("other")]
 
+def _in_both_directions(pairs: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("other").alias("owner"), F.col("owner").alias("other"))
+    measures = pairs.drop("owner", "other").columns
+    return pairs.select(F.inline(F.array(F.struct("owner", "other"), mirrored)), *measures)
 
-def best_per_owner(pairs: DataFrame, count: int) -> DataFrame:
-    """Each owner's best pairs by ``position``. A pair found twice keeps its higher count."""
-    merged = pairs.groupBy("owner", "other").agg(
-        F.max("shared").alias("shared"), F.max("similarity").alias("similarity")
-    )
-    return top_per_group(merged, ["owner"], _most_similar_first(), count)
+
+def most_similar(pairs: DataFrame, count: int) -> DataFrame:
+    """Each owner's best by ``position`` among pairs that are given in one direction."""
+    return _best(_in_both_directions(pairs), count)
 
 
 def closest_sets(members: DataFrame, count: int, min_shared: int, min_similarity: float = 0.0) -> DataFrame:
     """Each owner's ``count`` most similar others: ``PAIR_SCHEMA`` and a ``position`` from 1."""
-    search = _Search.prepare(members, min_shared, min_similarity)
-    pairs = search.tile_pairs(count)
+    search = Search.prepare(members, min_shared, min_similarity)
+    pairs = search.block_pairs(count)
     if not search.masks_can_qualify:
-        return top_per_group(pairs, ["owner"], _most_similar_first(), count)
+        return most_similar(pairs, count)
     # One more than asked for, as an owner may be among its own candidates.
-    shortlist = _shortlist(search.mask_candidates(count + 1), count + 1)
-    return best_per_owner(stack([pairs, search.mask_pairs(search.owners, shortlist)]), count)
+    found = stack([_in_both_directions(pairs), search.mask_pairs(count + 1)])
+    # A pair that is found both ways keeps its higher count.
+    highest = (F.max(name).alias(name) for name in ("shared", "similarity"))
+    return _best(found.groupBy("owner", "other").agg(*highest), count)
 
 
 def linking_pairs(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """Qualifying pairs that connect the owners just as all qualifying pairs would."""
-    search = _Search.prepare(members, min_shared, min_similarity)
-    pairs = search.tile_pairs(best=None)
+    """Edges from a ``source`` to a ``target`` that connect the owners just as all qualifying pairs would."""
+    search = Search.prepare(members, min_shared, min_similarity)
+    edges = search.block_pairs(best=None).select("owner", "other").toDF("source", "target")
     if not search.masks_can_qualify:
-        return pairs
+        return edges
     # The smallest owner of a mask qualifies with whoever any other owner of that mask does. It takes
     # all the mask's links, and the others need only reach it through their best ones.
-    candidates = search.mask_candidates(1)
-    smallest = first_per_key(search.owners, ["mask"], ["size", "owner"])
-    through_best = search.mask_pairs(search.owners, _shortlist(candidates, 1))
-    return stack([pairs, search.mask_pairs(smallest, candidates), through_best])
-
-
-def _shortlist(candidates: DataFrame, count: int) -> DataFrame:
-    """For each mask and number of shared bits, the smallest candidates."""
-    smallest = top_per_group(candidates, ["mask", "shared"], ["other_size", "other"], count)
-    return materialise(smallest.drop("position"), "shortlist")
+    link = partial(tiles.links_in_tile, min_shared=min_shared, min_similarity=min_similarity)
+    between_masks = search.compare_masks(1, link, "source bigint, target bigint")
+    return edges.union(between_masks).union(search.mask_pairs(1).select("owner", "other"))
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The members of ordinary items, and each owner's ``size`` and ``mask`` of heavy items."""
+class Search:
+    """The members of ordinary items, the ``pairs`` they cause, and each owner's ``size`` and ``mask``."""
 
     ordinary: DataFrame
+    pairs: float
     owners: DataFrame
     heavy_items: int
-    blocks: int
-    has_wide_items: bool
     min_shared: int
     min_similarity: float
 
     @classmethod
-    def prepare(cls, members: DataFrame, min_shared: int, min_similarity: float) -> "_Search":
-        members = materialise(members, "members")
-        degrees = members.groupBy("item").count().withColumn("pairs", F.pow("count", 2) / 2)
-        rows, pairs, most = degrees.agg(F.sum("count"), F.sum("pairs"), F.max("count")).fillna(0).first()
+    def prepare(cls, members: DataFrame, min_shared: int, min_similarity: float) -> "Search":
+        members, degree = materialise(members, "members"), F.col("count")
+        degrees = materialise(members.groupBy("item").count(), "degrees")
+        totals = degrees.agg(F.sum(degree), F.sum(F.pow(degree, 2)), F.max(degree))
+        rows, squares, most = totals.fillna(0).first()
         bearable = math.sqrt(2 * HEAVY_PAIRS_PER_MEMBER * rows)
-        heaviest = degrees.where(F.col("count") > bearable).orderBy(F.desc("count"), "item")
-        heavy = heaviest.take(MASK_BITS) if most > bearable else []
-
-        bits = [(F.col("item") == row.item, 1 << place) for place, row in enumerate(heavy)]
-        bit = first_match(bits, 0) if heavy else F.lit(0)
-        owners = members.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+        heavy = sorted(degrees.where(degree > bearable).collect()) if most > bearable else []
+
+        items = pa.array([row.item for row in heavy], pa.int64())
+        bits = pa.table({"item": items, "bit": pa.array(range(len(heavy)), pa.int64())})
+        marked = members.join(F.broadcast(members.sparkSession.createDataFrame(bits)), "item", "left")
+        in_word = F.expr(f"shiftleft(1L, int(bit % {BITS_PER_WORD}))")
+        words = (
+            F.bit_or(F.when(F.floor(F.col("bit") / BITS_PER_WORD) == word, in_word).otherwise(0))
+            for word in range(len(heavy) // BITS_PER_WORD + 1)
+        )
+        owners = marked.groupBy("owner").agg(F.count("*").alias("size"), F.array(*words).alias("mask"))
         owners = materialise(owners.where(F.col("size") >= min_shared), "owners")
 
-        ordinary_pairs = pairs - sum(row.pairs for row in heavy)
-        cores = members.sparkSession.sparkContext.defaultParallelism
-        blocks = math.ceil(math.sqrt(2 * max(ordinary_pairs / PAIRS_PER_TILE, cores)))
-        wide = most * blocks > PAIRS_PER_TILE
-        return cls(members.where(bit == 0), owners, len(heavy), blocks, wide, min_shared, min_similarity)
+        ordinary = lookup_join(members, degrees.where((degree > 1) & (degree <= bearable)), "item")
+        pairs = max(0, squares - sum(row["count"] ** 2 for row in heavy)) / 2
+        return cls(ordinary, pairs, owners, len(heavy), min_shared, min_similarity)
 
     @property
     def masks_can_qualify(self) -> bool:
         return self.heavy_items >= self.min_shared
 
-    def tile_pairs(self, best: int | None) -> DataFrame:
-        """The qualifying pairs that share an ordinary item; per tile, only each owner's ``best``."""
-        limits = (self.heavy_items, self.min_shared, self.min_similarity, best)
-        reduce_tile = tiles.similar_in_tile
+    @property
+    def _cores(self) -> int:
+        return self.owners.sparkSession.sparkContext.defaultParallelism
 
-        def multiply(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            yield reduce_tile(batches, key[0] == key[1], *limits)
+    @property
+    def _blocks(self) -> int:
+        return max(self._cores, math.ceil(self.pairs / PAIRS_PER_BLOCK))
 
-        # A tile is far more work than its bytes suggest, so the partitions must not be coalesced.
-        cores = self.owners.sparkSession.sparkContext.defaultParallelism
-        spread = self._tile_rows().repartition(min(self.blocks**2, TASKS_PER_CORE * cores), "row", "column")
-        return spread.groupBy("row", "column").applyInArrow(multiply, PAIR_SCHEMA)
+    def block_pairs(self, best: int | None) -> DataFrame:
+        """The qualifying pairs that share an ordinary item; per block, only each owner's ``best``."""
+        reduce_block = partial(
+            tiles.similar_in_block, min_shared=self.min_shared, min_similarity=self.min_similarity, best=best
+        )
 
-    def _tile_rows(self) -> DataFrame:
-        """One row per ordinary item and tile: its owners in the tile's ``left`` and ``right`` block."""
-        lists = (
-            lookup_join(self.ordinary, self.owners, "owner")
-            .groupBy("item", F.pmod(F.xxhash64("owner"), F.lit(self.blocks)))
-            .agg(F.collect_list(F.struct("owner", "size", "mask")))
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield reduce_block(batches)
+
+        # A block is far more work than its bytes suggest, so the partitions must not be coalesced.
+        spread = self.block_rows().repartition(min(2 * self._blocks, TASKS_PER_CORE * self._cores), "block")
+        return spread.groupBy("block").applyInArrow(multiply, PAIR_SCHEMA)
+
+    def block_rows(self) -> DataFrame:
+        """What each ``block`` needs of each list, as one array per field."""
+
+        def extent(block: Column) -> Column:
+            first = F.array_position("home", block).cast("int")
+            largest = F.element_at("size", -F.array_position(F.reverse("home"), block).cast("int"))
+            return F.struct(block.alias("block"), first.alias("first"), largest.alias("largest"))
+
+        reach = F.size(F.filter("size", lambda size: F.col("largest") / size >= self.min_similarity))
+        cut = (
+            self._lists()
+            .select("*", F.inline_outer(F.transform(F.array_distinct("home"), extent)))
+            .withColumn("length", reach - F.col("first") + 1)
+            .where(F.col("first") < F.size("size"))
         )
-        left, right, on = lists.toDF("item", "row", "left"), lists.toDF("item", "column", "right"), ["item"]
-
-        def lane(owners: str, block: str) -> Column:
-            # An item whose copies would outweigh a whole tile is joined apart for each row of tiles.
-            copies = F.sum(F.size(owners)).over(Window.partitionBy("item")) * self.blocks
-            return F.when(copies > PAIRS_PER_TILE, F.col(block)).otherwise(0)
-
-        if self.has_wide_items:
-            left = left.withColumn("lane", lane("left", "row"))
-            right = right.withColumn("lane", lane("right", "column"))
-            right, on = right.withColumn("lane", F.explode(F.sequence(F.lit(0), "lane"))), ["item", "lane"]
-        return left.join(right, on).where(F.col("row") <= F.col("column")).drop(*on)
-
-    def mask_candidates(self, count: int) -> DataFrame:
-        """For each mask, the ``count`` smallest owners that have each large enough part of it."""
-
-        def extend(parts: Column, bit: Column) -> Column:
-            doubled = F.concat(parts, F.transform(parts, lambda part: part + bit))
-            return F.when(F.col("mask").bitwiseAND(bit) != 0, doubled).otherwise(parts)
-
-        bits = F.lit([1 << place for place in range(self.heavy_items)])
-        by_size = ["size", "owner"]
-        parts = (
-            top_per_group(self.owners, ["mask"], by_size, count)
-            .withColumn("part", F.explode(F.aggregate(bits, F.lit([0]), extend)))
-            .where(F.bit_count("part") >= self.min_shared)
+        fields = (F.slice(name, "first", "length").alias(name) for name in _ENTRY)
+        return cut.select("block", *fields).withColumn("mask", F.flatten("mask"))
+
+    def _lists(self) -> DataFrame:
+        """Each ordinary item's owners by size. A long list is cut into pages and listed two at a time.
+
+        Their owners then have the ``side`` -1 or 1, and only pairs whose sides add up to 0 count.
+        """
+        pages = F.ceil(F.col("count") / OWNERS_PER_PAGE)
+        side = F.signum(F.col("page") - F.col("facing")).cast("tinyint").alias("side")
+        home = F.pmod(F.hash("owner"), F.lit(self._blocks)).alias("home")
+        listed = (
+            lookup_join(self.ordinary, self.owners, "owner")
+            .withColumn("page", F.pmod(F.xxhash64("owner"), pages))
+            .withColumn("facing", F.explode(F.sequence(F.lit(0), pages - 1)))
+            .groupBy("item", F.least("page", "facing"), F.greatest("page", "facing"))
+            .agg(F.sort_array(F.collect_list(F.struct("size", "owner", "mask", side, home))).alias("entries"))
         )
-        smallest = top_per_group(parts, ["part"], by_size, count).select("part", *self.owners.columns)
-        shared = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).cast("bigint")
-        return (
-            parts.where(F.col("position") == 1)
-            .join(smallest.toDF("part", "other", "other_size", "other_mask"), "part")
-            .select("mask", "other", "other_size", shared.alias("shared"))
-            .distinct()
+        return listed.select(*(f"entries.{name}" for name in _ENTRY))
+
+    def compare_masks(
+        self, count: int, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Hold the smallest owner of each mask against the ``count`` smallest of all, page by page."""
+        smallest = materialise(top_per_group(self.owners, ["mask"], ["size", "owner"], count), "masks")
+        pages = max(1, math.ceil(smallest.count() / OWNERS_PER_PAGE))
+        own, every = F.pmod(F.hash("owner"), F.lit(pages)), F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
+        left = smallest.where(F.col("position") == 1).withColumn("row", own).withColumn("column", every)
+        right = smallest.withColumn("row", every).withColumn("column", own)
+        tasks = min(pages**2, TASKS_PER_CORE * self._cores)
+        left, right = (side.toDF(*side.columns).repartition(tasks, "row", "column") for side in (left, right))
+        tiled = left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
+        return tiled.applyInArrow(lambda masks, owners: compare(masks, owners), schema)
+
+    def mask_pairs(self, count: int) -> DataFrame:
+        """Each owner's pairs that qualify by heavy items alone, with the ``count`` smallest per overlap."""
+        choose = partial(tiles.candidates_in_tile, min_shared=self.min_shared, count=count)
+        found = self.compare_masks(
+            count, choose, "mask array<bigint>, other bigint, other_size bigint, shared bigint"
         )
-
-    def mask_pairs(self, owners: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The owners' pairs with their masks' candidates that qualify by heavy items alone."""
+        shortlist = top_per_group(found, ["mask", "shared"], ["other_size", "other"], count).drop("position")
         similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
         return (
-            lookup_join(owners, candidates, "mask")
+            lookup_join(self.owners, materialise(shortlist, "shortlist"), "mask")
             .select("owner", "other", "shared", similarity.alias("similarity"))
             .where((F.col("owner") != F.col("other")) & (F.col("similarity") >= self.min_similarity))
         )

@@ -59,7 +59,7 @@ class HotKeys:
         """Add ``_pieces``, the number of pieces for a row's key: 1 unless it is hot."""
         if not self:
             return rows.withColumn("_pieces", F.lit(1))
-        listed = pa.table({"_hash": list(self._pieces_by_hash), "_pieces": list(self._pieces_by_hash.values())})
+        listed = pa.table(list(zip(*self._pieces_by_hash.items())), ["_hash", "_pieces"])
         pieces = F.broadcast(rows.sparkSession.createDataFrame(listed))
         return rows.join(pieces, self._hash() == F.col("_hash"), "left").drop("_hash").fillna(1, "_pieces")
 

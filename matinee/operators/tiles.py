@@ -1,85 +1,103 @@
-"""The work of one task in ``overlap``: one tile of the product of a sparse matrix with itself.
-
-This module is sent to the executors by value, so it imports nothing else from the library.
-"""
+"""The work of single tasks in ``overlap``."""
 
+import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-
-BATCHES_PER_STEP = 200
-
-_OWN = ("owner", "size", "mask")
-_OTHER = ("other", "other_size", "other_mask")
-
-
-def _distinct_owners(lists: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
-    """Each list entry's number among the different owners in the lists, and those owners."""
-    entries = lists.flatten()
-    encoded = entries.field("owner").dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    example = np.empty(len(encoded.dictionary), np.int64)
-    example[numbers] = np.arange(len(numbers))
-    return numbers, entries.take(example)
-
-
-def _count_shared(items: pa.Table, at_least: int) -> pa.Table:
-    """How many of the items list each ``left`` owner together with each ``right`` owner."""
-    left, right = items["left"].combine_chunks(), items["right"].combine_chunks()
-    (rows, row_owners), (columns, column_owners) = _distinct_owners(left), _distinct_owners(right)
-    heights, widths = left.value_lengths().to_numpy(), right.value_lengths().to_numpy()
-
-    # Every left entry meets one run of right entries, that of its own item.
-    run_length = np.repeat(widths, heights)
-    run_shift = np.repeat(np.cumsum(widths), heights) - np.cumsum(run_length)
-    partner = np.repeat(run_shift, run_length) + np.arange(run_length.sum())
-    hits = np.repeat(rows * len(column_owners), run_length) + columns[partner]
-
-    cells, shared = np.unique(hits, return_counts=True)
-    enough = shared >= at_least
-    row, column = np.divmod(cells[enough], len(column_owners))
-    own = [row_owners.field(name).take(row) for name in _OWN]
-    other = [column_owners.field(name).take(column) for name in _OWN]
-    return pa.table([*own, *other, shared[enough]], names=[*_OWN, *_OTHER, "shared"])
-
-
-def _count_in_steps(batches: Iterator[pa.RecordBatch], at_least: int) -> pa.Table:
-    """``_count_shared`` with memory for the different pairs only, however many items there are."""
-    step = list(islice(batches, BATCHES_PER_STEP))
-    is_whole = len(step) < BATCHES_PER_STEP
-    total = _count_shared(pa.Table.from_batches(step), at_least if is_whole else 1)
-    while step := list(islice(batches, BATCHES_PER_STEP)):
-        counts = pa.concat_tables([total, _count_shared(pa.Table.from_batches(step), 1)])
-        sums = counts.group_by([*_OWN, *_OTHER], use_threads=False).aggregate([("shared", "sum")])
-        total = sums.rename_columns({"shared_sum": "shared"})
+from pyspark import cloudpickle
+
+from matinee.operators.arrays import flat_values, ranges, slices_within, spanning_edges
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAIRS_PER_STEP = 6_000_000
+BYTES_PER_STEP = 2**26
+
+_PAIR = ("owner", "other", "sizes", "heavy")
+
+
+def _count_shared(lists: pa.RecordBatch) -> Iterator[pa.Table]:
+    """How often the block's owners stand before others in some lists, in steps of bounded size."""
+    owners, bounds = flat_values(lists["owner"])
+    sizes, sides, blocks, masks = (flat_values(lists[name])[0] for name in ("size", "side", "home", "mask"))
+    masks = masks.reshape(len(owners), -1)
+    _, example, number = np.unique(owners, return_index=True, return_inverse=True)
+    own = np.flatnonzero(blocks == lists["block"][0].as_py())
+    later = np.repeat(bounds[1:], np.diff(bounds))[own] - own - 1
+    for step in slices_within(later, PAIRS_PER_STEP):
+        one, two = np.repeat(own[step], later[step]), ranges(own[step] + 1, later[step])
+        hits = (number[one] * len(example) + number[two])[sides[one] + sides[two] == 0]
+        cells, shared = np.unique(hits, return_counts=True)
+        one, two = example[cells // len(example)], example[cells % len(example)]
+        heavy = np.bitwise_count(masks[one] & masks[two]).sum(axis=1, dtype=np.int64)
+        yield pa.table([owners[one], owners[two], sizes[one] + sizes[two], heavy, shared], [*_PAIR, "shared"])
+
+
+def _count_in_steps(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """``_count_shared`` with memory for the different pairs only, however many lists there are."""
+    total, batches = None, iter(batches)
+    for first in batches:
+        step, size = [first], first.nbytes
+        while size < BYTES_PER_STEP and (batch := next(batches, None)) is not None:
+            step.append(batch)
+            size += batch.nbytes
+        for counts in _count_shared(pa.concat_batches(step)):
+            if total is not None:
+                grouped = pa.concat_tables([total, counts]).group_by(list(_PAIR), use_threads=False)
+                counts = grouped.aggregate([("shared", "sum")]).rename_columns({"shared_sum": "shared"})
+            total = counts
     return total
 
 
-def similar_in_tile(
-    batches: Iterator[pa.RecordBatch],
-    on_diagonal: bool,
-    heavy_items: int,
-    min_shared: int,
-    min_similarity: float,
-    best: int | None,
+def similar_in_block(
+    batches: Iterator[pa.RecordBatch], min_shared: int, min_similarity: float, best: int | None
 ) -> pa.RecordBatch:
-    """The tile's qualifying pairs in both directions, or only the ``best`` of them for each owner."""
-    counts = _count_in_steps(batches, min_shared - heavy_items)
-    owner, size, mask, other, other_size, other_mask = (counts[name].to_numpy() for name in _OWN + _OTHER)
-    shared = counts["shared"].to_numpy() + np.bitwise_count(mask & other_mask)
-    similarity = shared / (size + other_size - shared)
-
-    wanted = (shared >= min_shared) & (similarity >= min_similarity)
-    if on_diagonal:
-        wanted &= owner < other
-    owner, other = np.r_[owner[wanted], other[wanted]], np.r_[other[wanted], owner[wanted]]
-    shared, similarity = np.tile(shared[wanted], 2), np.tile(similarity[wanted], 2)
-
-    pairs = pa.record_batch({"owner": owner, "other": other, "shared": shared, "similarity": similarity})
-    if best is None:
-        return pairs
-    order = np.lexsort((other, -similarity, owner))
-    place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
-    return pairs.take(order[place < best])
+    """A block's qualifying pairs, or only those among the ``best`` of either of their owners."""
+    counts = _count_in_steps(batches)
+    owner, other, sizes, heavy, shared = (column.to_numpy() for column in counts.columns)
+    shared = shared + heavy
+    similarity = shared / (sizes - shared)
+    kept = np.flatnonzero((shared >= min_shared) & (similarity >= min_similarity))
+    if best is not None:
+        twice = np.r_[kept, kept]
+        ends, partners = np.r_[owner[kept], other[kept]], np.r_[other[kept], owner[kept]]
+        order = np.lexsort((partners, -similarity[twice], ends))
+        place = np.arange(len(order)) - np.searchsorted(ends[order], ends[order])
+        kept = np.unique(twice[order[place < best]])
+    pairs = {"owner": owner, "other": other, "shared": shared, "similarity": similarity}
+    return pa.record_batch({name: column[kept] for name, column in pairs.items()})
+
+
+def _shared_bits(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The number of heavy items that each left mask has in common with each right one."""
+    shared = np.zeros((len(left), len(right)), np.int32)
+    if shared.size:
+        rows, columns = (
+            flat_values(side["mask"].combine_chunks())[0].reshape(len(side), -1) for side in (left, right)
+        )
+        for one, two in zip(rows.T, columns.T):
+            shared += np.bitwise_count(one[:, None] & two)
+    return shared
+
+
+def candidates_in_tile(masks: pa.Table, owners: pa.Table, min_shared: int, count: int) -> pa.Table:
+    """For each mask, at least the owners that fewer than ``count`` smaller ones match in shared bits."""
+    owners = owners.sort_by([("size", "ascending"), ("owner", "ascending")])
+    shared = _shared_bits(masks, owners)
+    left = np.where(shared >= min_shared, shared, 0)
+    for _ in range(count):
+        left[np.diff(np.maximum.accumulate(left, axis=1), prepend=0) > 0] = 0
+    rows, columns = np.nonzero((shared >= min_shared) & (left == 0))
+    found = masks["mask"].take(rows), owners["owner"].take(columns), owners["size"].take(columns)
+    return pa.table(
+        [*found, shared[rows, columns].astype(np.int64)], ["mask", "other", "other_size", "shared"]
+    )
+
+
+def links_in_tile(left: pa.Table, right: pa.Table, min_shared: int, min_similarity: float) -> pa.Table:
+    """Edges that connect the left and right owners as the pairs that qualify by heavy items do."""
+    shared = _shared_bits(left, right)
+    similarity = shared / (np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - shared)
+    rows, columns = np.nonzero((shared >= min_shared) & (similarity >= min_similarity))
+    return pa.table(spanning_edges(left["owner"].to_numpy()[rows], right["owner"].to_numpy()[columns]))

@@ -42,7 +42,7 @@ def similar_viewers(
 def film_clusters(sessions: DataFrame, min_shared: int = 3, min_similarity: float = 0.2) -> DataFrame:
     """Shelves of films connected by chains of strongly shared audiences, named by their lowest id."""
     links = linking_pairs(_sets(sessions, "movie_id", "user_id"), min_shared, min_similarity)
-    linked = connected_components(links.withColumnsRenamed({"owner": "source", "other": "target"}))
+    linked = connected_components(links)
     clusters = linked.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     shelved = lookup_join(linked, clusters, "component").withColumnRenamed("node", "movie_id")
     films = having(sessions, "user_id", "movie_id").select("movie_id").distinct()
