@@ -5,6 +5,7 @@ from itertools import permutations
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -17,8 +18,9 @@ from matinee.plans.affinity.audiences import (
     run_similar_viewers,
     similar_viewers,
 )
+from matinee.plans.affinity.overviews import more_like_this, run_more_like_this
 from matinee.plans.affinity.paths import run_film_influence_rank
-from matinee.schemas import WATCH_SESSIONS
+from matinee.schemas import RAW_MOVIES, WATCH_SESSIONS
 from tests.building import frame, session, tuples
 from tests.comparing import ask, rows_of
 
@@ -70,15 +72,17 @@ def random_sets(heavy_items: int) -> dict[int, set[int]]:
     }
 
 
-@pytest.mark.parametrize("heavy_items", [0, 1, 2, 5])
-def test_closest_sets(shuffling, heavy_items):
+@pytest.mark.parametrize("heavy_items", [0, 1, 2, 5, 70])
+def test_closest_sets(shuffling, monkeypatch, heavy_items):
+    monkeypatch.setattr(overlap, "HEAVY_PAIRS_PER_MEMBER", 1)
     sets = random_sets(heavy_items)
     assert sorted(rows_of(closest_sets(members_of(shuffling, sets), 5, 2))) == closest(sets, 5, 2)
 
 
-def test_closest_sets_with_many_tiles_and_more_heavy_items_than_bits(shuffling, monkeypatch):
-    monkeypatch.setattr(overlap, "PAIRS_PER_TILE", 1000)
-    monkeypatch.setattr(overlap, "MASK_BITS", 3)
+def test_closest_sets_with_many_blocks_pages_and_words_of_bits(shuffling, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(overlap, "OWNERS_PER_PAGE", 6)
+    monkeypatch.setattr(overlap, "BITS_PER_WORD", 3)
     sets = random_sets(5)
     assert sorted(rows_of(closest_sets(members_of(shuffling, sets), 5, 2))) == closest(sets, 5, 2)
 
@@ -95,19 +99,38 @@ def test_viewers_of_the_whole_catalogue_cause_only_linear_work(spark):
     assert linking_pairs(members_of(spark, sets), 3, 0.2).count() < 2 * len(sets)
 
 
-def test_a_tile_is_the_same_in_any_number_of_steps():
+def test_forty_viewers_of_the_whole_catalogue_cause_no_pairs(spark):
+    films = 3000
+    sets = {film: {*range(-40, 0), film // 3} for film in range(films)}
+    search = overlap.Search.prepare(members_of(spark, sets), 2, 0.0)
+    assert (search.heavy_items, search.pairs) == (40, films // 3 * 3**2 / 2)
+    assert search.mask_pairs(6).count() < 6 * films
+    found = closest_sets(members_of(spark, sets), 5, 2).where("owner = 2999").orderBy("position")
+    assert rows_of(found.select("other", "shared")) == [(2997, 41), (2998, 41), (0, 40), (1, 40), (2, 40)]
+
+
+def test_any_number_of_blocks_gets_fewer_rows_than_there_are_members(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_BLOCK", 1)
+    members = members_of(spark, random_sets(0))
+    everything, pruned = (
+        overlap.Search.prepare(members, 1, floor).block_rows().selectExpr(
+            "count(*)", "sum(size(owner))"
+        ).first()
+        for floor in (0.0, 0.9)
+    )
+    assert everything[0] < members.count() and pruned[1] < everything[1] / 2
+
+
+def test_a_block_is_the_same_in_any_number_of_steps(monkeypatch):
     def item(*owners):
-        listed = [[{"owner": owner, "size": 900, "mask": 1} for owner in owners]]
-        return pa.record_batch({"left": listed, "right": listed})
-
-    batches = [item(1, 2), item(3, 2, 1)] * tiles.BATCHES_PER_STEP
-    pairs = tiles.similar_in_tile(iter(batches), True, 1, 3, 0.0, 1).to_pylist()
-    steps = tiles.BATCHES_PER_STEP
-    assert [(pair["owner"], pair["other"], pair["shared"]) for pair in pairs] == [
-        (1, 2, 2 * steps + 1),
-        (2, 1, 2 * steps + 1),
-        (3, 1, steps + 1),
-    ]
+        fields = {"size": 900, "mask": 1, "side": 0, "home": 0}
+        listed = {name: [[value] * len(owners)] for name, value in fields.items()}
+        return pa.record_batch({"block": [0], "owner": [owners], **listed})
+
+    monkeypatch.setattr(tiles, "BYTES_PER_STEP", 1000)
+    monkeypatch.setattr(tiles, "PAIRS_PER_STEP", 5)
+    pairs = tiles.similar_in_block(iter([item(1, 2), item(1, 2, 3)] * 20), 3, 0.0, 1).to_pylist()
+    assert [(pair["owner"], pair["other"], pair["shared"]) for pair in pairs] == [(1, 2, 41), (1, 3, 21)]
 
 
 def assert_finds_close_neighbours(found, sets):
@@ -143,12 +166,59 @@ def test_look_alikes_among_equal_crowded_and_huge_sets(shuffling):
     random = Random(5)
     equal = {owner: {10, 11, 12, 13, 14} for owner in range(150)}
     crowded = {owner: {1, 2, 3, *random.sample(range(100, 400), 2)} for owner in range(150, 450)}
-    huge = {500 + shift: set(range(1000, 999 + minhash.LARGEST_SET + shift)) for shift in range(3)}
+    huge = {500 + shift: set(range(1000, 999 + minhash.ITEMS_PER_PART + shift)) for shift in range(3)}
     sets = equal | crowded | huge
     found = minhash.likely_closest_sets(members_of(shuffling, sets | {-1: {1, 2, 3}}), 5, 0.4, 5)
     assert sorted(rows_of(found)) == closest(sets, 5, 1, 0.4)
 
 
+def test_candidates_grow_with_the_viewers_of_one_crowded_catalogue(spark):
+    def candidates_per_viewer(viewers):
+        random = Random(viewers)
+        sets = {owner: {-1, -2, *random.sample(range(12), 4)} for owner in range(viewers)}
+        return minhash.candidate_pairs(
+            minhash.sets_in_parts(members_of(spark, sets), 5), 5, 0.4
+        ).count() / viewers
+
+    assert candidates_per_viewer(12_000) < 1.3 * candidates_per_viewer(1000)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_more_like_this(shuffling, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    overviews = r"""
+        SELECT id, regexp_extract_all(lower(arg_min_null(overview, source_order)), '[\pL\p{Nd}]+')
+        FROM raw_movies WHERE id IS NOT NULL AND title <> '' GROUP BY id
+    """
+    counts = pd.DataFrame(
+        {film: Counter(words) for film, words in ask(data_dir, overviews) if words}
+    ).fillna(0)
+    weights = counts.mul(np.log(counts.shape[1] / (counts > 0).sum(axis=1)), axis=0)
+    weights = weights.loc[:, weights.any()]
+    weights /= np.linalg.norm(weights, axis=0)
+    cosines = weights.T @ weights - np.eye(weights.shape[1])
+
+    neighbours = defaultdict(list)
+    for film, position, other, similarity in sorted(rows_of(run_more_like_this(shuffling, data_dir))):
+        neighbours[film].append((-similarity, other))
+        assert 0.3 <= similarity == pytest.approx(
+            cosines[film][other]
+        ) and position == len(neighbours[film]) <= 5
+    assert all(listed == sorted(set(listed)) for listed in neighbours.values())
+    best = {film: cosine for film, cosine in cosines.max().items() if cosine >= 0.5}
+    reached = [film for film in best if neighbours[film] and -neighbours[film][0][0] > best[film] - 1e-9]
+    assert len(reached) >= 0.95 * len(best)
+
+
+def test_overviews_match_in_any_case_and_order_but_not_by_a_word_that_all_have(spark):
+    overviews = ["A RÉD fox, a red", "fox_a réd red", "a", None, "...", "a blue whale"]
+    rows = [{
+        "source_order": key, "id": key, "title": "Film", "overview": text
+    } for key, text in enumerate(overviews)]
+    found = sorted(rows_of(more_like_this(frame(spark, RAW_MOVIES, rows))))
+    assert found == [(0, 1, 1, pytest.approx(1)), (1, 1, 0, pytest.approx(1))]
+
+
 @pytest.mark.parametrize("settings", ["spark", "shuffling"])
 def test_components_of_a_long_chain_a_star_and_a_pair(request, settings):
     spark = request.getfixturevalue(settings)
