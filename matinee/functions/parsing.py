@@ -74,16 +74,18 @@ def parse_json_object(text: Column, fields: str = "") -> Column:
     """The declared ``fields`` of one complete, valid JSON object; null for any other text.
 
     ``from_json`` alone returns the readable part of a cut-off document and ignores whatever follows
-    the first value. So the text is parsed inside an envelope whose last field must be reached.
+    the first value. So the text is parsed inside an envelope whose last field must be reached. That
+    field holds the text's own hash, which the text cannot contain to fake the envelope's end.
     """
+    seal = F.xxhash64(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}')),
-        f"content array<struct<{fields}>>, complete boolean, damaged string",
+        F.concat(F.lit('{"content":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")),
+        f"content array<struct<{fields}>>, seal bigint, damaged string",
         _STRICT_JSON,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["complete"] & parsed["damaged"].isNull()
+        intact = (parsed["seal"] == seal) & parsed["damaged"].isNull()
         return F.when(intact & (F.size(parsed["content"]) == 1), parsed["content"][0])
 
     # Binding the envelope to a lambda variable parses it once, however often it is looked at.

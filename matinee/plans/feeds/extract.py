@@ -15,10 +15,12 @@ from matinee.session import side_by_side
 from matinee.sources.csv import read_csv, read_csv_text, typed, write_csv
 from matinee.sources.feeds import (
     ORDER_IN_FEED,
+    RECEIPT,
     RECORD_FIELDS,
     feed_records,
     genre_lookup,
     order_in_crawl,
+    records_and_receipts,
 )
 from matinee.sources.scratch import new_folder
 from matinee.sources.tables import read_table, save_parquet
@@ -35,11 +37,14 @@ def flatten_feed_pages(pages: DataFrame) -> DataFrame:
     return numbered.select("crawl_date", "source_order", "category", "page", *RECORD_FIELDS)
 
 
-def distinct_records(pages: DataFrame, keep_genre_ids: bool = False) -> DataFrame:
+def distinct_records(pages: DataFrame) -> DataFrame:
     """Each film's first record in each feed of each crawl, with its release date parsed."""
-    records = feed_records(pages, list(RECORD_FIELDS if keep_genre_ids else FILM_FIELDS))
-    first = first_per_key(records, ["crawl_date", "category", "id"], ORDER_IN_FEED)
-    if keep_genre_ids:
+    return _first_records(feed_records(pages, list(FILM_FIELDS)))
+
+
+def _first_records(records: DataFrame, *kept_apart: str) -> DataFrame:
+    first = first_per_key(records, ["crawl_date", "category", "id", *kept_apart], ORDER_IN_FEED)
+    if "genre_ids" in first.columns:
         first = first.withColumn("genre_ids", F.to_json("genre_ids"))
     return first.withColumn("release_date", parse_date(F.col("release_date")))
 
@@ -53,23 +58,27 @@ def extract_catalogue(
     without a usable response are listed in ``output/missing_pages``; with ``strict`` they stop the job
     before it writes anything.
     """
-    missing = page_health(pages).where(~F.col("good")).drop("good")
+    # Each body is parsed once. The receipts go along with the records, and are numbered after them.
+    entries = records_and_receipts(pages, list(RECORD_FIELDS if keep_genre_ids else FILM_FIELDS))
+    entries = entries.withColumn("receipt", F.when(F.col("position") == RECEIPT, F.col("response_id")))
+    is_receipt = F.col("receipt").isNotNull()
+    ordered = _first_records(entries, "receipt").orderBy("crawl_date", is_receipt, *order_in_crawl())
+    numbered = number_sorted(ordered, "source_order", ["crawl_date"])
+    raw = numbered.where(~is_receipt).drop(*ORDER_IN_FEED, "usable", "receipt")
+    missing = page_health(numbered.where(is_receipt), F.col("usable")).where(~F.col("good")).drop("good")
     if strict:
         report_missing(missing, strict)
 
     def save_missing() -> None:
         report_missing(save_parquet(missing, f"{output}/missing_pages"), strict)
 
-    def save_films() -> DataFrame:
-        ordered = distinct_records(pages, keep_genre_ids).orderBy("crawl_date", *order_in_crawl())
-        raw = number_sorted(ordered.drop(*ORDER_IN_FEED), "source_order", ["crawl_date"])
+    def save_films() -> None:
         saved = [name for name in RAW_MOVIES.columns if name in raw.columns]
         write_csv(raw.select("crawl_date", *saved), f"{output}/{RAW_MOVIES.name}", "crawl_date")
-        log.info("Extracted %d film rows into %s.", raw.count(), output)
-        return raw
 
-    films, _ = side_by_side(pages.sparkSession, [save_films, save_missing])
-    return films
+    *_, written = side_by_side(pages.sparkSession, [save_films, save_missing, raw.count])
+    log.info("Extracted %d film rows into %s.", written, output)
+    return raw
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

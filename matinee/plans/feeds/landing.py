@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.parsing import parse_json_object
+from matinee.operators.reshape import stack
 from matinee.operators.running import with_preceding
 from matinee.schemas import FEED_PAGES, FEEDS
 from matinee.sources.feeds import is_usable
@@ -37,9 +39,7 @@ def report_missing(pages: DataFrame, strict: bool) -> None:
         log.warning(message)
 
 
-def crawl_pages(
-    spark: SparkSession, crawl_date: date, pages: int = 5, feeds: Sequence[str] = FEEDS
-) -> DataFrame:
+def crawl_pages(spark: SparkSession, crawl_date: date, pages: int, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The requests of one crawl: pages 1 to ``pages`` of every feed."""
     return spark.range(1, pages + 1).select(
         F.lit(crawl_date).alias("crawl_date"),
@@ -85,10 +85,58 @@ def land_feed_pages(
     return landing.read()
 
 
-def page_health(responses: DataFrame) -> DataFrame:
+def unfinished_feeds(landing: StoredTable, crawl_date: date) -> dict[str, int]:
+    """The feeds of a crawl that go on beyond the pages asked for, each with the page to go up to next.
+
+    A feed ends at the ``total_pages`` that it states. One that states none is followed twice as far
+    each time, until it has an empty page or its later half lists nothing that earlier pages did not.
+    """
+    page, content = F.col("page"), F.col("content")
+    parsed = parse_json_object(F.col("body"), "total_pages int, results array<struct<id bigint>>")
+    listings = (
+        landing.read()
+        .where(F.col("crawl_date") == crawl_date)
+        .withColumn("content", parsed)
+        .groupBy("category", content["results"].alias("films"))
+        .agg(F.min(page).alias("first"), F.max(page).alias("last"), F.max(content["total_pages"]).alias(
+            "total"
+        ))
+    )
+    asked, films = F.max("last"), F.array_size("films")
+    goes_on = (F.min(films) > 0) & (F.max(F.when(films > 0, F.col("first"))) > asked / 2)
+    feeds = listings.groupBy("category").agg(
+        asked.alias("asked"), F.coalesce(F.max("total"), F.when(goes_on, 2 * asked)).alias("reach")
+    )
+    return dict(feeds.where(F.col("reach") > F.col("asked")).drop("asked").collect())
+
+
+def land_whole_feeds(
+    service: PageService,
+    crawl_date: date,
+    landing: StoredTable,
+    feeds: Sequence[str] = FEEDS,
+    strict: bool = False,
+    instalments: int = 1,
+) -> DataFrame:
+    """Like ``land_feed_pages``, for every page up to the end of each feed."""
+    first_pages = crawl_pages(landing.spark, crawl_date, 1, feeds)
+    retries = failed_pages(landing).join(first_pages, ["crawl_date", "category"], "left_semi")
+    requests = [first_pages.union(retries.select(*PAGE_KEY)).distinct()]
+    while requests:
+        land_feed_pages(service, stack(requests), landing, instalments=instalments)
+        reaches = unfinished_feeds(landing, crawl_date).items()
+        requests = [
+            crawl_pages(landing.spark, crawl_date, last, [feed]) for feed, last in reaches if feed in feeds
+        ]
+    if strict:
+        report_missing(failed_pages(landing), strict)
+    return landing.read()
+
+
+def page_health(responses: DataFrame, usable: Column) -> DataFrame:
     """Each recorded page with its number of ``responses`` and whether any of them is ``good``."""
     return responses.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("responses"), F.bool_or(is_usable()).alias("good")
+        F.count("*").alias("responses"), F.bool_or(usable).alias("good")
     )
 
 
@@ -98,7 +146,7 @@ def feed_page_gaps(responses: DataFrame) -> DataFrame:
     Pages that follow the same good page share a run, so absent pages need not be generated.
     """
     page, good, feed = F.col("page"), F.col("good"), ["crawl_date", "category"]
-    pages = materialise(page_health(responses.where(page >= 1)), "page-health")
+    pages = materialise(page_health(responses.where(page >= 1), is_usable()), "page-health")
     return (
         with_preceding(pages, feed, page, F.shiftright(page, 16), {"after": (F.max, F.when(good, page))})
         .groupBy(*feed, (F.coalesce("after", F.lit(0)) + 1).alias("first_page"))

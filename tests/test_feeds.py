@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.plans.feeds import extract, history, landing
 from matinee.schemas import FEED_PAGES, GENRE_RESPONSES
-from matinee.sources.feeds import genre_lookup
+from matinee.sources.feeds import genre_lookup, is_usable
 from matinee.sources.service import NO_RESPONSE, HttpService, RecordedService, http_get
 from matinee.sources.tables import read_table
 from tests.building import TOKEN, frame, response
@@ -67,6 +67,29 @@ def test_the_live_service_retries_and_never_saves_its_token(spark, tmp_path):
     assert TOKEN not in repr((service, rows_of(landed)))
 
 
+def test_feeds_are_followed_to_their_end(spark, tmp_path):
+    def listing(page, **more):
+        return json.dumps({"page": page, "results": [{"id": page}], **more})
+
+    stated = [response(page, listing(page, total_pages=7), page) for page in range(1, 20)]
+    emptied = [
+        response(20 + page, listing(page) if page < 4 else [], page, "upcoming") for page in range(1, 20)
+    ]
+    repeating = [response(40 + page, listing(1), page, "top_rated") for page in range(1, 20)]
+    service, day = recorded(spark, *stated, *emptied, *repeating), date(2024, 1, 1)
+    table = landing.landing_table(spark, str(tmp_path))
+    landing.land_feed_pages(service, landing.crawl_pages(spark, day, 2), table)
+    assert landing.unfinished_feeds(table, day) == {"popular": 7, "upcoming": 4}
+    landed = landing.land_whole_feeds(service, day, table, strict=True)
+    assert dict(rows_of(landed.groupBy("category").count())) == {"popular": 7, "upcoming": 4, "top_rated": 2}
+
+
+@pytest.mark.parametrize("ending", ['],"complete":true} junk', '],"seal":0} junk', " junk", ",{}"])
+def test_a_body_that_goes_on_after_its_object_is_unusable(spark, ending):
+    pages = frame(spark, FEED_PAGES, [response(1, '{"results":[]}'), response(2, '{"results":[]}' + ending)])
+    assert rows_of(pages.where(is_usable()).select("response_id")) == [(1,)]
+
+
 def test_the_live_service_needs_a_token(spark):
     with pytest.raises(RuntimeError, match="UNSET_TOKEN"):
         HttpService("https://films.example", token_variable="UNSET_TOKEN").genre_response(spark)
