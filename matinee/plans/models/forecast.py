@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.plans.viewing import having, watch_date, with_genre, without_copies
@@ -12,17 +12,20 @@ from matinee.schemas import MOVIES, WATCH_SESSIONS
 from matinee.sources.scratch import materialise
 from matinee.sources.tables import read_tables
 
+# The median takes whole numbers as weights, so they are scaled up by this.
+_WEIGHT_UNITS = 2**30
 
-def _typical_week(past: DataFrame, first_day: date, start: date) -> DataFrame:
-    """The median ``typical`` sessions of all genres on each ``weekday``, silent days included."""
-    calendar = F.sequence(F.greatest(F.min("watch_date"), F.lit(first_day)), F.lit(start - timedelta(1)))
+
+def _typical_week(past: DataFrame, start: date, weight: Column) -> DataFrame:
+    """The weighted median ``typical`` sessions of all genres on each ``weekday``, silent days included."""
+    calendar = F.sequence(F.min("watch_date"), F.lit(start - timedelta(1)))
     days = past.agg(calendar.alias("days")).select(F.explode("days").alias("watch_date"))
     totals = past.groupBy("watch_date").agg(F.sum("actual").alias("total"))
     return (
         days.join(totals, "watch_date", "left")
         .fillna(0, "total")
         .groupBy(F.weekday("watch_date").alias("weekday"))
-        .agg(F.median("total").alias("typical"))
+        .agg(F.percentile("total", 0.5, F.ceil(weight * _WEIGHT_UNITS)).alias("typical"))
     )
 
 
@@ -31,31 +34,32 @@ def forecast_daily_sessions(
     movies: DataFrame,
     start: date = date(2025, 1, 1),
     days: int = 28,
-    history_weeks: int = 12,
+    half_life_days: float = 28,
 ) -> DataFrame:
     """The ``forecast`` for each genre seen before ``start`` and each day, with the ``actual`` count.
 
-    A day's total is the recent median of its weekday, which one-off surges and outages do not move.
-    It is divided by the genres' recent shares, as a small genre's own weekly pattern is mostly noise.
+    All earlier days count, each half as much for every ``half_life_days`` of its age. A day's total is
+    the median of its weekday, which one-off surges and outages do not move. It is divided by the genres'
+    shares, as a small genre's own weekly pattern is mostly noise.
     """
     dated = without_copies(sessions, ["movie_id", "watched_at"])
     counts = with_genre(dated, having(movies, "genre"), sessions).groupBy("genre", watch_date())
     daily = materialise(counts.agg(F.count("*").alias("actual")), "daily-genres")
 
-    first_day = start - timedelta(weeks=history_weeks)
     past = daily.where(F.col("watch_date") < start)
-    recent = F.sum(F.when(F.col("watch_date") >= first_day, F.col("actual")))
-    share = F.coalesce(F.col("recent") / past.agg(recent).scalar(), F.lit(0.0))
+    weight = F.pow(0.5, F.datediff(F.lit(start), "watch_date") / half_life_days)
+    recent = F.sum(weight * F.col("actual"))
+    share = F.coalesce(F.try_divide("recent", past.agg(recent).scalar()), F.lit(0.0))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     return (
         past.groupBy("genre")
         .agg(recent.alias("recent"))
         .withColumn("watch_date", F.explode(horizon))
         .withColumn("weekday", F.weekday("watch_date"))
-        .join(_typical_week(past, first_day, start), "weekday", "left")
+        .join(_typical_week(past, start, weight), "weekday", "left")
         .join(daily, ["genre", "watch_date"], "left")
         .fillna(0, ["typical", "actual"])
-        .select("genre", "watch_date", (share * F.col("typical")).alias("forecast"), "actual")
+        .select("genre", "watch_date", F.round(share * F.col("typical"), 6).alias("forecast"), "actual")
     )
 
 

@@ -3,55 +3,71 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.functions.draws import DEFAULT_SEED
+from matinee.operators.ranking import number_sorted
+from matinee.operators.skew import lookup_join
 from matinee.plans.viewing import having, with_genre, without_copies
 from matinee.schemas import MOVIES, WATCH_SESSIONS
-from matinee.sources.scratch import materialise
+from matinee.sources.scratch import materialise, new_folder
 from matinee.sources.tables import read_tables
 
 
 def genre_mixes(sessions: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each viewer's ``sessions`` and their ``mix``: the share of every genre, in one fixed order."""
-    films = having(movies, "genre")
-    genres = films.agg(F.sort_array(F.collect_set("genre"))).scalar()
-    counts = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
-    mix = F.transform(
-        "genres", lambda genre: F.coalesce(F.col("counts")[genre], F.lit(0)) / F.col("sessions")
-    )
+    """The ``share`` of each genre that a viewer has watched in all of their ``sessions``."""
     return (
-        with_genre(without_copies(sessions, ["user_id", "movie_id"]), films, sessions)
+        with_genre(without_copies(sessions, ["user_id", "movie_id"]), having(movies, "genre"), sessions)
         .groupBy("user_id", "genre")
         .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("sessions"), counts.alias("counts"))
-        .withColumn("genres", genres)
-        .select("user_id", "sessions", mix.alias("mix"))
+        .withColumn("sessions", F.sum("count").over(Window.partitionBy("user_id")))
+        .select("user_id", "sessions", "genre", (F.col("count") / F.col("sessions")).alias("share"))
     )
 
 
+def _sparse_vectors(mixes: DataFrame) -> DataFrame:
+    """Each viewer's mix as ``features`` that hold only the genres they have watched."""
+    genres = number_sorted(mixes.select("genre").distinct().orderBy("genre"), "number")
+    entry = F.struct((F.col("number") - 1).cast("int").alias("index"), "share")
+    listed = lookup_join(mixes, genres, "genre").groupBy("user_id")
+    entries = F.sort_array(F.collect_list(entry))
+    # No SQL function builds a sparse vector, but one can be written in its stored form and read back.
+    parts = F.struct(F.lit(0), F.lit(genres.count()), entries["index"], entries["share"])
+    stored = parts.cast(VectorUDT.sqlType().simpleString()).alias("features")
+    folder = new_folder(mixes.sparkSession, "vectors")
+    listed.agg(stored).write.parquet(folder)
+    schema = StructType().add("user_id", "long").add("features", VectorUDT())
+    return mixes.sparkSession.read.schema(schema).parquet(folder)
+
+
 def viewer_segments(
     sessions: DataFrame, movies: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each viewer's ``segment`` and the Euclidean ``distance`` to the mean mix of its members."""
-    viewers = materialise(genre_mixes(sessions, movies), "mixes")
-    viewers = viewers.withColumn("features", array_to_vector(F.col("mix")))
-    if viewers.isEmpty():
-        assigned = viewers.withColumn("segment", F.lit(0))
+    mixes = materialise(genre_mixes(sessions, movies), "mixes")
+    if mixes.isEmpty():
+        assigned = mixes.withColumn("segment", F.lit(0))
     else:
+        viewers = _sparse_vectors(mixes)
         learner = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
         assigned = learner.fit(viewers).transform(viewers)
+    members = materialise(mixes.join(assigned.select("user_id", "segment"), "user_id"), "segments")
 
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
-    squares = F.zip_with("mix", "mean", lambda own, typical: (own - typical) * (own - typical))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one mean per segment, which bounds the broadcast.
-    return assigned.join(F.broadcast(assigned.groupBy("segment").agg(mean)), "segment").select(
-        "user_id", "sessions", "segment", distance.alias("distance")
+    # A member's shares add up to 1, so the shares of a segment add up to its number of members.
+    share, mean, segment = F.col("share"), F.col("mean"), Window.partitionBy("segment")
+    means = (
+        members.groupBy("segment", "genre")
+        .agg((F.sum(share) / F.sum(F.sum(share)).over(segment)).alias("mean"))
+        .withColumn("square_from_zero", F.sum(mean * mean).over(segment))
+    )
+    square = F.round(F.max("square_from_zero") + F.sum(share * (share - 2 * mean)), 14)
+    return (
+        lookup_join(members, materialise(means, "means"), ["segment", "genre"])
+        .groupBy("user_id", "sessions", "segment")
+        .agg(F.sqrt(F.greatest(square, F.lit(0.0))).alias("distance"))
     )
 
 

@@ -166,6 +166,15 @@ def test_forecast_follows_the_week_and_ignores_surges_and_the_future(spark):
     ]
 
 
+def test_forecast_remembers_a_genre_that_has_been_silent_for_months(spark):
+    days = [datetime(2024, 12, 31) - timedelta(back) for back in range(200)]
+    watched = [(1, day) for day in days] + [(2, day) for day in days[100:]]
+    sessions = [session(key, film=film, at=day) for key, (film, day) in enumerate(watched)]
+    movies, _, log = star_of(spark, [movie(1), movie(2, genre="Summer")], [], sessions)
+    forecast = dict(rows_of(forecast_daily_sessions(log, movies, days=1).select("genre", "forecast")))
+    assert forecast == pytest.approx({"Drama": 0.93, "Summer": 0.07}, abs=0.01)
+
+
 @pytest.mark.parametrize("folder, unexplained", [("medium_dir", 0.6), ("awkward_dir", 1.0)])
 def test_segments_are_tight_and_their_distances_exact(spark, request, folder, unexplained):
     data_dir = request.getfixturevalue(folder)
