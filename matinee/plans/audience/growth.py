@@ -21,6 +21,8 @@ def viewer_growth(sessions: DataFrame) -> DataFrame:
     """Each month's viewers as new, retained from the month before or regained, and those lost since.
 
     The first three add up to the month's viewers, and retained and lost to those of the month before.
+    A month is ``complete`` once the log reaches its last day. Until then nobody is known to be lost,
+    so that number is null.
     """
     months = Window.partitionBy("user_id").orderBy("month_start")
     earlier, later = F.lag("month_start").over(months), F.lead("month_start").over(months)
@@ -38,6 +40,8 @@ def viewer_growth(sessions: DataFrame) -> DataFrame:
         .groupBy("month_start")
         .agg(*(F.count_if(F.col("standing") == name).alias(f"{name}_viewers") for name in STANDINGS))
         .where(F.col("month_start") <= _last_day(sessions))
+        .withColumn("complete", F.last_day("month_start") <= _last_day(sessions))
+        .withColumn("lost_viewers", F.when(F.col("complete"), F.col("lost_viewers")))
         .orderBy("month_start")
     )
 

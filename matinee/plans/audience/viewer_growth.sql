@@ -8,7 +8,10 @@ expected AS (SELECT user_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_sta
 SELECT month_start, count(*) FILTER (is_new) AS new_viewers,
        count(*) FILTER (NOT is_new AND was_active) AS retained_viewers,
        count(*) FILTER (NOT is_new AND was_active IS NULL) AS regained_viewers,
-       count(*) FILTER (is_new IS NULL) AS lost_viewers
-FROM active FULL JOIN expected USING (user_id, month_start)
+       if(complete, count(*) FILTER (is_new IS NULL), NULL) AS lost_viewers, complete
+FROM (
+    SELECT *, last_day(month_start) <= (SELECT max(watched_at) FROM watch_sessions WHERE user_id IS NOT NULL) AS complete
+    FROM active FULL JOIN expected USING (user_id, month_start)
+)
 WHERE month_start <= (SELECT max(month_start) FROM active)
-GROUP BY ALL
+GROUP BY month_start, complete

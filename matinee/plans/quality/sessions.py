@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.constraints import flag_orphans
-from matinee.operators.ranking import first_per_key, with_group_total
-from matinee.operators.running import slice_evenly, with_preceding
-from matinee.operators.skew import lookup_join
+from matinee.operators.ranking import first_per_key, number_sorted, with_group_total
 from matinee.plans.viewing import having, latest_versions, sums, watch_date, without_copies
 from matinee.schemas import MOVIES, SESSION_UPDATES, USERS, WATCH_SESSIONS, Star
 from matinee.sources.tables import read_star, read_table, read_tables
 
+_SESSIONS_PER_STRETCH = 2**16
+
 
 def session_log_health(star: Star, longest_mins: int = 24 * 60) -> DataFrame:
     """Per day, the sessions, their surplus copies and how many of them have each kind of fault.
@@ -44,20 +44,28 @@ def session_log_health(star: Star, longest_mins: int = 24 * 60) -> DataFrame:
     )
 
 
-def late_arrivals(sessions: DataFrame) -> DataFrame:
+def late_arrivals(sessions: DataFrame, compared: int = 14) -> DataFrame:
     """How many sessions arrived how many days late, which tells how long a day's totals keep changing.
 
-    Ids are issued on arrival, so a session is as late as its date lies behind the newest date among
-    the sessions with lower ids.
+    Ids are issued on arrival, so the day of arrival is taken to be the median date of a session and
+    the ``compared`` ones before it. A few wrong clocks do not move that.
     """
-    day = F.col("watch_date")
+    day, place = F.col("watch_date"), F.col("place")
     dated = without_copies(sessions.select("session_id", watch_date()), ["watch_date"])
-    sliced = slice_evenly(dated, ["session_id"], "slice")
+    numbered = number_sorted(dated.orderBy("session_id"), "place")
+    # The last sessions of each stretch are also lent to the next one.
+    own, following = (
+        F.floor((place + ahead) / max(_SESSIONS_PER_STRETCH, compared)) for ahead in (0, compared)
+    )
+    recent = Window.partitionBy("stretch").orderBy(place).rowsBetween(-compared, 0)
+    arrival = F.get("days", F.shiftright(F.size("days") - 1, 1))
     return (
-        with_preceding(sliced, [], F.col("session_id"), F.col("slice"), {"newest": (F.max, day)})
-        .groupBy(F.datediff(F.greatest("newest", day), day).alias("days_late"))
+        numbered.withColumn("stretch", F.explode(F.sequence(own, following)))
+        .withColumn("days", F.sort_array(F.collect_list(day).over(recent)))
+        .where(F.col("stretch") == own)
+        .groupBy(F.datediff(F.greatest(arrival, day), day).alias("days_late"))
         .agg(F.count("*").alias("sessions"))
-        .withColumn("share", F.col("sessions") / sliced.count())
+        .withColumn("share", F.col("sessions") / numbered.count())
         .orderBy("days_late")
     )
 
@@ -98,9 +106,9 @@ def delivery_changes(sessions: DataFrame, updates: DataFrame) -> DataFrame:
 
     delivered = latest_versions(updates).select("session_id", F.struct(*names).alias("new"))
     return (
-        lookup_join(sessions, delivered, "session_id")
-        .select("session_id", *map(change, names))
-        .distinct()
+        sessions.dropDuplicates(["session_id"])
+        .join(delivered, "session_id")
+        .select(*map(change, names))
         .unpivot([], names, "column_name", "change")
         .where(F.col("change").isNotNull())
         .groupBy("column_name", "change")
