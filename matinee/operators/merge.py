@@ -1,38 +1,53 @@
-"""Comparing a delivery with the rows that are already stored."""
+"""Comparing a delivery with the rows that are already stored.
+
+The stored rows are first cut down to the delivery's keys. A delivery small enough to broadcast
+therefore never shuffles the stored table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.skew import broadcast_threshold
+
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+_KEY_BYTES = 16
 
 
-def changed_rows(
-    stored: DataFrame, delivered: DataFrame, key: str, compared: Sequence[str]
-) -> DataFrame:
-    """The delivered rows that are new or differ in a ``compared`` column, null equal to null.
+def rows_with_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose whole-number key is delivered.
 
-    Each gets its ``action`` and, in ``previous``, the stored row that it replaces. The key must be
-    unique on both sides. A delivery small enough to broadcast never shuffles the stored table.
+    Only the delivery's range of keys is read. Where keys rise over time, Parquet's statistics then
+    skip most of the stored table.
     """
-    rivals = stored.join(delivered, key, "left_semi").select(key, F.struct("*").alias("previous"))
-    previous = F.col("previous")
-    same = F.struct(*compared) == F.struct(*(previous[name].alias(name) for name in compared))
-    return (
-        delivered.join(rivals, key, "left")
-        .where(previous.isNull() | ~same)
-        .withColumn("action", F.when(previous.isNull(), INSERTED).otherwise(UPDATED))
-    )
+    keys = delivered.select(key)
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if count * _KEY_BYTES <= broadcast_threshold(keys.sparkSession):
+        keys = F.broadcast(keys)
+    return stored.where(F.col(key).between(F.lit(low), F.lit(high))).join(keys, key, "left_semi")
 
 
 def unseen_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The delivered rows whose key is not stored.
+    """The delivered rows whose key is not stored."""
+    return delivered.join(rows_with_keys(stored.select(key), delivered, key), key, "left_anti")
 
-    Only the delivery's range of keys is read. Where keys rise over time, Parquet's statistics then
-    skip most of the stored table.
-    """
-    low, high = delivered.agg(F.min(key), F.max(key)).first()
-    return delivered.join(stored.where(F.col(key).between(F.lit(low), F.lit(high))), key, "left_anti")
+
+def with_previous(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Each delivered row with the stored one of its unique key as ``previous``; null if it is new."""
+    rivals = rows_with_keys(stored, delivered, key).select(key, F.struct("*").alias("previous"))
+    return delivered.join(rivals, key, "left")
+
+
+def is_newer(version: str) -> Column:
+    """Whether a row has a higher version than ``previous``, or that has none."""
+    return F.coalesce(F.col(version) > F.col("previous")[version], F.lit(True))
+
+
+def action_since_load(compared: Sequence[str]) -> Column:
+    """A row's ``action``: that of ``previous``, or else whether it is new or differs, null equal to null."""
+    previous = F.col("previous")
+    same = F.struct(*compared) == F.struct(*(previous[name].alias(name) for name in compared))
+    return F.coalesce(previous["action"], F.when(previous.isNull(), INSERTED).when(~same, UPDATED))

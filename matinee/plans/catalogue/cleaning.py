@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import (
@@ -20,6 +20,7 @@ from matinee.operators.ranking import first_per_key
 from matinee.operators.skew import lookup_join
 from matinee.schemas import GENRE_RESPONSES, RAW_MOVIES
 from matinee.sources.feeds import genre_lookup
+from matinee.sources.scratch import materialise
 from matinee.sources.tables import read_table
 
 CLEAN_COLUMNS = {
@@ -70,15 +71,30 @@ def with_genre_name(films: DataFrame, genres: DataFrame | None = None) -> DataFr
     return lookup_join(keyed, names, "genre_id", "left").fillna(UNKNOWN_GENRE, "genre").drop("genre_id")
 
 
-def with_tiers(films: DataFrame) -> DataFrame:
-    """Add ``rating_category``, and ``popularity_tier`` by the exact quantiles of these films."""
+def film_labels(films: DataFrame) -> dict[str, Column]:
+    """``rating_category``, and ``popularity_tier`` by the exact quantiles of these films."""
     medium, high = exact_quantiles(films, "popularity", TIER_QUANTILES)
-    return films.withColumns(
-        {
-            "rating_category": rating_category(F.col("vote_average")),
-            "popularity_tier": popularity_tier(F.col("popularity"), medium.upper, high.upper),
-        }
-    )
+    return {
+        "rating_category": rating_category(F.col("vote_average")),
+        "popularity_tier": popularity_tier(F.col("popularity"), medium.upper, high.upper),
+    }
+
+
+def with_tiers(films: DataFrame) -> DataFrame:
+    return films.withColumns(film_labels(films))
+
+
+def described_films(raw: DataFrame, genres: DataFrame | None = None) -> DataFrame:
+    """``distinct_films`` with their genre and release year, written once for all that follows."""
+    year = F.coalesce(F.year(parse_date(F.col("release_date").cast("string"))), F.lit(0))
+    films = with_genre_name(distinct_films(raw), genres).withColumn("release_year", year)
+    needed = [name for name in (*CLEAN_COLUMNS, "source_order") if name in films.columns]
+    return materialise(films.select(*needed), "films")
+
+
+def label_catalogue(described: DataFrame) -> DataFrame:
+    films = with_tiers(described)
+    return films.select(*(name for name in CLEAN_COLUMNS if name in films.columns))
 
 
 def clean_catalogue(raw: DataFrame, genres: DataFrame | None = None) -> DataFrame:
@@ -86,16 +102,12 @@ def clean_catalogue(raw: DataFrame, genres: DataFrame | None = None) -> DataFram
 
     Labels follow the unrounded scores. Pass-through columns that the extract lacks are left out.
     """
-    year = F.year(parse_date(F.col("release_date").cast("string")))
-    films = with_genre_name(with_tiers(distinct_films(raw)), genres).withColumn(
-        "release_year", F.coalesce(year, F.lit(0))
-    )
-    return films.select(*(name for name in CLEAN_COLUMNS if name in films.columns))
+    return label_catalogue(described_films(raw, genres))
 
 
 def popularity_cut_points(raw: DataFrame) -> DataFrame:
     """One row: the number of films with a popularity, and the values at which the tiers begin."""
-    films = distinct_films(raw)
+    films = materialise(distinct_films(raw).select("popularity"), "popularity")
     medium, high = exact_quantiles(films, "popularity", TIER_QUANTILES)
     return films.agg(
         F.count("popularity").alias("films"),

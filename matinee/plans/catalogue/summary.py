@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.labels import rating_category
 from matinee.operators.reshape import stack
-from matinee.plans.catalogue.cleaning import CLEAN_COLUMNS, distinct_films, with_genre_name
+from matinee.plans.catalogue.cleaning import CLEAN_COLUMNS, described_films
 from matinee.plans.viewing import having
 from matinee.schemas import RAW_MOVIES, USERS, WATCH_SESSIONS, Star
 from matinee.sources.tables import read_tables
@@ -57,16 +57,9 @@ def _most_popular(films: DataFrame, count: int) -> DataFrame:
     )
 
 
-def summarise_tables(
-    raw: DataFrame,
-    users: DataFrame,
-    sessions: DataFrame,
-    genres: DataFrame | None = None,
-    top: int = 5,
-) -> DataFrame:
-    """Row counts, genre and rating frequencies and the most popular films, one section each."""
-    films = with_genre_name(distinct_films(raw), genres)
-    derived = {"release_year", "popularity_tier", "rating_category", *films.columns}
+def summarise_tables(films: DataFrame, users: DataFrame, sessions: DataFrame, top: int = 5) -> DataFrame:
+    """Row counts, and the genres, ratings and most popular of ``described_films``, one section each."""
+    derived = {"popularity_tier", "rating_category", *films.columns}
     log.info("Film columns: %s.", ", ".join(name for name in CLEAN_COLUMNS if name in derived))
     counts = _row_counts(Star(films, users, sessions))
     return stack([counts, _label_counts(films), _most_popular(films, top)])
@@ -75,4 +68,4 @@ def summarise_tables(
 def run_summarise_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, label frequencies and top films, to check a transform run by eye."""
     raw, users, sessions = read_tables(spark, data_dir, RAW_MOVIES, USERS, WATCH_SESSIONS)
-    return summarise_tables(raw.drop("genre_ids"), users, sessions)
+    return summarise_tables(described_films(raw.drop("genre_ids")), users, sessions)

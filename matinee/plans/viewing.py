@@ -27,7 +27,7 @@ def without_copies(
 
 def latest_versions(updates: DataFrame) -> DataFrame:
     """The newest version of each session in a delivery."""
-    return first_per_key(updates, ["session_id"], [F.desc("update_no")]).drop("update_no")
+    return first_per_key(updates, ["session_id"], [F.desc("update_no")])
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Applying later deliveries to stored tables instead of reloading them.
 
 Each job takes effect in a single step and changes nothing when it is repeated, so the way to recover
-from a stop is to run it again. The stored column ``action`` tells how a row last changed since the
-table was loaded.
+from a stop is to run it again. The stored column ``action`` tells whether a row was inserted or
+updated since the table was loaded.
 """
 
 from __future__ import annotations
@@ -13,25 +13,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.labels import feed_genre
-from matinee.functions.times import month_start
-from matinee.operators.merge import INSERTED, UNCHANGED, changed_rows, unseen_rows
+from matinee.functions.times import calendar_names, month_start
+from matinee.operators.merge import (
+    INSERTED,
+    UNCHANGED,
+    action_since_load,
+    is_newer,
+    unseen_rows,
+    with_previous,
+)
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
-from matinee.plans.catalogue.cleaning import distinct_films
+from matinee.plans.catalogue.cleaning import described_films, with_tiers
 from matinee.plans.viewing import having, latest_versions, session_totals, watch_date
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, WATCH_SESSIONS
-from matinee.sources.scratch import materialise, new_folder
+from matinee.sources.scratch import materialise, staged
 from matinee.sources.stored import StoredTable
-from matinee.sources.tables import read_table, read_tables
+from matinee.sources.tables import read_table
+from matinee.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REFRESHED = ("title", "vote_average", "vote_count", "popularity")
-FILM_COLUMNS = {
-    name: kind for name, kind in MOVIES.columns.items() if name in ("movie_id", "genre", *REFRESHED)
-}
-TOTALS_KEY = ("watch_date", "movie_id")
 TOTALS_COLUMNS = {
     "watch_date": "date",
     "movie_id": "bigint",
@@ -46,33 +49,28 @@ class AppendCounts(NamedTuple):
     skipped: int
 
 
-def session_table(spark: SparkSession, path: str) -> StoredTable:
-    columns = {**WATCH_SESSIONS.columns, "action": "string"}
-    return StoredTable(spark, path, columns, month_start(F.col("watched_at")))
-
-
-def catalogue_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, {**FILM_COLUMNS, "action": "string"})
-
-
-def totals_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, TOTALS_COLUMNS, month_start(F.col("watch_date")))
+def totals_table(warehouse: Warehouse) -> StoredTable:
+    month = month_start(F.col("watch_date"))
+    return StoredTable(warehouse.spark, f"{warehouse.location}/daily_totals", TOTALS_COLUMNS, month)
 
 
 def load_once(table: StoredTable, rows: DataFrame) -> StoredTable:
-    """Give a table its first rows, unless an earlier run has done so."""
+    """Give a table its first rows, as they are, unless an earlier run has done so."""
     if not table.exists():
-        table.replace(rows.withColumn("action", F.lit(UNCHANGED)))
+        table.replace(conform(rows, table.columns))
     return table
 
 
+def _as_stored(sessions: DataFrame, table: StoredTable) -> DataFrame:
+    return conform(sessions.withColumns(calendar_names(F.col("watched_at"))), table.columns)
+
+
 def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
     """Append the first delivered version of each session that is not stored; skip all other rows."""
     first_versions = first_per_key(updates, ["session_id"], ["update_no"])
-    new = materialise(unseen_rows(table.read(), first_versions, "session_id"), "new-sessions")
-    appended = new.count()
-    if appended:
-        table.append(new.withColumn("action", F.lit(INSERTED)))
+    with staged(unseen_rows(table.read(), first_versions, "session_id"), "new-sessions") as new:
+        if appended := new.count():
+            table.append(_as_stored(new.withColumn("action", F.lit(INSERTED)), table))
     counts = AppendCounts(appended, updates.count() - appended)
     log.info("Appended %d sessions and skipped %d delivered rows.", *counts)
     return counts
@@ -81,84 +79,78 @@ def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
 def upsert_sessions(table: StoredTable, updates: DataFrame) -> DataFrame:
     """Store the newest version of each delivered session and return the table.
 
-    Only the months that lose a row are rewritten. New rows are added to any other month.
+    A session remembers its ``update_no``, so deliveries may come in any order. Only the months that
+    lose a row are rewritten. New rows are added to any other month.
     """
-    compared = list(WATCH_SESSIONS.columns)
-    changes = changed_rows(table.read(), latest_versions(updates), "session_id", compared)
-    changes = materialise(changes, "changes")
-    touched = table.partitions_of(having(changes, "previous").select("previous.*"))
-    kept = table.read(touched).join(changes, "session_id", "left_anti")
-    table.replace(kept.unionByName(changes.drop("previous")), touched)
-    return table.read()
+    newer = with_previous(table.read(), latest_versions(updates), "session_id").where(is_newer("update_no"))
+    with staged(newer.withColumn("action", action_since_load(WATCH_SESSIONS.columns)), "changes") as changes:
+        touched = table.partitions_of(having(changes, "previous").select("previous.*"))
+        kept = table.read(touched).join(changes, "session_id", "left_anti")
+        table.replace(kept.unionByName(_as_stored(changes, table)), touched)
+    return table.read().fillna(UNCHANGED, "action")
 
 
 def upsert_catalogue(table: StoredTable, raw: DataFrame) -> DataFrame:
     """Refresh titles and scores from an extract, add its new films, and return the table.
 
-    A stored film keeps its genre, which may be better than the one that its feed suggests.
+    A stored film keeps its other values; its genre may be better than the one that its feed suggests.
+    All films are labelled anew, since the tiers move with the scores.
     """
-    fresh = distinct_films(raw).withColumn("genre", feed_genre(F.col("category")))
-    stored = table.read()
-    genre = F.when(F.col("previous").isNull(), F.col("genre")).otherwise(F.col("previous.genre"))
-    changes = changed_rows(stored, conform(fresh, FILM_COLUMNS), "movie_id", REFRESHED)
-    changes = materialise(changes.withColumn("genre", genre).drop("previous"), "changes")
-    table.replace(stored.join(changes, "movie_id", "left_anti").unionByName(changes))
-    return table.read()
-
-
-def _countable(sessions: DataFrame) -> DataFrame:
-    """What the totals need of each session, once, and partitioned for a join on its id."""
-    needed = sessions.select("session_id", watch_date(), "movie_id", "completed", "watch_duration_mins")
-    return needed.dropDuplicates(["session_id"])
-
-
-def daily_totals(sessions: DataFrame) -> DataFrame:
-    """Sessions, completions and minutes per day and film. Copies count once."""
-    return _countable(sessions).groupBy(*TOTALS_KEY).agg(*session_totals())
-
-
-def refresh_daily_totals(totals: StoredTable, sessions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Bring stored ``daily_totals`` of ``sessions`` up to date with a delivery, and return them.
-
-    The months that a delivered session enters or leaves are counted afresh. Adding differences would
-    read less, but would count a repeated delivery twice.
+    stored, previous = table.read(), F.col("previous")
+    fresh = conform(described_films(raw.drop("genre_ids")), MOVIES.columns)
+    kept_values = {
+        name: F.when(previous.isNull(), F.col(name)).otherwise(previous[name])
+        for name in MOVIES.columns.keys() - REFRESHED
+    }
+    changes = with_previous(stored, fresh, "movie_id").withColumns(kept_values)
+    changes = changes.withColumn("action", action_since_load(REFRESHED)).drop("previous")
+    merged = materialise(stack([stored.join(fresh, "movie_id", "left_anti"), changes]), "catalogue")
+    table.replace(with_tiers(merged))
+    return table.read().fillna(UNCHANGED, "action")
+
+
+def refresh_daily_totals(totals: StoredTable, sessions: StoredTable) -> DataFrame:
+    """Bring the sessions, completions and minutes per day and film up to date, and return them.
+
+    The totals remember which version of the sessions they count, and the months that have changed
+    since are counted afresh. That is right after any number of deliveries, reloads or stops.
     """
-    logged = _countable(sessions)
-    latest = materialise(_countable(latest_versions(updates)), "latest-versions")
-    touched = totals.partitions_of(stack([latest, logged.join(latest, "session_id", "left_semi")]))
-    in_touched = sessions.select("*", watch_date()).where(totals.partition_name().isin(touched))
-    current = stack([latest, _countable(in_touched).join(latest, "session_id", "left_anti")])
-    totals.replace(current.groupBy(*TOTALS_KEY).agg(*session_totals()), touched)
+    if months := sessions.changed_since(totals.progress()):
+        counted = sessions.read(months).groupBy(watch_date(), "movie_id").agg(*session_totals())
+        totals.replace(counted, months, sessions.version())
     return totals.read()
 
 
-def _stored_sessions(spark: SparkSession, data_dir: str) -> StoredTable:
-    sessions = read_table(spark, data_dir, WATCH_SESSIONS)
-    return load_once(session_table(spark, new_folder(spark, "sessions")), sessions.distinct())
+def store_log(warehouse: Warehouse, data_dir: str) -> StoredTable:
+    """Give a new warehouse a folder's sessions, one row for each."""
+    return load_once(warehouse.sessions, read_table(warehouse.spark, data_dir, WATCH_SESSIONS).distinct())
 
 
 def run_append_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, add the delivery's unknown sessions, and return the table."""
-    table = _stored_sessions(spark, data_dir)
+    table = store_log(Warehouse.in_scratch(spark), data_dir)
     append_new_sessions(table, read_table(spark, data_dir, SESSION_UPDATES))
-    return table.read().withColumn("appended", F.col("action") == INSERTED).drop("action")
+    return table.read().select(*WATCH_SESSIONS.columns, F.col("action").isNotNull().alias("appended"))
 
 
 def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, apply the delivery's corrections and additions, and return the table."""
-    updates = read_table(spark, data_dir, SESSION_UPDATES)
-    return upsert_sessions(_stored_sessions(spark, data_dir), updates)
+    table = store_log(Warehouse.in_scratch(spark), data_dir)
+    merged = upsert_sessions(table, read_table(spark, data_dir, SESSION_UPDATES))
+    return merged.select(*WATCH_SESSIONS.columns, "action")
 
 
 def run_upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue, merge the extract into it, and return the table."""
-    movies, raw = read_tables(spark, data_dir, MOVIES, RAW_MOVIES)
-    table = load_once(catalogue_table(spark, new_folder(spark, "catalogue")), movies)
-    return upsert_catalogue(table, raw)
+    table = load_once(Warehouse.in_scratch(spark).movies, read_table(spark, data_dir, MOVIES))
+    merged = upsert_catalogue(table, read_table(spark, data_dir, RAW_MOVIES))
+    return merged.select("movie_id", "title", "genre", "vote_average", "vote_count", "popularity", "action")
 
 
 def run_refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each film's daily totals, correct them for the delivery, and return them."""
-    sessions, updates = read_tables(spark, data_dir, WATCH_SESSIONS, SESSION_UPDATES)
-    totals = load_once(totals_table(spark, new_folder(spark, "totals")), daily_totals(sessions))
-    return refresh_daily_totals(totals, sessions, updates)
+    warehouse = Warehouse.in_scratch(spark)
+    sessions, totals = store_log(warehouse, data_dir), totals_table(warehouse)
+    refresh_daily_totals(totals, sessions)
+    upsert_sessions(sessions, read_table(spark, data_dir, SESSION_UPDATES))
+    return refresh_daily_totals(totals, sessions)

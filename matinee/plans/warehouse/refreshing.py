@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from matinee.schemas import (
     FEED_PAGES,
     FILM_FIELDS,
     STAR_TABLES,
+    STORED_MOVIES,
     STORED_SESSIONS,
     USERS,
     WATCH_SESSIONS,
     Star,
+    Table,
     ddl,
 )
 from matinee.session import side_by_side
@@ -55,20 +58,36 @@ class BrokenKeyError(RuntimeError):
 
 @dataclass(frozen=True)
 class Stages:
-    """The saved outputs of one run. A new run needs a new ``folder``."""
+    """The saved outputs of a run, each marked with what it was made from."""
 
     spark: SparkSession
     folder: str
 
-    def run(self, name: str, columns: dict[str, str], build: Callable[[], DataFrame]) -> DataFrame:
+    def run(
+        self, name: str, columns: dict[str, str], build: Callable[[], DataFrame], origin: object
+    ) -> DataFrame:
+        """Build and save a stage, unless it has been saved from the same ``origin``."""
         path = f"{self.folder}/{name}"
-        if files.is_complete(self.spark, path):
+        mark = f"{path}/_FROM_{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+        if files.exists(self.spark, mark):
             log.info("Stage %s is already done.", name)
         else:
             conform(build(), columns).write.parquet(path, mode="overwrite")
+            files.create_text(self.spark, mark, "")
         return self.spark.read.schema(ddl(columns)).parquet(path)
 
 
+def _content(rows: DataFrame) -> tuple:
+    """A checksum of an input, whatever the order of its rows."""
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+
+
+def _files(*stages: DataFrame) -> list[str]:
+    """The file names of saved stages, which are new each time that a stage is built."""
+    return sorted(path.rpartition("/")[2] for rows in stages for path in rows.inputFiles())
+
+
 def _newest_first(pages: DataFrame) -> DataFrame:
     order = F.struct(-F.unix_date("crawl_date"), *order_in_crawl())
     return distinct_records(pages).withColumn("source_order", order)
@@ -104,22 +123,29 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Extract, transform, load and report. Given the same ``run_folder``, resume where it stopped.
 
+    A stage is repeated if its input is not the one that it was saved from, and so are those after it.
     The newest crawl that lists a film decides its values. No film or viewer is turned away for the
     length of its text; sessions that name an unknown one end up in ``run_folder/quarantine``.
     """
-    stages = Stages(warehouse.spark, run_folder)
-    warehouse = replace(warehouse, tables=tuple(replace(table, lengths={}) for table in STAR_TABLES))
-
-    raw = stages.run("extract", EXTRACT_COLUMNS, partial(_newest_first, pages))
-    transforms = [partial(clean_catalogue, raw), lambda: users, partial(prepare_sessions, sessions)]
-    saves = [
-        partial(stages.run, table.name, table.columns, transform)
-        for table, transform in zip(STAR_TABLES, transforms)
-    ]
-    star = Star(*side_by_side(warehouse.spark, saves))
+    stages, warehouse = Stages(warehouse.spark, run_folder), warehouse.without_limits()
+
+    def films() -> DataFrame:
+        raw = stages.run("extract", EXTRACT_COLUMNS, partial(_newest_first, pages), _content(pages))
+        return stages.run(
+            STORED_MOVIES.name, STORED_MOVIES.columns, partial(clean_catalogue, raw), _files(raw)
+        )
+
+    def transform(table: Table, given: DataFrame, prepared: DataFrame) -> DataFrame:
+        return stages.run(table.name, table.columns, lambda: prepared, _content(given))
+
+    viewers = partial(transform, USERS, users, users)
+    viewing = partial(transform, STORED_SESSIONS, sessions, prepare_sessions(sessions))
+    star = Star(*side_by_side(warehouse.spark, [films, viewers, viewing]))
     # The quarantine is saved after the tables are filled, so it also marks the load as finished.
-    stages.run("quarantine", QUARANTINE_COLUMNS, partial(_load, star, warehouse))
-    return stages.run("report", REPORT_COLUMNS, lambda: genre_overview(warehouse.read()))
+    load = partial(_load, star, warehouse)
+    stages.run("quarantine", QUARANTINE_COLUMNS, load, (warehouse.location, _files(*star)))
+    stored = warehouse.read()
+    return stages.run("report", REPORT_COLUMNS, partial(genre_overview, stored), _files(*stored))
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,11 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialise``, for rows that are needed only until the end of a block."""
     folder = new_folder(rows.sparkSession, label)
     try:
-        yield save_parquet(rows, folder)
+        yield save_parquet(rows, folder, *partition_by)
     finally:
         _remove_own(rows.sparkSession, {folder})
 

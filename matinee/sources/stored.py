@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from urllib.parse import unquote
@@ -25,6 +25,11 @@ _CHANGE = "change-"
 _PART = "part"
 _NO_VALUE = "none"
 
+# The change folders that this process has named and written. Nothing else is ever removed.
+_own_changes: set[str] = set()
+
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -48,7 +53,16 @@ class StoredTable:
     partition: Column | None = None
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._current().number
+
+    def changed_since(self, version: int) -> list[str]:
+        """The partitions that have been written or removed since an earlier version."""
+        then, now = self._version(version).folders, self._current().folders
+        return sorted(name for name in then.keys() | now.keys() if then.get(name) != now.get(name))
 
     def progress(self) -> int:
         """The highest progress number recorded, or -1."""
@@ -71,12 +85,14 @@ class StoredTable:
         """The rows as they are now, in all or some partitions. Later changes do not affect them."""
         folders = self._current().folders
         chosen = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self.path}/{folder}" for name in sorted(chosen) for folder in folders[name]]
-        if not paths:
-            nothing = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-            return self.spark.range(1).limit(0).select(*nothing)
-        reader = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
+        return self._read([folder for name in sorted(chosen) for folder in folders[name]])
+
+    def location(self) -> str:
+        """A path pattern that matches the current folders, for declaring the table in a catalog."""
+        folders = sorted(folder for listed in self._current().folders.values() for folder in listed)
+        if not folders:
+            return files.ensure_folder(self.spark, f"{self.path}/empty")
+        return f"{files.ensure_folder(self.spark, self.path)}/{{{','.join(folders)}}}"
 
     def append(self, rows: DataFrame, progress: int = -1) -> None:
         """Add rows, matched by column name, without touching any stored file."""
@@ -87,28 +103,80 @@ class StoredTable:
         before = self._current()
         removed = before.folders.keys() if partitions is None else set(partitions)
         folders = {name: kept for name, kept in before.folders.items() if name not in removed}
-        for name, folder in self._write(rows).items():
-            folders[name] = [*folders.get(name, []), folder]
-        after = _Version(before.number + 1, folders, max(before.progress, progress))
-        files.create_text(self.spark, self._listing(after.number), json.dumps(asdict(after)))
+        self._commit(_Version(before.number + 1, folders, max(before.progress, progress)), rows)
 
-    def compact(self) -> None:
-        """Rewrite the table in files of even size, after many small changes have scattered it."""
-        # Unlike repartition, a rebalance lets several tasks share a partition that is very large.
-        self.replace(self.read().withColumn(_PART, self.partition_name()).hint("rebalance", _PART))
+    def compact(self, combine: Combine = lambda rows: rows, most_folders: int | None = None) -> None:
+        """Rewrite the table in files of even size, after many small changes have scattered it.
+
+        With ``most_folders``, only partitions that have more are touched, and only their newest
+        folders: an older one joins when the newer ones have grown to its size. A row is then
+        rewritten a logarithmic number of times. ``combine`` may sum up the rows that are rewritten.
+        """
+        before = self._current()
+        kept = {name: self._settled(listed, most_folders) for name, listed in before.folders.items()}
+        scattered = [folder for name in kept for folder in before.folders[name][len(kept[name]) :]]
+        if scattered:
+            rows = combine(self._read(scattered)).withColumn(_PART, self.partition_name())
+            after = _Version(
+                before.number + 1, {name: kept[name] for name in kept if kept[name]}, before.progress
+            )
+            # Unlike repartition, a rebalance lets several tasks share a partition that is very large.
+            self._commit(after, rows.hint("rebalance", _PART))
+
+    def is_compact(self) -> bool:
+        """Whether each partition was written in one change."""
+        return all(len(listed) == 1 for listed in self._current().folders.values())
 
     def unused_folders(self) -> list[str]:
         """The folders that can be removed once no writer or older reader is running."""
-        folders = self._current().folders.values()
-        used = {folder.partition("/")[0] for listed in folders for folder in listed}
-        changes = (name for name in files.child_names(self.spark, self.path) if name.startswith(_CHANGE))
-        return [f"{self.path}/{name}" for name in changes if name not in used]
+        used = {folder for listed in self._current().folders.values() for folder in listed}
+        unused = []
+        for change in files.child_names(self.spark, self.path):
+            if change.startswith(_CHANGE):
+                parts = set(self._parts(change).values())
+                unused += sorted(parts - used) if parts & used else [change]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def reclaim(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return those of earlier runs."""
+        left = []
+        for folder in self.unused_folders():
+            if folder.removeprefix(f"{self.path}/").partition("/")[0] in _own_changes:
+                system, location = files.locate(self.spark, folder)
+                system.delete(location, True)
+            else:
+                left.append(folder)
+        return left
+
+    def _settled(self, folders: list[str], most_folders: int | None) -> list[str]:
+        """The oldest folders of a partition, which a compaction leaves as they are."""
+        if most_folders is None or len(folders) <= most_folders:
+            return folders if most_folders else []
+        sizes = [files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return folders[: next(outgrown, len(folders))]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nothing = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
+            return self.spark.range(1).limit(0).select(*nothing)
+        reader = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _commit(self, version: _Version, added: DataFrame) -> None:
+        for name, folder in self._write(added).items():
+            version.folders[name] = [*version.folders.get(name, []), folder]
+        files.create_text(self.spark, self._listing(version.number), json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; gives the subfolder of each partition that got any."""
         change = f"{_CHANGE}{uuid4().hex}"
+        _own_changes.add(change)
         placed = rows.select(*self.columns, self.partition_name().alias(_PART))
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{change}")
+        return self._parts(change)
+
+    def _parts(self, change: str) -> dict[str, str]:
         return {
             unquote(child.removeprefix(f"{_PART}=")): f"{change}/{child}"
             for child in files.child_names(self.spark, f"{self.path}/{change}")
@@ -125,7 +193,9 @@ class StoredTable:
             return not files.exists(self.spark, self._listing(number))
 
         beyond = next(filter(is_unused, (2**power for power in count())))
-        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        if newest == 0:
+        return self._version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1)
+
+    def _version(self, number: int) -> _Version:
+        if number <= 0:
             return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, self._listing(newest))))
+        return _Version(**json.loads(files.read_text(self.spark, self._listing(number))))

@@ -33,9 +33,9 @@ def stream_table(
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
-def save_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def save_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Overwrite a folder with the rows, and return them as they are read back from it."""
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matinee.functions.times import month_start
 from matinee.operators.reshape import conform
-from matinee.schemas import STAR_TABLES, Star, Table, ddl
+from matinee.schemas import MOVIES, STAR_TABLES, USERS, WATCH_SESSIONS, Star, Table, ddl
 from matinee.session import side_by_side
 from matinee.sources import files
 from matinee.sources.scratch import new_folder
+from matinee.sources.stored import StoredTable
+
+# What has happened to a row since the last full load. These columns are null at first, and SQL does
+# not see them.
+HISTORY_COLUMNS = {
+    MOVIES.name: {"action": "string"},
+    USERS.name: {},
+    WATCH_SESSIONS.name: {"action": "string", "update_no": "bigint", "erased": "boolean"},
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables named ``database.<table>`` whose files lie in ``location/<table>``."""
+    """Tables named ``database.<table>``, each kept as a stored table in ``location/<table>``.
+
+    Loads replace them and deliveries change them; reports and SQL read them by name.
+    """
 
     spark: SparkSession
     database: str
@@ -29,18 +43,33 @@ class Warehouse:
         """An empty warehouse in the shared checkpoint folder."""
         return cls(spark, f"matinee_{uuid4().hex[:12]}", new_folder(spark, "warehouse"))
 
+    def without_limits(self) -> Warehouse:
+        """The same warehouse, declared to hold text of any length."""
+        return replace(self, tables=tuple(replace(table, lengths={}) for table in self.tables))
+
     def name_of(self, table: Table) -> str:
-        return f"{_identifier(self.database)}.{table.name}"
+        return f"{identifier(self.database)}.{table.name}"
+
+    @property
+    def movies(self) -> StoredTable:
+        return self._stored(self.tables[0])
+
+    @property
+    def sessions(self) -> StoredTable:
+        return self._stored(self.tables[2])
 
     def attach(self) -> None:
-        """Declare the tables if the catalog does not know them. Files already there are kept."""
-        database = _identifier(self.database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {self._at(self.location)}")
+        """Declare the tables in the catalog, and point their names at their current files."""
+        folder = _quoted(files.ensure_folder(self.spark, self.location))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {folder}")
         for table in self.tables:
-            limited = {name: f"varchar({limit})" for name, limit in table.lengths.items()}
+            name, current = self.name_of(table), _quoted(self._stored(table).location())
+            limited = {column: f"varchar({limit})" for column, limit in table.lengths.items()}
+            # Altering the location instead would make Spark forget the declared lengths.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({ddl(table.columns | limited)}) "
-                f"USING parquet {self._at(f'{self.location}/{table.name}')}"
+                f"CREATE TABLE {name} ({ddl(table.columns | limited)}) "
+                f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {current}"
             )
 
     def read(self) -> Star:
@@ -54,20 +83,22 @@ class Warehouse:
         """
         for table in reversed(self.tables):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-        self.attach()
         *dimensions, facts = (partial(self._fill, *pair) for pair in zip(self.tables, star))
         side_by_side(self.spark, dimensions)
         facts()
+        self.attach()
 
-    def _at(self, folder: str) -> str:
-        # The catalog would resolve a relative path against its own folder, not the working one.
-        return f"LOCATION {_quoted(files.ensure_folder(self.spark, folder))}"
+    def _stored(self, table: Table) -> StoredTable:
+        month = month_start(F.col("watched_at")) if table.name == WATCH_SESSIONS.name else None
+        columns = table.columns | HISTORY_COLUMNS[table.name]
+        return StoredTable(self.spark, f"{self.location}/{table.name}", columns, month)
 
     def _fill(self, table: Table, rows: DataFrame) -> None:
-        conform(rows, table.columns).write.insertInto(self.name_of(table), overwrite=True)
+        stored = self._stored(table)
+        stored.replace(conform(conform(rows, table.columns), stored.columns))
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 

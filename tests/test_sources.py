@@ -96,6 +96,27 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, table):
     assert (len(table.read().inputFiles()), len(table.unused_folders())) == (5, 2)
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_folder(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), {"id": "bigint"})
+    table.replace(spark.range(100_000))
+    large = set(table.read().inputFiles())
+    for number in range(1, 8):
+        table.append(spark.range(-number, 1 - number, numPartitions=1))
+        table.compact(most_folders=3)
+        assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(large) + 2
+    assert ids(table.read()) == set(range(-7, 100_000))
+
+
+def test_only_superseded_folders_of_this_run_are_removed(spark, table, monkeypatch):
+    monkeypatch.setattr("matinee.sources.stored._own_changes", set())
+    for _ in range(2):
+        table.replace(spark.range(5), ["0"])
+    assert table.changed_since(1) == ["0"] and len(table.unused_folders()) == 2
+    (left,) = table.reclaim()
+    assert table.unused_folders() == [left] and left.endswith("part=0")
+    assert ids(table.read()) == {None, *range(5), *range(10, 30)}
+
+
 def test_a_file_is_never_created_twice(spark, tmp_path):
     path = str(tmp_path / "note")
     files.create_text(spark, path, "première")

@@ -1,5 +1,6 @@
 """Loads and deliveries: what they store, and what a rerun or a stop leaves behind."""
 
+import logging
 import os
 from datetime import date
 
@@ -7,10 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from matinee.plans.warehouse import deliveries, loading, refreshing
+from matinee.plans.warehouse import deliveries, loading, refreshing, upkeep
+from matinee.plans.warehouse.deriving import backfill_derived_columns
 from matinee.plans.warehouse.enriching import enrich_sessions
 from matinee.plans.warehouse.importing import import_session_csv
-from matinee.plans.warehouse.preparing import prepare_star, read_prepared
+from matinee.plans.warehouse.preparing import WrongColumnsError, prepare_star, read_prepared
 from matinee.schemas import (
     FEED_PAGES,
     RAW_MOVIES,
@@ -21,6 +23,7 @@ from matinee.schemas import (
     WATCH_SESSIONS,
     Star,
 )
+from matinee.sources.csv import write_csv
 from matinee.sources.database import Database
 from matinee.sources.warehouse import Warehouse
 from tests.building import frame, movie, response, session, star_of, tuples
@@ -92,6 +95,68 @@ def test_prepared_csv_loads_unless_a_value_does_not_fit(spark, star, warehouse,
         assert in_any_order(stored.watch_sessions)[0] == (*SESSIONS[0].values(), "Monday", "January")
 
 
+@pytest.mark.parametrize("renamed", [{"user_id": "userid"}, {"genre": "genres"}, {"completed": "watch_day"}])
+def test_a_misspelt_or_missing_csv_column_refuses_the_load(spark, star, warehouse, tmp_path, renamed):
+    warehouse.reload(star)
+    before = contents(warehouse)
+    for name, rows in star._asdict().items():
+        write_csv(rows.withColumnsRenamed(renamed), f"{tmp_path}/{name}")
+    with pytest.raises(WrongColumnsError, match=rf"missing \['{min(renamed)}'\]"):
+        loading.load_star(read_prepared(spark, str(tmp_path)), warehouse)
+    assert contents(warehouse) == before
+
+
+def test_the_transform_job_logs_its_columns_and_summary(spark, star, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "matinee")
+    raw = frame(spark, RAW_MOVIES, [{"source_order": 1, "id": 1, "title": "One", "popularity": 2.5}])
+    prepare_star(raw.drop("genre_ids", "vote_count"), star.users, star.watch_sessions, str(tmp_path))
+    assert "Film columns: movie_id, title, genre, release_year, vote_average, popularity, " in caplog.text
+    assert {
+        "Summary: rows | 3 | watch_sessions | 3", "Summary: top | 1 | One | Other | 2.5"
+    } < set(caplog.messages)
+
+
+def derived_values(warehouse):
+    columns = ["rating_category, popularity_tier", "watch_day, watch_month"]
+    return [
+        rows_of(warehouse.spark.sql(f"SELECT {names} FROM {warehouse.name_of(table)} ORDER BY {table.key}"))
+        for table, names in zip((STORED_MOVIES, STORED_SESSIONS), columns)
+    ]
+
+
+@pytest.mark.parametrize("way", ["load", "quarantine", "backfill"])
+def test_sql_finds_the_derived_columns_filled(star, warehouse, tmp_path, way):
+    if way == "load":
+        loading.load_star(star, warehouse)
+    elif way == "quarantine":
+        loading.load_star_quarantine(star, warehouse, str(tmp_path))
+    else:
+        warehouse.reload(star)
+        with stopping_at_commit(2):
+            backfill_derived_columns(warehouse)
+        for _ in range(2):
+            backfill_derived_columns(warehouse)
+        assert (warehouse.movies.version(), warehouse.sessions.version()) == (2, 2)
+    assert derived_values(warehouse) == [
+        [("Good", "Low"), ("Poor", "Low")],
+        [("Monday", "January"), ("Thursday", "February"), (None, None)],
+    ]
+
+
+def test_a_repeated_key_multiplies_no_session(spark, warehouse, tmp_path):
+    films = [movie(1), movie(1), movie(2, "Two"), movie(2, "Other")]
+    star = star_of(spark, films, USERS * 2, [*SESSIONS, session(5), session(5, mins=1)])
+    outcomes = loading.load_star_quarantine(star, warehouse, str(tmp_path))
+    assert sorted(rows_of(outcomes.where("table_name <> 'users'").drop("highest_key"))) == [
+        ("movies", "conflicting_key", 2, 2),
+        ("movies", "loaded", 1, 1),
+        ("movies", "repeat", 1, 1),
+        ("watch_sessions", "conflicting_key", 2, 5),
+        ("watch_sessions", "loaded", 2, 1),
+        ("watch_sessions", "unknown_movie", 1, 2),
+    ]
+
+
 def test_the_quarantine_holds_whole_rows_and_is_replaced(spark, warehouse, tmp_path):
     orphan = session(4, user=9)
     star = star_of(spark, MOVIES, USERS, [*SESSIONS, *[orphan] * 3])
@@ -125,10 +190,14 @@ def test_text_that_does_not_fit_is_quarantined_as_it_was_written(spark, warehous
     assert ("2", "guest", "1", 1, "wrong_type") in rows_of(spark.read.parquet(f"{tmp_path}/watch_sessions"))
 
 
-def test_the_database_reloads_and_enforces_its_keys(spark, star):
-    database = Database.embedded(spark)
+def test_the_database_reloads_and_enforces_its_keys(spark, caplog):
+    caplog.set_level(logging.INFO, "matinee")
+    database, star = Database.embedded(spark), star_of(
+        spark, MOVIES, USERS, [*SESSIONS, session(1), session(4, 9)]
+    )
     first, second = (in_any_order(loading.load_database(star, database)) for _ in range(2))
     assert first == second and len(first) == 3
+    assert "Left 2 rows of watch_sessions out of the database." in caplog.messages
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.append(STORED_SESSIONS, frame(spark, WATCH_SESSIONS, [session(8, film=9)]))
 
@@ -158,12 +227,24 @@ def test_a_refresh_resumes_after_its_finished_stages(spark, star, warehouse, tmp
         patch.setattr(Warehouse, "reload", stop)
         refreshing.refresh_warehouse(pages, star.users, star.watch_sessions, warehouse, str(tmp_path))
 
-    gone = [rows.limit(0) for rows in (pages, star.users, star.watch_sessions)]
-    assert rows_of(refreshing.refresh_warehouse(*gone, warehouse, str(tmp_path))) == [("Action", 1, 1, 7.01)]
+    monkeypatch.setattr(refreshing, "_newest_first", stop)
+    monkeypatch.setattr(refreshing, "clean_catalogue", stop)
+    report = refreshing.refresh_warehouse(pages, star.users, star.watch_sessions, warehouse, str(tmp_path))
+    assert rows_of(report) == [("Action", 1, 1, 7.01)]
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine").select("session_id", "outcome")
     assert rows_of(set_aside) == [(2, "unknown_movie")]
 
 
+def test_a_finished_refresh_starts_again_for_new_input(spark, star, warehouse, tmp_path):
+    for feed, genre in [("popular", "Action"), ("popular", "Action"), ("upcoming", "Adventure")]:
+        pages = frame(spark, FEED_PAGES, [response(1, [{"id": 1, "title": "One"}], feed=feed)])
+        report = refreshing.refresh_warehouse(
+            pages, star.users, star.watch_sessions, warehouse, str(tmp_path)
+        )
+        assert rows_of(report) == [(genre, 1, 1, None)]
+    assert warehouse.sessions.version() == 2
+
+
 def test_a_refresh_with_a_broken_key_keeps_the_stored_tables(spark, star, warehouse, tmp_path):
     loading.load_star(star, warehouse)
     before = contents(warehouse)
@@ -181,8 +262,8 @@ def updates(spark):
 
 
 @pytest.fixture
-def stored_sessions(spark, star, tmp_path):
-    return deliveries.load_once(deliveries.session_table(spark, str(tmp_path)), star.watch_sessions)
+def stored_sessions(star, warehouse):
+    return deliveries.load_once(warehouse.sessions, star.watch_sessions)
 
 
 def test_an_append_touches_no_stored_file_and_adds_nothing_twice(stored_sessions, updates):
@@ -209,20 +290,70 @@ def test_an_upsert_moves_a_session_and_leaves_other_months_alone(stored_sessions
     assert stored_sessions.read(["2024-01-01"]).inputFiles() == january
 
 
-def test_totals_count_a_repeated_delivery_once(spark, star, updates, tmp_path):
-    log = star.watch_sessions
-    totals = deliveries.load_once(deliveries.totals_table(spark, str(tmp_path)), deliveries.daily_totals(log))
+def test_totals_count_a_repeated_delivery_once(warehouse, stored_sessions, updates):
+    totals = deliveries.totals_table(warehouse)
+    deliveries.refresh_daily_totals(totals, stored_sessions)
     january = totals.read(["2024-01-01"]).inputFiles()
     for _ in range(2):
-        refreshed = deliveries.refresh_daily_totals(totals, log, updates)
+        deliveries.upsert_sessions(stored_sessions, updates)
+        refreshed = deliveries.refresh_daily_totals(totals, stored_sessions)
         assert in_any_order(refreshed.select("watch_date", "sessions")) == in_any_order(
             [(None, 1), (date(2024, 1, 1), 1), (date(2024, 3, 2), 2)]
         )
     assert totals.read(["2024-01-01"]).inputFiles() == january
 
 
-def test_merging_an_extract_again_changes_no_film(spark, star, tmp_path):
-    table = deliveries.load_once(deliveries.catalogue_table(spark, str(tmp_path)), star.movies)
+def test_an_older_delivery_does_not_undo_a_newer_one(spark, warehouse, stored_sessions):
+    # The newer version of session 1 only confirms what is logged.
+    older = [session(key, at="2023-06-01") | {"update_no": key} for key in (1, 2)]
+    newer = [SESSIONS[0] | {"update_no": 3}, session(2, at="2024-01-01") | {"update_no": 4}]
+    for delivery in (older[1:], newer, older):
+        merged = deliveries.upsert_sessions(stored_sessions, frame(spark, SESSION_UPDATES, delivery))
+        totals = deliveries.refresh_daily_totals(deliveries.totals_table(warehouse), stored_sessions)
+    assert dict(rows_of(merged.select("session_id", F.year("watched_at")))) == {1: 2024, 2: 2024, 3: None}
+    assert dict(rows_of(totals.select("watch_date", "sessions"))) == {date(2024, 1, 1): 2, None: 1}
+
+
+def test_the_incremental_run_keeps_all_columns_current_despite_a_stop(spark, warehouse, updates, tmp_path):
+    stored = movie(1, rating="7.00", release_year=1999, original_language="sv", category="top_rated")
+    loading.load_star(star_of(spark, [stored, MOVIES[1]], USERS, SESSIONS), warehouse)
+    film = {"title": "New", "category": "popular", "release_date": "2020-02-02", "vote_average": 8.5}
+    raw = frame(
+        spark, RAW_MOVIES, [film | {"source_order": key, "id": key, "popularity": key} for key in (1, 3)]
+    )
+    with stopping_at_commit(2):
+        upkeep.report_after_deliveries(warehouse, raw, updates, str(tmp_path))
+    upkeep.report_after_deliveries(warehouse, raw, updates, str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/genre_popularity")) == [("Drama", 3, 8.5)]
+    films = warehouse.read().movies.where("movie_id <> 2").select(
+        "release_year", "original_language", "category"
+    )
+    assert sorted(rows_of(films)) == [(1999, "sv", "top_rated"), (2020, None, "popular")]
+    assert derived_values(warehouse) == [
+        [("Excellent", "Low"), ("Poor", "Low"), ("Excellent", "High")],
+        [("Monday", "January"), ("Saturday", "March"), (None, None), ("Saturday", "March")],
+    ]
+
+
+def test_an_erased_id_is_in_no_file_and_no_replay_brings_it_back(spark, star, stored_sessions, updates):
+    deliveries.upsert_sessions(stored_sessions, updates)
+    open_accounts = star.users.where("user_id = 2")
+    with stopping_at_commit(1):
+        upkeep.erase_closed_accounts(stored_sessions, open_accounts)
+    assert upkeep.erase_closed_accounts(stored_sessions, open_accounts) == (1, 3, [])
+    deliveries.upsert_sessions(stored_sessions, updates)
+    assert upkeep.erase_closed_accounts(stored_sessions, open_accounts) == (0, 0, [])
+    every_file = spark.read.option("recursiveFileLookup", True).parquet(stored_sessions.path)
+    assert sorted(rows_of(every_file.select("session_id", "user_id", "erased"))) == [
+        (1, None, True),
+        (2, None, True),
+        (3, None, None),
+        (4, None, True),
+    ]
+
+
+def test_merging_an_extract_again_changes_no_film(spark, star, warehouse):
+    table = deliveries.load_once(warehouse.movies, star.movies)
     fresh = [{"source_order": key, "id": key, "title": "New", "category": "popular"} for key in (2, 3)]
     for _ in range(2):
         merged = deliveries.upsert_catalogue(table, frame(spark, RAW_MOVIES, fresh))
