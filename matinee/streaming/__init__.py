@@ -1,7 +1,6 @@
 """Jobs that keep stored tables current while sessions or feed pages arrive.
 
 Late rows and copies count correctly however late they come. That rules out a watermark, and without
-one Spark's state store would only grow. The state therefore lives in partitioned tables, and a batch
-rewrites just the partitions that it affects. No result depends on arrival order, batch boundaries or
-restarts.
+one Spark's state store would only grow. The state therefore lives in tables, to which a batch appends
+just what it changes. No result depends on arrival order, batch boundaries or restarts.
 """

@@ -6,26 +6,32 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions.times import hour_start, month_start
+from matinee.operators.merge import rows_with_keys
 from matinee.operators.ranking import top_per_group
-from matinee.operators.reshape import stack
-from matinee.plans.reports.standard import FILM_LABEL, genre_panel, trending_panel
-from matinee.plans.viewing import having, session_totals, sums, watch_date, with_genre
-from matinee.schemas import MOVIES, WATCH_SESSIONS
+from matinee.operators.reshape import conform, stack
+from matinee.plans.reports.standard import FILM_LABEL, genre_panel, hourly_panel, trending_panel
+from matinee.plans.viewing import having, latest_versions, session_totals, sums, watch_date, with_genre
+from matinee.schemas import MOVIES, SESSION_UPDATES, WATCH_SESSIONS
 from matinee.session import side_by_side
 from matinee.sources.scratch import new_folder, staged
-from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.job import DistinctSessionJob, StreamJob, add_into
-
-PANEL_COLUMNS = {
-    "panel": "string",
-    "watch_hour": "int",
-    "genre": "string",
-    "title": "string",
-    "vote_average": MOVIES.columns["vote_average"],
-    "sessions": "bigint",
+from matinee.sources.tables import read_table, read_tables, stream_table
+from matinee.sources.warehouse import identifier
+from matinee.streaming.job import DistinctSessionJob, StreamJob
+
+# Each panel's columns, in the order of their display names.
+PANELS = {
+    "hour": ("watch_hour", "sessions"),
+    "genre": ("genre", "sessions"),
+    "film": (*FILM_LABEL, "sessions"),
+}
+VERSION_COLUMNS = {
+    name: SESSION_UPDATES.columns[name] for name in ("session_id", "update_no", "movie_id", "watch_hour")
 }
+# The number under which the log is counted, before any batch of the stream.
+LOG_BATCH = -1
 HOURLY_COLUMNS = {
     "hour_start": "timestamp_ntz",
     "genre": "string",
@@ -44,34 +50,87 @@ CHART_COLUMNS = {
 
 
 class DashboardPanels(StreamJob):
-    """Publishes the hour, genre and film panels after each batch. Rows count as they arrive."""
+    """Publishes the hour, genre and film panels after each batch. Rows count as they arrive.
+
+    Each panel is one plain Parquet file under its display names, always in ``folder/published/<panel>``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
         self.movies = movies
-        self.hours = self.table("hours", {"watch_hour": "int", "sessions": "bigint"})
-        self.films = self.table("films", {"movie_id": "bigint", "sessions": "bigint"})
-        self.panels = self.table("panels", PANEL_COLUMNS)
+        self.hours = self.tally("hours", {"watch_hour": "int", "sessions": "bigint"}, ["watch_hour"])
+        self.films = self.tally("films", {"movie_id": "bigint", "sessions": "bigint"}, ["movie_id"])
+
+    def location(self, panel: str) -> str:
+        return f"{self.folder}/published/{panel}"
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select("watch_hour", "movie_id", F.lit(1).alias("sessions"))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.publish()
+        return super().start(stream, every)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        tallies = [
-            partial(add_into, self.hours, batch, ["watch_hour"], number),
-            partial(add_into, self.films, batch, ["movie_id"], number),
-        ]
-        side_by_side(self.spark, tallies)
+        self.count(batch, number)
+        self.publish()
+
+    def count(self, changes: DataFrame, number: int) -> None:
+        side_by_side(self.spark, (partial(tally.add, changes, number) for tally in (self.hours, self.films)))
+
+    def publish(self) -> None:
+        def replace(name: str, panel: DataFrame) -> None:
+            # The panel is worked out elsewhere, so that its location is empty only while it is copied.
+            with staged(panel.coalesce(1), "panel") as ready:
+                ready.write.parquet(self.location(name), mode="overwrite")
+
         films = self.films.read().toDF("movie_id", "total_watches").join(self.movies, "movie_id")
-        panels = {
-            "hour": self.hours.read(),
-            "genre": genre_panel(films).toDF("genre", "sessions"),
-            "film": trending_panel(films).toDF(*FILM_LABEL, "sessions"),
-        }
-        self.panels.replace(stack(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items()))
+        panels = hourly_panel(self.hours.read()), genre_panel(films), trending_panel(films)
+        side_by_side(self.spark, (partial(replace, *named) for named in zip(PANELS, panels)))
+
+    def register_views(self, name: str) -> None:
+        """One view for each panel, ``<name>_<panel>``, which shows whatever was last published."""
+        for panel in PANELS:
+            view, location = identifier(f"{name}_{panel}"), identifier(self.location(panel))
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.{location}")
 
     def result(self) -> DataFrame:
-        return self.panels.read()
+        published = (
+            self.spark.read.parquet(self.location(name)).toDF(*columns).withColumn("panel", F.lit(name))
+            for name, columns in PANELS.items()
+        )
+        return stack(published).select("panel", "watch_hour", "genre", "title", "vote_average", "sessions")
+
+
+class LivePanels(DashboardPanels):
+    """Publishes the panels of a log, and keeps them right while a stream of updates corrects it.
+
+    Each session counts once, in its newest version. A batch takes back what the versions before it
+    counted and adds what those after it do, so an update that is old or repeated changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, log: DataFrame, movies: DataFrame) -> None:
+        super().__init__(spark, folder, movies)
+        self.log = log
+        self.versions = self.change_log("versions", VERSION_COLUMNS, latest_versions)
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*VERSION_COLUMNS)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.versions.add(conform(self.log, VERSION_COLUMNS), LOG_BATCH)
+        self.count(self.versions.read().withColumn("sessions", F.lit(1)), LOG_BATCH)
+        return super().start(stream, every)
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        known = latest_versions(rows_with_keys(self.versions.table.read(), batch, "session_id"))
+        with staged(known, "versions") as before:
+            after = latest_versions(before.unionByName(batch))
+            signed = before.withColumn("sessions", F.lit(-1)), after.withColumn("sessions", F.lit(1))
+            self.count(stack(signed), number)
+        # The versions are recorded last, so a batch that is applied again works out the same changes.
+        self.versions.add(batch, number)
+        self.publish()
 
 
 class HourlyGenreTotals(DistinctSessionJob):
@@ -80,7 +139,8 @@ class HourlyGenreTotals(DistinctSessionJob):
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
         self.movies = movies
-        self.totals = self.table("totals", HOURLY_COLUMNS, month_start(F.col("hour_start")))
+        month = month_start(F.col("hour_start"))
+        self.totals = self.tally("totals", HOURLY_COLUMNS, ["hour_start", "genre"], month)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return having(stream, "movie_id", "watched_at").drop("user_id", "watch_hour")
@@ -88,7 +148,7 @@ class HourlyGenreTotals(DistinctSessionJob):
     def apply_new(self, sessions: DataFrame, number: int) -> None:
         hour = hour_start(F.col("watched_at")).alias("hour_start")
         added = with_genre(sessions, self.movies).groupBy(hour, "genre").agg(*session_totals())
-        add_into(self.totals, added, ["hour_start", "genre"], number)
+        self.totals.add(added, number)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -102,7 +162,8 @@ class TrendingFilms(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.movies, self.days, self.count = movies, days, count
-        self.daily = self.table("daily", DAILY_COLUMNS, month_start(F.col("watch_date")))
+        month = month_start(F.col("watch_date"))
+        self.daily = self.tally("daily", DAILY_COLUMNS, ["watch_date", "movie_id"], month)
         self.charts = self.table("charts", CHART_COLUMNS)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -110,7 +171,7 @@ class TrendingFilms(StreamJob):
         return dated.select(watch_date(), "movie_id", F.lit(1).alias("watches"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        add_into(self.daily, batch, ["watch_date", "movie_id"], number)
+        self.daily.add(batch, number)
         periods = batch.select("watch_date").distinct().select(self._last_dates()).distinct()
         with staged(periods, "periods") as changed:
             unchanged = self.charts.read().join(changed, "last_date", "left_anti")
@@ -123,10 +184,10 @@ class TrendingFilms(StreamJob):
 
     def _draw_charts(self, periods: DataFrame) -> DataFrame:
         covered = F.explode(F.sequence(F.date_sub("last_date", self.days - 1), "last_date"))
-        months = self.daily.partitions_of(periods.select(covered.alias("watch_date")))
+        months = self.daily.table.partitions_of(periods.select(covered.alias("watch_date")))
         watches = (
-            self.daily.read(months)
-            # A film has one row per day, and its periods are then added up without another shuffle.
+            self.daily.table.read(months)
+            # A film has few rows per day, and its periods are then added up without another shuffle.
             .repartition("movie_id")
             .join(self.movies, "movie_id", "left_semi")
             .select(self._last_dates(), "movie_id", "watches")
@@ -148,6 +209,15 @@ def run_stream_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame
     return job.drain(stream_table(spark, data_dir, WATCH_SESSIONS))
 
 
+def run_serve_live_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the log's three panels, and keep them right while the delivery streams in."""
+    fixed = read_tables(spark, data_dir, WATCH_SESSIONS, MOVIES)
+    job = LivePanels(spark, new_folder(spark, "live-panels"), *fixed)
+    panels = job.drain(stream_table(spark, data_dir, SESSION_UPDATES))
+    job.register_views("live_panels")
+    return panels
+
+
 def run_stream_hourly_genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into totals for each genre and hour."""
     job = HourlyGenreTotals(spark, new_folder(spark, "hourly"), read_table(spark, data_dir, MOVIES))

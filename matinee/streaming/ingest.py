@@ -14,7 +14,7 @@ from matinee.session import side_by_side
 from matinee.sources.feeds import ORDER_IN_FEED, feed_records, is_usable, order_in_crawl
 from matinee.sources.scratch import new_folder, staged
 from matinee.sources.tables import read_tables, stream_table
-from matinee.streaming.job import StreamJob, fold_into, new_sessions
+from matinee.streaming.job import StreamJob, new_sessions
 
 FILM_VALUES = ("title", "vote_average", "vote_count", "popularity")
 CATALOGUE_COLUMNS = {
@@ -60,10 +60,9 @@ class CatalogueUpsert(StreamJob):
     A stored film remembers where its record came from, so a page that lands late can lose to it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        bucket = F.pmod(F.xxhash64("movie_id"), F.lit(buckets))
-        self.catalogue = self.table("catalogue", CATALOGUE_COLUMNS, bucket)
+        self.catalogue = self.change_log("catalogue", CATALOGUE_COLUMNS, self._winners)
         self.unusable = self.table("unusable", FEED_PAGES.columns)
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -72,7 +71,7 @@ class CatalogueUpsert(StreamJob):
             .where(F.col("id").isNotNull() & (F.col("title") != ""))
             .withColumns({"movie_id": F.col("id"), "first_seen": F.col("crawl_date")})
         )
-        steps = [partial(fold_into, self.catalogue, records, self._winners, number)]
+        steps = [partial(self.catalogue.add, records, number)]
         if self.unusable.progress() < number:
             steps.append(partial(self.unusable.append, batch.where(~is_usable()), number))
         side_by_side(self.spark, steps)

@@ -3,15 +3,48 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.merge import unseen_rows
 from matinee.operators.reshape import stack
 from matinee.sources.scratch import staged
-from matinee.sources.stored import StoredTable
+from matinee.sources.stored import Combine, StoredTable
+
+# The number of batches that a partition collects before the newest of them are merged.
+MOST_FOLDERS = 8
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """State to which each batch appends its changes, so that it costs no more than those.
+
+    ``resolve`` sums any number of changes up, in whatever order and grouping: all of them on reading,
+    and the newest ones from time to time for good.
+    """
+
+    table: StoredTable
+    resolve: Combine
+
+    def add(self, changes: DataFrame, number: int) -> None:
+        """Append the changes of batch ``number``, unless that has been done."""
+        if self.table.progress() < number or not self.table.exists():
+            typed = changes.select(*(F.col(name).cast(kind) for name, kind in self.table.columns.items()))
+            self.table.append(self.resolve(typed), number)
+
+    def read(self) -> DataFrame:
+        return self.table.read() if self.table.is_compact() else self.resolve(self.table.read())
+
+
+def add_up(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum all columns but the keys. A group whose first such column comes to 0 has no row."""
+    measures = [name for name in changes.columns if name not in keys]
+    return changes.groupBy(*keys).sum(*measures).toDF(*keys, *measures).where(F.col(measures[0]) != 0)
 
 
 class StreamJob(ABC):
@@ -20,9 +53,22 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._tables: list[tuple[StoredTable, Combine]] = []
 
     def table(self, name: str, columns: dict[str, str], partition: Column | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", columns, partition)
+        return self.change_log(name, columns, lambda rows: rows, partition).table
+
+    def change_log(
+        self, name: str, columns: dict[str, str], resolve: Combine, partition: Column | None = None
+    ) -> ChangeLog:
+        table = StoredTable(self.spark, f"{self.folder}/{name}", columns, partition)
+        self._tables.append((table, resolve))
+        return ChangeLog(table, resolve)
+
+    def tally(
+        self, name: str, columns: dict[str, str], keys: Sequence[str], partition: Column | None = None
+    ) -> ChangeLog:
+        return self.change_log(name, columns, partial(add_up, keys=keys), partition)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that the job needs, chosen before a batch so that the scan prunes."""
@@ -36,12 +82,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def register_views(self, name: str) -> None:
+        """Make what the job has published readable by name from SQL."""
+        self.result().createOrReplaceTempView(name)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch and keep the tables tidy. What it supersedes stays until the next batch."""
+        for table, _ in self._tables:
+            table.reclaim()
+        self.apply(batch, number)
+        for table, resolve in self._tables:
+            table.compact(resolve, MOST_FOLDERS)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at intervals of ``every``, or else work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.narrow(stream)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -78,30 +136,3 @@ def new_sessions(batch: DataFrame, *tables: StoredTable) -> DataFrame:
     sessions = batch.dropDuplicates(["session_id"])
     stored = [table.read().select("session_id") for table in tables if table.exists()]
     return unseen_rows(stack(stored), sessions, "session_id") if stored else sessions
-
-
-def fold_into(
-    table: StoredTable,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    number: int,
-    affected: DataFrame | None = None,
-) -> None:
-    """Combine the rows of batch ``number`` with the stored ones, unless that has been done.
-
-    The partitions of ``affected`` are rewritten; by default those to which the new rows belong.
-    """
-    if table.progress() < number:
-        touched = table.partitions_of(rows if affected is None else affected)
-        together = table.read(touched).unionByName(rows.select(*table.columns))
-        table.replace(combine(together), touched, number)
-
-
-def add_into(table: StoredTable, rows: DataFrame, keys: list[str], number: int) -> None:
-    """Add a batch to stored totals. Every column other than the keys is summed."""
-    measures = [name for name in table.columns if name not in keys]
-
-    def add_up(together: DataFrame) -> DataFrame:
-        return together.groupBy(*keys).sum(*measures).toDF(*keys, *measures)
-
-    fold_into(table, rows, add_up, number)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.times import hour_start, minutes, month_start
 from matinee.operators.ranking import first_per_key
+from matinee.operators.reshape import stack
 from matinee.plans.viewing import having, sums
 from matinee.schemas import WATCH_SESSIONS
-from matinee.sources.scratch import new_folder
+from matinee.sources.scratch import new_folder, staged
 from matinee.sources.tables import stream_table
-from matinee.streaming.job import DistinctSessionJob, StreamJob, fold_into
+from matinee.streaming.job import DistinctSessionJob, StreamJob
 
 SITTING_COLUMNS = {
     "user_id": "bigint",
@@ -24,7 +23,6 @@ SITTING_COLUMNS = {
 }
 SHELF_KEY = ("user_id", "movie_id")
 RECENCY = ("watched_at", "session_id")
-FINISHED = "finished"
 SHELF_COLUMNS = {
     name: WATCH_SESSIONS.columns[name]
     for name in (*SHELF_KEY, "session_id", "watched_at", "watch_duration_mins", "completed")
@@ -62,7 +60,9 @@ class Sittings(DistinctSessionJob):
     def __init__(self, spark: SparkSession, folder: str, pause_mins: int = 30) -> None:
         super().__init__(spark, folder)
         self.pause_mins = pause_mins
-        self.sittings = self.table("sittings", SITTING_COLUMNS, month_start(F.col("started_at")))
+        # A sitting that has been united with others is cancelled by a copy whose count is -1.
+        month, columns = month_start(F.col("started_at")), {**SITTING_COLUMNS, "count": "bigint"}
+        self.sittings = self.tally("sittings", columns, list(SITTING_COLUMNS), month)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         length = F.greatest("watch_duration_mins", F.lit(0))
@@ -76,21 +76,29 @@ class Sittings(DistinctSessionJob):
         )
 
     def apply_new(self, sessions: DataFrame, number: int) -> None:
-        unite = partial(unite_sittings, pause_mins=self.pause_mins)
-        fold_into(self.sittings, sessions, unite, number, self._within_reach(sessions))
-
-    def _within_reach(self, sessions: DataFrame) -> DataFrame:
-        """The stored sittings that lie near enough to a viewer's new sessions to be changed."""
         pause = minutes(self.pause_mins)
         reach = sessions.groupBy("user_id").agg(
             (F.min("started_at") - pause).alias("earliest"), (F.max("ended_at") + pause).alias("latest")
         )
-        return self.sittings.read().join(reach, "user_id").where(
-            (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        )
+        with staged(reach, "reach") as reach, staged(self._within(reach), "sittings") as before:
+            after = unite_sittings(stack([before, sessions]), self.pause_mins)
+            changes = stack([before.withColumn("count", F.lit(-1)), after.withColumn("count", F.lit(1))])
+            self.sittings.add(changes, number)
+
+    def _within(self, reach: DataFrame) -> DataFrame:
+        """The stored sittings that lie near enough to their viewer's new sessions to be changed."""
+
+        def overlaps(earliest: Column, latest: Column) -> Column:
+            return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+
+        # As constants, the bounds of the whole batch let the scan skip all other files.
+        bounds = reach.agg(F.min("earliest").cast("string"), F.max("latest").cast("string")).first()
+        near = self.sittings.table.read().where(overlaps(*(F.lit(at).cast("timestamp_ntz") for at in bounds)))
+        own = near.join(reach, "user_id").where(overlaps(F.col("earliest"), F.col("latest")))
+        return self.sittings.resolve(own.select(*near.columns))
 
     def result(self) -> DataFrame:
-        return self.sittings.read()
+        return self.sittings.read().drop("count")
 
 
 def _latest_per_film(sessions: DataFrame) -> DataFrame:
@@ -100,31 +108,22 @@ def _latest_per_film(sessions: DataFrame) -> DataFrame:
 class ContinueWatching(StreamJob):
     """Keeps the films whose latest session each viewer left unfinished.
 
-    A finished session moves from the shelf to a partition of its own, which is only ever appended to.
-    There it keeps an older session that arrives late from bringing the film back.
+    The latest session of a finished film is kept too, out of sight. It stops an older session that
+    arrives late from bringing the film back.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        month = month_start(F.col("watched_at")).cast("string")
-        self.shelf = self.table("shelf", SHELF_COLUMNS, F.when(F.col("completed"), FINISHED).otherwise(month))
+        self.shelf = self.change_log("shelf", SHELF_COLUMNS, _latest_per_film)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return having(stream, *SHELF_KEY, "watched_at").select(*SHELF_COLUMNS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        finished = self.shelf.read([FINISHED]).select(F.struct("*").alias("done"))
-        same_film = [F.col(name) == F.col("done")[name] for name in SHELF_KEY]
-        no_later = F.struct(*RECENCY) <= F.struct(*(F.col("done")[name].alias(name) for name in RECENCY))
-        news = _latest_per_film(batch).join(finished, [*same_film, no_later], "left_anti")
-        challenged = self._unfinished().join(batch.select(*SHELF_KEY).distinct(), list(SHELF_KEY))
-        fold_into(self.shelf, news, _latest_per_film, number, challenged)
-
-    def _unfinished(self) -> DataFrame:
-        return self.shelf.read().where(~F.col("completed").eqNullSafe(True))
+        self.shelf.add(batch, number)
 
     def result(self) -> DataFrame:
-        return self._unfinished().drop("completed")
+        return self.shelf.read().where(~F.col("completed").eqNullSafe(True)).drop("completed")
 
 
 def run_stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,28 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.cli import STREAM_JOBS
+from matinee.operators.reshape import conform
 from matinee.queries import all_queries
-from matinee.schemas import FEED_PAGES, WATCH_SESSIONS
+from matinee.schemas import FEED_PAGES, MOVIES, USERS, WATCH_SESSIONS
+from matinee.sources.scratch import materialise
 from matinee.sources.tables import read_tables, stream_table
 from matinee.streaming.ingest import CatalogueUpsert
+from matinee.streaming.job import MOST_FOLDERS
 from matinee.streaming.viewers import ContinueWatching, Sittings
 from tests.building import frame, response, session
 from tests.comparing import assert_matches_sql, rows_of
+from tests.measuring import measured_work
 from tests.stopping import stopping_at_commit
 
 # Each job's query, and the number of tables that it changes in a batch.
 JOBS = {
     "sessions": ("stream_ingest_sessions", 2),
     "catalogue": ("stream_catalogue_upsert", 2),
-    "panels": ("stream_dashboard_panels", 3),
+    "panels": ("stream_dashboard_panels", 2),
+    "live-panels": ("serve_live_panels", 3),
     "hourly-totals": ("stream_hourly_genre_totals", 2),
     "trending": ("stream_trending_films", 2),
     "sittings": ("stream_sittings", 2),
@@ -48,6 +54,48 @@ def test_shuffled_batches_and_a_stop_halfway_through_one(spark, awkward_dir, tmp
     assert_matches_sql(arrive_and_drain(2), all_queries()[query].sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["sessions", "catalogue", "live-panels", "hourly-totals", "sittings", "shelves"]
+)
+def test_a_tiny_batch_costs_little_however_much_is_stored(spark, tmp_path, name):
+    number = F.col("id")
+    made_up = spark.range(50_000).withColumns(
+        {
+            **dict.fromkeys(["session_id", "response_id", "update_no", "page"], number),
+            "user_id": number % 20_000,
+            "movie_id": number % 7,
+            "watched_at": F.expr("TIMESTAMP_NTZ '2024-01-01' + INTERVAL 10 MINUTES * id"),
+            "completed": number % 2 == 0,
+            "status": F.lit(200),
+            "body": F.format_string('{"results": [{"id": %d, "title": "Film"}]}', number),
+        }
+    )
+    tables = {
+        MOVIES.name: conform(spark.range(7).toDF("movie_id"), MOVIES.columns),
+        USERS.name: conform(spark.range(20_000).toDF("user_id"), USERS.columns),
+        WATCH_SESSIONS.name: frame(spark, WATCH_SESSIONS, []),
+    }
+    job_type, followed, fixed = STREAM_JOBS[name]
+    job = job_type(spark, str(tmp_path), *(tables[table.name] for table in fixed))
+    # The tiny batch spans all stored months and ids.
+    large, tiny = (
+        materialise(conform(made_up.where((number % 4999 == 0) == chosen), followed.columns), "batch")
+        for chosen in (False, True)
+    )
+    job.process(job.narrow(large), 0)
+    with measured_work(spark) as work:
+        job.process(job.narrow(tiny), 1)
+    assert 10 <= work["written"] < 100 and work["shuffled"] < 500
+
+
+def test_a_long_stream_keeps_few_folders(spark, tmp_path):
+    job = ContinueWatching(spark, str(tmp_path))
+    for number in range(2 * MOST_FOLDERS):
+        job.process(job.narrow(frame(spark, WATCH_SESSIONS, [session(number)])), number)
+    assert len(list((tmp_path / "shelf").glob("change-*"))) <= MOST_FOLDERS
+    assert rows_of(job.result().select("session_id")) == [(number,)]
+
+
 def after_each(job, table, batches, *columns):
     """The chosen columns of the job's result after each batch."""
     for number, rows in enumerate(batches):
