@@ -13,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee import schemas
 from matinee.plans.feeds import extract, history, landing
 from matinee.plans.reports import publishing
-from matinee.plans.warehouse import deliveries, enriching, importing, loading, preparing, refreshing
+from matinee.plans.warehouse import (
+    deliveries,
+    deriving,
+    enriching,
+    importing,
+    loading,
+    preparing,
+    refreshing,
+    upkeep,
+)
 from matinee.queries import all_queries
 from matinee.session import build_session
+from matinee.sources import files
 from matinee.sources.database import Database
 from matinee.sources.feeds import genre_lookup
 from matinee.sources.scratch import discarding_scratch
 from matinee.sources.service import HttpService
-from matinee.sources.tables import (
-    read_star,
-    read_table,
-    read_tables,
-    register_views,
-    stream_table,
-    with_calendar_names,
-)
+from matinee.sources.stored import StoredTable
+from matinee.sources.tables import read_star, read_table, read_tables, register_views, stream_table
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import dashboards, ingest, viewers
 
@@ -41,6 +45,7 @@ STREAM_JOBS = {
     "sessions": (ingest.SessionIngest, schemas.WATCH_SESSIONS, [schemas.USERS, schemas.MOVIES]),
     "catalogue": (ingest.CatalogueUpsert, schemas.FEED_PAGES, []),
     "panels": (dashboards.DashboardPanels, schemas.WATCH_SESSIONS, [schemas.MOVIES]),
+    "live-panels": (dashboards.LivePanels, schemas.SESSION_UPDATES, [schemas.WATCH_SESSIONS, schemas.MOVIES]),
     "hourly-totals": (dashboards.HourlyGenreTotals, schemas.WATCH_SESSIONS, [schemas.MOVIES]),
     "trending": (dashboards.TrendingFilms, schemas.WATCH_SESSIONS, [schemas.MOVIES]),
     "sittings": (viewers.Sittings, schemas.WATCH_SESSIONS, []),
@@ -74,9 +79,7 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _rows_to_load(spark: SparkSession, args: Namespace) -> schemas.Star:
-    if args.csv:
-        return preparing.read_prepared(spark, args.csv)
-    return with_calendar_names(read_star(spark, args.input))
+    return preparing.read_prepared(spark, args.csv) if args.csv else read_star(spark, args.input)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
@@ -84,9 +87,15 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     service = HttpService(args.base_url, connections=args.connections)
     genres = f"{args.output}/{schemas.GENRE_RESPONSES.name}.parquet"
     service.genre_response(spark).write.parquet(genres, mode="append")
-    pages = landing.crawl_pages(spark, args.crawl_date, args.pages)
     table = landing.landing_table(spark, f"{args.output}/landing")
-    landing.land_feed_pages(service, pages, table, strict=args.strict, instalments=args.instalments)
+    options = {"strict": args.strict, "instalments": args.instalments}
+    if args.pages is None:
+        landing.land_whole_feeds(service, args.crawl_date, table, **options)
+    else:
+        pages = landing.crawl_pages(spark, args.crawl_date, args.pages)
+        landing.land_feed_pages(service, pages, table, **options)
+        if unfinished := landing.unfinished_feeds(table, args.crawl_date):
+            log.warning("These feeds have more than %d pages: %s.", args.pages, ", ".join(sorted(unfinished)))
     _show(landing.failed_pages(table))
 
 
@@ -138,24 +147,46 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Apply session_updates to the stored sessions and their daily totals."""
-    sessions = deliveries.session_table(spark, f"{args.output}/sessions")
-    if not sessions.exists():
-        deliveries.load_once(sessions, read_table(spark, args.input, schemas.WATCH_SESSIONS).distinct())
-    totals = deliveries.totals_table(spark, f"{args.output}/daily_totals")
-    deliveries.load_once(totals, deliveries.daily_totals(sessions.read()))
-    updates = read_table(spark, args.input, schemas.SESSION_UPDATES)
-    # The totals go first, as they need to see the months that corrected sessions leave.
-    deliveries.refresh_daily_totals(totals, sessions.read(), updates)
-    deliveries.upsert_sessions(sessions, updates)
+    """Apply session_updates to the warehouse's sessions and their daily totals."""
+    warehouse = _warehouse(spark, args)
+    deliveries.upsert_sessions(warehouse.sessions, read_table(spark, args.input, schemas.SESSION_UPDATES))
+    deliveries.refresh_daily_totals(deliveries.totals_table(warehouse), warehouse.sessions)
+    warehouse.attach()
 
 
 def _merge_catalogue(spark: SparkSession, args: Namespace) -> None:
-    """Merge raw_movies into the stored catalogue, which starts as a copy of movies."""
-    table = deliveries.catalogue_table(spark, f"{args.output}/catalogue")
-    if not table.exists():
-        deliveries.load_once(table, read_table(spark, args.input, schemas.MOVIES))
-    deliveries.upsert_catalogue(table, read_table(spark, args.input, schemas.RAW_MOVIES))
+    """Merge raw_movies into the warehouse's films."""
+    warehouse = _warehouse(spark, args)
+    deliveries.upsert_catalogue(warehouse.movies, read_table(spark, args.input, schemas.RAW_MOVIES))
+    warehouse.attach()
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge raw_movies and session_updates into the warehouse, and republish all reports."""
+    raw, updates = read_tables(spark, args.input, schemas.RAW_MOVIES, schemas.SESSION_UPDATES)
+    _show(upkeep.report_after_deliveries(_warehouse(spark, args), raw, updates, args.output))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fill in the labels and calendar names that the warehouse's rows lack."""
+    deriving.backfill_derived_columns(_warehouse(spark, args))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> int:
+    """Erase the ids of accounts that the input's users lack. Exits with 1 while old folders hold any."""
+    warehouse = _warehouse(spark, args)
+    erasure = upkeep.erase_closed_accounts(warehouse.sessions, read_table(spark, args.input, schemas.USERS))
+    warehouse.attach()
+    for folder in erasure.folders_to_remove:
+        log.error("Remove %s to finish the erasure.", folder)
+    return REFUSED if erasure.folders_to_remove else 0
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded folders of a warehouse or a streaming job, which can be removed."""
+    for name in files.child_names(spark, args.folder):
+        for folder in StoredTable(spark, f"{args.folder}/{name}", {}).unused_folders():
+            print(folder)
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +219,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over movies, users and watch_sessions, and show or save the result."""
-    register_views(_star(spark, args))
+    star = _star(spark, args)
+    register_views(star)
+    for name in STREAM_JOBS.keys() & (files.child_names(spark, args.streams) if args.streams else ()):
+        job_type, _, fixed = STREAM_JOBS[name]
+        job = job_type(spark, f"{args.streams}/{name}", *(getattr(star, table.name) for table in fixed))
+        job.register_views(name.replace("-", "_"))
     _show_or_save(spark.sql(args.statement), args, "result")
 
 
@@ -197,6 +233,7 @@ _OPTIONS = {
     "--output": {"help": "folder under which the job writes"},
     "--warehouse": {"help": "folder of the three stored tables"},
     "--database": {"help": "their database name in Spark's catalog", "default": "viewing"},
+    "--streams": {"help": "output folder of streaming jobs, whose results become views"},
     "--csv": {"help": "output folder of the transform job"},
     "--landing": {"help": "landing table of the fetch job, to use in place of feed_pages"},
     "--extract": {"help": "CSV extract to use in place of the input's raw_movies"},
@@ -204,7 +241,7 @@ _OPTIONS = {
     "--strict": {"help": "stop if any page has no usable response", "action": "store_true"},
     "--genre-ids": {"help": "keep genre ids, so that films get true genres", "action": "store_true"},
     "--base-url": {"help": "address of the film service"},
-    "--pages": {"help": "pages per feed", "type": int, "default": 5},
+    "--pages": {"help": "pages per feed; default: all", "type": int},
     "--connections": {"help": "requests at a time", "type": int, "default": 8},
     "--instalments": {"help": "times to save during a crawl", "type": int, "default": 1},
     "--crawl-date": {"help": "default: today", "type": date.fromisoformat, "default": date.today()},
@@ -241,13 +278,17 @@ def build_parser() -> argparse.ArgumentParser:
     report = command("report", _report, "--output", one_of=any_star, accepts="--database")
     report.add_argument("names", nargs="*", help=", ".join(publishing.REPORT_NAMES))
     command("refresh", _refresh, "--input --warehouse --output", accepts="--database --landing")
-    command("deliver", _deliver, in_and_out)
-    command("merge-catalogue", _merge_catalogue, in_and_out)
+    command("deliver", _deliver, "--input --warehouse", accepts="--database")
+    command("merge-catalogue", _merge_catalogue, "--input --warehouse", accepts="--database")
+    command("update", _update, "--input --warehouse --output", accepts="--database")
+    command("backfill", _backfill, "--warehouse", accepts="--database")
+    command("erase", _erase, "--input --warehouse", accepts="--database")
+    command("unused", _unused).add_argument("folder")
     command("history", _history, "--output", one_of="--input --landing")
     command("import-sessions", _import_sessions, in_and_out)
     command("enrich", _enrich, "--output", one_of=any_star, accepts="--database")
     command("stream", _stream, in_and_out, accepts="--every").add_argument("job", choices=STREAM_JOBS)
-    command("sql", _sql, one_of=any_star, accepts="--database --output").add_argument("statement")
+    command("sql", _sql, one_of=any_star, accepts="--database --output --streams").add_argument("statement")
 
     query = command("query", _query, "--input", accepts="--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
@@ -265,6 +306,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with discarding_scratch(spark):
             return args.run(spark, args) or 0
-    except (landing.MissingPagesError, refreshing.BrokenKeyError) as refusal:
+    except (landing.MissingPagesError, preparing.WrongColumnsError, refreshing.BrokenKeyError) as refusal:
         log.error("%s", refusal)
         return REFUSED

@@ -9,9 +9,12 @@ import pytest
 from matinee import cli
 from matinee.plans.warehouse import deliveries
 from matinee.queries import all_queries
+from matinee.schemas import MOVIES
 from matinee.sources.service import HttpService
+from matinee.sources.tables import read_table
+from matinee.sources.warehouse import Warehouse
 from matinee.streaming.viewers import ContinueWatching
-from tests.building import session, write_tables
+from tests.building import movie, session, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -55,12 +58,48 @@ def test_refusals_are_signalled(awkward_dir, tmp_path):
     assert run(f"extract --input {awkward_dir} --output {tmp_path} --strict") == cli.REFUSED
 
 
-def test_a_delivery_can_be_applied_twice(spark, small_dir, tmp_path):
-    for _ in range(2):
-        assert run(f"deliver --input {small_dir} --output {tmp_path}") == 0
-    totals = deliveries.totals_table(spark, f"{tmp_path}/daily_totals").read()
+def test_reports_see_deliveries_which_can_be_applied_twice(spark, small_dir, tmp_path):
+    warehouse = Warehouse(spark, "delivered", f"{tmp_path}/warehouse")
+    deliveries.store_log(warehouse, small_dir)
+    deliveries.load_once(warehouse.movies, read_table(spark, small_dir, MOVIES))
+    target = f"--warehouse {warehouse.location} --database delivered"
+    for command in ("deliver", "merge-catalogue") * 2:
+        assert run(f"{command} --input {small_dir} {target}") == 0
+    totals = deliveries.totals_table(warehouse).read()
     assert_matches_sql(totals, all_queries()["refresh_daily_totals"].sql, small_dir)
 
+    assert run(f"report genre_popularity {target} --output {tmp_path}") == 0
+    stages = all_queries()["report_after_deliveries"].sql
+    after = f"SELECT genre, total_watches, avg_rating FROM ({stages}) WHERE stage = 'after'"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/genre_popularity"), after, small_dir)
+
+
+def test_an_erasure_names_the_old_folders_that_keep_it_from_being_complete(tmp_path, monkeypatch, capsys):
+    target = f"--input {tmp_path} --warehouse {tmp_path}/warehouse --database erased"
+    write_tables(tmp_path, movies=[movie(1)], users=[{"user_id": 1}], watch_sessions=[session(1)])
+    assert run(f"load {target}") == 0
+    write_tables(tmp_path)
+    # From here on, the load counts as an earlier run.
+    monkeypatch.setattr("matinee.sources.stored._own_changes", set())
+    assert run(f"erase {target}") == cli.REFUSED
+
+    capsys.readouterr()
+    assert run(f"unused {tmp_path}/warehouse") == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.startswith(f"{tmp_path}/warehouse/watch_sessions/")
+    shutil.rmtree(folder)
+    assert run(f"erase {target}") == 0
+
+
+def test_sql_reads_the_live_panels_by_name(spark, small_dir, tmp_path):
+    assert run(f"stream live-panels --input {small_dir} --output {tmp_path}") == 0
+    options = f"sql --input {small_dir} --streams {tmp_path} --output {tmp_path}".split()
+    assert cli.main(
+        [*options, 'SELECT "Genre" AS genre, "Total Watches" AS sessions FROM live_panels_genre']
+    ) == 0
+    genres = f"SELECT genre, sessions FROM ({all_queries()['serve_live_panels'].sql}) WHERE panel = 'genre'"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), genres, small_dir)
+
 
 def test_a_stream_leaves_its_result_in_its_folder(spark, small_dir, tmp_path):
     assert run(f"stream shelves --input {small_dir} --output {tmp_path}") == 0
@@ -72,7 +111,7 @@ def test_a_stream_leaves_its_result_in_its_folder(spark, small_dir, tmp_path):
     "command, written",
     [
         ("query top_users", "top_users"),
-        ("merge-catalogue", "catalogue"),
+        ("update --database updated --warehouse {}/warehouse", "top_movies"),
         ("history", "history"),
         ("import-sessions", "quarantine"),
         ("enrich", "wide_sessions"),
