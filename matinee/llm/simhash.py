@@ -120,13 +120,10 @@ def _bounded_buckets(nodes: DataFrame, distance: int, largest: int) -> DataFrame
     levels, masks = [], [0]
     pending = nodes.withColumn("mask", F.lit(0).cast("long"))
     while masks:
-        finer = [(mask, covering) for mask in masks for covering in covering_masks(distance, mask)]
-        tables = nodes.sparkSession.createDataFrame(pa.table(list(zip(*finer)), ["mask", "finer"]))
-        entries = (
-            pending.join(F.broadcast(tables), "mask")
-            .select("fingerprint", "node", F.col("finer").alias("mask"))
-            .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        finer = F.map_from_arrays(F.lit(masks), F.lit([covering_masks(distance, mask) for mask in masks]))
+        tables = F.explode(finer.cast("map<long, array<long>>")[F.col("mask")]).alias("mask")
+        entries = pending.select("fingerprint", "node", tables)
+        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = saved(entries.groupBy(*_BUCKET).count().where(F.col("count") > 1), "buckets")
         members = saved(lookup_join(entries, sizes, _BUCKET), "members")
         too_large = F.col("count") > largest
