@@ -1,7 +1,12 @@
-"""From raw documents to packed training sequences, in five stages with a stored table between each two."""
+"""From raw documents to packed training sequences, in five stages with a stored table between each two.
+
+Run it as ``spark-submit corpus_pipeline.py <input folder> <output folder>``.
+"""
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,8 @@ from matinee.llm.queries import DECISION_THRESHOLD, in_fold, read, standard_mix,
 from matinee.llm.repeats import remove_repeats
 from matinee.llm.simhash import drop_near_copies
 from matinee.llm.steps import saved
+from matinee.session import build_session
+from matinee.sources.scratch import discarding_scratch
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids and the pieces of documents in it."""
-    return standard_sequences(docs)
+    """One row per training sequence, with its token ids, the pieces in it and their documents."""
+    return standard_sequences(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 STAGES = [
@@ -58,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
     return result.drop(*set(result.columns) - set(docs.columns))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the training sequences, which must not exist")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with discarding_scratch(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
