@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -14,15 +15,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from matinee.llm.arrays import flat_bytes, slices_within
+from matinee.llm.arrays import as_strings, flat_bytes, slices_within
 
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 1_000_000
 _BYTES_AT_ONCE = 2**22
 _WORDS_AT_ONCE = 256
-# The published pattern of tokenizers that mark word ends: it matches everything but white space.
+_CLOSING_MARKS = ".,:;!?)]*#%&$\""
+
+# How tokenizers that mark word ends prepare a text: they lower its case, and split it by a published
+# pattern into runs of letters, digits and runs of other signs, without the white space.
+_LOWERING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTING = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,13 +43,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _discards_white_space(definition: dict) -> bool:
-    """Whether a tokenizer begins by splitting at white space, so that words can be encoded alone."""
-    step = definition["pre_tokenizer"] or {"type": None}
-    step = step.get("pretokenizers", [step])[0]
-    keeps_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    splits = step == keeps_words or step["type"] in ("Whitespace", "WhitespaceSplit")
-    return splits and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+def _encodes_words_alone(definition: dict) -> bool:
+    """Whether a word's ids depend neither on its neighbours and closing marks, nor on its capitals."""
+    normalising = (definition["normalizer"] or {}).get("normalizers")
+    splitting = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])[:1]
+    bracketed = all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    return normalising == _LOWERING and splitting == [_SPLITTING] and bracketed
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts for each word: its letters, lowered, and the marks after them; or else itself and nothing."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    plain = pc.utf8_is_alpha(stems)
+    data, bounds = flat_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(plain, stems, words)).to_numpy()
+    return as_strings(data, cuts).view(pa.string())
 
 
 class TextEncoder:
@@ -50,7 +69,7 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._by_word = _discards_white_space(json.loads(definition))
+        self._by_word = _encodes_words_alone(json.loads(definition))
         self._known: dict[str, bytes] = {}
 
     @cached_property
@@ -79,7 +98,9 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        parts = _stems_and_marks(words.dictionary).dictionary_encode()
+        ids, bounds = flat_bytes(self._look_up(parts.dictionary).take(parts.indices))
+        ids, bounds = flat_bytes(as_strings(ids, bounds[::2]).take(words.indices))
         for start, end in pairwise(bounds[split.offsets.to_numpy()]):
             yield ids[start:end].tobytes()
 
