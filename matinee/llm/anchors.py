@@ -28,8 +28,9 @@ _BLOCK_BYTES = 2**16
 _BUCKET_BYTES = 2**24
 # An anchor is crowded once it would fill this share of a partition.
 _CROWDED_SHARE = 1 / 16
-# Bytes of text sampled for each partition, in which a crowded anchor occurs some hundred times.
-_SAMPLE_BYTES = 2**15
+# Crowded anchors are looked for in one piece of so many, but in no fewer than so many bytes.
+_SAMPLED_ONE_IN = 128
+_LEAST_SAMPLE_BYTES = 2**20
 
 
 class Stretches(NamedTuple):
@@ -93,7 +94,7 @@ def crowded_anchors(pieces: DataFrame, total_bytes: int, length: int) -> np.ndar
     They only steer how work is divided. Their number is bounded by that of the partitions.
     """
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_in = max(1, total_bytes // (partitions * _SAMPLE_BYTES))
+    one_in = min(_SAMPLED_ONE_IN, total_bytes // _LEAST_SAMPLE_BYTES + 1)
     sample = pieces.where(F.pmod(F.hash("doc_id", "offset"), F.lit(one_in)) == 0)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
