@@ -11,7 +11,6 @@ nowhere else cannot be repeated, and enters no suffix array.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,11 @@ from matinee.llm.suffix_array import (
 MIN_LENGTH = 50
 SHARD_BYTES = 2**18
 
+# About one byte in so many has shared anchors, so a shard is dealt that much more text.
+_TEXT_PER_SHARED = 3
+# The most copied pieces that are spread over several shards, which bounds the broadcast of their list.
+_SPREAD_PIECES = 1_000_000
+
 # The version tells different texts under one id apart.
 _DOCUMENT = ["doc_id", "version"]
 _SPAN = [*_DOCUMENT, "start", "end"]
@@ -92,8 +96,7 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """Spans that together cover the repeated bytes. No window lies in two of them."""
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    pieces = _pieces(texts, length, shard_bytes // 8, max(1, math.ceil(total_bytes / (3 * shard_bytes))))
+    pieces, total_bytes = _dealt_to_shards(_pieces(texts, length, shard_bytes // 8), shard_bytes)
     crowded = texts.sparkSession.sparkContext.broadcast(crowded_anchors(pieces, total_bytes, length))
     shared = saved(shared_anchors(pieces, total_bytes, length, crowded), "anchors")
 
@@ -113,16 +116,27 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     )
 
 
-def _pieces(texts: DataFrame, length: int, windows: int, shards: int) -> DataFrame:
-    """Cut long texts into overlapping pieces of so many ``windows``, and deal the pieces to shards."""
-    offsets = F.sequence(F.lit(0), F.length("text") - length, F.lit(windows))
+def _pieces(texts: DataFrame, length: int, windows: int) -> DataFrame:
+    """Cut long texts into overlapping pieces of so many ``windows``."""
+    offset = F.explode(F.sequence(F.lit(0), F.length("text") - length, F.lit(windows)))
+    piece = F.substring("text", F.col("offset") + 1, windows + length - 1)
+    return texts.withColumn("offset", offset).select(*_DOCUMENT, "offset", piece.alias("piece"))
+
 
-    def piece_at(offset: Column) -> Column:
-        piece = F.substring("text", offset + 1, windows + length - 1)
-        return F.struct(offset.alias("offset"), piece.alias("piece"))
+def _dealt_to_shards(pieces: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The pieces with their ``shard``, and the number of their bytes.
 
-    pieces = texts.select(*_DOCUMENT, F.inline(F.transform(offsets, piece_at)))
-    return pieces.withColumn("shard", F.pmod(F.xxhash64(*_DOCUMENT, "offset"), F.lit(shards)).cast("int"))
+    Equal pieces share a shard, which settles all but the first. Where they would overfill it, they
+    are spread over as many as they need.
+    """
+    pieces = pieces.withColumn("content", F.xxhash64("piece"))
+    sizes = saved(pieces.groupBy("content").agg(F.sum(F.length("piece")).alias("bytes")), "pieces")
+    total_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
+    bulky = sizes.where(F.col("bytes") > shard_bytes).orderBy(F.desc("bytes"), "content").limit(_SPREAD_PIECES)
+    salt = F.pmod(F.xxhash64("doc_id", "offset"), F.ceil(F.col("bytes") / shard_bytes))
+    shard = F.pmod(F.xxhash64("content", salt), F.lit(total_bytes // (_TEXT_PER_SHARED * shard_bytes) + 1))
+    dealt = pieces.join(F.broadcast(bulky), "content", "left").withColumn("shard", shard.cast("int"))
+    return dealt.drop("content", "bytes"), total_bytes
 
 
 def _settle(pieces: pa.RecordBatch, shared: np.ndarray, crowded: np.ndarray, length: int) -> pa.Table:
@@ -131,20 +145,28 @@ def _settle(pieces: pa.RecordBatch, shared: np.ndarray, crowded: np.ndarray, len
     Equal open windows get the same ``route``: their anchor, or a hash of the whole window where the
     anchor is crowded. Of any number of documents with one window, only the first leaves it open.
     """
-    text, bounds = flat_bytes(pieces["piece"])
-    stretches = stretches_of(pieces["piece"], length)
+    stored = pieces["piece"].dictionary_encode()
+    (text, bounds), entries = flat_bytes(stored.dictionary), stored.indices.to_numpy()
+    stretches = stretches_of(stored.dictionary, length)
     chosen = np.flatnonzero(among(stretches.anchor, shared))
-    rows, starts, counts, anchors = (column[chosen] for column in stretches)
-    windows, rows, routes = ranges(starts, counts), np.repeat(rows, counts), np.repeat(anchors, counts)
+    windows, ranks = ranges(stretches.start[chosen], stretches.count[chosen]), np.empty(len(text), np.int32)
+    ranks[windows] = rank_windows(*covered_text(text, windows, length), length)
+
+    # Equal pieces are stored once, but each has its own windows.
+    edges = np.searchsorted(stretches.row[chosen], np.arange(len(bounds)))
+    per_row = np.diff(edges)[entries]
+    _, starts, counts, anchors = (column[chosen[ranges(edges[entries], per_row)]] for column in stretches)
+    windows, routes = ranges(starts, counts), np.repeat(anchors, counts)
+    rows = np.repeat(np.repeat(np.arange(len(entries)), per_row), counts)
     holders = pieces["doc_id"].to_numpy()[rows]
-    repeated = first_holders(rank_windows(*covered_text(text, windows, length), length), holders) < holders
+    repeated = first_holders(ranks[windows], holders) < holders
 
     spread = np.flatnonzero(np.repeat(among(anchors, crowded), counts) & ~repeated)
     routes[spread] = _window_hashes(text, windows[spread], length)
-    runs = run_bounds(windows - np.arange(len(windows)), repeated, routes * ~repeated)
+    runs = run_bounds(windows - np.arange(len(windows)), rows, repeated, routes * ~repeated)
     first = runs[:-1]
     rows, starts, sizes, repeated = rows[first], windows[first], np.diff(runs) + length - 1, repeated[first]
-    in_document = pieces["offset"].to_numpy()[rows] + starts - bounds[rows]
+    in_document = pieces["offset"].to_numpy()[rows] + starts - bounds[entries[rows]]
     sent = sizes * ~repeated
     return pa.table(
         {
