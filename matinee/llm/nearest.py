@@ -107,7 +107,8 @@ def build_index(
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours for which one at least as near was found; 1 if there are none."""
     floors = exact.groupBy("query_id").agg(F.min("score").alias("floor"))
-    hits, wanted = found.join(floors, "query_id").where(F.col("score") >= F.col("floor")).count(), exact.count()
+    hits = found.join(floors, "query_id").where(F.col("score") >= F.col("floor")).count()
+    wanted = exact.count()
     return hits / wanted if wanted else 1.0
 
 
@@ -126,16 +127,15 @@ def nearest_neighbours(
     finds ``least_recall`` of their neighbours or spans a shard.
     """
     index = build_index(vectors, shard_size)
-    sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(audited_queries)
+    sample = saved(usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(audited_queries), "sample")
     exact = saved(index.scan(sample, k), "exact")
     while True:
-        found = saved(index.search(queries, k, beam), "nearest")
-        reached = recall(found, exact)
+        reached = recall(index.search(sample, k, beam), exact)
         level = logging.INFO if reached >= least_recall else logging.WARNING
         log.log(level, "A beam of %d finds %.3f of the nearest neighbours.", beam, reached)
         if reached >= least_recall or beam >= shard_size:
-            return found
-        beam *= 4
+            return index.search(queries, k, beam)
+        beam *= 2
 
 
 def _dealt(vectors: DataFrame, name: str, parts: int) -> DataFrame:
