@@ -58,8 +58,19 @@ def format_chats(
         "conv_id", place.alias("place"), role.alias("role"), text.alias("text")
     )
     beginnings = _beginnings(spoken.select(*_TURN).distinct())
-    kept = lookup_join(beginnings, saved(_maximal(beginnings), "maximal"), "conv_id", "left_semi")
-    return _render(_with_part(spoken, kept, turns_per_part), template)
+    maximal, is_long = saved(_maximal(beginnings), "maximal"), F.col("length") > turns_per_part
+    # Only the text of long conversations is shuffled a second time, to learn its part.
+    whole = lookup_join(spoken, maximal.where(~is_long), "conv_id", "left_semi").withColumn("part", F.lit(0))
+    parts = lookup_join(beginnings, saved(maximal.where(is_long), "long"), "conv_id", "left_semi").select(
+        *_TURN, F.floor(F.col("position") / turns_per_part).alias("part")
+    )
+    in_parts = lookup_join(spoken, saved(parts, "parts"), _TURN)
+    return _render(whole, template).union(_render(in_parts, template))
+
+
+def _step(half: str) -> Column:
+    """What a turn contributes to one half of the rolling hash, by exclusive or."""
+    return F.xxhash64(F.lit(half), "position", "place.digest")
 
 
 def _beginnings(turns: DataFrame) -> DataFrame:
@@ -71,33 +82,26 @@ def _beginnings(turns: DataFrame) -> DataFrame:
         return added.fillna(0, list(aggregates))
 
     placed = running(sliced, {"position": (F.sum, F.lit(1))})
-    steps = {half: F.xxhash64(F.lit(half), "position", "place.digest") for half in _HALVES}
-    before = running(placed, {half: (F.bit_xor, step) for half, step in steps.items()})
-    hashes = (F.col(half).bitwiseXOR(step).alias(half) for half, step in steps.items())
+    before = running(placed, {half: (F.bit_xor, _step(half)) for half in _HALVES})
+    hashes = (F.col(half).bitwiseXOR(_step(half)).alias(half) for half in _HALVES)
     return saved(before.select(*_TURN, "position", *hashes), "beginnings")
 
 
 def _maximal(beginnings: DataFrame) -> DataFrame:
-    """The smallest ``conv_id`` of each distinct conversation that no other one continues."""
-    whole = beginnings.groupBy("conv_id").agg(*(F.max_by(half, "position").alias(half) for half in _HALVES))
-    distinct = whole.groupBy(*_HALVES).agg(F.min("conv_id").alias("conv_id"))
+    """The smallest ``conv_id`` and the ``length`` of each distinct conversation that none continues."""
+    hashes = (F.max_by(half, "position").alias(half) for half in _HALVES)
+    whole = beginnings.groupBy("conv_id").agg(F.count("*").alias("length"), *hashes)
+    distinct = whole.groupBy(*_HALVES, "length").agg(F.min("conv_id").alias("conv_id"))
     # Taking a turn out of its hash again gives the beginning that it continues.
-    continued = beginnings.select(
-        *(F.col(half).bitwiseXOR(F.xxhash64(F.lit(half), "position", "place.digest")) for half in _HALVES)
-    ).toDF(*_HALVES)
-    return distinct.join(continued.distinct(), list(_HALVES), "left_anti").select("conv_id")
-
-
-def _with_part(spoken: DataFrame, kept: DataFrame, turns_per_part: int) -> DataFrame:
-    parts = kept.select(*_TURN, "position", F.floor(F.col("position") / turns_per_part).alias("part"))
-    return lookup_join(spoken, parts, _TURN).drop("place")
+    continued = beginnings.select(*(F.col(half).bitwiseXOR(_step(half)).alias(half) for half in _HALVES))
+    return distinct.join(continued.distinct(), list(_HALVES), "left_anti").select("conv_id", "length")
 
 
 def _render(turns: DataFrame, template: Template) -> DataFrame:
     header = F.concat(F.lit(template.opening), template.defuse(F.translate("role", "\n", " ")), F.lit("\n"))
     body = F.concat(template.defuse(F.col("text")), F.lit(f"{template.closing}\n"))
     trained = F.col("role") == template.trained_role
-    turn = F.struct("position", header.alias("header"), body.alias("body"), trained.alias("trained"))
+    turn = F.struct("place", header.alias("header"), body.alias("body"), trained.alias("trained"))
     parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
     def advance(state: Column, turn: Column) -> Column:
