@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import as_lists, flat_bytes, flat_values, run_bounds, slices_within
 from matinee.llm.suffix_array import words_at_every_byte
+from matinee.operators.arrays import as_lists, flat_bytes, flat_values, run_bounds, slices_within
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 

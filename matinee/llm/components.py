@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +12,6 @@ from matinee.operators.skew import lookup_join
 EDGE_SCHEMA = "source long, target long"
 
 
-def spanning_edges(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
-    """At most one edge per node that connect what the given ones do, so that a task sends few."""
-    nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    joined = root != np.arange(len(nodes))
-    return pa.record_batch({"source": nodes[joined], "target": nodes[root[joined]]})
-
-
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the smallest node it can reach as its ``component_id``."""
     members = connected_components(edges)

@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import (
+from matinee.llm.components import EDGE_SCHEMA, smallest_reachable
+from matinee.llm.steps import saved
+from matinee.llm.vectors import directions, directions_by, usable_vectors
+from matinee.operators.arrays import (
     as_lists,
     flat_values,
     places_in_runs,
     run_bounds,
     slices_within,
+    spanning_edges,
     whole_groups,
 )
-from matinee.llm.components import EDGE_SCHEMA, smallest_reachable, spanning_edges
-from matinee.llm.steps import saved
-from matinee.llm.vectors import directions, directions_by, usable_vectors
 from matinee.operators.graph import both_ways
 from matinee.operators.skew import lookup_join
 
@@ -61,7 +62,9 @@ class Descent:
     max_passes: int = 20
 
 
-def embedding_groups(vectors: DataFrame, within: str | None = None, descent: Descent = Descent()) -> DataFrame:
+def embedding_groups(
+    vectors: DataFrame, within: str | None = None, descent: Descent = Descent()
+) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
     Vectors link if their cosine, in double precision, reaches the threshold and they agree in length
@@ -101,7 +104,10 @@ def find_links(nodes: DataFrame, descent: Descent) -> DataFrame:
     expected = _true_link_counts(nodes, descent)
     lists, links, stalled = None, None, True
     for number in range(descent.max_passes):
-        blocks = _leaves(nodes, descent, number) if stalled else _neighbourhoods(nodes, lists, descent, number)
+        if stalled:
+            blocks = _leaves(nodes, descent, number)
+        else:
+            blocks = _neighbourhoods(nodes, lists, descent, number)
         offers = blocks.mapInArrow(lambda batches: _compare(batches, descent), _LIST_SCHEMA)
         lists = _best_of(offers if lists is None else offers.union(lists.select(*_LIST)), descent)
         before, links = links, lists.agg(F.sum("links")).first()[0] or 0

@@ -35,7 +35,9 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, per_class:
     )
     marks = saved(marks, "labels")
     chosen = stack(
-        marks.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class) for value in (0, 1)
+        marks.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class) for value in (
+            0, 1
+        )
     )
     texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int")).distinct()

@@ -64,7 +64,7 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mix in its order, repeats included, with the words before each as ``mix_offset``."""
+        """The mix in its order, repeats included, with the words before each row as ``mix_offset``."""
         offsets = self.draws.groupBy("document").agg(F.collect_list("mix_offset").alias("offsets"))
         rows = first_per_key(docs.select(_document(), F.struct("*").alias("row")), ["document"], ["document"])
         drawn = rows.join(offsets, "document").select("row", F.explode("offsets").alias("offset"))

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import as_lists, bounds_of, places_in_runs, ranges, run_bounds
 from matinee.llm.small_world import NO_NODE, SmallWorld
 from matinee.llm.steps import saved
 from matinee.llm.vectors import as_matrix, directions, usable_vectors
+from matinee.operators.arrays import as_lists, bounds_of, places_in_runs, ranges, run_bounds
 from matinee.operators.ranking import top_per_group
 
 SHARD_SIZE = 4096

@@ -44,7 +44,7 @@ def size_difference(text: Column, good: bytes, bad: bytes) -> Column:
 
 
 def _measures(text: Column, good: bytes, bad: bytes) -> list[Column]:
-    """The size difference in per cent of the text, and a term that draws it to a fitted level in short texts."""
+    """The size difference in per cent, and a term that draws it to a fitted level in short texts."""
     length = F.coalesce(F.octet_length(text), F.lit(0)) + _SHORT_BYTES
     return [100 * size_difference(text, good, bad) / length, _SHORT_BYTES / length]
 

@@ -20,15 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.anchors import MIXER, among, crowded_anchors, shared_anchors, stretches_of
-from matinee.llm.arrays import as_strings, bounds_of, flat_bytes, ranges, run_bounds, slices_within
 from matinee.llm.steps import saved
-from matinee.llm.suffix_array import (
-    LARGEST_SHARD,
-    SortedWindows,
-    covered_text,
-    first_holders,
-    rank_windows,
-)
+from matinee.llm.suffix_array import LARGEST_SHARD, SortedWindows, covered_text, first_holders, rank_windows
+from matinee.operators.arrays import as_strings, bounds_of, flat_bytes, ranges, run_bounds, slices_within
 
 MIN_LENGTH = 50
 SHARD_BYTES = 2**18
@@ -132,11 +126,11 @@ def _dealt_to_shards(pieces: DataFrame, shard_bytes: int) -> tuple[DataFrame, in
     pieces = pieces.withColumn("content", F.xxhash64("piece"))
     sizes = saved(pieces.groupBy("content").agg(F.sum(F.length("piece")).alias("bytes")), "pieces")
     total_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
-    bulky = sizes.where(F.col("bytes") > shard_bytes).orderBy(F.desc("bytes"), "content").limit(_SPREAD_PIECES)
+    bulky = sizes.where(F.col("bytes") > shard_bytes).orderBy(F.desc("bytes"), "content")
     salt = F.pmod(F.xxhash64("doc_id", "offset"), F.ceil(F.col("bytes") / shard_bytes))
     shard = F.pmod(F.xxhash64("content", salt), F.lit(total_bytes // (_TEXT_PER_SHARED * shard_bytes) + 1))
-    dealt = pieces.join(F.broadcast(bulky), "content", "left").withColumn("shard", shard.cast("int"))
-    return dealt.drop("content", "bytes"), total_bytes
+    dealt = pieces.join(F.broadcast(bulky.limit(_SPREAD_PIECES)), "content", "left")
+    return dealt.withColumn("shard", shard.cast("int")).drop("content", "bytes"), total_bytes
 
 
 def _settle(pieces: pa.RecordBatch, shared: np.ndarray, crowded: np.ndarray, length: int) -> pa.Table:

@@ -11,9 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import places_in_runs, run_bounds, whole_groups
-from matinee.llm.components import EDGE_SCHEMA, smallest_reachable, spanning_edges
+from matinee.llm.components import EDGE_SCHEMA, smallest_reachable
 from matinee.llm.steps import saved
+from matinee.operators.arrays import places_in_runs, run_bounds, spanning_edges, whole_groups
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join

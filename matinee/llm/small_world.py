@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from matinee.llm.arrays import places_in_runs, run_bounds
+from matinee.operators.arrays import places_in_runs, run_bounds
 
 NO_NODE = -1
 _WAVE = 256

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from matinee.llm.arrays import bounds_of, ranges
+from matinee.operators.arrays import bounds_of, ranges
 
 # Two ranks and a position must fit into one 64-bit sort key.
 _POSITION_BITS = 20

@@ -80,7 +80,9 @@ class Lexicon:
         return 100 * sum(counted) / (len(words) + _SHORT_WORDS)
 
 
-def term_density(text: Column, weights: Mapping[str, float], exceptions: Sequence[str] = EXCEPTIONS) -> Column:
+def term_density(
+    text: Column, weights: Mapping[str, float], exceptions: Sequence[str] = EXCEPTIONS
+) -> Column:
     """``Lexicon.density`` of a whole text; 0 for a null."""
 
     @F.arrow_udf("double")
@@ -153,7 +155,9 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     independent = uses.groupBy("term", "setting", "label").agg(
         F.min_by("fold", F.xxhash64("setting", "fold")).alias("fold")
     )
-    return saved(independent.groupBy("term").agg(by_fold(1).alias("toxic"), by_fold(0).alias("clean")), "terms")
+    return saved(
+        independent.groupBy("term").agg(by_fold(1).alias("toxic"), by_fold(0).alias("clean")), "terms"
+    )
 
 
 def _learn_terms(uses: DataFrame, folds: set[int]) -> dict[str, float]:

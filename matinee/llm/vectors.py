@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import flat_values
+from matinee.operators.arrays import flat_values
 from matinee.operators.ranking import first_per_key
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from matinee.llm.arrays import as_strings, flat_bytes, slices_within
+from matinee.operators.arrays import as_strings, flat_bytes, slices_within
 
 ID_BYTES = 4
 

@@ -19,7 +19,9 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(words))
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3, **columns: pa.DataType) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], partitions: int = 3, **columns: pa.DataType
+) -> DataFrame:
     records = [dict(zip(columns, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns))).coalesce(partitions)
 

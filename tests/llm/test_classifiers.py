@@ -58,13 +58,17 @@ def test_only_whole_terms_outside_exceptions_count(text, weight):
 def test_terms_are_learned_but_not_from_the_copies_of_one_text(spark):
     copied = f"{prose(0, 60)} harmless {prose(1, 9)} grawlix"
     toxic = [f"{prose(seed, 30)} grawlix {prose(-seed, 30)} grawlix" for seed in range(100, 140)]
-    texts = [*toxic, *(f"{number} {copied}" for number in range(20)), *(prose(seed, 60) for seed in range(2, 99))]
+    texts = [
+        *toxic, *(f"{number} {copied}" for number in range(20)), *(prose(seed, 60) for seed in range(2, 99))
+    ]
     labels = labels_of(spark, [(doc_id, int("grawlix" in text)) for doc_id, text in enumerate(texts)])
     model = fit_toxicity(with_clashing_columns(documents(spark, enumerate(texts)), "mark"), labels, "mark")
     assert model.weights["grawlix"] > 0.99 and "harmless" not in model.weights
 
     short, long = prose(500, 60), prose(501, 60_000)
-    planted, diluted, *clean = scores_of(spark, model, [f"GR4WL1X {short} idiot", f"{long} idiot", short, "", None])
+    planted, diluted, *clean = scores_of(
+        spark, model, [f"GR4WL1X {short} idiot", f"{long} idiot", short, "", None]
+    )
     assert planted > 0.7 > diluted > clean[0] and clean[1] == clean[2] < 0.1
 
 
@@ -87,7 +91,9 @@ def test_quality_is_judged_on_the_whole_text(spark):
 
 
 def test_examples_are_bounded_distinct_and_unambiguous(spark):
-    docs = documents(spark, [(1, None), (2, "both"), (3, "unmarked"), (None, "no id"), (4, "same"), (4, "same")])
+    docs = documents(
+        spark, [(1, None), (2, "both"), (3, "unmarked"), (None, "no id"), (4, "same"), (4, "same")]
+    )
     many = documents(spark, [(doc_id, str(doc_id)) for doc_id in range(10, 40)])
     marks = [(1, 0), (2, 0), (2, 1), (3, None), (None, 0), (4, 0), (4, 0), *((n, 1) for n in range(10, 400))]
     examples = labelled_examples(docs.union(many), labels_of(spark, marks), "mark", per_class=5)

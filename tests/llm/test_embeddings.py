@@ -47,7 +47,9 @@ def test_links_are_complete_in_dense_loose_and_copied_clusters(shuffling):
 def test_descent_finds_what_a_poor_start_misses_and_the_audit_tells(spark, caplog):
     points = clustered(3, [60, *[4] * 20], 0.05)
     rows, expected = vectors(spark, enumerate(points.tolist())), plain_groups(points, np.zeros(len(points)))
-    assert sorted(rows_of(embedding_groups(rows, descent=Descent(trees=2, block_size=8, max_passes=1)))) != expected
+    assert sorted(
+        rows_of(embedding_groups(rows, descent=Descent(trees=2, block_size=8, max_passes=1)))
+    ) != expected
     assert "search was ended with 0." in caplog.text
     thorough = Descent(trees=2, block_size=8, least_recall=1)
     assert sorted(rows_of(embedding_groups(rows, descent=thorough))) == expected

@@ -16,7 +16,9 @@ def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
     full = {}
     while sharing := sizes.keys() - full.keys():
         level = (budget - sum(full.values())) / sum(weights[source] for source in sharing)
-        over = {source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]
+        }
         if not over:
             return full | {source: level * weights[source] for source in sharing}
         full |= over

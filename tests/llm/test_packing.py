@@ -56,7 +56,9 @@ def test_pieces_add_up_and_fill_their_slots(tokens, capacity, slack):
 def test_a_class_has_a_fixed_count_and_only_leftovers_mix():
     lengths = [30, 60, 26, 50, 33, 45, 9, 40, 28]
     bins = harmonic_bins((Piece(None, 0, length, length, b"") for length in lengths), 100)
-    assert [[piece.length for piece in pieces] for pieces in bins] == [[60], [30, 26, 33], [50, 45], [40, 28, 9]]
+    assert [[piece.length for piece in pieces] for pieces in bins] == [
+        [60], [30, 26, 33], [50, 45], [40, 28, 9]
+    ]
 
 
 def test_odd_documents_come_back_whole(spark, tokenizer):
@@ -75,7 +77,9 @@ def test_odd_documents_come_back_whole(spark, tokenizer):
             found += [(piece["doc_id"], *token) for token in own]
             used += piece["length"]
         assert used <= 128 and ids[used:] == ([] if used.bit_count() == 1 else [7] * (128 - used))
-    expected = [(doc_id, *token) for doc_id, text in rows for token in enumerate([*ids_of(tokenizer, text), 2])]
+    expected = [
+        (doc_id, *token) for doc_id, text in rows for token in enumerate([*ids_of(tokenizer, text), 2])
+    ]
     assert in_any_order(found) == in_any_order(expected)
 
 
@@ -83,7 +87,9 @@ def test_the_query_indexes_every_token_with_little_padding(spark, medium_dir, to
     texts = rows_of(read(spark, medium_dir, "documents").select("doc_id", "text"))
     ids = {doc_id: np.array([*ids_of(tokenizer, text), 2], "<u4") for doc_id, text in texts}
     reached, filled = defaultdict(int), defaultdict(int)
-    for doc_id, start, length, crc, tokens, sequence, _ in sorted(rows_of(run_harmonic_packing(spark, medium_dir))):
+    for doc_id, start, length, crc, tokens, sequence, _ in sorted(
+        rows_of(run_harmonic_packing(spark, medium_dir))
+    ):
         assert (start, tokens) == (reached[doc_id], len(ids[doc_id]))
         assert crc == zlib.crc32(ids[doc_id][start : start + length])
         reached[doc_id] += length

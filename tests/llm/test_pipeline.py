@@ -23,7 +23,9 @@ def stages(spark, medium_dir):
     (longest,) = good.orderBy(F.desc("n_chars")).select("text").first()
     words = longest.split(" ")
     quoting = " ".join([*words[300:100:-1], *words[500:560], *words[900:700:-1]])
-    planted = [(JUNK, "BUY!! NOW!! " * 200), (COPY, longest), (NEAR_COPY, f"{longest} too"), (QUOTING, quoting)]
+    planted = [
+        (JUNK, "BUY!! NOW!! " * 200), (COPY, longest), (NEAR_COPY, f"{longest} too"), (QUOTING, quoting)
+    ]
     odd = [(9005, None), (9006, ""), planted[-1], (None, " ".join(words[1500:1000:-1]))]
     docs = docs.unionByName(documents(spark, planted + odd), allowMissingColumns=True)
     tables = [with_clashing_columns(docs)]
@@ -43,7 +45,9 @@ def test_all_but_the_last_stage_keep_the_columns(stages):
 def test_junk_goes_and_good_text_stays(spark, medium_dir, stages):
     kept = texts_of(stages[1]).keys()
     assert kept & {JUNK, 9005, 9006, COPY, QUOTING, None} == {COPY, QUOTING, None}
-    outcomes = Counter((good, doc_id in kept) for doc_id, good, _ in rows_of(read(spark, medium_dir, "labels")))
+    outcomes = Counter(
+        (good, doc_id in kept) for doc_id, good, _ in rows_of(read(spark, medium_dir, "labels"))
+    )
     assert outcomes[1, True] > 30 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
 
 

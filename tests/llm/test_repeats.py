@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 
 from matinee.llm import repeats
 from matinee.llm.anchors import stretches_of
-from matinee.llm.arrays import ranges
 from matinee.llm.queries import read, run_repeated_passages
 from matinee.llm.repeats import mark_repeats, remove_repeats
 from matinee.llm.suffix_array import SortedWindows, common_prefixes, rank_windows, sort_suffixes
+from matinee.operators.arrays import ranges
 from tests.comparing import in_any_order, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -55,7 +55,9 @@ def test_suffixes_and_their_common_prefixes_match_sorting(data, limit):
     order = sort_suffixes(text)
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
     suffixes = pairwise([b"", *(data[start : start + limit] for start in order)])
-    assert common_prefixes(text, order, limit).tolist() == [len(os.path.commonprefix(two)) for two in suffixes]
+    assert common_prefixes(text, order, limit).tolist() == [
+        len(os.path.commonprefix(two)) for two in suffixes
+    ]
 
 
 @settings(deadline=None)
@@ -104,7 +106,9 @@ def test_texts_of_two_letters_repeat_in_every_way(spread):
 
 def test_odd_rows_have_their_stated_results(spark):
     text, other = prose(1, 40), prose(2, 40)
-    rows = [(1, None), (2, ""), (None, text), (3, text * 2), (3, text * 2), (4, text), (4, other), (None, other)]
+    rows = [
+        (1, None), (2, ""), (None, text), (3, text * 2), (3, text * 2), (4, text), (4, other), (None, other)
+    ]
     assert_exact(spark, [*rows, (5, "x" * 49), (6, "x" * 50), (7, "x" * 49), (8, "x" * 51), (9, other[:70])])
 
 

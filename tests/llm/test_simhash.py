@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import simhash
-from matinee.llm.components import spanning_edges
 from matinee.llm.queries import read, run_simhash_groups
 from matinee.llm.simhash import covering_masks, drop_near_copies, near_copy_groups
+from matinee.operators.arrays import spanning_edges
 from tests.comparing import in_any_order, rows_of
 from tests.llm.corpora import documents, prose, smallest_linked, with_clashing_columns
 
@@ -26,7 +26,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_groups(prints: dict[int, int]) -> dict[int, int]:
-    close = ((one, two) for one, two in combinations(prints, 2) if (prints[one] ^ prints[two]).bit_count() <= 2)
+    close = (
+        (one, two) for one, two in combinations(prints, 2) if (prints[one] ^ prints[two]).bit_count() <= 2
+    )
     return smallest_linked(prints, close)
 
 

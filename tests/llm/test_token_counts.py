@@ -51,7 +51,9 @@ def test_ties_and_unknown_runs_follow_sentencepiece(longer_pieces, text):
 
 
 def test_odd_rows_are_all_counted(spark, plain_count):
-    rows = [(1, None), (2, ""), (None, " "), (3, "a b"), (3, "a b"), (4, prose(1, 50_000)), (5, "z" * 100_000)]
+    rows = [
+        (1, None), (2, ""), (None, " "), (3, "a b"), (3, "a b"), (4, prose(1, 50_000)), (5, "z" * 100_000)
+    ]
     docs = with_clashing_columns(documents(spark, rows), "n_tokens")
     counted = count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER))
     assert counted.columns == docs.columns
@@ -64,5 +66,7 @@ def test_the_query_is_exact_and_close_to_the_merging_tokenizer(spark, small_dir,
     texts = dict(rows_of(read(spark, small_dir, "documents").select("doc_id", "text")))
     counts = dict(rows_of(run_token_counts(spark, small_dir)))
     assert counts == {doc_id: plain_count(text) for doc_id, text in texts.items()}
-    merged = SentencePieceProcessor(model_file=tokenizer_path(COUNTING_TOKENIZER)).encode(list(texts.values()))
+    merged = SentencePieceProcessor(
+        model_file=tokenizer_path(COUNTING_TOKENIZER)
+    ).encode(list(texts.values()))
     assert sum(counts.values()) == pytest.approx(sum(map(len, merged)), rel=0.05)
