@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -21,7 +21,23 @@ UNKNOWN_PENALTY = 10.0
 
 # Normalised text has this mark in place of each space.
 _WORD = re.compile("▁*[^▁]+|▁+")
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 32
+
+
+class _KnownCounts(dict):
+    """Counts by word, in bounded memory. Frequent words come early, so the latest ones make room."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > _LONGEST_REMEMBERED:
+            return self._count(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        return self.setdefault(word, self._count(word))
 
 
 class UnigramCounter:
@@ -79,7 +95,7 @@ class UnigramCounter:
     def _count_word(self) -> Callable[[str], int] | None:
         """A remembering counter, if no piece reaches into the next word, so that words add up."""
         within_words = all(map(_WORD.fullmatch, self.scores)) and "▁" in self.scores
-        return lru_cache(_REMEMBERED_WORDS)(self._viterbi) if within_words else None
+        return _KnownCounts(self._viterbi).__getitem__ if within_words else None
 
     def count(self, text: str) -> int:
         normalised = self._processor.normalize(text)

@@ -20,6 +20,7 @@ from matinee.operators.arrays import as_strings, flat_bytes, slices_within
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 32
 _BYTES_AT_ONCE = 2**22
 _WORDS_AT_ONCE = 256
 _CLOSING_MARKS = ".,:;!?)]*#%&$\""
@@ -112,5 +113,5 @@ class TextEncoder:
         # Frequent words come early, so it is the latest ones that make room.
         for _ in range(min(len(self._known), len(self._known) + len(new_words) - _REMEMBERED_WORDS)):
             self._known.popitem()
-        self._known.update(zip(new_words, new_ids))
+        self._known.update(new for new in zip(new_words, new_ids) if len(new[0]) <= _LONGEST_REMEMBERED)
         return pc.replace_with_mask(ids, ids.is_null(), pa.array(new_ids, pa.binary()))
