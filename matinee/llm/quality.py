@@ -77,12 +77,17 @@ def fit_quality(
 
 
 def _dictionary(examples: DataFrame) -> bytes:
-    """A dictionary from at most ``BLOCKS_PER_DICTIONARY`` blocks, drawn from all parts of the texts."""
-    data = F.col("text").cast("binary")
-    starts = F.sequence(F.lit(1), F.length(data), F.lit(_BLOCK_BYTES))
-    cut = F.transform(starts, lambda start: F.substring(data, start, _BLOCK_BYTES))
-    blocks = examples.where(F.col("text") != "").select(F.explode(cut).alias("block")).distinct()
-    drawn = blocks.orderBy(F.xxhash64("block")).limit(BLOCKS_PER_DICTIONARY).toArrow()["block"].to_pylist()
+    """A dictionary from at most ``BLOCKS_PER_DICTIONARY`` blocks, about as many from every text."""
+    start = F.explode(F.sequence(F.lit(1), F.length("data"), F.lit(_BLOCK_BYTES)))
+    blocks = (
+        examples.where(F.col("text") != "")
+        .select(F.col("text").cast("binary").alias("data"))
+        .withColumn("start", start)
+        .withColumn("block", F.substring("data", F.col("start"), _BLOCK_BYTES))
+        .groupBy("block")
+        .agg(F.min(F.crc32("block") * F.length("data")).alias("lot"))
+    )
+    drawn = blocks.orderBy("lot", "block").limit(BLOCKS_PER_DICTIONARY).toArrow()["block"].to_pylist()
     if sum(map(len, drawn)) <= DICTIONARY_BYTES:
         return b"".join(drawn)
     return zstandard.train_dictionary(DICTIONARY_BYTES, drawn, k=256, d=8, level=_LEVEL).as_bytes()
