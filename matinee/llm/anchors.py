@@ -78,18 +78,18 @@ def stretches_of(texts: pa.Array, length: int) -> Stretches:
     return Stretches(rows[inside], starts[inside], counts[inside], anchors[inside])
 
 
-def _distinct_anchors(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted anchors with their shards, once for each piece that has them."""
+def _sorted_anchors(batch: pa.RecordBatch, length: int, tag: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted anchors with the ``tag`` of their pieces. One that only one piece has is given once."""
     for part in slices_within(np.diff(flat_bytes(batch["piece"])[1]), _BUCKET_BYTES // 4):
         rows, _, _, anchors = stretches_of(batch["piece"][part], length)
         order = np.argsort(anchors)
         rows, anchors = rows[order], anchors[order]
         distinct = run_bounds(anchors, rows)[:-1]
-        yield anchors[distinct], batch["shard"][part].to_numpy()[rows[distinct]]
+        yield anchors[distinct], batch[tag][part].to_numpy()[rows[distinct]]
 
 
 def crowded_anchors(pieces: DataFrame, total_bytes: int, length: int) -> np.ndarray:
-    """The anchors that are too frequent for one task, as judged from a sample of the pieces.
+    """The anchors that too many documents have for one task, as judged from a sample of the pieces.
 
     They only steer how work is divided. Their number is bounded by that of the partitions.
     """
@@ -99,10 +99,11 @@ def crowded_anchors(pieces: DataFrame, total_bytes: int, length: int) -> np.ndar
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchors, _ in _distinct_anchors(batch, length):
-                yield pa.record_batch({"anchor": anchors})
+            for anchors, ids in _sorted_anchors(batch, length, "doc_id"):
+                yield pa.record_batch({"anchor": anchors, "doc_id": ids})
 
-    counts = sample.select("shard", "piece").mapInArrow(listed, "anchor long").groupBy("anchor").count()
+    held = sample.select("doc_id", "piece").mapInArrow(listed, "anchor long, doc_id long")
+    counts = held.distinct().groupBy("anchor").count()
     most = counts.agg(F.sum("count")).scalar() * _CROWDED_SHARE / partitions
     crowded = counts.where(F.col("count") > F.greatest(most, F.lit(32)))
     return np.array(sorted(row.anchor for row in crowded.collect()), np.int64)
@@ -117,7 +118,7 @@ def shared_anchors(pieces: DataFrame, total_bytes: int, length: int, crowded: Br
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchors, shards in _distinct_anchors(batch, length):
+            for anchors, shards in _sorted_anchors(batch, length, "shard"):
                 ordinary = ~among(anchors, crowded.value)
                 anchors, shards = anchors[ordinary], shards[ordinary]
                 bucket = (anchors >> 32) * buckets >> 32

@@ -112,6 +112,12 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_exact(spark, [*rows, (5, "x" * 49), (6, "x" * 50), (7, "x" * 49), (8, "x" * 51), (9, other[:70])])
 
 
+def test_a_very_long_text_that_repeats_itself_is_removed_only_from_later_documents(spark):
+    text = "again and " * 300_000
+    marked = mark_repeats(documents(spark, [(1, text), (2, f"Once{text[5:]}")])).orderBy("doc_id")
+    assert rows_of(marked.select("repeated_spans")) == [([],), ([{"start": 4, "end": len(text) - 1}],)]
+
+
 def test_removal_leaves_whole_characters_and_other_columns(spark):
     # These two letters begin with the same byte, which therefore belongs to the repeat.
     docs = documents(spark, [(1, "-" * 60 + "é"), (2, "-" * 60 + "è stays"), (3, None)])
