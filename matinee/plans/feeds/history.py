@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.times import month_start
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
@@ -68,20 +69,27 @@ def catalogue_history(pages: DataFrame, output: str) -> DataFrame:
 def sessions_with_rating_as_of(sessions: DataFrame, pages: DataFrame) -> DataFrame:
     """Each session with its film's rating and popularity from the latest crawl up to its date.
 
-    A film's observations travel as one short list, so the join stays one-to-one and a hit film's
-    sessions never have to be sorted together.
+    The observations that hold during a month travel as one short list, so the join stays one-to-one
+    and a hit film's sessions never have to be sorted together.
     """
     observed = F.struct("crawl_date", "vote_average", "popularity")
+    last_month = F.lit(pages.agg(month_start(F.max("crawl_date"))).first()[0]).cast("date")
+    superseded = F.lead("crawl_date").over(Window.partitionBy("movie_id").orderBy("crawl_date"))
+    months = F.sequence(month_start(F.col("crawl_date")), "until", F.expr("INTERVAL 1 MONTH"))
     timelines = (
         observations(pages, ["vote_average", "popularity"])
-        .groupBy("movie_id")
+        .withColumn("until", F.coalesce(month_start(superseded), last_month))
+        .withColumn("month", F.explode(months))
+        .groupBy("movie_id", "month")
         .agg(F.collect_list(observed).alias("timeline"))
     )
+    month = F.least(month_start(F.col("watched_at")), last_month)
     day = F.col("watched_at").cast("date")
     latest = F.array_max(F.filter("timeline", lambda seen: seen["crawl_date"] <= day))
     distinct = without_copies(sessions, [], ["movie_id", "watched_at"])
+    keyed, skew = (rows.withColumn("month", month) for rows in (distinct, sessions))
     return (
-        lookup_join(distinct, timelines, "movie_id", "left", skew=sessions)
+        lookup_join(keyed, timelines, ["movie_id", "month"], "left", skew)
         .withColumn("latest", latest)
         .select(*distinct.columns, "latest.*")
     )
