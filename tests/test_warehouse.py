@@ -25,9 +25,11 @@ from matinee.schemas import (
 )
 from matinee.sources.csv import write_csv
 from matinee.sources.database import Database
+from matinee.sources.scratch import materialise
 from matinee.sources.warehouse import Warehouse
 from tests.building import frame, movie, response, session, star_of, tuples
 from tests.comparing import in_any_order, rows_of
+from tests.measuring import measured_work
 from tests.stopping import Stopped, stopping_at_commit
 
 MOVIES = [movie(1, "One", rating="7.00"), movie(2, "Two", None)]
@@ -116,6 +118,14 @@ def test_the_transform_job_logs_its_columns_and_summary(spark, star, tmp_path, c
     } < set(caplog.messages)
 
 
+def test_the_transform_job_reads_the_extract_once(spark, star, tmp_path):
+    rows = [{"source_order": key, "id": key % 3, "title": "Film", "popularity": 1.0} for key in range(5000)]
+    raw = materialise(frame(spark, RAW_MOVIES, rows).drop("genre_ids"), "extract")
+    with measured_work(spark) as work:
+        prepare_star(raw, star.users, star.watch_sessions, str(tmp_path))
+    assert len(rows) <= work["read"] < 1.1 * len(rows)
+
+
 def derived_values(warehouse):
     columns = ["rating_category, popularity_tier", "watch_day, watch_month"]
     return [
