@@ -46,6 +46,7 @@ def misfits(rows: DataFrame, name: str, kind: str) -> Column:
     return _given(rows, name).isNotNull() & converted(rows, name, kind).isNull()
 
 
-def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Exactly the declared columns, matched by name. Absent columns and misfits become null."""
-    return rows.select(*(converted(rows, name, kind).alias(name) for name, kind in columns.items()))
+def conform(rows: DataFrame, columns: dict[str, str], *kept: str) -> DataFrame:
+    """The declared columns, matched by name, and any ``kept``. Absent columns and misfits become null."""
+    declared = (converted(rows, name, kind).alias(name) for name, kind in columns.items())
+    return rows.select(*declared, *(name for name in kept if name in rows.columns))

@@ -22,12 +22,12 @@ class HotKeys:
     """The hot values of some key columns of ``rows``. They are estimated once, on first use.
 
     Values are held as hashes, which covers nulls and compound keys alike. A collision only splits a
-    group that did not need it.
+    group that did not need it. Rows small enough to broadcast have no hot values.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.keys = keys
-        self._rows = rows.select(*keys)
+        self._all_columns, self._rows = rows, rows.select(*keys)
 
     @cached_property
     def _pieces_by_hash(self) -> dict[int, int]:
@@ -36,6 +36,8 @@ class HotKeys:
         Fewer than ``slots`` values can each hold more than ``1 / slots`` of the rows, so what is
         collected is bounded by the number of partitions, whatever the size of the data.
         """
+        if fits_broadcast(self._all_columns):
+            return {}
         settings = self._rows.sparkSession.conf
         slots = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
         sample = self._rows.sample(min(1.0, _SAMPLED_ROWS / int(settings.get(*SMALLEST_HOT_GROUP))), seed=0)
@@ -64,15 +66,19 @@ class HotKeys:
         return rows.join(pieces, self._hash() == F.col("_hash"), "left").drop("_hash").fillna(1, "_pieces")
 
 
-def apply_by_key(rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def apply_by_key(
+    rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame], in_ranges: bool = False
+) -> DataFrame:
     """Apply a transform that treats each key on its own, once to ordinary keys and once to hot ones.
 
     Ordinary keys are gathered by a single shuffle, which all later groupings and windows on that key
     reuse. Hot keys stay spread out, and the transform's second argument says that it must keep them so.
+    ``in_ranges`` gives each task neighbouring keys.
     """
     hot = HotKeys(rows, key)
     marked, is_hot = hot.with_pieces(rows), F.col("_pieces") > 1
-    ordinary = transform(marked.where(~is_hot).drop("_pieces").repartition(key), False)
+    ordinary = marked.where(~is_hot).drop("_pieces")
+    ordinary = transform(ordinary.repartitionByRange(key) if in_ranges else ordinary.repartition(key), False)
     return ordinary.unionByName(transform(marked.where(is_hot).drop("_pieces"), True)) if hot else ordinary
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import sum_or_zero
 from matinee.functions.times import month_start
 from matinee.operators.ranking import first_per_key
-from matinee.operators.skew import lookup_join
+from matinee.operators.skew import apply_by_key, lookup_join
 
 
 def without_copies(
@@ -25,6 +25,14 @@ def without_copies(
     return having(chosen, *filled).distinct()
 
 
+def sessions_to_store(sessions: DataFrame) -> DataFrame:
+    """One row per session, in ranges of ids.
+
+    Ids rise over time, so a task then writes to few months, and a search for ids can skip most files.
+    """
+    return apply_by_key(sessions, "session_id", lambda rows, _: rows.distinct(), in_ranges=True)
+
+
 def latest_versions(updates: DataFrame) -> DataFrame:
     """The newest version of each session in a delivery."""
     return first_per_key(updates, ["session_id"], [F.desc("update_no")])

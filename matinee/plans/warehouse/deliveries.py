@@ -25,7 +25,7 @@ from matinee.operators.merge import (
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
 from matinee.plans.catalogue.cleaning import described_films, with_tiers
-from matinee.plans.viewing import having, latest_versions, session_totals, watch_date
+from matinee.plans.viewing import having, latest_versions, session_totals, sessions_to_store, watch_date
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, WATCH_SESSIONS
 from matinee.sources.scratch import materialise, staged
 from matinee.sources.stored import StoredTable
@@ -123,7 +123,8 @@ def refresh_daily_totals(totals: StoredTable, sessions: StoredTable) -> DataFram
 
 def store_log(warehouse: Warehouse, data_dir: str) -> StoredTable:
     """Give a new warehouse a folder's sessions, one row for each."""
-    return load_once(warehouse.sessions, read_table(warehouse.spark, data_dir, WATCH_SESSIONS).distinct())
+    sessions = read_table(warehouse.spark, data_dir, WATCH_SESSIONS)
+    return load_once(warehouse.sessions, sessions_to_store(sessions))
 
 
 def run_append_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
 from matinee.plans.reports.publishing import publish_reports
-from matinee.plans.viewing import having
+from matinee.plans.viewing import having, sessions_to_store
 from matinee.plans.warehouse.deliveries import load_once, store_log, upsert_catalogue, upsert_sessions
 from matinee.plans.warehouse.deriving import backfill_derived_columns, with_derived_columns
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, USERS, WATCH_SESSIONS
@@ -81,7 +81,8 @@ def run_report_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     """The published figures of each genre before and after the incremental run."""
     warehouse, output = Warehouse.in_scratch(spark).without_limits(), new_folder(spark, "reports")
     star = read_star(spark, data_dir)
-    warehouse.reload(with_derived_columns(star._replace(watch_sessions=star.watch_sessions.distinct())))
+    star = star._replace(watch_sessions=sessions_to_store(star.watch_sessions))
+    warehouse.reload(star, with_derived_columns)
     publish_reports(warehouse.read(), f"{output}/before")
     raw, updates = read_tables(spark, data_dir, RAW_MOVIES, SESSION_UPDATES)
     report_after_deliveries(warehouse, raw, updates, f"{output}/after")

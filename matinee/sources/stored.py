@@ -10,8 +10,10 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import count
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from matinee.schemas import ddl
 from matinee.sources import files
 
+SET_ASIDE = "set_aside"
+
 _CHANGE = "change-"
 _PART = "part"
 _NO_VALUE = "none"
@@ -38,6 +42,13 @@ class _Version:
     progress: int = -1
 
 
+class Draft(NamedTuple):
+    """New contents of a table that have been written, and take effect when ``commit`` is called."""
+
+    commit: Callable[[], None]
+    set_aside: DataFrame | None
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path`` with one writer at a time.
@@ -103,7 +114,22 @@ class StoredTable:
         before = self._current()
         removed = before.folders.keys() if partitions is None else set(partitions)
         folders = {name: kept for name, kept in before.folders.items() if name not in removed}
-        self._commit(_Version(before.number + 1, folders, max(before.progress, progress)), rows)
+        self._commit(_Version(before.number + 1, folders, max(before.progress, progress)), self._write(rows))
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows that are to replace the table.
+
+        Those with a struct in the optional column ``SET_ASIDE`` stay out of it. The same pass writes
+        these structs to an unused folder, from which the draft gives them back.
+        """
+        writer, kind = self, dict(rows.dtypes).get(SET_ASIDE)
+        if kind:
+            place = F.when(F.col(SET_ASIDE).isNull(), self.partition_name()).otherwise(SET_ASIDE)
+            writer = replace(self, columns={**self.columns, SET_ASIDE: kind}, partition=place)
+        written = writer._write(rows)
+        apart = [written.pop(SET_ASIDE)] if SET_ASIDE in written else []
+        commit = partial(self._commit, _Version(self.version() + 1), written)
+        return Draft(commit, writer._read(apart).select(f"{SET_ASIDE}.*") if kind else None)
 
     def compact(self, combine: Combine = lambda rows: rows, most_folders: int | None = None) -> None:
         """Rewrite the table in files of even size, after many small changes have scattered it.
@@ -121,7 +147,7 @@ class StoredTable:
                 before.number + 1, {name: kept[name] for name in kept if kept[name]}, before.progress
             )
             # Unlike repartition, a rebalance lets several tasks share a partition that is very large.
-            self._commit(after, rows.hint("rebalance", _PART))
+            self._commit(after, self._write(rows.hint("rebalance", _PART)))
 
     def is_compact(self) -> bool:
         """Whether each partition was written in one change."""
@@ -163,8 +189,8 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _commit(self, version: _Version, added: DataFrame) -> None:
-        for name, folder in self._write(added).items():
+    def _commit(self, version: _Version, added: dict[str, str]) -> None:
+        for name, folder in added.items():
             version.folders[name] = [*version.folders.get(name, []), folder]
         files.create_text(self.spark, self._listing(version.number), json.dumps(asdict(version)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
@@ -15,7 +16,7 @@ from matinee.schemas import MOVIES, STAR_TABLES, USERS, WATCH_SESSIONS, Star, Ta
 from matinee.session import side_by_side
 from matinee.sources import files
 from matinee.sources.scratch import new_folder
-from matinee.sources.stored import StoredTable
+from matinee.sources.stored import SET_ASIDE, Draft, StoredTable
 
 # What has happened to a row since the last full load. These columns are null at first, and SQL does
 # not see them.
@@ -74,29 +75,38 @@ class Warehouse:
 
     def read(self) -> Star:
         self.attach()
+        return self.declared()
+
+    def declared(self) -> Star:
+        """The tables by their names, as this session last attached them."""
         return Star(*(self.spark.table(self.name_of(table)) for table in self.tables))
 
-    def reload(self, star: Star) -> None:
-        """Recreate the tables with their declared types and fill them by column name.
+    def reload(
+        self, star: Star, complete: Callable[[Table, DataFrame], DataFrame] = lambda table, rows: rows
+    ) -> DataFrame | None:
+        """Recreate the tables with their declared types, filled by column name with ``complete`` rows.
 
-        Sessions are dropped first and filled last, as they depend on the other two.
+        Nothing changes until all three are written. Sessions are then dropped first and take effect
+        last, as they depend on the other two. Returns the sessions marked as in ``StoredTable.draft``.
         """
-        for table in reversed(self.tables):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-        *dimensions, facts = (partial(self._fill, *pair) for pair in zip(self.tables, star))
-        side_by_side(self.spark, dimensions)
-        facts()
+
+        def write(table: Table, rows: DataFrame) -> Draft:
+            typed = conform(complete(table, rows), table.columns, SET_ASIDE)
+            no_history = {name: F.lit(None).cast(kind) for name, kind in HISTORY_COLUMNS[table.name].items()}
+            return self._stored(table).draft(typed.withColumns(no_history))
+
+        drafts = side_by_side(self.spark, (partial(write, *pair) for pair in zip(self.tables, star)))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(WATCH_SESSIONS)}")
+        for draft in drafts:
+            draft.commit()
         self.attach()
+        return drafts[-1].set_aside
 
     def _stored(self, table: Table) -> StoredTable:
         month = month_start(F.col("watched_at")) if table.name == WATCH_SESSIONS.name else None
         columns = table.columns | HISTORY_COLUMNS[table.name]
         return StoredTable(self.spark, f"{self.location}/{table.name}", columns, month)
 
-    def _fill(self, table: Table, rows: DataFrame) -> None:
-        stored = self._stored(table)
-        stored.replace(conform(conform(rows, table.columns), stored.columns))
-
 
 def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

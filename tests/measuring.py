@@ -1,23 +1,36 @@
-"""Counting the rows that a block of code makes Spark read, shuffle and write."""
+"""Counting the rows that a block of code makes Spark read, shuffle and write, from its event log."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
-
-
-def _newest_stages_first(spark):
-    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
+from pathlib import Path
 
 
 @contextmanager
-def measured_work(spark):
+def measured_work(spark, folder: Path):
     """Gives a counter, which holds the rows ``read``, ``shuffled`` and ``written`` after the block."""
-    earlier, work = _newest_stages_first(spark), Counter()
-    last = -1 if earlier.isEmpty() else earlier.head().stageId()
-    yield work
-    stages = _newest_stages_first(spark).iterator()
-    while stages.hasNext() and (stage := stages.next()).stageId() > last:
-        work.update(
-            read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords()
-        )
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        context.applicationAttemptId(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    work = Counter()
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["written"] += task["Output Metrics"]["Records Written"]

@@ -83,7 +83,7 @@ def test_a_tiny_batch_costs_little_however_much_is_stored(spark, tmp_path, name)
         for chosen in (False, True)
     )
     job.process(job.narrow(large), 0)
-    with measured_work(spark) as work:
+    with measured_work(spark, tmp_path / "log") as work:
         job.process(job.narrow(tiny), 1)
     assert 10 <= work["written"] < 100 and work["shuffled"] < 500
 

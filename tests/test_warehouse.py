@@ -121,7 +121,7 @@ def test_the_transform_job_logs_its_columns_and_summary(spark, star, tmp_path, c
 def test_the_transform_job_reads_the_extract_once(spark, star, tmp_path):
     rows = [{"source_order": key, "id": key % 3, "title": "Film", "popularity": 1.0} for key in range(5000)]
     raw = materialise(frame(spark, RAW_MOVIES, rows).drop("genre_ids"), "extract")
-    with measured_work(spark) as work:
+    with measured_work(spark, tmp_path / "log") as work:
         prepare_star(raw, star.users, star.watch_sessions, str(tmp_path))
     assert len(rows) <= work["read"] < 1.1 * len(rows)
 
