@@ -82,12 +82,14 @@ def embedding_groups(
     first = members.select(F.col("vec_id").alias("node"), "group", "embedding")
     links = find_links(saved(first.join(classes, "node", "left_semi"), "nodes"), descent)
 
-    # Links are mutual, so each node can tell its partners how many vectors it stands for.
-    partners = links.join(classes, "node").select(F.explode("linked").alias("node"), "copies")
+    # Links are mutual, so a node that stands for several vectors can tell its partners of the others.
+    others = F.col("copies") - 1
+    told = links.join(classes.where(others > 0), "node").select(F.explode("linked"), others)
+    counted = links.select("node", F.size("linked").alias("partners")).union(told)
     outcomes = (
-        classes.join(partners.groupBy("node").agg(F.sum("copies").alias("partners")), "node", "left")
+        classes.join(counted.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         .join(smallest_reachable(links.mapInArrow(_spanning_links, EDGE_SCHEMA)), "node", "left")
-        .withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0)))
+        .withColumn("n_links", others + F.coalesce("partners", F.lit(0)))
     )
     judged = lookup_join(members.select("vec_id", "digest"), outcomes, "digest")
     component = F.coalesce("component_id", "node", "vec_id")
