@@ -92,6 +92,8 @@ def _maximal(beginnings: DataFrame) -> DataFrame:
     hashes = (F.max_by(half, "position").alias(half) for half in _HALVES)
     whole = beginnings.groupBy("conv_id").agg(F.count("*").alias("length"), *hashes)
     distinct = whole.groupBy(*_HALVES, "length").agg(F.min("conv_id").alias("conv_id"))
+    # Otherwise Spark moves the join below the grouping, and all copies of a conversation meet in one task.
+    distinct = saved(distinct, "conversations")
     # Taking a turn out of its hash again gives the beginning that it continues.
     continued = beginnings.select(*(F.col(half).bitwiseXOR(_step(half)).alias(half) for half in _HALVES))
     return distinct.join(continued.distinct(), list(_HALVES), "left_anti").select("conv_id", "length")
