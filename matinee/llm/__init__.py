@@ -1,8 +1,9 @@
 """Preparing a text corpus for training language models: filtering, deduplication, mixing and packing.
 
 Documents are rows with a ``doc_id`` and a ``text``, and vectors rows with a ``vec_id`` and an
-``embedding``. Operators accept any further columns. Those that return their input's columns replace
-any that is named like one they add. Nothing else in the library depends on this package.
+``embedding``. Texts are processed whole, however long, and an empty table gives an empty result.
+Operators accept any further columns; those that return their input's columns replace any that is named
+like one they add. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -50,6 +50,7 @@ def format_chats(
     Of equal conversations, the one with the smallest id stays. Repeated rows count once. Turns
     without a number come last, and those that share one are ordered by their MD5 digest. A null text
     is empty, a null role is ``unknown``, and a turn without a ``conv_id`` belongs to no conversation.
+    No text is shortened, other columns are ignored, and an empty log gives no rows.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))

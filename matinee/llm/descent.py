@@ -69,7 +69,8 @@ def embedding_groups(
 
     Vectors link if their cosine, in double precision, reaches the threshold and they agree in length
     and in the column ``within``. One without a direction, or with a null there, links with nothing.
-    Rows that share an id are one vector and are all returned. A row without an id is kept.
+    Rows that share an id are one vector and are all returned. A row without an id is kept. Other
+    columns are ignored, and an empty table gives no rows.
     """
     label = F.lit(0) if within is None else F.col(within)
     labelled = vectors.select("vec_id", "embedding", label.alias("label")).dropna(subset="label")

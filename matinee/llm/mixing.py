@@ -85,7 +85,8 @@ def plan_mix(
     weight. Documents are taken whole, the last one if its middle is within the budget.
 
     Null is a source like any other, and a source without a positive weight has the target 0. Texts
-    without words are never drawn. Rows that agree in id, source and text are one document.
+    without words are never drawn. Rows that agree in id, source and text are one document. Equal
+    finish times go to the smaller id. Other columns are ignored, and an empty table gives an empty mix.
     """
     sized = docs.select(_queue(), _document(), word_count(F.col("text")).alias("size")).distinct()
     shuffled = saved(sized.withColumn("lot", F.xxhash64("document", F.lit(seed))), "sizes")

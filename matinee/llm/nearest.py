@@ -47,7 +47,8 @@ class VectorIndex:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine as ``score``.
 
         A query never finds its own id or a vector of another length, and gets fewer rows only if
-        there are no more. Ties go to the smaller id. A query without a direction has no rows.
+        there are no more. Ties go to the smaller id. A query without a direction or an id has no
+        rows, and rows that share an id are one. Other columns are ignored; empty tables give no rows.
         """
         return self._merged(queries, k, lambda graph, some: graph.search(some, max(beam, k + 1)))
 

@@ -88,6 +88,7 @@ def pack_sequences(
     32-bit numbers, padded to ``capacity`` unless their count is a power of two. A piece has
     ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens`` and ``offset`` (in the sequence).
 
+    Other columns are ignored, and an empty table gives no sequences.
     ``slack`` trades cuts for padding: at 1, only documents longer than a sequence are cut.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

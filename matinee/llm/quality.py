@@ -67,7 +67,8 @@ def fit_quality(
     """Learn from at most ``per_class`` good (1) and bad (0) documents, as ``labels`` marks them.
 
     Two thirds of them make the dictionaries and the others calibrate the score. A class without
-    examples has an empty dictionary; without any examples, all texts score 0.5.
+    examples has an empty dictionary; without any examples, all texts score 0.5. Repeated texts count
+    once, null and contradictory labels not at all, and other columns are ignored.
     """
     examples = labelled_examples(docs, labels, label, per_class)
     calibrating = F.col("fold") == 0

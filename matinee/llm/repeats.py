@@ -45,7 +45,8 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int
     document also holds. Spans are ascending pairs of ``start`` and ``end`` (exclusive), from 0.
 
     Null and short texts have no spans, and neither do repeats within one document. Rows that share an
-    id are all returned and do not count against each other. A row without an id takes no part.
+    id are all returned and do not count against each other. A row without an id takes no part. Long
+    texts are searched whole, other columns stay as they are, and an empty table stays empty.
     """
     if not 8 <= min_length <= shard_bytes // 8 or shard_bytes > LARGEST_SHARD:
         raise ValueError(f"Expected 64 <= 8 * min_length <= shard_bytes <= {LARGEST_SHARD}.")

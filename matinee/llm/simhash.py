@@ -79,7 +79,8 @@ def near_copy_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so empty and null texts form a
     group. Repeated rows are all returned. A row without an id links no others, and has the component
-    of its fingerprint or else null. ``largest_bucket`` bounds the work of a task, not the result.
+    of its fingerprint or else null. Long texts count whole, other columns are ignored, and an empty
+    table gives no rows. ``largest_bucket`` bounds the work of a task, not the result.
     """
     if largest_bucket < 2**max_distance:
         raise ValueError("largest_bucket must be at least 2 ** max_distance.")

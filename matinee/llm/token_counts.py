@@ -129,7 +129,11 @@ class UnigramCounter:
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add ``n_tokens``, by a SentencePiece model file, to every row. A null or empty text has 0."""
+    """Add ``n_tokens``, by a SentencePiece model file, to every row, repeated ones too.
+
+    A null or empty text has 0, and a long one is counted whole. A column of that name is replaced, all
+    others stay, and an empty table stays empty.
+    """
     counter = one_per_worker(docs.sparkSession, UnigramCounter(Path(model_file).read_bytes()))
 
     @F.arrow_udf("long")

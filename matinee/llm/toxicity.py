@@ -116,7 +116,8 @@ def fit_toxicity(
     """Extend the ``known`` terms from at most ``per_class`` toxic (1) and clean (0) documents.
 
     The score is calibrated on each fold of them under a lexicon from the other folds. Without
-    examples, it rests on the known terms alone.
+    examples, it rests on the known terms alone. Repeated texts count once, null and contradictory
+    labels not at all, and other columns are ignored.
     """
     examples = labelled_examples(docs, labels, label, per_class)
     uses = _term_uses(examples)
