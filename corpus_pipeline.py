@@ -1,5 +1,8 @@
 """From raw documents to packed training sequences, in five stages with a stored table between each two.
 
+Every stage takes texts of any length whole and turns an empty table into an empty one. All but the last
+return the columns that they are given, whatever those are called.
+
 Run it as ``spark-submit corpus_pipeline.py <input folder> <output folder>``.
 """
 
@@ -20,29 +23,44 @@ from matinee.sources.scratch import discarding_scratch
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A quarter of the labels stays unseen."""
+    """Drop the documents that the quality classifier rejects. A quarter of the labels stays unseen.
+
+    Null and blank texts are rejected. Repeated rows and rows without an id are judged like any other.
+    """
     model = fit_quality(docs, read(spark, sf_dir, "labels").where(~in_fold(2, 4)))
     return docs.where(model.score(F.col("text")) >= DECISION_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group, once if it is repeated.
+
+    Null and empty texts form one group. Rows without an id all stay.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out of each text what an earlier document already says."""
+    """Cut out of each text what a document with a smaller id already says, and recount ``n_chars``.
+
+    Every row stays, even if nothing is left of it. Null texts and rows without an id are unchanged.
+    """
     shortened = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
     return _columns_of(docs, shortened)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights, in training order."""
+    """Leave out and repeat documents until the sources have their weights, in training order.
+
+    Null is a source of its own, texts without words are left out, and repeated rows are one document.
+    """
     return _columns_of(docs, standard_mix(docs).apply(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids, the pieces in it and their documents."""
+    """One row per training sequence, with its token ids, the pieces in it and their documents.
+
+    Each repeat of a document is packed again. A null or empty text is the closing token alone.
+    """
     return standard_sequences(docs).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
