@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def ensure_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full address."""
     system, location = locate(spark, folder)
