@@ -4,7 +4,10 @@ Every vector keeps a list of the nearest ones that it knows. The lists start fro
 projection trees. Each pass then compares the neighbours of every vector with each other, since a
 neighbour of a neighbour is likely to be one too (Dong, Charikar and Li, "Efficient k-nearest neighbor
 graph construction for generic similarity measures", 2011). A list that is full of links, neighbours at
-or above the threshold, doubles in size, so that it never has to give one up.
+or above the threshold, doubles in size, so that it need not give one up.
+
+In a very large group of near copies, such lists would hold every pair. They stop growing at a fixed size
+instead. Every link that is found still connects its group, whose links ``crowds`` then counts exactly.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.components import EDGE_SCHEMA, smallest_reachable
+from matinee.llm.components import smallest_reachable
+from matinee.llm.crowds import count_partners
 from matinee.llm.steps import saved
 from matinee.llm.vectors import directions, directions_by, usable_vectors
 from matinee.operators.arrays import (
@@ -32,6 +37,7 @@ from matinee.operators.arrays import (
     whole_groups,
 )
 from matinee.operators.graph import both_ways
+from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
 
 _LIST = ["node", "neighbours", "cosines"]
@@ -50,6 +56,7 @@ class Descent:
     No more than about twice ``block_size`` vectors are ever compared at once. Whenever a pass finds
     no new link, the links of at most ``audited`` vectors are checked against brute force. Below
     ``least_recall``, further ``trees`` are grown, until ``max_passes`` end the search with a warning.
+    A group in which some list holds ``largest_list`` links is counted exactly, in tiles of ``tile_side``.
     """
 
     threshold: float = 0.98
@@ -60,6 +67,8 @@ class Descent:
     audited: int = 2000
     least_recall: float = 0.99
     max_passes: int = 20
+    largest_list: int = 256
+    tile_side: int = 2048
 
 
 def embedding_groups(
@@ -81,16 +90,9 @@ def embedding_groups(
     classes = members.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = saved(classes, "classes")
     first = members.select(F.col("vec_id").alias("node"), "group", "embedding")
-    links = find_links(saved(first.join(classes, "node", "left_semi"), "nodes"), descent)
-
-    # Links are mutual, so a node that stands for several vectors can tell its partners of the others.
-    others = F.col("copies") - 1
-    told = links.join(classes.where(others > 0), "node").select(F.explode("linked"), others)
-    counted = links.select("node", F.size("linked").alias("partners")).union(told)
-    outcomes = (
-        classes.join(counted.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
-        .join(smallest_reachable(links.mapInArrow(_spanning_links, EDGE_SCHEMA)), "node", "left")
-        .withColumn("n_links", others + F.coalesce("partners", F.lit(0)))
+    nodes = saved(first.join(classes.drop("digest"), "node"), "nodes")
+    outcomes = classes.join(_descend(nodes, descent), "node", "left").withColumn(
+        "n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     )
     judged = lookup_join(members.select("vec_id", "digest"), outcomes, "digest")
     component = F.coalesce("component_id", "node", "vec_id")
@@ -102,26 +104,48 @@ def embedding_groups(
     )
 
 
-def find_links(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """Each ``node`` that has links, with the nodes of its ``group`` that it is ``linked`` to."""
-    expected = _true_link_counts(nodes, descent)
-    lists, links, stalled = None, None, True
+def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Each ``node`` that has links, with its ``component_id`` and its ``partners``, copies included."""
+    expected = _true_partners(nodes, descent)
+    lists, edges, links, stalled = None, [], None, True
     for number in range(descent.max_passes):
         if stalled:
             blocks = _leaves(nodes, descent, number)
         else:
             blocks = _neighbourhoods(nodes, lists, descent, number)
-        offers = blocks.mapInArrow(lambda batches: _compare(batches, descent), _LIST_SCHEMA)
-        lists = _best_of(offers if lists is None else offers.union(lists.select(*_LIST)), descent)
+        offers = blocks.mapInArrow(lambda batches: _compare(batches, descent), f"{_LIST_SCHEMA}, root long")
+        if lists is not None:
+            offers = offers.union(lists.select(*_LIST, F.col("node").alias("root")))
+        lists = _best_of(offers, descent)
+        roots = F.explode(F.array_except("roots", F.array("node")))
+        edges.append(lists.select(F.col("node").alias("source"), roots.alias("target")))
+
         before, links = links, lists.agg(F.sum("links")).first()[0] or 0
         stalled = links == before
-        if stalled and (recall := _recall(lists, expected)) >= descent.least_recall:
-            log.info("After %d passes, the audit finds %.3f of the links.", number + 1, recall)
-            break
-    else:
-        log.warning("The search was ended with %.3f of the audited links.", _recall(lists, expected))
-    linked = F.slice("neighbours", 1, F.col("links").cast("int"))
-    return lists.where(F.col("links") > 0).select("node", linked.alias("linked"))
+        if stalled or number + 1 == descent.max_passes:
+            found = saved(_tally(nodes, lists, stack(edges), descent), "partners")
+            if (recall := _recall(found, expected)) >= descent.least_recall:
+                log.info("After %d passes, the audit finds %.3f of the links.", number + 1, recall)
+                return found
+    log.warning("The search was ended with %.3f of the audited links.", recall)
+    return found
+
+
+def _tally(nodes: DataFrame, lists: DataFrame, edges: DataFrame, descent: Descent) -> DataFrame:
+    """The components of the edges, with ``partners`` from the lists or, where one is full, by counting."""
+    components, others = smallest_reachable(edges), F.col("copies") - 1
+    # Links are mutual, so a node that stands for several vectors can tell its partners of the others.
+    linked = F.explode(F.slice("neighbours", 1, F.col("links").cast("int")))
+    told = lists.join(nodes.where(others > 0), "node").select(linked, others)
+    listed = lists.select("node", "links").union(told).groupBy("node").agg(F.sum("links").alias("listed"))
+    found, full = components.join(listed, "node"), lists.where(F.col("links") == descent.largest_list)
+    if full.isEmpty():
+        return found.withColumnRenamed("listed", "partners")
+
+    crowds = saved(components.join(full, "node", "left_semi").select("component_id").distinct(), "crowded")
+    members = saved(lookup_join(components, crowds, "component_id").join(nodes, "node"), "members")
+    counted = found.join(count_partners(members, descent.threshold, descent.tile_side), "node", "left")
+    return counted.select("node", "component_id", F.coalesce("partners", "listed").alias("partners"))
 
 
 def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -152,12 +176,14 @@ def _neighbourhoods(nodes: DataFrame, lists: DataFrame, descent: Descent, seed:
     """Blocks of each vector, the neighbours that it draws from its list and those that draw it.
 
     All lists draw by the same hash, so the members of a dense cluster meet around a few of them
-    instead of around every one. Such a large neighbourhood is cut into sides, two to a block.
+    instead of around every one. Such a large neighbourhood is cut into sides, two to a block. A list
+    that can take no more links draws nothing.
     """
     nearest = F.slice("neighbours", 1, F.greatest("links", F.lit(descent.list_size)).cast("int"))
     lots = F.transform(nearest, lambda node: F.struct(F.xxhash64(node, F.lit(seed)), node.alias("node")))
     drawn = F.array_append(F.slice(F.sort_array(lots), 1, descent.drawn)["node"], F.col("node"))
-    edges = lists.select(F.col("node").alias("source"), F.explode(drawn).alias("target"))
+    growing = lists.where(F.col("links") < descent.largest_list)
+    edges = growing.select(F.col("node").alias("source"), F.explode(drawn).alias("target"))
     around = saved(both_ways(edges).toDF("centre", "node").distinct(), "neighbourhoods")
 
     sizes = around.groupBy("centre").agg(F.ceil(F.count("*") / descent.block_size).cast("int").alias("sides"))
@@ -170,11 +196,14 @@ def _neighbourhoods(nodes: DataFrame, lists: DataFrame, descent: Descent, seed:
     )
     known = nodes.join(lists.select("node", "floor"), "node")
     filled = lookup_join(blocks.select("block", "side", "node"), known, "node", skew=around)
-    return filled.drop("group").repartition("block").sortWithinPartitions("block", "side")
+    return filled.drop("group", "copies").repartition("block").sortWithinPartitions("block", "side")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa.RecordBatch]:
-    """Offer each vector the links in its block, and the nearest others that beat its list's floor."""
+    """Offer each vector the links in its block, and the nearest others that beat its list's floor.
+
+    Its ``root`` is the smallest node that the links of a batch connect it to.
+    """
     for batch in whole_groups(batches, "block"):
         nodes, sides, floors = (batch[name].to_numpy() for name in ("node", "side", "floor"))
         values, bounds = flat_values(batch["embedding"])
@@ -191,13 +220,16 @@ def _compare(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterator[pa
             rows, columns = np.nonzero((cosines > floor[:, None]) | (cosines >= descent.threshold))
             offers.append((start + rows, start + columns, cosines[rows, columns]))
         rows, columns, cosines = map(np.concatenate, zip(*offers))
-        runs = run_bounds(rows)
+        runs, linked = run_bounds(rows), cosines >= descent.threshold
+        owners = pa.array(nodes[rows[runs[:-1]]])
+        edges = spanning_edges(nodes[rows[linked]], nodes[columns[linked]])
+        roots = pc.coalesce(edges["target"].take(pc.index_in(owners, edges["source"])), owners)
         lists = as_lists(nodes[columns], runs), as_lists(cosines, runs)
-        yield pa.record_batch([nodes[rows[runs[:-1]]], *lists], _LIST)
+        yield pa.record_batch([owners, *lists, roots], [*_LIST, "root"])
 
 
 def _best_of(offers: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list, nearest first, with its number of ``links`` and the ``floor`` for entering it."""
+    """Each node's list, nearest first, with its ``links``, the ``floor`` for entering it, and its ``roots``."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "node"):
@@ -207,7 +239,8 @@ def _best_of(offers: DataFrame, descent: Descent) -> DataFrame:
                 yield _merge_lists(batch[starts[part.start] : starts[part.stop]], descent)
 
     gathered = offers.repartition("node").sortWithinPartitions("node")
-    return saved(gathered.mapInArrow(merge, f"{_LIST_SCHEMA}, links long, floor double"), "lists")
+    schema = f"{_LIST_SCHEMA}, links long, floor double, roots array<long>"
+    return saved(gathered.mapInArrow(merge, schema), "lists")
 
 
 def _merge_lists(offers: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
@@ -221,15 +254,18 @@ def _merge_lists(offers: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     room = np.full(len(links), descent.list_size)
     while (saturated := links >= room).any():
         room[saturated] *= 2
+    links, room = np.minimum([links, room], descent.largest_list)
     order = order[places_in_runs(runs) < np.repeat(room, np.diff(runs))]
     runs = run_bounds(nodes[order])
     floors = np.where(np.diff(runs) == room, cosines[order[runs[1:] - 1]], -np.inf)
     lists = as_lists(neighbours[order], runs), as_lists(cosines[order], runs)
-    return pa.record_batch([nodes[order[runs[:-1]]], *lists, links, floors], [*_LIST, "links", "floor"])
+    roots = as_lists(offers["root"].to_numpy(), run_bounds(offers["node"].to_numpy()))
+    columns = [nodes[order[runs[:-1]]], *lists, links, floors, roots]
+    return pa.record_batch(columns, [*_LIST, "links", "floor", "roots"])
 
 
-def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The number of links ``expected`` of the audited nodes that have any, by brute force."""
+def _true_partners(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The number of partners ``expected`` of the audited nodes that have any, by brute force."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(descent.audited).toArrow()
     groups = directions_by(sample["group"].to_numpy(), sample["embedding"])
     audited = {group: (sample["node"].to_numpy()[rows], points) for group, rows, points in groups}
@@ -240,25 +276,19 @@ def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
             for group, rows, points in directions_by(batch["group"].to_numpy(), batch["embedding"]):
                 if group in audited.value:
                     ids, probes = audited.value[group]
-                    others, links = batch["node"].to_numpy()[rows], 0
+                    others, copies = (batch[name].to_numpy()[rows] for name in ("node", "copies"))
+                    links = 0
                     for part in slices_within(np.full(len(rows), len(ids)), _ENTRIES_AT_ONCE):
                         close = probes @ points[part].T >= descent.threshold
-                        links += (close & (ids[:, None] != others[part])).sum(axis=1)
+                        links += (close & (ids[:, None] != others[part])) @ copies[part]
                     yield pa.record_batch({"node": ids, "links": links}).filter(links > 0)
 
     counts = nodes.mapInArrow(count, "node long, links long")
     return saved(counts.groupBy("node").agg(F.sum("links").alias("expected")), "audit")
 
 
-def _recall(lists: DataFrame, expected: DataFrame) -> float:
-    """The mean share of their links that the audited nodes know; 1 if they have none."""
-    share = F.least(F.col("links") / F.col("expected"), F.lit(1.0))
-    found, audited = lists.join(F.broadcast(expected), "node").agg(F.sum(share)).first()[0], expected.count()
-    return (found or 0.0) / audited if audited else 1.0
-
-
-def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices_within(batch["linked"].value_lengths().to_numpy(), _ENTRIES_AT_ONCE):
-            linked, bounds = flat_values(batch["linked"][part])
-            yield spanning_edges(np.repeat(batch["node"][part].to_numpy(), np.diff(bounds)), linked)
+def _recall(found: DataFrame, expected: DataFrame) -> float:
+    """The mean share of their partners that the audited nodes know; 1 if they have none."""
+    share = F.least(F.col("partners") / F.col("expected"), F.lit(1.0))
+    known, audited = found.join(F.broadcast(expected), "node").agg(F.sum(share)).first()[0], expected.count()
+    return (known or 0.0) / audited if audited else 1.0

@@ -55,6 +55,23 @@ def test_descent_finds_what_a_poor_start_misses_and_the_audit_tells(spark, caplo
     assert sorted(rows_of(embedding_groups(rows, descent=thorough))) == expected
 
 
+@pytest.mark.parametrize("scatter", [0.01, 0.08, 0.14], ids=["all core", "core and rim", "all rim"])
+def test_groups_that_outgrow_the_lists_are_counted_exactly(spark, scatter):
+    points = clustered(7, [200, 90, 5, *[1] * 30], scatter)
+    points = np.vstack([points, points[[0] * 20], points[[250] * 2]])
+    short_lists = Descent(largest_list=16, tile_side=32, least_recall=1)
+    found = embedding_groups(vectors(spark, enumerate(points.tolist())), descent=short_lists)
+    assert sorted(rows_of(found)) == plain_groups(points, np.zeros(len(points)))
+
+
+def test_links_that_no_list_has_room_for_still_connect(shuffling):
+    # Forty tight bunches around a circle, each linked to the next. Their mean has no direction.
+    angles = np.add.outer(np.arange(40) * math.tau / 40, np.arange(12) * 1e-4).ravel()
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = embedding_groups(vectors(shuffling, enumerate(points.tolist())), descent=Descent(largest_list=8))
+    assert sorted(rows_of(found)) == [(n, 35, 0, n == 0) for n in range(len(points))]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(vec_id, embedding, 1) for vec_id, embedding in enumerate(UNUSABLE * 2)]
     rows += [(20, [1, 2], None), (21, [1, 2], None), (22, [1, 2, 0], 1), (None, [1, 2], 1)]
