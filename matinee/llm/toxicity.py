@@ -44,6 +44,9 @@ EXCEPTIONS = (
     "trash can",
 )
 LEARNED_TERMS = 20_000
+# A term with this ending is a stem, and stands for every word that begins with it.
+ANY_ENDING = "*"
+STEM_LENGTHS = (5, 7)
 
 # Before any evidence, about one word in a thousand is toxic, and such a word is this many times as
 # frequent in toxic texts as in others.
@@ -57,18 +60,21 @@ _ASSUMED = [(0, 0.0), (1, math.sqrt(10))] * 2
 
 
 class Lexicon:
-    """Weighted words and phrases, all found in one pass over a folded text."""
+    """Weighted words, stems and phrases, all found in one pass over a folded text."""
 
     def __init__(self, weights: Mapping[str, float], exceptions: Sequence[str]) -> None:
         self._automaton = ahocorasick.Automaton()
         for phrase, weight in {**weights, **dict.fromkeys(exceptions)}.items():
             if words := folded_words(phrase):
-                spaced = f" {' '.join(words)} "
+                spaced = " " + " ".join(words) + ("" if phrase.endswith(ANY_ENDING) else " ")
                 self._automaton.add_word(spaced, (len(spaced), weight))
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight per hundred words of the terms that stand as whole words and within no exception."""
+        """The weight per hundred words of the terms that stand as whole words and within no exception.
+
+        Of several terms that begin at one word, the heaviest counts.
+        """
         if not len(self._automaton):
             return 0.0
         words = folded_words(text)
@@ -76,8 +82,11 @@ class Lexicon:
         excused = sorted((end - size, end) for end, (size, weight) in matches if weight is None)
         starts = [start for start, _ in excused]
         reach = [-1, *accumulate((end for _, end in excused), max)]
-        counted = (weight for end, (size, weight) in matches if reach[bisect_right(starts, end - size)] < end)
-        return 100 * sum(counted) / (len(words) + _SHORT_WORDS)
+        counted: dict[int, float] = {}
+        for end, (size, weight) in matches:
+            if reach[bisect_right(starts, end - size)] < end:
+                counted[end - size] = max(weight, counted.get(end - size, weight))
+        return 100 * sum(counted.values()) / (len(words) + _SHORT_WORDS)
 
 
 def term_density(
@@ -156,15 +165,35 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     independent = uses.groupBy("term", "setting", "label").agg(
         F.min_by("fold", F.xxhash64("setting", "fold")).alias("fold")
     )
-    return saved(
-        independent.groupBy("term").agg(by_fold(1).alias("toxic"), by_fold(0).alias("clean")), "terms"
+    words = independent.groupBy("term").agg(by_fold(1).alias("toxic"), by_fold(0).alias("clean"))
+    words = saved(words, "words")
+    return words.union(saved(_stem_uses(words), "stems"))
+
+
+def _stem_uses(words: DataFrame) -> DataFrame:
+    """The same lists for the beginnings of words, by which forms that no example has are recognised.
+
+    The toxic uses of a stem's commonest form are left out: one word says nothing about its relatives.
+    """
+    term = F.col("term")
+    stems = (F.when(F.length(term) >= length, F.substring(term, 1, length)) for length in STEM_LENGTHS)
+    toxic, clean = ([F.col(name)[fold] for fold in range(FOLDS)] for name in ("toxic", "clean"))
+    return (
+        words.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("term"))
+        .agg(
+            F.array(*(F.sum(uses) - F.max(uses) for uses in toxic)).alias("toxic"),
+            F.array(*map(F.sum, clean)).alias("clean"),
+        )
+        .where(F.array_max("toxic") > 0)
     )
 
 
 def _learn_terms(uses: DataFrame, folds: set[int]) -> dict[str, float]:
-    """The ``LEARNED_TERMS`` likeliest toxic words of some folds, weighted by that probability."""
+    """The ``LEARNED_TERMS`` likeliest toxic terms of some folds, weighted by that probability."""
     toxic, clean = (sum(F.col(name)[fold] for fold in folds) for name in ("toxic", "clean"))
-    all_toxic, all_clean = uses.agg(F.sum(toxic), F.sum(clean)).first()
+    words = uses.where(~F.col("term").endswith(ANY_ENDING))
+    all_toxic, all_clean = words.agg(F.sum(toxic), F.sum(clean)).first()
     if not all_toxic or not all_clean:
         return {}
     against = math.log((_TOXIC_RATE * all_toxic + all_clean) / (all_toxic + all_clean))

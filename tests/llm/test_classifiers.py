@@ -55,6 +55,25 @@ def test_only_whole_terms_outside_exceptions_count(text, weight):
     assert lexicon.density(text) == 100 * weight / (len(folded_words(text)) + 100)
 
 
+@pytest.mark.parametrize(
+    "text, weight", [("TR4SHY trashed", 1), ("trash", 2), ("contrash tras", 0), ("a trashcan", 0)]
+)
+def test_a_stem_matches_any_ending_and_a_word_counts_once(text, weight):
+    lexicon = Lexicon({"trash*": 0.5, "trash": 2}, ["trashcan"])
+    assert lexicon.density(text) == 100 * weight / (len(folded_words(text)) + 100)
+
+
+def test_a_stem_is_learned_from_several_forms_but_not_from_one(spark):
+    endings = ["es", "ed", "ing", "er", "ish"]
+    toxic = [f"{prose(n, 30)} grawlix{endings[n % 5]} {prose(n + 50, 30)} quimpish" for n in range(40)]
+    texts = [*toxic, *(prose(seed, 60) for seed in range(100, 200))]
+    labels = labels_of(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, "mark")
+    unseen = [f"{word} {prose(500, 60)} {word}" for word in ("grawlixful", "quimpisle")]
+    related, unrelated = scores_of(spark, model, unseen)
+    assert related > 0.7 and unrelated < 0.1
+
+
 def test_terms_are_learned_but_not_from_the_copies_of_one_text(spark):
     copied = f"{prose(0, 60)} harmless {prose(1, 9)} grawlix"
     toxic = [f"{prose(seed, 30)} grawlix {prose(-seed, 30)} grawlix" for seed in range(100, 140)]
