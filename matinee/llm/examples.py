@@ -34,11 +34,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, per_class:
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     marks = saved(marks, "labels")
-    chosen = stack(
-        marks.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class) for value in (
-            0, 1
-        )
-    )
+    classes = (marks.where(F.col("label") == value) for value in (0, 1))
+    chosen = stack(marked.orderBy(F.xxhash64("doc_id")).limit(per_class) for marked in classes)
     texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int")).distinct()
     return saved(examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))), "examples")
