@@ -1,26 +1,59 @@
-"""Counting the links in a crowd, a group of near copies that has too many of them to list.
+"""Finding the links of a crowd, a group of near copies that has too many of them to list.
 
 Two vectors are linked if each lies within half the linking angle of the crowd's mean direction, so the
 members of this core are counted without being compared. Only the rim is compared, with itself and with
 the core, in tiles that give back one number for each vector.
+
+A vector outside can only link to a member if it lies within the crowd's radius plus the linking angle
+of that direction. All that do are compared with all members, in tiles that give back spanning edges.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from matinee.llm.components import EDGE_SCHEMA
 from matinee.llm.steps import saved
 from matinee.llm.vectors import as_matrix, directions, directions_by
+from matinee.operators.arrays import spanning_edges
 from matinee.operators.skew import lookup_join
 
 # Keeps the core so far inside its bound that rounding cannot part two of its members.
 _MARGIN = 1e-9
+# Widens a crowd's reach by more than the rounding of an angle that is taken from its cosine.
+_SPARE_ANGLE = 1e-5
+
+
+def outside_links(nodes: DataFrame, threshold: float, side_size: int) -> DataFrame:
+    """Edges that connect what all links between a ``crowded`` node and another component would.
+
+    Each ``node`` has a ``component_id``, and links only within its ``group``.
+    """
+
+    def within_reach(crowds: pa.Table, others: pa.Table) -> pa.Table:
+        reach = crowds["radius"].to_numpy() + _angles(threshold) + _SPARE_ANGLE
+        angles = _angles(_axes(crowds["centre"]) @ directions(as_matrix(others["embedding"])).T)
+        # Two crowds need to meet only once, so the earlier one looks for the later.
+        later = crowds["node"].to_numpy()[:, None] < others["component_id"].to_numpy()
+        rows, columns = np.nonzero((angles <= reach[:, None]) & (later | ~others["crowded"].to_numpy()))
+        return pa.table({"component_id": crowds["node"].take(rows), "node": others["node"].take(columns)})
+
+    def link(own: pa.Table, others: pa.Table) -> pa.Table:
+        inside, outside = (directions(as_matrix(side["embedding"])) for side in (own, others))
+        rows, columns = np.nonzero(inside @ outside.T >= threshold)
+        return pa.table(spanning_edges(own["node"].to_numpy()[rows], others["node"].to_numpy()[columns]))
+
+    members = nodes.where("crowded")
+    crowds = saved(_extents(members).withColumnRenamed("component_id", "node"), "extents")
+    near = _each_with_each(crowds, nodes, "group", side_size, within_reach, "component_id long, node long")
+    near = saved(near.join(nodes.select("node", "embedding"), "node"), "near")
+    return _each_with_each(members, near, "component_id", side_size, link, EDGE_SCHEMA)
 
 
 def count_partners(members: DataFrame, threshold: float, side_size: int) -> DataFrame:
@@ -59,6 +92,67 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
+def _axes(centres: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Centres at length 1. One without a direction stays zero, so that all vectors are equally near it."""
+    axes = as_matrix(centres).copy()
+    directed = axes.any(axis=1)
+    axes[directed] = directions(axes[directed])
+    return axes
+
+
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _extents(members: DataFrame) -> DataFrame:
+    """Each crowd's ``group``, its ``centre`` and, as its ``radius``, the angle to its farthest member."""
+
+    @F.arrow_udf("double")
+    def angle_to_centre(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.empty(len(embeddings))
+        for _, rows, points in directions_by(embeddings.value_lengths().to_numpy(), embeddings):
+            cosines[rows] = (points * _axes(centres.take(rows))).sum(axis=1)
+        return pa.array(_angles(cosines))
+
+    centres = saved(_centres(members), "centres")
+    return (
+        lookup_join(members, centres, "component_id")
+        .withColumn("angle", angle_to_centre("embedding", "centre"))
+        .groupBy("component_id", "group")
+        .agg(F.max("angle").alias("radius"))
+        .join(centres, "component_id")
+    )
+
+
+def _each_with_each(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    side_size: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Compare every left ``node`` with every right one of its ``key``, about ``side_size`` of each at once."""
+
+    def sides(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / side_size).alias(name))
+
+    def tiled(rows: DataFrame, own: str, facing: str) -> GroupedData:
+        placed = (
+            lookup_join(rows, sizes, key)
+            .withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
+            .withColumn(facing, F.explode(F.sequence(F.lit(0), F.col(facing) - 1)))
+        )
+        return placed.toDF(*placed.columns).groupBy(key, "row", "column")
+
+    def compare_tile(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        return compare(rows, columns) if len(rows) and len(columns) else pa.table({})
+
+    sizes = saved(sides(left, "row").join(sides(right, "column"), key), "sizes")
+    tiles = tiled(left, "row", "column").cogroup(tiled(right, "column", "row"))
+    return tiles.applyInArrow(compare_tile, schema)
+
+
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     least_cosine = math.sqrt((1 + threshold) / 2) + _MARGIN
 

@@ -7,7 +7,8 @@ graph construction for generic similarity measures", 2011). A list that is full
 or above the threshold, doubles in size, so that it need not give one up.
 
 In a very large group of near copies, such lists would hold every pair. They stop growing at a fixed size
-instead. Every link that is found still connects its group, whose links ``crowds`` then counts exactly.
+instead, and ``crowds`` takes over: it finds every link that leads out of such a group, until the group is
+whole, and then counts its links exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.components import smallest_reachable
-from matinee.llm.crowds import count_partners
+from matinee.llm.crowds import count_partners, outside_links
 from matinee.llm.steps import saved
 from matinee.llm.vectors import directions, directions_by, usable_vectors
 from matinee.operators.arrays import (
@@ -56,7 +57,8 @@ class Descent:
     No more than about twice ``block_size`` vectors are ever compared at once. Whenever a pass finds
     no new link, the links of at most ``audited`` vectors are checked against brute force. Below
     ``least_recall``, further ``trees`` are grown, until ``max_passes`` end the search with a warning.
-    A group in which some list holds ``largest_list`` links is counted exactly, in tiles of ``tile_side``.
+    A group in which some list holds ``largest_list`` links is completed and counted exactly, in tiles of
+    ``tile_side``. Such groups are audited apart, so that they cannot hide what the other vectors miss.
     """
 
     threshold: float = 0.98
@@ -106,7 +108,6 @@ def embedding_groups(
 
 def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
     """Each ``node`` that has links, with its ``component_id`` and its ``partners``, copies included."""
-    expected = _true_partners(nodes, descent)
     lists, edges, links, stalled = None, [], None, True
     for number in range(descent.max_passes):
         if stalled:
@@ -124,7 +125,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
         stalled = links == before
         if stalled or number + 1 == descent.max_passes:
             found = saved(_tally(nodes, lists, stack(edges), descent), "partners")
-            if (recall := _recall(found, expected)) >= descent.least_recall:
+            if (recall := _audit(nodes, found, descent)) >= descent.least_recall:
                 log.info("After %d passes, the audit finds %.3f of the links.", number + 1, recall)
                 return found
     log.warning("The search was ended with %.3f of the audited links.", recall)
@@ -132,20 +133,38 @@ def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _tally(nodes: DataFrame, lists: DataFrame, edges: DataFrame, descent: Descent) -> DataFrame:
-    """The components of the edges, with ``partners`` from the lists or, where one is full, by counting."""
+    """The components, with ``partners`` from the lists or, in those that are ``crowded``, by counting."""
     components, others = smallest_reachable(edges), F.col("copies") - 1
     # Links are mutual, so a node that stands for several vectors can tell its partners of the others.
     linked = F.explode(F.slice("neighbours", 1, F.col("links").cast("int")))
     told = lists.join(nodes.where(others > 0), "node").select(linked, others)
-    listed = lists.select("node", "links").union(told).groupBy("node").agg(F.sum("links").alias("listed"))
-    found, full = components.join(listed, "node"), lists.where(F.col("links") == descent.largest_list)
+    listed = lists.select("node", "links").union(told).groupBy("node").agg(F.sum("links").alias("partners"))
+    found = components.join(listed, "node").withColumn("crowded", F.lit(False))
+    full = lists.where(F.col("links") == descent.largest_list)
     if full.isEmpty():
-        return found.withColumnRenamed("listed", "partners")
-
-    crowds = saved(components.join(full, "node", "left_semi").select("component_id").distinct(), "crowded")
-    members = saved(lookup_join(components, crowds, "component_id").join(nodes, "node"), "members")
-    counted = found.join(count_partners(members, descent.threshold, descent.tile_side), "node", "left")
-    return counted.select("node", "component_id", F.coalesce("partners", "listed").alias("partners"))
+        return found
+
+    members = _whole_crowds(nodes, components, full, descent)
+    counted = members.join(count_partners(members, descent.threshold, descent.tile_side), "node")
+    return found.join(members, "node", "left_anti").unionByName(counted.select(*found.columns))
+
+
+def _whole_crowds(nodes: DataFrame, components: DataFrame, full: DataFrame, descent: Descent) -> DataFrame:
+    """All nodes that any chain of links connects to a ``full`` list, with their ``component_id``."""
+    searched = None
+    while True:
+        crowds = components.join(full, "node", "left_semi").select("component_id").distinct()
+        crowds = saved(crowds.withColumn("crowded", F.lit(True)), "crowded")
+        placed = nodes.join(components, "node", "left")
+        placed = placed.withColumn("component_id", F.coalesce("component_id", "node"))
+        placed = saved(lookup_join(placed, crowds, "component_id", "left").fillna(False, "crowded"), "placed")
+        # Earlier members have all their partners in their crowd, so only newcomers can lead further.
+        unsearched = placed if searched is None else placed.join(searched, "node", "left_anti")
+        bridges = saved(outside_links(unsearched, descent.threshold, descent.tile_side), "bridges")
+        searched = placed.where("crowded")
+        if bridges.isEmpty():
+            return searched
+        components = smallest_reachable(bridges.union(components.select("node", "component_id")))
 
 
 def _leaves(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -264,9 +283,16 @@ def _merge_lists(offers: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     return pa.record_batch(columns, [*_LIST, "links", "floor", "roots"])
 
 
-def _true_partners(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The number of partners ``expected`` of the audited nodes that have any, by brute force."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(descent.audited).toArrow()
+def _audit(nodes: DataFrame, found: DataFrame, descent: Descent) -> float:
+    """The recall among the members of crowds or among the other nodes, whichever is lower."""
+    crowded = found.where("crowded")
+    kinds = [nodes] if crowded.isEmpty() else [nodes.join(crowded, "node", how) for how in ("semi", "anti")]
+    return min(_recall(found, _true_partners(nodes, kind, descent)) for kind in kinds)
+
+
+def _true_partners(nodes: DataFrame, among: DataFrame, descent: Descent) -> DataFrame:
+    """The number of partners ``expected`` of a sample from ``among``, where it has any, by brute force."""
+    sample = among.orderBy(F.xxhash64("node")).limit(descent.audited).toArrow()
     groups = directions_by(sample["group"].to_numpy(), sample["embedding"])
     audited = {group: (sample["node"].to_numpy()[rows], points) for group, rows, points in groups}
     audited = nodes.sparkSession.sparkContext.broadcast(audited)

@@ -72,6 +72,28 @@ def test_links_that_no_list_has_room_for_still_connect(shuffling):
     assert sorted(rows_of(found)) == [(n, 35, 0, n == 0) for n in range(len(points))]
 
 
+def test_a_single_link_joins_a_vector_or_a_second_group_to_a_large_group(shuffling):
+    def turned(axis, angle):
+        return math.cos(angle) * np.eye(24)[0] + math.sin(angle) * np.eye(24)[axis]
+
+    # Vectors link up to an angle of 0.2003. Each spoke begins in the first group; one ends in the second.
+    spokes = [turned(axis, angle) for axis in range(1, 24) for angle in (0.05, 0.245, 0.44)]
+    groups = np.repeat([turned(1, 0), turned(1, 0.49)], 300, axis=0)
+    points = np.vstack([groups + 0.002 * np.random.default_rng(8).standard_normal(groups.shape), spokes])
+    points = np.vstack([points, points[-2:], points[-2:]])
+    topics = (np.arange(len(points)) >= len(points) - 2).astype(int)
+    rows = vectors(shuffling, zip(range(len(points)), points.tolist(), topics.tolist()))
+    hasty = Descent(trees=2, block_size=16, largest_list=16, tile_side=128, max_passes=1)
+    assert sorted(rows_of(embedding_groups(rows, "topic", hasty))) == plain_groups(points, topics)
+
+
+def test_a_large_group_does_not_hide_the_missed_links_of_other_vectors(spark, caplog):
+    points = np.vstack([clustered(9, [1900], 0.01), clustered(10, [12], 0.05)])
+    hasty = Descent(trees=3, block_size=6, largest_list=12, max_passes=1)
+    embedding_groups(vectors(spark, enumerate(points.tolist())), descent=hasty)
+    assert "search was ended with 0." in caplog.text
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(vec_id, embedding, 1) for vec_id, embedding in enumerate(UNUSABLE * 2)]
     rows += [(20, [1, 2], None), (21, [1, 2], None), (22, [1, 2, 0], 1), (None, [1, 2], 1)]
