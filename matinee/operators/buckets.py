@@ -1,40 +1,192 @@
-"""Choosing whom to compare among those that an approximate search has filed in the same bucket."""
+"""Comparing all those that a search has filed in the same bucket, however many they are.
+
+A small bucket lists its pairs. A larger one is cut into sides, every two of which meet in a tile that
+gives back only each member's best. Memory is bounded, but time grows with the square of a bucket's
+different members.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.arrays import flat_values, ranges, run_bounds, slices_within, whole_groups
 from matinee.operators.ranking import top_per_group
-from matinee.operators.running import slice_evenly
-from matinee.operators.skew import apply_by_key, lookup_join
+from matinee.operators.skew import lookup_join
+from matinee.sources.scratch import materialise
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OWNERS_PER_SIDE = 2048
+ITEMS_PER_SIDE = 2**19
+
+_ENTRIES_AT_ONCE = 2**21
+# An item that more than this share of a tile's pairs have in common is cheaper in a dense product.
+_DENSE_SHARE = 1 / 256
+# More than the order of a sum can change a similarity by.
+ROUNDING = 1e-12
+
+# From the products of some owners with some others, and the sizes of both, to their similarities.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
+def jaccard(shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """The measure for sets, whose items have no weights."""
+    return shared / (sizes[:, None] + other_sizes - shared)
 
-def meetings(filed: DataFrame, leaders: int, neighbours: int) -> DataFrame:
-    """Distinct pairs of a lesser ``owner`` and an ``other`` that share a ``bucket``.
 
-    Each owner meets the bucket's ``leaders``, those lowest in ``rank``, who should suit anyone with
-    nothing more in common. It also meets its ``neighbours`` in the order of ``likeness``, a further
-    signature by which a crowded bucket falls into runs of owners that do have more in common. So no
-    bucket is left out, and however large one is, it costs a fixed number of pairs per member.
+def cosine(products: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """The measure for weights of length 1, raised to a coarser grid so that rounding loses no pair."""
+    return np.round(products / ROUNDING) * ROUNDING + ROUNDING
+
+
+def meetings(
+    filed: DataFrame, contents: DataFrame, measure: Measure, count: int, min_similarity: float
+) -> DataFrame:
+    """Distinct pairs of a lesser ``owner`` and an ``other``, among which are each owner's ``count`` best.
+
+    The best are chosen from all that share a ``bucket`` with it and reach ``min_similarity``, with ties
+    to the smaller id. ``contents`` has each owner's ``items`` and any ``weights``, in one row or more.
+    ``filed`` has their number as its ``size``.
     """
+    copies = _spare_copies(contents, count)
+    filed = lookup_join(filed, copies.select("owner"), "owner", "left_anti")
+    members = F.count("*").alias("members")
+    sides = F.ceil(F.greatest(F.count("*") / OWNERS_PER_SIDE, F.sum("size") / ITEMS_PER_SIDE))
+    shared = filed.groupBy("bucket").agg(members, sides.alias("sides")).where(F.col("members") > 1)
+    filed = materialise(lookup_join(filed, materialise(shared, "buckets"), "bucket"), "filed")
 
-    def meet(rows: DataFrame, is_hot: bool) -> DataFrame:
-        if is_hot:
-            first = top_per_group(rows, ["bucket"], ["rank", "owner"], leaders)
-            listed = first.groupBy("bucket").agg(F.collect_list("owner").alias("leaders"))
-            led = slice_evenly(lookup_join(rows, listed, "bucket"), ["bucket", "likeness", "owner"], "slice")
-        else:
-            by_rank = Window.partitionBy("bucket").orderBy("rank", "owner")
-            so_far = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            first = (F.nth_value("owner", place + 1).over(so_far) for place in range(leaders))
-            led = rows.withColumn("leaders", F.array(*first))
-        together = ["bucket", "slice"] if is_hot else ["bucket"]
-        alike = Window.partitionBy(*together).orderBy("likeness", "owner")
-        beside = F.array(*(F.lag("owner", gap + 1).over(alike) for gap in range(neighbours)))
-        met = led.select("owner", F.concat("leaders", beside).alias("met"))
-        return met.select("owner", F.explode("met").alias("other"))
-
-    pairs = apply_by_key(filed, "bucket", meet).where(F.col("owner") != F.col("other"))
+    # So few members have no more pairs in all than a tile could give back.
+    few = F.col("members") <= 2 * count + 1
+    listed = (
+        filed.where(few)
+        .groupBy("bucket")
+        .agg(F.collect_list("owner").alias("others"))
+        .select(F.explode("others").alias("owner"), "others")
+        .union(copies)
+        .select("owner", F.explode("others").alias("other"))
+        .where(F.col("owner") != F.col("other"))
+    )
+    pairs = listed.union(_best_in_tiles(filed.where(~few), contents, measure, count, min_similarity))
     ordered = pairs.select(F.least("owner", "other"), F.greatest("owner", "other"))
     return ordered.toDF("owner", "other").distinct()
+
+
+def _spare_copies(contents: DataFrame, count: int) -> DataFrame:
+    """Each ``owner`` that over ``count`` equal ``others`` precede. They are its best, and it is nobody's."""
+    entries = F.sort_array(F.arrays_zip(*(name for name in ("items", "weights") if name in contents.columns)))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), entries)) for seed in range(2)))
+    digests = materialise(contents.groupBy("owner").agg(digest.alias("digest")), "digests")
+    first = top_per_group(digests, ["digest"], ["owner"], count + 1)
+    first = first.groupBy("digest").agg(F.collect_list("owner").alias("others"))
+    copied = lookup_join(digests, materialise(first.where(F.size("others") > count), "first"), "digest")
+    spare = copied.where(F.col("owner") > F.array_max("others"))
+    best = F.slice(F.sort_array("others"), 1, count)
+    return materialise(spare.select("owner", best.alias("others")), "copies")
+
+
+def _best_in_tiles(
+    filed: DataFrame, contents: DataFrame, measure: Measure, count: int, min_similarity: float
+) -> DataFrame:
+    """Each ``owner`` with each ``other`` of its best, from buckets that are cut into ``sides``."""
+    tile = ["bucket", "first_side", "second_side"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, *tile):
+            found = []
+            for start, end in pairwise(run_bounds(*(batch[name].to_numpy() for name in tile))):
+                found += _best_in_tile(batch[start:end], measure, count, min_similarity)
+            if found:
+                yield pa.record_batch([*map(np.concatenate, zip(*found))], ["owner", "other", "similarity"])
+
+    spark = filed.sparkSession
+    tiles = (
+        lookup_join(filed, contents.drop("size"), "owner")
+        .withColumn("side", F.pmod(F.xxhash64("owner"), "sides"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        .withColumns({"first_side": F.least("side", "facing"), "second_side": F.greatest("side", "facing")})
+        .drop("members", "sides", "facing")
+        # A tile is far more work than its bytes suggest, so the partitions must not be coalesced.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile)
+        .sortWithinPartitions(*tile, "side", "owner")
+    )
+    found = tiles.mapInArrow(compare, "owner long, other long, similarity double")
+    found = found.groupBy("owner", "other").agg(F.max("similarity").alias("similarity"))
+    return top_per_group(found, ["owner"], [F.desc("similarity"), "other"], count).select("owner", "other")
+
+
+class _Side:
+    """The ``owners`` of some sorted rows and their ``sizes``, with one entry for each item of each."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        owners, (items, bounds) = rows["owner"].to_numpy(), flat_values(rows["items"])
+        runs, order = run_bounds(owners), np.argsort(items)
+        weighted = "weights" in rows.schema.names
+        self.owners, self.sizes = owners[runs[:-1]], np.diff(bounds[runs])
+        self.places = np.repeat(np.arange(len(self.owners)), self.sizes)[order]
+        self.weights = flat_values(rows["weights"])[0][order] if weighted else np.ones(len(items), np.float32)
+        runs = run_bounds(items[order])
+        self.items, self.starts, self.counts = items[order[runs[:-1]]], runs[:-1], np.diff(runs)
+
+    def entries(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of the items at some places, and for each which of these it belongs to."""
+        counts = self.counts[items]
+        return ranges(self.starts[items], counts), np.repeat(np.arange(len(items)), counts)
+
+    def matrix(self, items: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(self.owners), len(items)), self.weights.dtype)
+        entries, columns = self.entries(items)
+        matrix[self.places[entries], columns] = self.weights[entries]
+        return matrix
+
+
+def _products(left: _Side, right: _Side) -> np.ndarray:
+    """For each left and right owner, the products of their weights summed over their common items."""
+    products = np.zeros((len(left.owners), len(right.owners)))
+    common = np.array(np.intersect1d(left.items, right.items, assume_unique=True, return_indices=True)[1:])
+    pairs = left.counts[common[0]] * right.counts[common[1]]
+    dense = pairs > _DENSE_SHARE * products.size
+    for step in slices_within(np.full(dense.sum(), max(products.shape)), _ENTRIES_AT_ONCE):
+        own, other = common[:, dense][:, step]
+        products += left.matrix(own) @ right.matrix(other).T
+    for step in slices_within(pairs[~dense], _ENTRIES_AT_ONCE):
+        own, other = common[:, ~dense][:, step]
+        one, item = left.entries(own)
+        two, entry = right.entries(other[item])
+        cells = left.places[one[entry]] * len(right.owners) + right.places[two]
+        np.add.at(products.ravel(), cells, left.weights[one[entry]] * right.weights[two].astype(float))
+    return products
+
+
+def _best_in_tile(
+    tile: pa.RecordBatch, measure: Measure, count: int, min_similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Owners, their best others on the side that they face, and the similarities."""
+    first, second = tile["first_side"][0].as_py(), tile["second_side"][0].as_py()
+    border = np.count_nonzero(tile["side"].to_numpy() == first)
+    if first != second and border in (0, len(tile)):
+        return
+    left = _Side(tile[:border])
+    right = left if first == second else _Side(tile[border:])
+    similarities = measure(_products(left, right), left.sizes, right.sizes)
+    views = [(left, right, similarities)]
+    if left is right:
+        np.fill_diagonal(similarities, -np.inf)
+    else:
+        views.append((right, left, similarities.T))
+    for own, facing, remaining in views:
+        rows = np.flatnonzero(remaining.max(axis=1) >= min_similarity)
+        remaining, places = np.ascontiguousarray(remaining[rows]), np.arange(len(rows))
+        for _ in range(count if len(rows) else 0):
+            columns = remaining.argmax(axis=1)
+            best = remaining[places, columns]
+            kept = best >= min_similarity
+            yield own.owners[rows[kept]], facing.owners[columns[kept]], best[kept]
+            remaining[places, columns] = -np.inf

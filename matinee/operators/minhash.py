@@ -2,8 +2,8 @@
 
 Sets are given as in ``overlap``. Under each of a few hash orders, a set is filed under every three of
 its first five items. Similar sets are likely to meet in some bucket, while sets that have only a hit
-or two in common never do. Sets that meet are compared exactly, so a neighbour may be missed but a
-reported similarity is never an estimate. Sets and buckets of every size are treated alike.
+or two in common never do. All sets of a bucket are compared exactly, so a reported similarity is never
+an estimate, and the chance of missing a neighbour does not depend on how many other sets there are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.buckets import meetings
+from matinee.operators.buckets import jaccard, meetings
 from matinee.operators.overlap import most_similar
 from matinee.operators.skew import lookup_join
 from matinee.sources.scratch import materialise
@@ -21,8 +21,7 @@ from matinee.sources.scratch import materialise
 # With these, sets of similarity 0.5 share a bucket with a chance above 99%.
 SIGNATURE_ITEMS = 3
 LEADING_ITEMS = 5
-HASH_ORDERS = 5
-NEIGHBOURS = 4
+HASH_ORDERS = 8
 
 # A set is stored in as many rows of about this many items as it needs.
 ITEMS_PER_PART = 4096
@@ -52,30 +51,32 @@ def sets_in_parts(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def candidate_pairs(parts: DataFrame, count: int, min_similarity: float) -> DataFrame:
-    """The sets that meet and whose sizes allow the similarity, the smaller as the ``owner``."""
+    """Pairs that hold each set's best among all that share a bucket, the smaller as the ``owner``."""
 
     def leading(hashes: Column) -> Column:
         return F.slice(F.sort_array(hashes), 1, LEADING_ITEMS).alias("leading")
 
     def filing(chosen: tuple[int, ...]) -> Column:
         hashes = [F.get("leading", place) for place in range(LEADING_ITEMS)]
-        bucket = F.when(hashes[chosen[-1]].isNotNull(), F.xxhash64(*(hashes[place] for place in chosen)))
-        rest = (F.hash(hashes[place]) for place in range(LEADING_ITEMS) if place not in chosen)
-        return F.struct(bucket.alias("bucket"), F.array(*rest).alias("likeness"))
+        return F.when(hashes[chosen[-1]].isNotNull(), F.xxhash64(*(hashes[place] for place in chosen)))
 
     ordered = (
         parts.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(HASH_ORDERS))))
         .select(
             "owner", "size", "order", leading(F.transform("items", lambda item: F.xxhash64(item, "order")))
         )
-        .groupBy(F.struct("size", "owner").alias("owner"), "order")
+        .groupBy("owner", "size", "order")
         .agg(leading(F.flatten(F.collect_list("leading"))))
     )
-    filings = F.inline(F.array(*map(filing, combinations(range(LEADING_ITEMS), SIGNATURE_ITEMS))))
-    filed = materialise(ordered, "signatures").select("owner", F.col("owner.size").alias("rank"), filings)
-    # One more leader than asked for, as an owner may be among them itself.
-    pairs = meetings(filed.where(F.col("bucket").isNotNull()), count + 1, NEIGHBOURS)
-    pairs = pairs.select("owner.*", "other.*").toDF("size", "owner", "other_size", "other")
+    filings = F.explode(F.array(*map(filing, combinations(range(LEADING_ITEMS), SIGNATURE_ITEMS))))
+    filed = materialise(ordered, "signatures").select("owner", "size", filings.alias("bucket"))
+    met = meetings(filed.where(F.col("bucket").isNotNull()), parts, jaccard, count, min_similarity)
+    met = materialise(met, "met")
+    sizes = parts.groupBy("owner").agg(F.first(F.struct("size", "owner")))
+    pairs = lookup_join(met, sizes.toDF("owner", "one"), "owner")
+    pairs = lookup_join(pairs, sizes.toDF("other", "two"), "other", skew=met)
+    pairs = pairs.select(F.least("one", "two").alias("smaller"), F.greatest("one", "two").alias("larger"))
+    pairs = pairs.select("smaller.*", "larger.*").toDF("size", "owner", "other_size", "other")
     return pairs.where(F.col("size") / F.col("other_size") >= min_similarity)
 
 

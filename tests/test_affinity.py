@@ -172,6 +172,21 @@ def test_look_alikes_among_equal_crowded_and_huge_sets(shuffling):
     assert sorted(rows_of(found)) == closest(sets, 5, 1, 0.4)
 
 
+def test_the_best_look_alike_is_found_on_a_large_crowded_catalogue(spark):
+    random, viewers = np.random.default_rng(3), 30_000
+    lots = random.exponential(size=(viewers, 100)) * np.arange(1, 101) ** 1.3
+    watched = (lots.argsort(axis=1).argsort(axis=1) < random.integers(12, 25, (viewers, 1))).astype(float)
+    members = spark.createDataFrame(pa.table([*map(np.array, watched.nonzero())], ["owner", "item"]))
+    found = minhash.likely_closest_sets(members, 5, 0.4, 5).where("position = 1 AND owner < 500")
+    first = dict(rows_of(found.select("owner", "similarity")))
+
+    shared, sizes = watched[:500] @ watched.T, watched.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    best = (shared / (sizes[:500, None] + sizes - shared)).max(axis=1)
+    gaps = np.array([best[owner] - first.get(owner, 0) for owner in np.flatnonzero(best >= 0.5)])
+    assert np.mean(gaps <= 0.05) >= 0.9 and np.mean(gaps == 0) >= 0.99
+
+
 def test_candidates_grow_with_the_viewers_of_one_crowded_catalogue(spark):
     def candidates_per_viewer(viewers):
         random = Random(viewers)
