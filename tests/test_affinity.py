@@ -225,6 +225,24 @@ def test_more_like_this(shuffling, request, folder):
     assert len(reached) >= 0.95 * len(best)
 
 
+def test_no_neighbour_is_missed_among_overviews_with_few_different_words(spark):
+    # The overviews are made up for the test.
+    counts = np.random.default_rng(4).poisson(0.2, (400, 90))
+    overviews = [" ".join(f"w{word}" for word in np.repeat(range(90), row)) for row in counts]
+    rows = [{
+        "source_order": key, "id": key, "title": "Film", "overview": text
+    } for key, text in enumerate(overviews)]
+    weights = counts * np.log(len(counts) / (counts > 0).sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = weights @ weights.T - np.eye(len(counts))
+    assert sorted(row[:3] for row in rows_of(more_like_this(frame(spark, RAW_MOVIES, rows)))) == [
+        (film, position, other)
+        for film, row in enumerate(cosines)
+        for position, other in enumerate(np.argsort(-row)[:5], 1)
+        if row[other] >= 0.3
+    ]
+
+
 def test_overviews_match_in_any_case_and_order_but_not_by_a_word_that_all_have(spark):
     overviews = ["A RÉD fox, a red", "fox_a réd red", "a", None, "...", "a blue whale"]
     rows = [{
