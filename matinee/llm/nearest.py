@@ -25,9 +25,12 @@ QUERIES_PER_BLOCK = 4096
 
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
+# More than the order of a sum can change a cosine by, in double precision.
+_ROUNDING = 1e-12
 
-# From a shard's graph and some unit queries to a row of candidate nodes for each query.
-Finder = Callable[[SmallWorld, np.ndarray], np.ndarray]
+# From a shard's graph, its unit vectors and some unit queries, both in double precision, to a row of
+# candidate nodes for each query.
+Finder = Callable[[SmallWorld, np.ndarray, np.ndarray], np.ndarray]
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +53,20 @@ class VectorIndex:
         there are no more. Ties go to the smaller id. A query without a direction or an id has no
         rows, and rows that share an id are one. Other columns are ignored; empty tables give no rows.
         """
-        return self._merged(queries, k, lambda graph, some: graph.search(some, max(beam, k + 1)))
+
+        def nearest_in_beam(graph: SmallWorld, _: np.ndarray, some: np.ndarray) -> np.ndarray:
+            return graph.search(some.astype(np.float32), max(beam, k + 1))
+
+        return self._merged(queries, k, nearest_in_beam)
 
     def scan(self, queries: DataFrame, k: int) -> DataFrame:
-        """Like ``search``, but comparing every query with every vector."""
+        """Like ``search``, but comparing every query with every vector in double precision."""
 
-        def nearest_of_all(graph: SmallWorld, some: np.ndarray) -> np.ndarray:
-            return np.argsort(-some @ graph.points.T, axis=1)[:, : k + BEAM]
+        def nearest_of_all(_: SmallWorld, points: np.ndarray, some: np.ndarray) -> np.ndarray:
+            cosines = some @ points.T
+            # One more than asked for, as a query may find itself, and all that tie with the last.
+            floors = np.sort(cosines, axis=1)[:, [-min(k + 1, len(points))]]
+            return np.where(cosines >= floors - _ROUNDING, np.arange(len(points)), NO_NODE)
 
         return self._merged(queries, k, nearest_of_all)
 
@@ -125,7 +135,7 @@ def nearest_neighbours(
     """Index the vectors and search them as ``VectorIndex.search`` does, with a measured recall.
 
     At most ``audited_queries`` are also answered by brute force, and the beam is widened until it
-    finds ``least_recall`` of their neighbours or spans a shard.
+    finds ``least_recall`` of their neighbours. If one that spans a shard does not, all are answered so.
     """
     index = build_index(vectors, shard_size)
     sample = saved(usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(audited_queries), "sample")
@@ -134,8 +144,10 @@ def nearest_neighbours(
         reached = recall(index.search(sample, k, beam), exact)
         level = logging.INFO if reached >= least_recall else logging.WARNING
         log.log(level, "A beam of %d finds %.3f of the nearest neighbours.", beam, reached)
-        if reached >= least_recall or beam >= shard_size:
+        if reached >= least_recall:
             return index.search(queries, k, beam)
+        if beam >= shard_size:
+            return index.scan(queries, k)
         beam *= 2
 
 
@@ -166,9 +178,11 @@ def _answer(shard: pa.Table, queries: pa.Table, k: int, find: Finder) -> pa.Tabl
     answers = []
     for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         asked = directions(as_matrix(some["embedding"]))
-        candidates = find(graph, asked.astype(np.float32))
+        candidates = find(graph, points, asked)
         rows, nodes = np.nonzero(candidates != NO_NODE)[0], candidates[candidates != NO_NODE]
-        scores = (asked[rows] * points[nodes]).sum(axis=1)
+        scores = np.concatenate(
+            [(query * points[own[own != NO_NODE]]).sum(axis=1) for query, own in zip(asked, candidates)]
+        )
         # Of equal vectors, only the first k that are not the query itself can be among its nearest.
         taken = np.minimum(copies[nodes], k + 1)
         query_ids, scores = np.repeat(some["vec_id"].to_numpy()[rows], taken), np.repeat(scores, taken)

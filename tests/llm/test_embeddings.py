@@ -147,6 +147,14 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark, caplog):
     assert [record.levelname for record in caplog.records][-2:] == ["WARNING", "INFO"]
 
 
+def test_near_copies_that_single_precision_cannot_tell_apart_are_ranked(spark):
+    points = clustered(11, [400], 5e-5)
+    rows = vectors(spark, enumerate(points.tolist()))
+    queries = rows.where("vec_id < 20")
+    assert measured_recall(build_index(rows).scan(queries, 5), points, range(20)) == 1
+    assert measured_recall(nearest_neighbours(rows, queries, 5, shard_size=400), points, range(20)) >= 0.95
+
+
 def test_odd_vectors_take_no_part_in_a_search(spark):
     rows = [*enumerate(UNUSABLE), (None, [1, 0]), (10, [1, 0]), (10, [1, 0]), (11, [0, 2]), (12, [1, 0, 0])]
     table = with_clashing_columns(vectors(spark, rows), "score", "rank", "shard")
