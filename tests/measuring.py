@@ -8,7 +8,10 @@ from pathlib import Path
 
 @contextmanager
 def measured_work(spark, folder: Path):
-    """Gives a counter, which holds the rows ``read``, ``shuffled`` and ``written`` after the block."""
+    """Gives a counter, which holds the rows ``read``, ``shuffled`` and ``written`` after the block.
+
+    It also has the ``shuffled_bytes``, and the most rows that one task ``gathered`` or ``stored``.
+    """
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -34,3 +37,6 @@ def measured_work(spark, folder: Path):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += task["Output Metrics"]["Records Written"]
+            work["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work["gathered"] = max(work["gathered"], task["Shuffle Read Metrics"]["Total Records Read"])
+            work["stored"] = max(work["stored"], task["Output Metrics"]["Records Written"])

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from matinee.operators import minhash, overlap, tiles
+from matinee.operators import cosine, minhash, overlap, tiles
 from matinee.operators.graph import connected_components, page_rank
 from matinee.operators.overlap import closest_sets, linking_pairs
 from matinee.plans.affinity.audiences import (
@@ -23,6 +23,7 @@ from matinee.plans.affinity.paths import run_film_influence_rank
 from matinee.schemas import RAW_MOVIES, WATCH_SESSIONS
 from tests.building import frame, session, tuples
 from tests.comparing import ask, rows_of
+from tests.measuring import measured_work
 
 PAIRS = """
     SELECT DISTINCT user_id, movie_id FROM watch_sessions WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
@@ -318,3 +319,36 @@ def test_communities_are_more_self_contained_than_chance(spark, small_dir):
     inside = sum(one == two for one, two in ends) / len(ends)
     by_chance = sum(viewers[name] * films[name] for name in viewers) / len(ends) ** 2
     assert inside - by_chance > 0.3
+
+
+def films_with_word_counts(spark, counts):
+    # The overviews are made up for the test.
+    texts = (" ".join(f"w{word}" for word in np.repeat(range(len(row)), row)) for row in counts)
+    rows = ({"source_order": key, "id": key, "title": "F", "overview": text} for key, text in enumerate(texts))
+    return frame(spark, RAW_MOVIES, rows)
+
+
+def test_overviews_with_a_fixed_vocabulary_shuffle_in_proportion_to_the_films(spark, tmp_path):
+    def bytes_per_film(films):
+        raw = films_with_word_counts(spark, np.random.default_rng(films).poisson(0.6, (films, 20)))
+        with measured_work(spark, tmp_path / str(films)) as work:
+            more_like_this(raw).count()
+        return work["shuffled_bytes"] / films
+
+    assert bytes_per_film(16_000) < 1.2 * bytes_per_film(2000)
+
+
+def test_overviews_have_the_same_neighbours_in_any_number_of_sides_and_steps(spark, monkeypatch):
+    for name in ("ITEMS_PER_SIDE", "CELLS_PER_STEP", "ENTRIES_PER_STEP"):
+        monkeypatch.setattr(cosine, name, 100)
+    counts = np.random.default_rng(6).poisson(0.2, (300, 70))
+    counts[:12] = counts[0]
+    weights = counts * np.log(len(counts) / (counts > 0).sum(axis=0))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = np.round(weights @ weights.T - np.eye(len(counts)), 10)
+    assert sorted(row[:3] for row in rows_of(more_like_this(films_with_word_counts(spark, counts)))) == [
+        (film, position, other)
+        for film, row in enumerate(cosines)
+        for position, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+        if row[other] >= 0.3
+    ]
