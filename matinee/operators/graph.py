@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys, broadcast_threshold, fits_broadcast, lookup_join
+from matinee.operators import flows
+from matinee.operators.skew import fits_broadcast, lookup_join
 from matinee.sources.scratch import materialise
 
 STEPS_PER_PASS = 6
-_SCORE_BYTES = 24
+NODES_PER_BLOCK = 2**21
+LINKS_PER_TILE = 2**23
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge from ``source`` to ``target`` and back."""
+def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
+    """Each edge from ``source`` to ``target`` and back, with any ``kept`` columns."""
     back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(F.struct("source", "target"), back)))
+    return edges.select(F.inline(F.array(F.struct("source", "target"), back)), *kept)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,50 +61,113 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the errors add up to at most ``tolerance``.
 
-    ``edges`` has distinct pairs of different ``source`` and ``target``, each with a ``weight``. A node
-    without edges out spreads its score evenly. That adds the same amount to every node, as the random
+    ``edges`` has distinct pairs of different nodes, ``source`` and ``target``, each with a ``weight``. A
+    node without edges out spreads its score evenly. That adds the same amount to every node, as the random
     jump does, and any such amount leads to the same scores up to a factor. It is therefore held fixed
     during a pass, which lets several steps run as one job.
+
+    Nodes are 64-bit integers, hashed into blocks. The edges from one block to another form a tile, which
+    stays where it is: a step shuffles only one array of scores to each tile and one of flows from it.
     """
-    links = _transitions(nodes, edges)
-    score, stays = F.col("score"), F.col("source") == F.col("target")
-    scores = links.where(stays).withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
-    size = scores.count()
-    scores_are_small = size * _SCORE_BYTES <= broadcast_threshold(links.sparkSession)
-    hot = HotKeys(links, "source")
-
-    def step(scores: DataFrame, even_share: float) -> DataFrame:
-        scores = scores.select("source", score)
-        if scores_are_small:
-            flows = links.join(F.broadcast(scores), "source")
-        else:
-            flows = lookup_join(links, scores.hint("shuffle_hash"), "source", skew=hot)
-        return flows.groupBy(F.col("target").alias("source")).agg(
-            (even_share + damping * F.sum(score * F.col("share"))).alias("score"),
-            F.max(F.when(stays, score)).alias("previous"),
-            F.max("dead_end").alias("dead_end"),
-        )
+    edges = materialise(edges, "edges")
+    outflow = edges.groupBy("source").agg(F.sum("weight").cast("double").alias("outflow"))
+    nodes = nodes.toDF("source").select(F.col("source").cast("bigint"))
+    nodes = materialise(nodes.join(outflow, "source", "left").fillna(0, "outflow"), "outflow")
+    size, stranded = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
+    if size == 0:
+        return nodes.toDF("node", "score")
+
+    tiles = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() / LINKS_PER_TILE)
+    grid = _Grid(math.ceil(max(math.sqrt(tiles), size / NODES_PER_BLOCK)))
+    blocks = materialise(grid.blocks(nodes), "blocks")
+    links = grid.links(edges, blocks).persist()
+    try:
+        # Spark relies on the partitioning of cached rows only once they have been computed.
+        links.count()
+        scores = blocks.select("block", F.array_repeat(F.lit(1.0), F.size("nodes")).alias("scores"))
+        even_share = 1 - damping + damping * stranded / size
+        scores, total = _converged(partial(grid.step, links), scores, size, even_share, damping, tolerance)
+    finally:
+        links.unpersist()
+    scored = blocks.join(scores.hint("shuffle_hash"), "block")
+    scored = scored.select(F.inline_outer(F.arrays_zip("nodes", "scores")))
+    return scored.select(F.col("nodes").alias("node"), (F.col("scores") / total).alias("score"))
+
+
+def _converged(
+    step: Callable[[DataFrame, float, float], DataFrame],
+    scores: DataFrame,
+    size: int,
+    even_share: float,
+    damping: float,
+    tolerance: float,
+) -> tuple[DataFrame, float]:
+    """The scores and their total, once the last step of a pass proves them to be within the tolerance.
+
+    The slowest errors lie in closed cycles and fade by just the damping in each step. Where a pass shows
+    that rate, they are skipped to their limit, for as long as that helps (Haveliwala and others,
+    "Computing PageRank using Power Extrapolation", 2003).
+    """
+    fading, moved_before, skipped, helps = damping**STEPS_PER_PASS, math.inf, False, True
+
+    def limit(now: Column, before: Column) -> Column:
+        return F.greatest((now - fading * before) / (1 - fading), F.lit(0.0))
 
     while True:
-        total, stranded, moved = scores.agg(
-            F.sum(score), F.sum(score * F.col("dead_end")), F.sum(F.abs(score - F.col("previous")))
-        ).first()
-        if size == 0 or moved * 2 * damping / (1 - damping) <= tolerance * total:
-            return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
+        start = scores.select("block", F.col("scores").alias("before"))
         for _ in range(STEPS_PER_PASS):
-            scores = step(scores, ((1 - damping) * total + damping * stranded) / size)
+            scores = step(scores, damping, even_share)
         scores = materialise(scores, "scores")
+        total, jumping, moved = scores.groupBy().sum("total", "jumping", "moved").first()
+        if moved * 2 * damping / (1 - damping) <= tolerance * total:
+            return scores, total
+        rate, moved_before = moved / moved_before, moved
+        helps = helps and not (skipped and rate > fading)
+        if skipped := helps and rate > fading / 2:
+            both = scores.join(start.hint("shuffle_hash"), "block")
+            scores = both.select("block", F.zip_with("scores", "before", limit).alias("scores"))
+            scores = materialise(scores, "scores")
+        else:
+            even_share = jumping / size
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source, and a loop of share 0 that keeps each node in every step."""
-    edges = materialise(edges, "edges")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    outflow = materialise(nodes.toDF("source").join(outflow, "source", "left"), "outflow")
-    shares = lookup_join(edges, outflow, "source").select(
-        "source", "target", F.col("weight") / F.col("outflow"), F.lit(0)
-    )
-    loops = outflow.select("source", "source", F.lit(0.0), F.col("outflow").isNull().cast("int"))
-    links = shares.union(loops).toDF("source", "target", "share", "dead_end")
-    # Links into one node lie together, so that their flows are added up before the shuffle.
-    return materialise(links.orderBy("target", "source"), "links")
+class _Grid:
+    """A graph in ``width`` blocks. Tiles are numbered by the block of their sources, then targets."""
+
+    def __init__(self, width: int) -> None:
+        self.width = width
+
+    def blocks(self, nodes: DataFrame) -> DataFrame:
+        placed = self._by_block(nodes.withColumn("block", self._block_of("source")))
+        return placed.groupBy("block").applyInArrow(flows.pack_block, flows.BLOCK_SCHEMA)
+
+    def links(self, edges: DataFrame, blocks: DataFrame) -> DataFrame:
+        placed = edges.withColumn("tile", self._block_of("source") * self.width + self._block_of("target"))
+        ends = blocks.withColumn("tile", F.explode(F.array_union(self._tiles_from(), self._tiles_into())))
+        tiles = self._by_tile(placed).groupBy("tile").cogroup(self._by_tile(ends).groupBy("tile"))
+        width = self.width
+        return self._by_tile(
+            tiles.applyInArrow(lambda edges, ends: flows.pack_tile(edges, ends, width), flows.TILE_SCHEMA)
+        )
+
+    def step(self, links: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
+        sent = self._by_tile(scores.select(F.explode(self._tiles_from()).alias("tile"), "scores"))
+        tiles, width = links.groupBy("tile").cogroup(sent.groupBy("tile")), self.width
+        arrived = tiles.applyInArrow(lambda links, sent: flows.pass_on(links, sent, width), flows.FLOW_SCHEMA)
+        blocks = self._by_block(arrived).groupBy("block")
+        return blocks.applyInArrow(lambda rows: flows.add_up(rows, damping, even_share), flows.SCORE_SCHEMA)
+
+    def _block_of(self, node: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(node).cast("bigint")), F.lit(self.width)).cast("int")
+
+    def _tiles_from(self) -> Column:
+        return F.array(*(F.col("block") * self.width + other for other in range(self.width)))
+
+    def _tiles_into(self) -> Column:
+        return F.array(*(other * self.width + F.col("block") for other in range(self.width)))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.width, "block")
+
+    def _by_tile(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.width**2, "tile")

@@ -352,3 +352,14 @@ def test_overviews_have_the_same_neighbours_in_any_number_of_sides_and_steps(spa
         for position, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
         if row[other] >= 0.3
     ]
+
+
+def test_page_rank_shuffles_its_edges_once_however_many_steps_it_takes(shuffling, tmp_path):
+    random, nodes = Random(7), list(range(206))
+    edges = [(one, two, 1 + two % 3) for one in range(200) for two in random.sample(nodes, 80) if one != two]
+    edges += [(200, 201, 1), (201, 200, 1), (202, 203, 1), (203, 204, 1), (204, 205, 1), (205, 202, 1)]
+    given = tuples(shuffling, edges, source="bigint", target="bigint", weight="bigint")
+    with measured_work(shuffling, tmp_path / "events") as work:
+        scores = dict(rows_of(page_rank(tuples(shuffling, zip(nodes), node="bigint"), given)))
+    assert scores == pytest.approx(solved_page_rank(nodes, edges), abs=1e-9)
+    assert work["shuffled"] < 2 * len(edges)
