@@ -1,16 +1,28 @@
 """The work of single tasks in ``overlap``."""
 
+import math
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from matinee.operators.arrays import flat_values, ranges, slices_within, spanning_edges
+from matinee.operators.arrays import (
+    as_lists,
+    bounds_of,
+    flat_values,
+    places_in_runs,
+    ranges,
+    run_bounds,
+    slices_within,
+    spanning_edges,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PAIRS_PER_PART = 1_000_000
 PAIRS_PER_STEP = 6_000_000
 BYTES_PER_STEP = 2**26
 
@@ -59,14 +71,84 @@ def similar_in_block(
     shared = shared + heavy
     similarity = shared / (sizes - shared)
     kept = np.flatnonzero((shared >= min_shared) & (similarity >= min_similarity))
-    if best is not None:
-        twice = np.r_[kept, kept]
-        ends, partners = np.r_[owner[kept], other[kept]], np.r_[other[kept], owner[kept]]
-        order = np.lexsort((partners, -similarity[twice], ends))
-        place = np.arange(len(order)) - np.searchsorted(ends[order], ends[order])
-        kept = np.unique(twice[order[place < best]])
     pairs = {"owner": owner, "other": other, "shared": shared, "similarity": similarity}
-    return pa.record_batch({name: column[kept] for name, column in pairs.items()})
+    return _among_best(pa.record_batch({name: column[kept] for name, column in pairs.items()}), best)
+
+
+def _among_best(pairs: pa.RecordBatch, best: int | None) -> pa.RecordBatch:
+    """The pairs that may be among the ``best`` of either owner.
+
+    Numbers follow ids only among sets of one size, so a tie is broken only where ``shared`` is equal too.
+    """
+    if best is None:
+        return pairs
+    owner, other, shared, similarity = (column.to_numpy() for column in pairs.columns)
+    twice, ends = np.tile(np.arange(len(pairs)), 2), np.r_[owner, other]
+    order = np.lexsort((np.r_[other, owner], -similarity[twice], ends))
+    twice, ends = twice[order], ends[order]
+    keys = ends, similarity[twice], shared[twice]
+    place, in_tie, in_size = (places_in_runs(run_bounds(*keys[:depth])) for depth in (1, 2, 3))
+    kept = np.zeros(len(pairs), bool)
+    kept[twice[place - in_tie + in_size < best]] = True
+    return pairs.filter(kept)
+
+
+class Numbering(NamedTuple):
+    """Owners numbered by size and dealt into ``blocks``. Each of the ``sizes`` begins at a first number."""
+
+    blocks: int
+    sizes: np.ndarray
+    firsts: np.ndarray
+
+    def size_of(self, numbers: np.ndarray) -> np.ndarray:
+        return self.sizes[np.searchsorted(self.firsts, numbers, "right") - 1]
+
+
+def _parts(lists: pa.RecordBatch, numbering: Numbering) -> Iterator[Iterator[pa.RecordBatch]]:
+    """A block as smaller ones that each take some of its owners, with their lists spelled out."""
+    numbers, bounds = flat_values(lists["owner"])
+    sides, masks = flat_values(lists["side"])[0], flat_values(lists["mask"])[0].reshape(len(numbers), -1)
+    block, blocks = lists["block"][0].as_py(), numbering.blocks
+    own = np.flatnonzero(numbers % blocks == block)
+    ends = bounds[np.searchsorted(bounds, own, "right")]
+    parts = blocks * math.ceil((ends - own).sum() / PAIRS_PER_PART)
+    homes = numbers[own] % parts
+
+    def spelled_out(part: int) -> Iterator[pa.RecordBatch]:
+        chosen = np.flatnonzero(homes == part)
+        chosen = chosen[run_bounds(ends[chosen])[:-1]]
+        starts, lengths = own[chosen], ends[chosen] - own[chosen]
+        for step in slices_within(lengths, PAIRS_PER_PART):
+            entries, cuts = ranges(starts[step], lengths[step]), bounds_of(lengths[step])
+            owners = numbers[entries].astype(np.int64)
+            fields = owners, numbering.size_of(owners), sides[entries], numbers[entries] % parts
+            listed = [as_lists(values, cuts) for values in fields]
+            listed.append(as_lists(masks[entries].ravel(), cuts * masks.shape[1]))
+            names = ["block", "owner", "size", "side", "home", "mask"]
+            yield pa.record_batch([np.full(len(cuts) - 1, part), *listed], names)
+
+    return map(spelled_out, np.unique(homes[ends - own > 1]))
+
+
+def similar_in_parts(
+    batches: Iterator[pa.RecordBatch],
+    numbering: Numbering,
+    min_shared: int,
+    min_similarity: float,
+    best: int | None,
+) -> Iterator[pa.RecordBatch]:
+    """``similar_in_block`` for one block of numbered owners, whose pairs are never held all at once."""
+    lists, found = list(batches), []
+    if not lists:
+        return
+    lists = pa.concat_batches(lists)
+    for part in _parts(lists, numbering):
+        if sum(map(len, found)) > PAIRS_PER_PART:
+            yield _among_best(pa.concat_batches(found), best)
+            found = []
+        found.append(similar_in_block(part, min_shared, min_similarity, best))
+    if found:
+        yield _among_best(pa.concat_batches(found), best)
 
 
 def _shared_bits(left: pa.Table, right: pa.Table) -> np.ndarray:

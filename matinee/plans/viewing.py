@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import sum_or_zero
 from matinee.functions.times import month_start
 from matinee.operators.ranking import first_per_key
+from matinee.operators.sizing import spread_by
 from matinee.operators.skew import apply_by_key, lookup_join
 
 
@@ -62,7 +63,8 @@ def viewing_months(sessions: DataFrame) -> DataFrame:
 
 def viewer_film_pairs(sessions: DataFrame) -> DataFrame:
     """Who watched what, once each."""
-    return having(sessions, "user_id", "movie_id").select("user_id", "movie_id").distinct()
+    pair = "user_id", "movie_id"
+    return spread_by(having(sessions, *pair).select(*pair), *pair).distinct()
 
 
 def with_genre(sessions: DataFrame, movies: DataFrame, log: DataFrame | None = None) -> DataFrame:

@@ -363,3 +363,16 @@ def test_page_rank_shuffles_its_edges_once_however_many_steps_it_takes(shuffling
         scores = dict(rows_of(page_rank(tuples(shuffling, zip(nodes), node="bigint"), given)))
     assert scores == pytest.approx(solved_page_rank(nodes, edges), abs=1e-9)
     assert work["shuffled"] < 2 * len(edges)
+
+
+def test_blocks_are_sent_only_short_numbers_and_sides(spark):
+    lists = overlap.Search.prepare(members_of(spark, random_sets(0)), 2, 0.0).block_rows().drop("block")
+    assert dict(lists.drop("mask").dtypes) == {"owner": "array<int>", "side": "array<tinyint>"}
+    assert lists.where("size(mask) > 0").isEmpty()
+
+
+def test_ties_between_sets_of_different_sizes_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PAIRS_PER_PART", 200)
+    random = Random(8)
+    sets = {owner * 2**40: set(random.sample(range(14), random.randint(2, 9))) for owner in range(-60, 60)}
+    assert sorted(rows_of(closest_sets(members_of(spark, sets), 5, 2))) == closest(sets, 5, 2)
