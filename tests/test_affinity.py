@@ -376,3 +376,10 @@ def test_ties_between_sets_of_different_sizes_go_to_the_smaller_id(spark, monkey
     random = Random(8)
     sets = {owner * 2**40: set(random.sample(range(14), random.randint(2, 9))) for owner in range(-60, 60)}
     assert sorted(rows_of(closest_sets(members_of(spark, sets), 5, 2))) == closest(sets, 5, 2)
+
+
+def test_links_are_the_same_in_any_number_of_parts(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PAIRS_PER_PART", 20)
+    sets = {owner * 2**40: items for owner, items in random_sets(0).items()}
+    links = rows_of(linking_pairs(members_of(spark, sets), 2, 0.2))
+    assert components(links) == components(qualifying(sets, 2, 0.2))
