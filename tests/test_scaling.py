@@ -13,6 +13,7 @@ from tests.measuring import measured_work
 SESSIONS = 20_000
 BOUNDED = [
     "simultaneous_viewing",
+    "resumed_after_abandoning",
 ]
 
 
