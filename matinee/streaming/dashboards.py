@@ -12,6 +12,7 @@ from matinee.functions.times import hour_start, month_start
 from matinee.operators.merge import rows_with_keys
 from matinee.operators.ranking import top_per_group
 from matinee.operators.reshape import conform, stack
+from matinee.operators.sizing import spread_by, tasks_for
 from matinee.plans.reports.standard import FILM_LABEL, genre_panel, hourly_panel, trending_panel
 from matinee.plans.viewing import having, latest_versions, session_totals, sums, watch_date, with_genre
 from matinee.schemas import MOVIES, SESSION_UPDATES, WATCH_SESSIONS
@@ -171,7 +172,7 @@ class TrendingFilms(StreamJob):
         return dated.select(watch_date(), "movie_id", F.lit(1).alias("watches"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.daily.add(batch, number)
+        self.daily.add(spread_by(batch, "watch_date", "movie_id"), number)
         periods = batch.select("watch_date").distinct().select(self._last_dates()).distinct()
         with staged(periods, "periods") as changed:
             unchanged = self.charts.read().join(changed, "last_date", "left_anti")
@@ -185,11 +186,13 @@ class TrendingFilms(StreamJob):
     def _draw_charts(self, periods: DataFrame) -> DataFrame:
         covered = F.explode(F.sequence(F.date_sub("last_date", self.days - 1), "last_date"))
         months = self.daily.table.partitions_of(periods.select(covered.alias("watch_date")))
+        daily = self.daily.table.read(months)
+        # A film has few rows per day, and its periods are then added up without another shuffle. Each
+        # row counts in several periods, and is stored in far fewer bytes than a session.
+        tasks = tasks_for(daily, growth=2 * self.days)
+        by_film = daily.repartition(tasks, "movie_id") if tasks else daily.repartition("movie_id")
         watches = (
-            self.daily.table.read(months)
-            # A film has few rows per day, and its periods are then added up without another shuffle.
-            .repartition("movie_id")
-            .join(self.movies, "movie_id", "left_semi")
+            by_film.join(self.movies, "movie_id", "left_semi")
             .select(self._last_dates(), "movie_id", "watches")
             # One date per period, so the calendar bounds the broadcast.
             .join(F.broadcast(periods), "last_date", "left_semi")

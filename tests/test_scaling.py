@@ -14,6 +14,7 @@ SESSIONS = 20_000
 BOUNDED = [
     "simultaneous_viewing",
     "resumed_after_abandoning",
+    "stream_trending_films",
 ]
 
 
