@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.operators.graph import page_rank
 from matinee.operators.ranking import top_per_group, with_group_total
 from matinee.operators.running import slice_evenly, with_preceding
+from matinee.operators.sizing import in_tasks, tasks_for
 from matinee.operators.skew import apply_by_key
 from matinee.plans.viewing import having, without_copies
 from matinee.schemas import WATCH_SESSIONS
@@ -32,12 +33,10 @@ def _neighbours(sessions: DataFrame, is_hot: bool) -> DataFrame:
 
 def film_moves(sessions: DataFrame) -> DataFrame:
     """How often a session of ``movie_id`` is directly followed by one of another, ``next_movie_id``."""
-    return (
-        apply_by_key(having(sessions, "user_id"), "user_id", _neighbours)
-        .where(F.col("movie_id") != F.col("next_movie_id"))
-        .groupBy("movie_id", "next_movie_id")
-        .agg(F.count("*").alias("moves"))
-    )
+    steps = apply_by_key(having(sessions, "user_id"), "user_id", _neighbours)
+    moves = steps.where(F.col("movie_id") != F.col("next_movie_id"))
+    pair = "movie_id", "next_movie_id"
+    return in_tasks(moves, tasks_for(sessions), *pair).groupBy(*pair).agg(F.count("*").alias("moves"))
 
 
 def watched_next(sessions: DataFrame, count: int = 3) -> DataFrame:

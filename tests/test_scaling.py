@@ -15,6 +15,7 @@ BOUNDED = [
     "simultaneous_viewing",
     "resumed_after_abandoning",
     "stream_trending_films",
+    "watched_next",
 ]
 
 
