@@ -4,9 +4,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.queries import all_queries
+from matinee.sources import stored
 from tests.building import movie, session, write_tables
 from tests.measuring import measured_work
 
@@ -17,6 +21,7 @@ BOUNDED = [
     "stream_trending_films",
     "watched_next",
     "load_star_quarantine",
+    "report_after_deliveries",
 ]
 
 
@@ -40,9 +45,9 @@ def log_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def small_tasks(spark, log_dir):
     """A session with few partitions, in which a task is meant to take a sixth of the log."""
-    sized, stored = spark.newSession(), Path(log_dir, "watch_sessions.parquet").stat().st_size
+    sized, size = spark.newSession(), Path(log_dir, "watch_sessions.parquet").stat().st_size
     sized.conf.set("spark.sql.shuffle.partitions", "2")
-    sized.conf.set("spark.matinee.inputBytesPerTask", stored // 6 + 1)
+    sized.conf.set("spark.matinee.inputBytesPerTask", size // 6 + 1)
     return sized
 
 
@@ -51,3 +56,15 @@ def test_no_task_gathers_half_of_the_log(small_tasks, log_dir, tmp_path, name):
     with measured_work(small_tasks, tmp_path / "events") as work:
         all_queries()[name].run(small_tasks, log_dir).write.format("noop").mode("overwrite").save()
     assert 0 < work["gathered"] < SESSIONS / 2
+
+
+def test_a_rewrite_reads_small_splits_and_restores_the_setting(spark, tmp_path, monkeypatch):
+    given, setting = tmp_path / "given.parquet", "spark.sql.files.maxPartitionBytes"
+    pq.write_table(pa.table({"key": range(SESSIONS)}), given, row_group_size=500)
+    monkeypatch.setattr(stored, "REWRITTEN_BYTES_PER_TASK", given.stat().st_size // 4)
+    table = stored.StoredTable(spark, str(tmp_path / "table"), {"key": "bigint"}, F.col("key") % 3)
+    before = spark.conf.get(setting)
+    with measured_work(spark, tmp_path / "events") as work:
+        table.replace(spark.read.parquet(str(given)))
+    assert work["stored"] < SESSIONS / 2 and table.read().count() == SESSIONS
+    assert spark.conf.get(setting) == before
