@@ -22,6 +22,7 @@ BOUNDED = [
     "watched_next",
     "load_star_quarantine",
     "report_after_deliveries",
+    "append_new_sessions",
 ]
 
 
