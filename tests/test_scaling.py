@@ -23,6 +23,7 @@ BOUNDED = [
     "load_star_quarantine",
     "report_after_deliveries",
     "append_new_sessions",
+    "backfill_derived_columns",
 ]
 
 
