@@ -24,6 +24,8 @@ from matinee.operators.merge import (
 )
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
+from matinee.operators.sizing import spread_by
+from matinee.operators.skew import fits_broadcast
 from matinee.plans.catalogue.cleaning import described_films, with_tiers
 from matinee.plans.viewing import having, latest_versions, session_totals, sessions_to_store, watch_date
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, WATCH_SESSIONS
@@ -85,7 +87,9 @@ def upsert_sessions(table: StoredTable, updates: DataFrame) -> DataFrame:
     newer = with_previous(table.read(), latest_versions(updates), "session_id").where(is_newer("update_no"))
     with staged(newer.withColumn("action", action_since_load(WATCH_SESSIONS.columns)), "changes") as changes:
         touched = table.partitions_of(having(changes, "previous").select("previous.*"))
-        kept = table.read(touched).join(changes, "session_id", "left_anti")
+        stored, replaced = table.read(touched), changes.select("session_id")
+        stored = stored if fits_broadcast(replaced) else spread_by(stored, "session_id")
+        kept = stored.join(replaced, "session_id", "left_anti")
         table.replace(kept.unionByName(_as_stored(changes, table)), touched)
     return table.read().fillna(UNCHANGED, "action")
 

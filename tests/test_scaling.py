@@ -24,6 +24,7 @@ BOUNDED = [
     "report_after_deliveries",
     "append_new_sessions",
     "backfill_derived_columns",
+    "upsert_sessions",
 ]
 
 
