@@ -120,7 +120,8 @@ def refresh_daily_totals(totals: StoredTable, sessions: StoredTable) -> DataFram
     since are counted afresh. That is right after any number of deliveries, reloads or stops.
     """
     if months := sessions.changed_since(totals.progress()):
-        counted = sessions.read(months).groupBy(watch_date(), "movie_id").agg(*session_totals())
+        dated, keys = sessions.read(months).select("*", watch_date()), ("watch_date", "movie_id")
+        counted = spread_by(dated, *keys).groupBy(*keys).agg(*session_totals())
         totals.replace(counted, months, sessions.version())
     return totals.read()
 

@@ -25,6 +25,7 @@ BOUNDED = [
     "append_new_sessions",
     "backfill_derived_columns",
     "upsert_sessions",
+    "refresh_daily_totals",
 ]
 
 
