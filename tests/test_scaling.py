@@ -26,6 +26,7 @@ BOUNDED = [
     "backfill_derived_columns",
     "upsert_sessions",
     "refresh_daily_totals",
+    "erase_closed_accounts",
 ]
 
 
