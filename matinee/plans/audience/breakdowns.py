@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import WEEKDAYS
 from matinee.operators.ranking import top_per_group, with_group_total
+from matinee.operators.sizing import in_tasks, tasks_for
 from matinee.operators.skew import lookup_join
 from matinee.plans.viewing import having, session_totals, sums, with_genre
 from matinee.schemas import USERS, WATCH_SESSIONS, Star
@@ -40,10 +41,13 @@ def audience_cube(star: Star) -> DataFrame:
     """
     measures = ("watches", "completed_count", "total_mins")
     sessions = star.watch_sessions.select("user_id", "movie_id", "completed", "watch_duration_mins")
+    watched = in_tasks(with_genre(having(sessions, "user_id"), star.movies), tasks_for(sessions), "user_id")
+    # Unlike grouping sets, a generator keeps the rows partitioned by viewer.
     per_viewer = (
-        with_genre(having(sessions, "user_id"), star.movies)
-        .groupingSets([["user_id", "genre"], ["user_id"]], "user_id", "genre")
-        .agg(F.grouping("genre").alias("all_genres"), *session_totals("watches"))
+        watched.withColumn("all_genres", F.explode(F.lit([0, 1])))
+        .withColumn("genre", F.when(F.col("all_genres") == 0, F.col("genre")))
+        .groupBy("user_id", "all_genres", "genre")
+        .agg(*session_totals("watches"))
     )
     genre = ["all_genres", "genre"]
     subsets = [[*genre, *AUDIENCE], [*genre, "region"], [*genre, "age_group"], genre]

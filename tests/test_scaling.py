@@ -27,6 +27,7 @@ BOUNDED = [
     "upsert_sessions",
     "refresh_daily_totals",
     "erase_closed_accounts",
+    "audience_cube",
 ]
 
 
