@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.sizing import in_tasks
 from matinee.sources.scratch import materialise
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
@@ -20,12 +21,13 @@ def with_preceding(
     span: Column | None,
     aggregates: dict[str, Running],
     descending: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group; null for the first row.
 
     ``span`` cuts a group into stretches of bounded size, and must never fall as ``order`` rises. Every
     stretch is scanned on its own, headed by one extra row that carries the aggregates of all earlier
-    stretches. Groups that are known to be small need no span.
+    stretches. Groups that are known to be small need no span. ``tasks`` share out the stretches.
     """
     direction = F.desc if descending else F.asc
 
@@ -45,7 +47,7 @@ def with_preceding(
         .withColumns({**over_preceding(keys, direction("_span")), "_carry": F.lit(True)})
     )
     return (
-        spanned.unionByName(carried, allowMissingColumns=True)
+        in_tasks(spanned.unionByName(carried, allowMissingColumns=True), tasks, *keys, "_span")
         .withColumns(over_preceding([*keys, "_span"], F.asc_nulls_last("_carry"), direction("_order")))
         .where(F.col("_carry").isNull())
         .drop("_order", "_span", "_carry")

@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import hour_start, minutes
 from matinee.operators.running import with_preceding
+from matinee.operators.sizing import in_tasks, tasks_for
 from matinee.operators.skew import apply_by_key
 from matinee.plans.viewing import having, without_copies
 from matinee.schemas import WATCH_SESSIONS
 from matinee.sources.tables import read_table
 
 
-def _sweep(sessions: DataFrame, keys: Sequence[str], by_hour: bool) -> DataFrame:
+def _sweep(sessions: DataFrame, keys: Sequence[str], by_hour: bool, tasks: int | None = None) -> DataFrame:
     """One row per group and ``instant`` at which a session starts or ends.
 
     ``before`` and ``playing`` count the sessions playing up to and from that instant, ``previous`` is
     the group's preceding instant, and ``began`` the latest start among the sessions that end. Groups
-    that are too large for one task are swept ``by_hour``.
+    that are too large for one task are swept ``by_hour``, in any given number of ``tasks``.
     """
     start, length = F.col("watched_at"), F.col("watch_duration_mins")
-    played = without_copies(sessions.where(length > 0), [*keys, "watched_at"], ["watch_duration_mins"])
+    lasting = in_tasks(sessions.where(length > 0), tasks, "session_id")
+    played = without_copies(lasting, [*keys, "watched_at"], ["watch_duration_mins"])
     edges = F.posexplode(F.array(start, start + minutes(length))).alias("is_end", "instant")
     instants = (
-        played.select(*keys, start, edges)
+        in_tasks(played.select(*keys, start, edges), tasks, *keys, "instant")
         .groupBy(*keys, "instant")
         .agg(
             F.count_if(F.col("is_end") == 0).alias("starts"),
@@ -41,7 +43,7 @@ def _sweep(sessions: DataFrame, keys: Sequence[str], by_hour: bool) -> DataFrame
     instant, change = F.col("instant"), F.col("starts") - F.col("ends")
     so_far = {"before": (F.sum, change), "previous": (F.max, instant)}
     return (
-        with_preceding(instants, keys, instant, hour_start(instant) if by_hour else None, so_far)
+        with_preceding(instants, keys, instant, hour_start(instant) if by_hour else None, so_far, tasks=tasks)
         .fillna(0, "before")
         .withColumn("playing", F.col("before") + change)
     )
@@ -52,7 +54,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     instant = F.col("instant")
     peak = F.min(F.struct(-F.col("playing"), instant, "playing"))
     return (
-        _sweep(sessions, [], by_hour=True)
+        _sweep(sessions, [], by_hour=True, tasks=tasks_for(sessions))
         .where(F.col("starts") > 0)
         .groupBy(instant.cast("date").alias("watch_date"))
         .agg(

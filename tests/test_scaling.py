@@ -28,6 +28,7 @@ BOUNDED = [
     "refresh_daily_totals",
     "erase_closed_accounts",
     "audience_cube",
+    "peak_concurrency",
 ]
 
 
