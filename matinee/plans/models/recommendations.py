@@ -17,7 +17,8 @@ from matinee.functions.labels import UNKNOWN_GENRE
 from matinee.functions.times import midnight
 from matinee.operators.ranking import number_sorted, top_per_group
 from matinee.operators.reshape import count_up_to
-from matinee.operators.skew import lookup_join
+from matinee.operators.sizing import in_tasks, tasks_for
+from matinee.operators.skew import apply_by_key, lookup_join
 from matinee.plans.viewing import viewer_film_pairs, with_genre
 from matinee.schemas import MOVIES, WATCH_SESSIONS
 from matinee.sources.scratch import materialise
@@ -25,6 +26,8 @@ from matinee.sources.tables import read_tables
 
 # A chart is known by the hash of its genre; this one holds the films of all genres.
 OVERALL = 0
+# The history is stored in few bytes a row, and each of its rows leads to several candidates.
+CANDIDATE_GROWTH = 8
 
 
 def _charts(history: DataFrame) -> DataFrame:
@@ -53,25 +56,36 @@ def recommend_films(
     films = movies.select("movie_id", F.xxhash64(F.coalesce("genre", F.lit(UNKNOWN_GENRE))).alias("genre"))
     history = materialise(with_genre(viewer_film_pairs(earlier), films, earlier), "history")
 
-    seen = F.col("seen")
-    tastes = (
-        history.select("user_id", F.explode(F.array("genre", F.lit(OVERALL))).alias("chart"))
-        .groupBy("user_id", "chart")
-        .agg(F.count("*").alias("seen"))
-    )
+    seen, charts = F.col("seen"), _charts(history)
     own_taste = F.when(F.col("chart") == OVERALL, 0).otherwise(seen / F.col("genre_viewers"))
     weight = F.col("viewers") * (own_taste + prior_films / max(history.count(), 1))
-    candidates = (
-        lookup_join(count_up_to(tastes, seen + count, "rank"), _charts(history), ["chart", "rank"])
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(weight).alias("weight"))
-        .join(history, ["user_id", "movie_id"], "left_anti")
-    )
-    return (
-        top_per_group(candidates, ["user_id"], [F.desc("weight"), "movie_id"], count)
-        .join(history.groupBy("user_id").agg(F.count("*").alias("seen")), "user_id")
-        .select("user_id", "position", "movie_id", (F.col("weight") / (seen + prior_films)).alias("score"))
-    )
+    score = F.col("weight") / (seen + prior_films)
+
+    def best_unseen(watched: DataFrame, is_hot: bool) -> DataFrame:
+        viewers = watched.groupBy("user_id").agg(F.count("*").alias("seen"))
+        # Nobody looks further down a chart than past their own films, which leaves little to join.
+        depth = (viewers.agg(F.max(seen)).first()[0] or 0) + count
+        tops = materialise(charts.where(F.col("rank") <= depth), "charts")
+        tastes = (
+            watched.select("user_id", F.explode(F.array("genre", F.lit(OVERALL))).alias("chart"))
+            .groupBy("user_id", "chart")
+            .agg(F.count("*").alias("seen"))
+        )
+        if is_hot:
+            listed = lookup_join(count_up_to(tastes, seen + count, "rank"), tops, ["chart", "rank"])
+        else:
+            places = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), seen + count)))
+            listed = lookup_join(places, tops, ["chart", "rank"])
+            listed = in_tasks(listed, tasks_for(history, CANDIDATE_GROWTH), "user_id")
+        candidates = (
+            listed.groupBy("user_id", "movie_id")
+            .agg(F.max(weight).alias("weight"))
+            .join(watched, ["user_id", "movie_id"], "left_anti")
+        )
+        best = top_per_group(candidates, ["user_id"], [F.desc("weight"), "movie_id"], count)
+        return best.join(viewers, "user_id").select("user_id", "position", "movie_id", score.alias("score"))
+
+    return apply_by_key(history, "user_id", best_unseen, growth=CANDIDATE_GROWTH)
 
 
 def run_recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ BOUNDED = [
     "erase_closed_accounts",
     "audience_cube",
     "peak_concurrency",
+    "recommend_films",
 ]
 
 
