@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.plans.warehouse.preparing import linked_sessions
 from matinee.queries import all_queries
 from matinee.sources import stored
+from matinee.sources.tables import read_star, with_calendar_names
 from tests.building import movie, session, write_tables
 from tests.measuring import measured_work
 
@@ -76,3 +78,13 @@ def test_a_rewrite_reads_small_splits_and_restores_the_setting(spark, tmp_path,
         table.replace(spark.read.parquet(str(given)))
     assert work["stored"] < SESSIONS / 2 and table.read().count() == SESSIONS
     assert spark.conf.get(setting) == before
+
+
+def test_sessions_are_not_shuffled_to_tell_which_viewers_are_known(spark, log_dir, tmp_path):
+    many_viewers = spark.newSession()
+    many_viewers.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    star = with_calendar_names(read_star(many_viewers, log_dir))
+    with measured_work(many_viewers, tmp_path / "events") as work:
+        linked = linked_sessions(star).collect()
+    assert len(linked) == SESSIONS and all(row.user_known == (row.user_id > 0) for row in linked)
+    assert work["shuffled"] < SESSIONS / 2
