@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from matinee.operators.graph import both_ways
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import stack
+from matinee.operators.sizing import in_tasks, shuffle_partitions, tasks_for
 from matinee.operators.skew import HotKeys, lookup_join
 from matinee.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+NEIGHBOURS_PER_ROW = 4096
+
 
 def bipartite_communities(edges: DataFrame, min_gain: float = 0.005) -> tuple[DataFrame, DataFrame]:
     """The ``community`` of every node in each of the two columns of distinct ``edges``.
@@ -52,18 +55,43 @@ class _Graph:
         degree = F.count("*").cast("double").alias("degree")
         self.degrees = {side: materialise(edges.groupBy(side).agg(degree), "nodes") for side in edges.columns}
         self.hot = {side: HotKeys(edges, side) for side in edges.columns}
-
-    def _along_edges(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-        side = nodes.columns[0]
-        return lookup_join(edges, nodes, side, skew=self.hot[side])
+        self.tasks = tasks_for(edges, growth=2) or shuffle_partitions(edges.sparkSession)
+        self.neighbours = {side: self._listed(side) for side in edges.columns}
+
+    def _listed(self, side: str) -> DataFrame:
+        """Each node's ``neighbours`` in rows of bounded length, so that joins move few rows."""
+        (other,) = (name for name in self.edges.columns if name != side)
+        listed = self._gathered(self.edges, side, other).groupBy(side, "piece")
+        starts = F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(NEIGHBOURS_PER_ROW)))
+        cut = listed.agg(F.collect_list(other).alias("all")).withColumn("start", starts)
+        neighbours = F.slice("all", F.col("start"), NEIGHBOURS_PER_ROW).alias("neighbours")
+        return materialise(cut.select(side, neighbours), "neighbours")
+
+    def _gathered(self, rows: DataFrame, side: str, parted_by: str) -> DataFrame:
+        """Rows partitioned by node and ``piece``. A hub has several pieces, by another column."""
+        piece = F.pmod(F.hash(parted_by), "_pieces").cast("int").alias("piece")
+        pieces = self.hot[side].with_pieces(rows).select(*rows.columns, piece)
+        return in_tasks(pieces, self.tasks, side, "piece")
+
+    def _sent_to(self, side: str, nodes: DataFrame) -> DataFrame:
+        """For every edge, the columns of its end among ``nodes``, gathered at its end on ``side``."""
+        sender, *carried = nodes.columns
+        lists = in_tasks(self.neighbours[sender], self.tasks, sender).join(nodes.hint("shuffle_hash"), sender)
+        return self._gathered(lists.select(F.explode("neighbours").alias(side), *carried), side, "community")
+
+    def _with_nodes(self, gathered: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Join gathered rows to their nodes without moving them again."""
+        side, every_piece = nodes.columns[0], F.sequence(F.lit(0), F.col("_pieces").cast("int") - 1)
+        copied = self.hot[side].with_pieces(nodes).withColumn("piece", F.explode(every_piece)).drop("_pieces")
+        return gathered.join(copied.hint("shuffle_hash"), [side, "piece"])
 
     def choose(self, side: str, fixed: DataFrame) -> DataFrame:
         """Put each node of a side where its edges most exceed the number expected by chance."""
         volumes = fixed.groupBy("community").agg(F.sum("degree").alias("volume"))
         offers = lookup_join(fixed, volumes, "community").select(fixed.columns[0], *volumes.columns)
-        votes = self._along_edges(self.edges, offers).groupBy(side, *volumes.columns).count()
+        votes = self._sent_to(side, offers).groupBy(side, "piece", *volumes.columns).count()
         gain = F.col("count") - F.col("degree") * F.col("volume") / self.size
-        options = self._along_edges(votes, self.degrees[side]).select(
+        options = self._with_nodes(votes, self.degrees[side]).select(
             side, "degree", "community", gain.alias("gain")
         )
         return materialise(first_per_key(options, [side], [F.desc("gain"), "community"]), "choices")
@@ -77,11 +105,14 @@ class _Graph:
             .agg(F.struct(F.sum("left").alias("left"), F.sum("right").alias("right")).alias("volume"))
         )
         volumes = materialise(volumes, "volumes")
-        ends = self.edges
-        for nodes, end in ((lefts, "source"), (rights, "target")):
-            ends = self._along_edges(ends, nodes.select(nodes.columns[0], F.col("community").alias(end)))
-        crossing = ends.select("source", "target").where(F.col("source") != F.col("target"))
-        ties = materialise(both_ways(crossing).groupBy("source", "target").count(), "ties")
+        side = rights.columns[0]
+        arrived = self._sent_to(side, lefts.select(lefts.columns[0], "community"))
+        ends = self._with_nodes(arrived, rights.select(side, F.col("community").alias("target")))
+        crossing = ends.where(F.col("community") != F.col("target")).select(
+            F.least("community", "target").alias("source"), F.greatest("community", "target").alias("target")
+        )
+        counted = crossing.groupBy("source", "target").count()
+        ties = materialise(both_ways(counted, "count"), "ties")
         weighed = lookup_join(ties, volumes.toDF("source", "own"), "source")
         weighed = lookup_join(weighed, volumes.toDF("target", "other"), "target", skew=ties)
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from matinee.operators import cosine, minhash, overlap, tiles
+from matinee.operators import communities, cosine, minhash, overlap, tiles
 from matinee.operators.graph import connected_components, page_rank
 from matinee.operators.overlap import closest_sets, linking_pairs
 from matinee.plans.affinity.audiences import (
@@ -383,3 +383,13 @@ def test_links_are_the_same_in_any_number_of_parts(spark, monkeypatch):
     sets = {owner * 2**40: items for owner, items in random_sets(0).items()}
     links = rows_of(linking_pairs(members_of(spark, sets), 2, 0.2))
     assert components(links) == components(qualifying(sets, 2, 0.2))
+
+
+def test_a_choice_of_communities_shuffles_each_edge_once(shuffling, tmp_path):
+    random = Random(9)
+    edges = members_of(shuffling, {owner: random.sample(range(300), 60) for owner in range(200)})
+    graph = communities._Graph(edges)
+    start = graph.degrees["item"].selectExpr("*", "item AS community")
+    with measured_work(shuffling, tmp_path / "events") as work:
+        assert graph.choose("owner", start).count() == 200
+    assert work["shuffled"] < 1.5 * graph.size
