@@ -41,7 +41,7 @@ def film_moves(sessions: DataFrame) -> DataFrame:
 
 def watched_next(sessions: DataFrame, count: int = 3) -> DataFrame:
     """For every film, the films that viewers most often go on to, with their share of its moves."""
-    moves = film_moves(sessions)
+    moves = in_tasks(film_moves(sessions), tasks_for(sessions), "movie_id")
     best = top_per_group(moves, ["movie_id"], [F.desc("moves"), "next_movie_id"], count)
     share = (F.col("moves") / F.col("total")).alias("share")
     return with_group_total(best, moves, ["movie_id"], "moves", "total").select(
