@@ -18,6 +18,7 @@ from matinee.operators.arrays import (
     run_bounds,
     slices_within,
     spanning_edges,
+    whole_groups,
 )
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,9 +27,67 @@ PAIRS_PER_PART = 1_000_000
 PAIRS_PER_STEP = 6_000_000
 BYTES_PER_STEP = 2**26
 
+LIST_KEY = ("item", "low", "high")
+SKETCH = tuple(f"sketch_{word}" for word in range(4))
+
 _PAIR = ("owner", "other", "sizes", "heavy")
 
 
+def _promising_pairs(
+    entries: pa.RecordBatch, ends: np.ndarray, min_shared: int, min_similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of each two owners of a list that may qualify, in steps of bounded size.
+
+    Shared items set the same bits in both sketches. They can outnumber those bits only by the items
+    that are hidden behind another one's bit, in whichever set has fewer of them.
+    """
+    sizes, sides = entries["size"].to_numpy(), entries["side"].to_numpy()
+    # Of a signed word, NumPy would count the bits of the absolute value.
+    words = [entries[name].to_numpy().view(np.uint64) for name in SKETCH]
+    hidden = sizes - np.bitwise_count(words).sum(axis=0, dtype=np.int64)
+    places = np.arange(len(entries))
+    later = ends - places - 1
+    for step in slices_within(later, PAIRS_PER_PART):
+        one, two = np.repeat(places[step], later[step]), ranges(places[step] + 1, later[step])
+        most = np.minimum(hidden[one], hidden[two])
+        for word in words:
+            most += np.bitwise_count(word[one] & word[two])
+        possible = (most >= min_shared) & (most / (sizes[one] + sizes[two] - most) >= min_similarity)
+        kept = np.flatnonzero(possible & (sides[one] + sides[two] == 0))
+        yield one[kept], two[kept]
+
+
+def promising_lists(
+    batches: Iterator[pa.RecordBatch], blocks: int, min_shared: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """Turn entries sorted by list and owner into the part of each list that each block needs.
+
+    A pair that qualifies stays in all of its lists. Any other may be counted too low, which is harmless.
+    """
+    for entries in whole_groups(batches, *LIST_KEY):
+        bounds = run_bounds(*(entries[name].to_numpy() for name in LIST_KEY))
+        ends, owners = np.repeat(bounds[1:], np.diff(bounds)), entries["owner"].to_numpy()
+        home, needed = owners.astype(np.int64) % blocks * len(entries), []
+        for one, two in _promising_pairs(entries, ends, min_shared, min_similarity):
+            needed.append(_each_once(np.r_[home[one] + one, home[one] + two]))
+        block, place = np.divmod(_each_once(np.concatenate(needed)), len(entries))
+        if len(place):
+            cuts = run_bounds(block, ends[place])
+            masks, mask_bounds = flat_values(entries["mask"].take(place))
+            lists = {
+                "block": block[cuts[:-1]].astype(np.int32),
+                "owner": as_lists(owners[place], cuts),
+                "mask": as_lists(masks, mask_bounds[cuts]),
+                "side": as_lists(entries["side"].to_numpy()[place], cuts),
+            }
+            yield pa.record_batch(lists)
+
+
+def _each_once(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def _count_shared(lists: pa.RecordBatch) -> Iterator[pa.Table]:
     """How often the block's owners stand before others in some lists, in steps of bounded size."""
     owners, bounds = flat_values(lists["owner"])

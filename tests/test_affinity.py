@@ -393,3 +393,21 @@ def test_a_choice_of_communities_shuffles_each_edge_once(shuffling, tmp_path):
     with measured_work(shuffling, tmp_path / "events") as work:
         assert graph.choose("owner", start).count() == 200
     assert work["shuffled"] < 1.5 * graph.size
+
+
+def test_many_blocks_are_not_sent_the_sets_that_cannot_be_linked(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_BLOCK", 5000)
+    random = Random(6)
+    members = members_of(spark, {owner: random.sample(range(2000), 15) for owner in range(3000)})
+    sent = overlap.Search.prepare(members, 3, 0.2).block_rows().selectExpr("sum(size(owner))").first()[0]
+    assert sent < members.count()
+
+
+def test_sketches_lose_no_link_at_the_threshold_however_full_they_are(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "OWNERS_PER_PAGE", 1)
+    sets = {}
+    for shared in (3, 10, 40, 300):
+        for place, shift in enumerate((0, 2 * shared, 4 * shared + 1)):
+            sets[10 * shared + place] = {1000 * shared + shift + item for item in range(3 * shared)}
+    links = rows_of(linking_pairs(members_of(spark, sets), 3, 0.2))
+    assert sorted(links) == [(30, 31), (100, 101), (400, 401), (3000, 3001)]
