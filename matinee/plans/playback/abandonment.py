@@ -58,17 +58,11 @@ def _second_chances(sessions: DataFrame, is_hot: bool, within_hours: int) -> Dat
 
 def resumed_after_abandoning(sessions: DataFrame, movies: DataFrame, within_hours: int = 168) -> DataFrame:
     """Per genre: abandoned sessions, those that the viewer returned to in time, and those then finished."""
-    counts = sums("abandoned", "resumed", "finished")
+    counts = "abandoned", "resumed", "finished"
     scan = partial(_second_chances, within_hours=within_hours)
-    return (
-        apply_by_key(having(sessions, "user_id"), "user_id", scan)
-        .where(F.col("abandoned") > 0)
-        .groupBy("movie_id")
-        .agg(*counts)
-        .join(movies, "movie_id")
-        .groupBy("genre")
-        .agg(*counts)
-    )
+    starts = apply_by_key(having(sessions, "user_id"), "user_id", scan)
+    abandoned = starts.where(F.col("abandoned") > 0)
+    return with_genre(abandoned, movies, sessions).groupBy("genre").agg(*sums(*counts))
 
 
 def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,33 @@ def test_sessions_are_not_shuffled_to_tell_which_viewers_are_known(spark, log_di
         linked = linked_sessions(star).collect()
     assert len(linked) == SESSIONS and all(row.user_known == (row.user_id > 0) for row in linked)
     assert work["shuffled"] < SESSIONS / 2
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory) -> str:
+    """As many films, viewers and delivered rows as sessions. Viewer 0 and film 1 are unknown."""
+    keys = range(SESSIONS)
+    return write_tables(
+        tmp_path_factory.mktemp("wide"),
+        watch_sessions=[session(key, key, key) for key in keys],
+        session_updates=[{"update_no": key, **session(key + 100)} for key in keys],
+        movies=[movie(key) for key in keys if key != 1],
+        users=[{"user_id": key} for key in keys if key != 0],
+    )
+
+
+@pytest.fixture(scope="module")
+def large_lookups(spark, wide_dir):
+    """Like ``small_tasks``, but no input table is small enough to broadcast."""
+    sized, size = spark.newSession(), Path(wide_dir, "watch_sessions.parquet").stat().st_size
+    sized.conf.set("spark.sql.shuffle.partitions", "2")
+    sized.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    sized.conf.set("spark.matinee.inputBytesPerTask", size // 6 + 1)
+    return sized
+
+
+def test_no_task_gathers_half_of_the_abandoned_films(large_lookups, wide_dir, tmp_path):
+    with measured_work(large_lookups, tmp_path / "events") as work:
+        found = all_queries()["resumed_after_abandoning"].run(large_lookups, wide_dir).collect()
+    assert found == [("Drama", SESSIONS - 1, 0, 0)]
+    assert work["gathered"] < SESSIONS / 2
