@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.plans.warehouse.loading import triage
 from matinee.plans.warehouse.preparing import linked_sessions
 from matinee.queries import all_queries
 from matinee.sources import stored
@@ -118,3 +119,11 @@ def test_no_task_gathers_half_of_the_abandoned_films(large_lookups, wide_dir, tm
         found = all_queries()["resumed_after_abandoning"].run(large_lookups, wide_dir).collect()
     assert found == [("Drama", SESSIONS - 1, 0, 0)]
     assert work["gathered"] < SESSIONS / 2
+
+
+def test_sessions_are_judged_without_all_viewers_and_films_at_hand(large_lookups, wide_dir, tmp_path):
+    judged = triage(read_star(large_lookups, wide_dir)).watch_sessions
+    with measured_work(large_lookups, tmp_path / "events") as work:
+        outcomes = dict(judged.select("session_id", "outcome").collect())
+    assert outcomes == dict.fromkeys(range(SESSIONS), "loaded") | {0: "unknown_user", 1: "unknown_movie"}
+    assert work["shuffled"] < 1.5 * SESSIONS
