@@ -1,7 +1,7 @@
 """Comparing a delivery with the rows that are already stored.
 
 The stored rows are first cut down to the delivery's keys. A delivery small enough to broadcast
-therefore never shuffles the stored table.
+therefore never shuffles the stored table. A larger one meets it in tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -11,34 +11,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.sizing import in_tasks, tasks_for
 from matinee.operators.skew import broadcast_threshold
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 _KEY_BYTES = 16
 
 
+def _matches(stored: DataFrame, delivered: DataFrame, key: str) -> tuple[DataFrame, int | None]:
+    """``rows_with_keys``, and the number of tasks if they have been partitioned by their key."""
+    keys = delivered.select(key)
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    in_range = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    if count * _KEY_BYTES <= broadcast_threshold(keys.sparkSession):
+        return in_range.join(F.broadcast(keys), key, "left_semi"), None
+    tasks = tasks_for(stored.select(key).union(keys))
+    # The optimiser would move a semi join or an anti join ahead of the partitioning.
+    wanted = in_tasks(keys, tasks, key).distinct()
+    return in_tasks(in_range, tasks, key).join(wanted.hint("shuffle_hash") if tasks else wanted, key), tasks
+
+
 def rows_with_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """The stored rows whose whole-number key is delivered.
 
     Only the delivery's range of keys is read. Where keys rise over time, Parquet's statistics then
     skip most of the stored table.
     """
-    keys = delivered.select(key)
-    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
-    if count * _KEY_BYTES <= broadcast_threshold(keys.sparkSession):
-        keys = F.broadcast(keys)
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high))).join(keys, key, "left_semi")
+    return _matches(stored, delivered, key)[0]
 
 
 def unseen_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """The delivered rows whose key is not stored."""
-    return delivered.join(rows_with_keys(stored.select(key), delivered, key), key, "left_anti")
+    seen, tasks = _matches(stored.select(key), delivered, key)
+    marked = in_tasks(delivered, tasks, key).join(seen.withColumn("_seen", F.lit(True)), key, "left")
+    return marked.where(F.col("_seen").isNull()).drop("_seen")
 
 
 def with_previous(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Each delivered row with the stored one of its unique key as ``previous``; null if it is new."""
-    rivals = rows_with_keys(stored, delivered, key).select(key, F.struct("*").alias("previous"))
-    return delivered.join(rivals, key, "left")
+    matches, tasks = _matches(stored, delivered, key)
+    rivals = matches.select(key, F.struct("*").alias("previous"))
+    return in_tasks(delivered, tasks, key).join(rivals, key, "left")
 
 
 def is_newer(version: str) -> Column:

@@ -25,7 +25,7 @@ from matinee.operators.merge import (
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
 from matinee.operators.sizing import spread_by
-from matinee.operators.skew import fits_broadcast
+from matinee.operators.skew import apply_by_key, fits_broadcast
 from matinee.plans.catalogue.cleaning import described_films, with_tiers
 from matinee.plans.viewing import having, latest_versions, session_totals, sessions_to_store, watch_date
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, WATCH_SESSIONS
@@ -69,7 +69,9 @@ def _as_stored(sessions: DataFrame, table: StoredTable) -> DataFrame:
 
 def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
     """Append the first delivered version of each session that is not stored; skip all other rows."""
-    first_versions = first_per_key(updates, ["session_id"], ["update_no"])
+    first_versions = apply_by_key(
+        updates, "session_id", lambda rows, _: first_per_key(rows, ["session_id"], ["update_no"])
+    )
     with staged(unseen_rows(table.read(), first_versions, "session_id"), "new-sessions") as new:
         if appended := new.count():
             table.append(_as_stored(new.withColumn("action", F.lit(INSERTED)), table))

@@ -127,3 +127,11 @@ def test_sessions_are_judged_without_all_viewers_and_films_at_hand(large_lookups
         outcomes = dict(judged.select("session_id", "outcome").collect())
     assert outcomes == dict.fromkeys(range(SESSIONS), "loaded") | {0: "unknown_user", 1: "unknown_movie"}
     assert work["shuffled"] < 1.5 * SESSIONS
+
+
+def test_no_task_gathers_half_of_a_large_delivery(large_lookups, wide_dir, tmp_path):
+    with measured_work(large_lookups, tmp_path / "events") as work:
+        table = all_queries()["append_new_sessions"].run(large_lookups, wide_dir)
+    expected = [(key, key >= SESSIONS) for key in range(SESSIONS + 100)]
+    assert sorted(table.select("session_id", "appended").collect()) == expected
+    assert work["gathered"] < SESSIONS / 2
