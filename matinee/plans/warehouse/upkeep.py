@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.constraints import orphan_counts
 from matinee.operators.reshape import stack
 from matinee.operators.skew import lookup_join
 from matinee.plans.reports.publishing import publish_reports
-from matinee.plans.viewing import having, sessions_to_store
+from matinee.plans.viewing import sessions_to_store
 from matinee.plans.warehouse.deliveries import load_once, store_log, upsert_catalogue, upsert_sessions
 from matinee.plans.warehouse.deriving import backfill_derived_columns, with_derived_columns
 from matinee.schemas import MOVIES, RAW_MOVIES, SESSION_UPDATES, USERS, WATCH_SESSIONS
@@ -52,8 +53,7 @@ def erase_closed_accounts(table: StoredTable, users: DataFrame) -> Erasure:
     library never removes what an earlier run wrote, so the erasure is complete only once whoever runs
     it has removed ``folders_to_remove``.
     """
-    accounts = having(table.read(), "user_id").groupBy("user_id").count()
-    with staged(accounts.join(users, "user_id", "left_anti"), "closed-accounts") as closed:
+    with staged(orphan_counts(table.read(), "user_id", users), "closed-accounts") as closed:
         counts = closed.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         if counts[0]:
             months = table.partitions_of(lookup_join(table.read(), closed, "user_id", "left_semi"))

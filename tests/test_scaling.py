@@ -135,3 +135,11 @@ def test_no_task_gathers_half_of_a_large_delivery(large_lookups, wide_dir, tmp_p
     expected = [(key, key >= SESSIONS) for key in range(SESSIONS + 100)]
     assert sorted(table.select("session_id", "appended").collect()) == expected
     assert work["gathered"] < SESSIONS / 2
+
+
+def test_no_task_gathers_half_of_the_accounts(large_lookups, wide_dir, tmp_path):
+    with measured_work(large_lookups, tmp_path / "events") as work:
+        table = all_queries()["erase_closed_accounts"].run(large_lookups, wide_dir)
+    expected = [(key, key or None, key == 0) for key in range(SESSIONS)]
+    assert sorted(table.select("session_id", "user_id", "erased").collect()) == expected
+    assert work["gathered"] < SESSIONS / 2
