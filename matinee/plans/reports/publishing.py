@@ -32,32 +32,58 @@ CONTROL_COLUMNS = {
 }
 REPORT_NAMES = tuple(CONTROL_COLUMNS)
 
-_FILM_REPORTS = {
-    "top_movies": standard.top_movies,
-    "genre_popularity": standard.genre_popularity,
-    "completion_by_genre": standard.completion_by_genre,
-    "rank_in_genre": standard.rank_in_genre,
-    "trending_panel": standard.trending_panel,
-    "genre_panel": standard.genre_panel,
-}
+# The reports that can be made from the same subtotals.
+_TIME_REPORTS = {"table_counts", "time_of_day_share", "hourly_panel", "monthly_trend"}
+_GENRE_REPORTS = {"genre_popularity", "completion_by_genre", "genre_panel"}
+_CHART_REPORTS = {"top_movies", "trending_panel"}
+_FILM_REPORTS = {*_GENRE_REPORTS, *_CHART_REPORTS, "rank_in_genre"}
+
+# The most subtotals that are ever collected. Any more go to a scratch table.
+COLLECT_LIMIT = 50_000
+
+
+def _summary(rows: DataFrame, label: str) -> DataFrame:
+    """Compute subtotals for several reports. A few stay in one partition, where they need no shuffle."""
+    collected = rows.limit(COLLECT_LIMIT + 1).toArrow()
+    if collected.num_rows > COLLECT_LIMIT:
+        return materialise(rows, label)
+    return rows.sparkSession.createDataFrame(collected, rows.schema).coalesce(1)
 
 
 def build_reports(star: Star, names: Sequence[str] = REPORT_NAMES) -> dict[str, DataFrame]:
-    """The named reports. Those about films share a single pass over the log."""
+    """The named reports. Together they read the log once by film, once by viewer and once by time."""
     if unknown := sorted(set(names) - set(REPORT_NAMES)):
         raise ValueError(f"Unknown reports {unknown}; choose from {list(REPORT_NAMES)}.")
-    sessions = star.watch_sessions
-    hours = standard.watched_hours(sessions)
+
+    def several_of(reports: set[str]) -> bool:
+        return len(reports.intersection(names)) > 1
+
+    times = sessions = star.watch_sessions
+    if several_of(_TIME_REPORTS):
+        times = _summary(standard.merged_by_time(sessions), "watched-times")
+    hours = standard.watched_hours(times)
+
     films = standard.watched_films(sessions, star.movies)
-    if len(_FILM_REPORTS.keys() & names) > 1:
+    if several_of(_FILM_REPORTS):
         films = materialise(films, "watched-films")
+    genres, chart = films, standard.top_movies(films)
+    if several_of(_GENRE_REPORTS):
+        genres = _summary(standard.merged_by_rating(films), "watched-genres")
+    if several_of(_CHART_REPORTS):
+        chart = _summary(chart, "top-movies").orderBy(*standard.chart_order())
+
     builders = {
-        **{name: partial(report, films) for name, report in _FILM_REPORTS.items()},
-        "table_counts": partial(standard.table_counts, star),
+        "table_counts": partial(standard.table_counts, star._replace(watch_sessions=times)),
+        "top_movies": lambda: chart,
+        "genre_popularity": partial(standard.genre_popularity, genres),
         "time_of_day_share": partial(standard.time_of_day_share, hours),
-        "hourly_panel": partial(standard.hourly_panel, hours),
+        "completion_by_genre": partial(standard.completion_by_genre, genres),
         "top_users": partial(standard.top_users, sessions, star.users),
-        "monthly_trend": partial(standard.monthly_trend, sessions),
+        "monthly_trend": partial(standard.monthly_trend, times),
+        "rank_in_genre": partial(standard.rank_in_genre, films),
+        "trending_panel": partial(standard.trending_panel, chart),
+        "genre_panel": partial(standard.genre_panel, genres),
+        "hourly_panel": partial(standard.hourly_panel, hours),
     }
     return {name: builders[name]() for name in names}
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.labels import time_of_day
-from matinee.functions.numbers import percentage, rounded_ratio
+from matinee.functions.numbers import percentage, rounded_ratio, sum_or_zero
 from matinee.functions.times import month_name
 from matinee.operators.ranking import rank_top_per_group
 from matinee.operators.reshape import stack
@@ -23,11 +23,17 @@ from matinee.sources.tables import read_star, read_table, read_tables
 FILM_LABEL = ("title", "genre", "vote_average")
 ACCOUNT_LABEL = ("username", "region", "age_group")
 
+_MERGED_ROWS = "_merged_rows"
+
 
 def largest_first(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_first(measure), *map(F.asc_nulls_last, tie_breakers)]
 
 
+def chart_order() -> list[Column]:
+    return largest_first("total_watches", *FILM_LABEL)
+
+
 def watched_films(sessions: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per known film with sessions: its label and the totals that the reports add up."""
     totals = sessions.groupBy("movie_id").agg(
@@ -39,15 +45,37 @@ def watched_films(sessions: DataFrame, movies: DataFrame) -> DataFrame:
     return totals.join(movies.select("movie_id", *FILM_LABEL), "movie_id")
 
 
+def merged_by_rating(films: DataFrame) -> DataFrame:
+    """``watched_films`` with one row per genre and rating, which is enough for the reports by genre."""
+    return films.groupBy("genre", "vote_average").agg(*sums("total_watches", "completed_count"))
+
+
+def merged_by_time(sessions: DataFrame) -> DataFrame:
+    """The log with one row per month and hour, which holds the number and the minutes of its sessions.
+
+    ``table_counts``, ``watched_hours`` and ``monthly_trend`` give the same for it as for the log.
+    """
+    return sessions.groupBy(F.month("watched_at").alias("month"), "watch_hour").agg(
+        F.count("*").alias(_MERGED_ROWS),
+        F.min("watched_at").alias("watched_at"),
+        *sums("watch_duration_mins"),
+    )
+
+
+def _row_count(rows: DataFrame) -> Column:
+    """The number of rows, where one of ``merged_by_time`` counts as all that it stands for."""
+    return sum_or_zero(_MERGED_ROWS) if _MERGED_ROWS in rows.columns else F.count("*")
+
+
 def watched_hours(sessions: DataFrame) -> DataFrame:
     """Sessions per hour on the viewer's clock, which is stored apart from ``watched_at``."""
-    return sessions.groupBy("watch_hour").agg(F.count("*").alias("total_sessions"))
+    return sessions.groupBy("watch_hour").agg(_row_count(sessions).alias("total_sessions"))
 
 
 def table_counts(star: Star) -> DataFrame:
     """The number of rows in each of the three tables."""
     return stack(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total"))
+        rows.agg(F.lit(name).alias("table_name"), _row_count(rows).alias("total"))
         for name, rows in star._asdict().items()
     )
 
@@ -58,7 +86,7 @@ def top_movies(films: DataFrame, count: int = 10) -> DataFrame:
     return (
         films.groupBy(*FILM_LABEL)
         .agg(*sums("total_watches"), mean_minutes.alias("avg_watch_duration"))
-        .orderBy(*largest_first("total_watches", *FILM_LABEL))
+        .orderBy(*chart_order())
         .limit(count)
     )
 
@@ -117,7 +145,7 @@ def monthly_trend(sessions: DataFrame) -> DataFrame:
     """Sessions and minutes per month name, busiest first. The years merge."""
     return (
         sessions.groupBy(month_name(F.col("watched_at")).alias("watch_month"))
-        .agg(F.count("*").alias("total_sessions"), F.sum("watch_duration_mins").alias("total_mins"))
+        .agg(_row_count(sessions).alias("total_sessions"), F.sum("watch_duration_mins").alias("total_mins"))
         .orderBy(*largest_first("total_sessions", "watch_month"))
     )
 

@@ -24,7 +24,7 @@ from matinee.operators.merge import (
 )
 from matinee.operators.ranking import first_per_key
 from matinee.operators.reshape import conform, stack
-from matinee.operators.sizing import spread_by
+from matinee.operators.sizing import in_tasks, spread_by, tasks_for
 from matinee.operators.skew import apply_by_key, fits_broadcast
 from matinee.plans.catalogue.cleaning import described_films, with_tiers
 from matinee.plans.viewing import having, latest_versions, session_totals, sessions_to_store, watch_date
@@ -80,6 +80,18 @@ def append_new_sessions(table: StoredTable, updates: DataFrame) -> AppendCounts:
     return counts
 
 
+def _other_sessions(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored sessions apart from some of their ids. They are shuffled once at most."""
+    if not fits_broadcast(replaced):
+        # Slightly smaller tasks leave room for the ids beside the rows that they write.
+        growth = 1.25
+        replaced = in_tasks(replaced, tasks_for(stored, growth), "session_id").hint("shuffle_hash")
+        stored = spread_by(stored, "session_id", growth=growth)
+    # The optimiser would move an anti join ahead of the partitioning, and so shuffle the sessions twice.
+    marked = stored.join(replaced.withColumn("_replaced", F.lit(True)), "session_id", "left")
+    return marked.where(F.col("_replaced").isNull()).drop("_replaced")
+
+
 def upsert_sessions(table: StoredTable, updates: DataFrame) -> DataFrame:
     """Store the newest version of each delivered session and return the table.
 
@@ -88,10 +100,9 @@ def upsert_sessions(table: StoredTable, updates: DataFrame) -> DataFrame:
     """
     newer = with_previous(table.read(), latest_versions(updates), "session_id").where(is_newer("update_no"))
     with staged(newer.withColumn("action", action_since_load(WATCH_SESSIONS.columns)), "changes") as changes:
-        touched = table.partitions_of(having(changes, "previous").select("previous.*"))
-        stored, replaced = table.read(touched), changes.select("session_id")
-        stored = stored if fits_broadcast(replaced) else spread_by(stored, "session_id")
-        kept = stored.join(replaced, "session_id", "left_anti")
+        corrections = having(changes, "previous")
+        touched = table.partitions_of(corrections.select("previous.*"))
+        kept = _other_sessions(table.read(touched), corrections.select("session_id"))
         table.replace(kept.unionByName(_as_stored(changes, table)), touched)
     return table.read().fillna(UNCHANGED, "action")
 

@@ -2,9 +2,13 @@
 
 import pytest
 
+from matinee.plans.reports import publishing
 from matinee.plans.reports.publishing import REPORT_NAMES, publish_reports
-from tests.building import movie, session, star_of
-from tests.comparing import rows_of
+from matinee.queries import all_queries
+from matinee.sources.tables import read_star
+from tests.building import movie, session, star_of, write_tables
+from tests.comparing import assert_matches_sql, rows_of
+from tests.measuring import measured_work
 
 EXPECTED = {
     "table_counts": [("movies", 7), ("users", 3), ("watch_sessions", 10)],
@@ -87,6 +91,35 @@ def test_a_published_report_replaces_the_last_and_keeps_its_order(spark, publish
     assert rows_of(spark.read.parquet(f"{published}/{name}")) == EXPECTED[name]
 
 
+@pytest.mark.parametrize("name", REPORT_NAMES)
+def test_a_report_is_the_same_when_published_alone(spark, star, tmp_path, name):
+    publish_reports(star, str(tmp_path), [name])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")) == EXPECTED[name]
+
+
+def test_subtotals_too_many_to_collect_are_all_counted(spark, star, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "COLLECT_LIMIT", 2)
+    publish_reports(star, str(tmp_path))
+    assert {name: rows_of(spark.read.parquet(f"{tmp_path}/{name}")) for name in REPORT_NAMES} == EXPECTED
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_shared_subtotals_keep_nulls_repeats_and_empty_tables_right(shuffling, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    publish_reports(read_star(shuffling, data_dir), str(tmp_path))
+    for name in REPORT_NAMES:
+        report = shuffling.read.parquet(f"{tmp_path}/{name}")
+        assert_matches_sql(report, all_queries()[name].sql, data_dir, ordered=name != "table_counts")
+
+
+def test_all_reports_take_three_passes_over_the_log(spark, tmp_path):
+    log = [session(key, hour=key % 24) for key in range(5000)]
+    data_dir = write_tables(tmp_path, watch_sessions=log, movies=[movie(1)], users=[{"user_id": 1}])
+    with measured_work(spark, tmp_path / "events") as work:
+        publish_reports(read_star(spark, data_dir), f"{tmp_path}/reports")
+    assert work["read"] < 3.1 * len(log)
+
+
 def test_panels_keep_their_display_names(spark, published):
     columns = spark.read.parquet(f"{published}/trending_panel").columns
     assert columns == ["Movie", "Genre", "Rating", "Watch Count"]

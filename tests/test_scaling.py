@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.plans.warehouse.deliveries import store_log, upsert_sessions
 from matinee.plans.warehouse.loading import triage
 from matinee.plans.warehouse.preparing import linked_sessions
 from matinee.queries import all_queries
+from matinee.schemas import SESSION_UPDATES
 from matinee.sources import stored
 from matinee.sources.tables import read_star, with_calendar_names
-from tests.building import movie, session, write_tables
+from matinee.sources.warehouse import Warehouse
+from tests.building import frame, movie, session, write_tables
 from tests.measuring import measured_work
 
 SESSIONS = 20_000
@@ -137,6 +140,17 @@ def test_no_task_gathers_half_of_a_large_delivery(large_lookups, wide_dir, tmp_p
     assert work["gathered"] < SESSIONS / 2
 
 
+def test_an_upsert_shuffles_a_rewritten_month_once(large_lookups, wide_dir, tmp_path):
+    table = store_log(Warehouse.in_scratch(large_lookups), wide_dir)
+    delivered = range(SESSIONS - 1000, SESSIONS + 1000)
+    updates = [{"update_no": key, **session(key, mins=None)} for key in delivered]
+    with measured_work(large_lookups, tmp_path / "events") as work:
+        merged = upsert_sessions(table, frame(large_lookups, SESSION_UPDATES, updates))
+    expected = [(key, None if key in delivered else 30) for key in range(delivered.stop)]
+    assert sorted(merged.select("session_id", "watch_duration_mins").collect()) == expected
+    assert work["shuffled"] < 2 * SESSIONS
+
+
 def test_no_task_gathers_half_of_the_accounts(large_lookups, wide_dir, tmp_path):
     with measured_work(large_lookups, tmp_path / "events") as work:
         table = all_queries()["erase_closed_accounts"].run(large_lookups, wide_dir)
