refresh_warehouse: read inputs and match sessions once

Symptom: Every input was read once for its checksum and again for its stage, and all sessions were joined to viewers and films twice, for the load and for the quarantine.
Evidence: On 4 million sessions the run read 32.3 million rows in 26 scans and 52 stages and shuffled 918 MB, of which the repeated joins took 349 MB.
Fix: A first run takes the checksum in the pass that builds the stage, and when the joins shuffle, one pass in smaller tasks writes both the loaded and the refused sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 1352 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6395 -> 7014 s, shuffle 63.20 -> 39.28 GB, spill 0.00 -> 0.00 GB, read 28.53 -> 19.70 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1048 -> 1308 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,6 +7,8 @@ compressed bytes. Narrow rows take many times those bytes in a hash table or a s
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -32,6 +34,17 @@ def tasks_for(rows: DataFrame, growth: float = 1) -> int | None:
     return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, factor: float) -> Iterator[None]:
+    """Make ``tasks_for`` give ``factor`` times as many tasks to the steps that are planned in a block."""
+    name, before = BYTES_PER_TASK[0], spark.conf.get(*BYTES_PER_TASK)
+    spark.conf.set(name, math.ceil(int(before) / factor))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_tasks(rows: DataFrame, tasks: int | None, *keys: Column | str) -> DataFrame:
     """Partition rows by their keys, if a number of tasks is given. Later steps on the keys reuse that."""
     return rows.repartition(tasks, *keys) if tasks else rows

@@ -8,11 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.constraints import repeated_keys
 from matinee.operators.reshape import conform
+from matinee.operators.sizing import smaller_tasks
+from matinee.operators.skew import fits_broadcast
 from matinee.plans.catalogue.cleaning import clean_catalogue
 from matinee.plans.feeds.extract import distinct_records
 from matinee.plans.reports.standard import mean_watched_rating
@@ -35,6 +38,7 @@ from matinee.session import side_by_side
 from matinee.sources import files
 from matinee.sources.feeds import order_in_crawl
 from matinee.sources.scratch import new_folder
+from matinee.sources.stored import SET_ASIDE
 from matinee.sources.tables import read_tables
 from matinee.sources.warehouse import Warehouse
 
@@ -67,20 +71,47 @@ class Stages:
         self, name: str, columns: dict[str, str], build: Callable[[], DataFrame], origin: object
     ) -> DataFrame:
         """Build and save a stage, unless it has been saved from the same ``origin``."""
-        path = f"{self.folder}/{name}"
-        mark = f"{path}/_FROM_{hashlib.sha256(repr(origin).encode()).hexdigest()}"
-        if files.exists(self.spark, mark):
+        if files.exists(self.spark, self._mark(name, origin)):
             log.info("Stage %s is already done.", name)
         else:
-            conform(build(), columns).write.parquet(path, mode="overwrite")
-            files.create_text(self.spark, mark, "")
-        return self.spark.read.schema(ddl(columns)).parquet(path)
+            self._write(name, columns, build())
+            files.create_text(self.spark, self._mark(name, origin), "")
+        return self._read(name, columns)
 
-
-def _content(rows: DataFrame) -> tuple:
-    """A checksum of an input, whatever the order of its rows."""
+    def run_on(
+        self, name: str, columns: dict[str, str], build: Callable[[DataFrame], DataFrame], given: DataFrame
+    ) -> DataFrame:
+        """``run`` for a stage whose origin is the content of the input from which it is built.
+
+        With nothing saved yet there is nothing to compare, so the pass that builds it takes the checksum.
+        """
+        content = _content(given)
+        if files.exists(self.spark, f"{self.folder}/{name}"):
+            return self.run(name, columns, partial(build, given), tuple(given.agg(*content).first()))
+        observed = Observation()
+        self._write(name, columns, build(given.observe(observed, *content)))
+        try:
+            origin = tuple(observed.get.values())
+        except Py4JJavaError:
+            # Spark loses what was observed ahead of a shuffle that turns out to be empty.
+            origin = tuple(given.agg(*content).first())
+        files.create_text(self.spark, self._mark(name, origin), "")
+        return self._read(name, columns)
+
+    def _mark(self, name: str, origin: object) -> str:
+        return f"{self.folder}/{name}/_FROM_{hashlib.sha256(repr(origin).encode()).hexdigest()}"
+
+    def _write(self, name: str, columns: dict[str, str], rows: DataFrame) -> None:
+        conform(rows, columns).write.parquet(f"{self.folder}/{name}", mode="overwrite")
+
+    def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}")
+
+
+def _content(rows: DataFrame) -> list[Column]:
+    """The aggregates that make up a checksum of an input, whatever the order of its rows."""
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first())
+    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("hashes")]
 
 
 def _files(*stages: DataFrame) -> list[str]:
@@ -99,9 +130,16 @@ def _load(star: Star, warehouse: Warehouse) -> DataFrame:
     for table, sound in zip(STAR_TABLES, side_by_side(warehouse.spark, checks)):
         if not sound:
             raise BrokenKeyError(f"{table.name}.{table.key} has null or repeated values.")
-    sessions = with_session_outcome(star.watch_sessions, star.users, star.movies)
-    warehouse.reload(star._replace(watch_sessions=sessions.where(is_loaded())))
-    return sessions.where(~is_loaded())
+    # The tasks of the last join also sort the refused sessions to write them, so each takes fewer.
+    with smaller_tasks(warehouse.spark, 2):
+        sessions = with_session_outcome(star.watch_sessions, star.users, star.movies)
+    if fits_broadcast(star.users.select("user_id")) and fits_broadcast(star.movies.select("movie_id")):
+        # There is no shuffle to repeat, and a second scan saves sorting and rewriting the refused sessions.
+        warehouse.reload(star._replace(watch_sessions=sessions.where(is_loaded())))
+        return sessions.where(~is_loaded())
+    loaded = (F.when(is_loaded(), F.col(name)).alias(name) for name in STORED_SESSIONS.columns)
+    marked = sessions.select(*loaded, F.when(~is_loaded(), F.struct("*")).alias(SET_ASIDE))
+    return warehouse.reload(star._replace(watch_sessions=marked))
 
 
 def genre_overview(star: Star) -> DataFrame:
@@ -130,16 +168,16 @@ def refresh_warehouse(
     stages, warehouse = Stages(warehouse.spark, run_folder), warehouse.without_limits()
 
     def films() -> DataFrame:
-        raw = stages.run("extract", EXTRACT_COLUMNS, partial(_newest_first, pages), _content(pages))
+        raw = stages.run_on("extract", EXTRACT_COLUMNS, _newest_first, pages)
         return stages.run(
             STORED_MOVIES.name, STORED_MOVIES.columns, partial(clean_catalogue, raw), _files(raw)
         )
 
-    def transform(table: Table, given: DataFrame, prepared: DataFrame) -> DataFrame:
-        return stages.run(table.name, table.columns, lambda: prepared, _content(given))
+    def transform(table: Table, given: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return stages.run_on(table.name, table.columns, prepare, given)
 
-    viewers = partial(transform, USERS, users, users)
-    viewing = partial(transform, STORED_SESSIONS, sessions, prepare_sessions(sessions))
+    viewers = partial(transform, USERS, users, lambda rows: rows)
+    viewing = partial(transform, STORED_SESSIONS, sessions, prepare_sessions)
     star = Star(*side_by_side(warehouse.spark, [films, viewers, viewing]))
     # The quarantine is saved after the tables are filled, so it also marks the load as finished.
     load = partial(_load, star, warehouse)

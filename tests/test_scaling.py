@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.operators.sizing import smaller_tasks, tasks_for
 from matinee.plans.warehouse.deliveries import store_log, upsert_sessions
 from matinee.plans.warehouse.loading import triage
 from matinee.plans.warehouse.preparing import linked_sessions
@@ -72,6 +73,13 @@ def test_no_task_gathers_half_of_the_log(small_tasks, log_dir, tmp_path, name):
     assert 0 < work["gathered"] < SESSIONS / 2
 
 
+def test_tasks_are_smaller_only_within_the_block(small_tasks, log_dir):
+    log = read_star(small_tasks, log_dir).watch_sessions
+    with smaller_tasks(small_tasks, 2):
+        assert tasks_for(log) == 12
+    assert tasks_for(log) == 6
+
+
 def test_a_rewrite_reads_small_splits_and_restores_the_setting(spark, tmp_path, monkeypatch):
     given, setting = tmp_path / "given.parquet", "spark.sql.files.maxPartitionBytes"
     pq.write_table(pa.table({"key": range(SESSIONS)}), given, row_group_size=500)

@@ -27,7 +27,7 @@ from matinee.sources.csv import write_csv
 from matinee.sources.database import Database
 from matinee.sources.scratch import materialise
 from matinee.sources.warehouse import Warehouse
-from tests.building import frame, movie, response, session, star_of, tuples
+from tests.building import frame, movie, response, session, star_of, tuples, write_tables
 from tests.comparing import in_any_order, rows_of
 from tests.measuring import measured_work
 from tests.stopping import Stopped, stopping_at_commit
@@ -255,6 +255,41 @@ def test_a_finished_refresh_starts_again_for_new_input(spark, star, warehouse, t
     assert warehouse.sessions.version() == 2
 
 
+def test_a_refresh_reads_its_input_once_and_judges_each_session_once(shuffling, tmp_path):
+    log = [session(key, user=key % 3) for key in range(5000)]
+    pages = [response(1, [{"id": 1, "title": "One"}])]
+    data_dir = write_tables(tmp_path, feed_pages=pages, users=USERS, watch_sessions=log)
+    with measured_work(shuffling, tmp_path / "events") as work:
+        report = refreshing.run_refresh_warehouse(shuffling, data_dir)
+    assert rows_of(report) == [("Action", 1, 3333, None)]
+    # The input; its saved stage for the key, two searches for hot keys and the load; what the load wrote.
+    assert work["read"] < 6.1 * len(log)
+
+
+@pytest.mark.parametrize(
+    "log, loaded, refused",
+    [
+        ([], [], []),
+        (
+            [*SESSIONS, session(4, 9, 9), session(5, 9, None)] * 2,
+            [(3,)],
+            [(1, "unknown_movie"), (2, "unknown_movie"), (4, "unknown_user"), (5, "unknown_user")],
+        ),
+    ],
+)
+def test_a_refresh_of_odd_or_no_rows_is_not_repeated(shuffling, tmp_path, caplog, log, loaded, refused):
+    caplog.set_level(logging.INFO, "matinee")
+    warehouse, (_, users, sessions) = Warehouse.in_scratch(shuffling), star_of(shuffling, [], USERS, log)
+    pages = frame(shuffling, FEED_PAGES, [response(1, None, status=500)])
+    inputs = [materialise(rows, "input") for rows in (pages, users, sessions)]
+    for _ in range(2):
+        assert refreshing.refresh_warehouse(*inputs, warehouse, str(tmp_path)).isEmpty()
+    assert caplog.text.count("is already done") == 6
+    assert rows_of(warehouse.read().watch_sessions.select("session_id")) == loaded
+    set_aside = shuffling.read.parquet(f"{tmp_path}/quarantine").select("session_id", "outcome")
+    assert sorted(rows_of(set_aside)) == refused
+
+
 def test_a_refresh_with_a_broken_key_keeps_the_stored_tables(spark, star, warehouse, tmp_path):
     loading.load_star(star, warehouse)
     before = contents(warehouse)
